@@ -32,7 +32,7 @@ class StreamedLookup(StreamedTable):
 
     def apply(self, changes: DataFrame, batch: int) -> None:
         new_rows = {name: changes.where(F.isnotnull(name)).select(f"{name}.*") for name in changes.columns}
-        self.lookup.advance(new_rows, self.run, batch, gate=False)
+        self.lookup.advance(new_rows, self.run, batch)
 
     def read(self) -> DataFrame:
         return self.lookup.read().drop(LOADED_AT)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keyfold.session import cached
+from keyfold.storage import files
 
 # Used unless the session makes a choice of its own.
 STATE_STORE_DEFAULTS = {
@@ -48,7 +48,7 @@ class StreamedTable(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start following a stream, or resume where the last query stopped. ``trigger`` is Spark's own."""
-        writer = self.changes(stream).writeStream.outputMode("update").foreachBatch(self._apply_once_read)
+        writer = self.changes(stream).writeStream.outputMode("update").foreachBatch(self._take_batch)
         if trigger:
             writer = writer.trigger(**trigger)
         with _state_store_defaults(self.spark):
@@ -58,10 +58,18 @@ class StreamedTable(ABC):
         """Take in all that has arrived so far, then stop."""
         self.start(stream, availableNow=True).awaitTermination()
 
-    def _apply_once_read(self, changes: DataFrame, batch: int) -> None:
-        """Reading a batch is what commits its state, so it is read in full and once, even on a replay."""
-        with cached(changes):
-            self.apply(changes, batch)
+    def _take_batch(self, changes: DataFrame, batch: int) -> None:
+        """Write the batch out before it is applied.
+
+        Evaluating a batch is what commits its state, so that must happen in full and once, even on a replay.
+        The copy can be read freely, has a known size for planning joins, and survives lost executors.
+        """
+        folder = files.fresh_folder(f"{self.root}/incoming", f"batch{batch}")
+        try:
+            changes.write.parquet(folder)
+            self.apply(self.spark.read.schema(changes.schema).parquet(folder), batch)
+        finally:
+            files.discard_own(self.spark, folder)
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
