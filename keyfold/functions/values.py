@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 def canonical_key(key: str) -> Column:
     """A key without outer spaces and with a-z in upper case, to recognise one that was mistyped."""
-    return F.translate(F.trim(key), string.ascii_lowercase, string.ascii_uppercase)
+    rewritten = F.translate(F.trim(key), string.ascii_lowercase, string.ascii_uppercase)
+    return F.when(F.rlike(key, F.lit("[a-z ]")), rewritten).otherwise(F.col(key))
 
 
 def canonical_address(email: str) -> Column:
@@ -31,3 +32,11 @@ def exact_sum(column: str) -> Column:
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, in the given order and joined by commas."""
     return F.concat_ws(",", *(F.when(condition, name) for name, condition in conditions.items()))
+
+
+def evaluated_once(*columns: Column | str) -> Column:
+    """The same columns, emitted by a one-row generator, below which a filter on them cannot be pushed.
+
+    For columns that are built up in steps. Pushing a filter would copy every step into it, once per use.
+    """
+    return F.inline(F.array(F.struct(*columns)))

@@ -75,7 +75,10 @@ def stale_answers(requests: DataFrame, events: DataFrame, key: str, event_time:
     starts of their runs are merged into each key's timeline of landings, and read the answer off there.
     """
     event = F.struct(*ranking_columns(events.drop(LANDED_AT), [key], [event_time]))
-    landings = drop_null_keys(events, key).select(key, F.col(LANDED_AT).alias("moment"), event.alias("event"))
+    # All that landed well before the first request is known to every run, so it can share one moment.
+    beginning = requests.selectExpr("min(requested_at) - INTERVAL 2 DAYS").scalar()
+    moment = F.greatest(LANDED_AT, beginning).alias("moment")
+    landings = drop_null_keys(events, key).select(key, moment, event.alias("event"))
     probes = distinct_requests(requests, key, "requested_at").select(
         key,
         F.stack(

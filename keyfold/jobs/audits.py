@@ -9,9 +9,10 @@ from keyfold.operators.rows import LOADED_AT, in_window, status_is_not, union_al
 from keyfold.quality import coverage, keys, profiles
 from keyfold.run import Run
 from keyfold.serving.conform import audit_serving_types
-from keyfold.shop import domains
+from keyfold.serving.reads import suggest_keys
+from keyfold.shop import domains, views
 from keyfold.shop.collapse import CLOSED
-from keyfold.sources.tables import read_tables
+from keyfold.sources.tables import read_table, read_tables
 
 # Each foreign key: the table that must hold it, and the tables that use it.
 FOREIGN_KEYS = {
@@ -88,3 +89,14 @@ def lookup_generation_diff(spark: SparkSession, data_dir: str, run: Run = EXTRAC
     raw = raw_tables(spark, data_dir)
     before, after = (ORDERS.assemble(night.visible(raw), night) for night in run.last_nights(2))
     return changed_rows(before, after, ORDERS.key, [LOADED_AT]).select(ORDERS.key, "change_kind", "changed_columns")
+
+
+def open_ticket_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the orders that show more open tickets than they have, because old versions and repeats count."""
+    return views.miscounted_open_tickets(read_table(spark, data_dir, "raw_support_tickets"))
+
+
+def mistyped_key_suggestions(spark: SparkSession, data_dir: str, run: Run = EXTRACT_RUN) -> DataFrame:
+    """Offer a live order for each requested key that missed only by case or padding."""
+    tables = read_tables(spark, data_dir, ["raw_orders", "lookup_requests"])
+    return suggest_keys(tables["lookup_requests"], domains.orders(tables, run), ORDERS.key)

@@ -11,6 +11,8 @@ from keyfold.jobs.shared_sql import (
     RAW_TYPES,
     canonical_sql,
     night_sql,
+    support_sql,
+    tickets_sql,
     union_sql,
 )
 
@@ -122,3 +124,17 @@ FROM (
            CASE WHEN change_kind = 'changed' THEN concat_ws(',', {_CHANGED_NAMES}) END AS changed_columns
     FROM ({night_sql("2026-06-30")}) a FULL JOIN ({night_sql("2026-07-01")}) b ON a.order_id = b.order_id
 ) WHERE changed_columns IS DISTINCT FROM ''"""
+
+OVERCOUNTED_TICKETS_SQL = f"""
+SELECT order_id, served.open_ticket_count AS served_count, coalesce(actual.open_ticket_count, 0) AS open_now
+FROM ({support_sql()}) served LEFT JOIN ({support_sql(f"({tickets_sql()})")}) actual USING (order_id)
+WHERE served_count <> open_now"""
+
+KEY_SUGGESTIONS_SQL = f"""
+SELECT asked.order_id, count(DISTINCT request_id) AS request_count,
+       coalesce(min(live.order_id) FILTER (live.order_id = {canonical_sql("live.order_id")}), min(live.order_id))
+           AS suggested_order_id,
+       count(DISTINCT live.order_id) AS candidates
+FROM lookup_requests asked
+JOIN ({ORDERS_SQL}) live ON {canonical_sql("asked.order_id")} = {canonical_sql("live.order_id")}
+GROUP BY asked.order_id HAVING bool_and(asked.order_id <> live.order_id)"""

@@ -15,10 +15,11 @@ from keyfold.operators.reports import total
 from keyfold.operators.rows import union_all, union_labelled
 from keyfold.plans.build import build, gated_lookup, refresh_domain
 from keyfold.plans.nightly import Outcome, run_divisions
-from keyfold.plans.serve import Handover, publish_directly
+from keyfold.plans.serve import Handover, publish_directly, serve
 from keyfold.plans.workspace import Workspace
-from keyfold.quality.gates import reconcile_counts, warn_on_mismatch
+from keyfold.quality.gates import reconcile_counts, reconcile_values, warn_on_mismatch
 from keyfold.run import Run
+from keyfold.serving.conform import conform_to_serving
 from keyfold.serving.read_load import publish_under_read_load
 from keyfold.session import small_frame, written
 from keyfold.shop import domains, shop_config
@@ -138,3 +139,13 @@ def reconcile_row_counts(spark: SparkSession, data_dir: str, run: Run = EXTRACT_
     overall = report.where("scope = 'all'").first()
     warn_on_mismatch(overall.expected_rows, overall.served_rows, tolerance)
     return report
+
+
+def reconcile_served_values(spark: SparkSession, data_dir: str, run: Run = EXTRACT_RUN) -> DataFrame:
+    """Publish through CSV shards, the lossiest way, and check column by column that every value arrived."""
+    workspace = Workspace.scratch(spark, "served-values")
+    division = replace(ORDERS, serving=replace(ORDERS.serving, export_format="csv"))
+    build(workspace, division, raw_tables(spark, data_dir), run)
+    serve(workspace, division, run)
+    expected = conform_to_serving(workspace.lookup(division).read(), division.serving.types)
+    return reconcile_values(expected, workspace.live(division).read(), division.key)

@@ -2,12 +2,14 @@
 
 from keyfold.jobs.shared_sql import (
     LOOKUP_SQL,
+    LOOKUP_VALUES,
     ORDERS_SQL,
     PROFILES_SQL,
     landed_sql,
     lookup_sql,
     night_sql,
     orders_sql,
+    served_sql,
     union_sql,
 )
 
@@ -74,3 +76,10 @@ FROM (
     UNION ALL
     SELECT order_date, true FROM ({orders_sql(landed_sql("raw_orders", "2026-06-30"), "2026-06-30")})
 ) GROUP BY ROLLUP (order_date)"""
+
+SERVED_VALUES_SQL = f"WITH served AS ({served_sql(LOOKUP_SQL)}) " + union_sql(
+    f"""SELECT '{name}' AS column_name, count({name}) AS expected_values, count({name}) AS served_values,
+               true AS passed
+        FROM served"""
+    for name in ("order_id", *LOOKUP_VALUES, "_loaded_at")
+)

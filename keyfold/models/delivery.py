@@ -47,8 +47,8 @@ def predict_delivery_hours(parcels: DataFrame, model: DataFrame) -> DataFrame:
         tests = [f"{name} IS {'NOT NULL' if name in keys else 'NULL'}" for name in ("carrier", "weekday")]
         return model.where(" AND ".join(tests)).select(*keys, F.col("hours").alias("_".join(["hours", *keys])))
 
-    rows = parcels.withColumn("weekday", F.weekday("picked_up_at"))
+    rows = dated = parcels.withColumn("weekday", F.weekday("picked_up_at"))
     for keys in (["carrier", "weekday"], ["carrier"], ["weekday"]):
-        rows = enrich_by_foreign_key(rows, medians_by(*keys), keys, spread_by="tracking_number")
+        rows = enrich_by_foreign_key(rows, medians_by(*keys), keys, "tracking_number", skewed_like=dated)
     estimates = ["hours_carrier_weekday", "hours_carrier", "hours_weekday", medians_by().scalar()]
     return rows.select(*parcels.columns, F.coalesce(*estimates, F.lit(HOURS_WITHOUT_HISTORY)).alias("predicted_hours"))

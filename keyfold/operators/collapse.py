@@ -20,10 +20,11 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
     This is an aggregate and not a window: every task reduces its rows to one per key before the shuffle,
     which makes a hot key cheap. It also works on streams, and on its own earlier results.
     """
-    winner = F.max(F.struct(*ranking_columns(rows, keys, order_by))).alias("winner")
-    grouped = rows.groupBy(*keys).agg(winner, *(total.alias(name) for name, total in totals.items()))
-    columns = [f"`{name}`" if name in keys else f"winner.`{name}`" for name in rows.columns]
-    return grouped.selectExpr(*columns, *totals)
+    ranking = [f"`{name}`" for name in ranking_columns(rows, keys, order_by)]
+    # Spark computes the repeated maximum once. Unpacking it here lets filters by key move below the aggregate.
+    values = [F.expr(f"max(struct({', '.join(ranking)})).{name} AS {name}") for name in ranking]
+    grouped = rows.groupBy(*keys).agg(*values, *(total.alias(name) for name, total in totals.items()))
+    return grouped.select(*rows.columns, *totals)
 
 
 def top_per_key(rows: DataFrame, key: str, order_by: Sequence[Column], count: int, name: str) -> DataFrame:

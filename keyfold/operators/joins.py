@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.operators.rows import drop_null_keys
+from keyfold.operators.sizes import fits_broadcast
 
 HOT_KEY_ROWS_SETTING = "spark.keyfold.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
@@ -13,12 +14,6 @@ MAX_HOT_KEYS = 2_000
 MAX_PIECES = 4_096
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for ``rows`` is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
-
-
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys with too many rows for one task, each with the number of ``_pieces`` to split it into.
 
@@ -38,19 +33,26 @@ def enrich_by_entity_key(rows: DataFrame, other: DataFrame, key: str) -> DataFra
 
 
 def enrich_by_foreign_key(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "left",
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join many ``rows`` per key to the one row that ``other`` holds for it.
 
     A small ``other`` is broadcast. Otherwise the rows of each hot key are dealt into pieces by a hash of
     ``spread_by``, a column that tells them apart, and the key's partner row is copied once per piece. Rows
     with a null key match nothing and are scattered freely. The hash makes a retried task deal the same way.
+
+    Hot keys are counted in ``rows``, or in ``skewed_like`` if that is a cheaper table with the same keys.
     """
     columns = [*rows.columns, *(name for name in other.columns if name not in keys)]
     if fits_broadcast(other):
         return rows.join(F.broadcast(other), list(keys), how).select(*columns)
 
-    hot = hot_keys(rows, keys)
+    hot = hot_keys(rows if skewed_like is None else skewed_like, keys)
     keyless = " OR ".join(f"`{key}` IS NULL" for key in keys)
     piece = F.expr(f"pmod(xxhash64(`{spread_by}`), if({keyless}, {MAX_PIECES}, coalesce(_pieces, 1)))")
     every_piece = F.expr("explode(sequence(0L, coalesce(_pieces, 1) - 1))")

@@ -10,9 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from keyfold.functions.values import evaluated_once
 from keyfold.operators.collapse import latest_per_key, ranking_columns
-from keyfold.operators.joins import enrich_by_foreign_key, fits_broadcast, hot_keys
+from keyfold.operators.joins import enrich_by_foreign_key, hot_keys
 from keyfold.operators.rows import drop_null_keys, union_all
+from keyfold.operators.sizes import fits_broadcast
 from keyfold.session import written
 
 SLICE_BITS = 10
@@ -90,23 +92,24 @@ def validity_periods(versions: DataFrame, key: str, time: str, values: Sequence[
 
 def _with_slices(rows: DataFrame, key: str, time: str) -> DataFrame:
     """Add ``_slice``, which rises with time within a hot key and is null for all other keys."""
-    unsliced = rows.withColumn("_slice", F.lit(None).cast("int"))
+    no_slice = F.lit(None).cast("int")
     if fits_broadcast(rows):
-        return unsliced
+        return rows.withColumn("_slice", no_slice)
+    rows = written(rows, "timeline")
     fractions = [step / 2**SLICE_BITS for step in range(1, 2**SLICE_BITS)]
     quantiles = F.expr(f"percentile_approx(`{time}`, array({', '.join(f'{each}D' for each in fractions)}))")
     hot_rows = rows.join(hot_keys(rows, [key]), key)
     # Written, so that every use and every retry sees the same cuts. The list of hot keys bounds their size.
     cuts = written(hot_rows.groupBy(key).agg(quantiles.alias("_cuts")), "time-cuts")
     if cuts.isEmpty():
-        return unsliced
+        return rows.withColumn("_slice", no_slice)
 
     # A binary search for the number of cuts at or before the row's time, unrolled so that it is compiled.
     searched = rows.join(F.broadcast(cuts), key, "left").withColumn("_slice", F.when(F.isnotnull("_cuts"), 0))
     for step in (2**bit for bit in reversed(range(SLICE_BITS))):
         passes_cut = f"get(_cuts, _slice + {step - 1}) <= `{time}`"
         searched = searched.withColumn("_slice", F.expr(f"_slice + if({passes_cut}, {step}, 0)"))
-    return searched.select(*rows.columns, F.explode(F.array("_slice")).alias("_slice"))
+    return searched.select(*rows.columns, evaluated_once("_slice"))
 
 
 def _slices_of(key: str) -> WindowSpec:

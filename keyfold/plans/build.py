@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from keyfold.operators.sizes import fits_broadcast
 from keyfold.plans.division import Division
 from keyfold.plans.preflight import declared_rows
 from keyfold.plans.workspace import Workspace
@@ -26,7 +27,7 @@ def build(workspace: Workspace, division: Division, sources: Tables, run: Run) -
     The returned version records ``driving_rows``, against which the served table is later reconciled.
     """
     lookup = workspace.lookup(division)
-    refresh = partial(refresh_domain, workspace, division, sources=sources, run=run)
+    refresh = partial(_refresh_for_joining, workspace, division, sources=sources, run=run)
 
     def refresh_and_gate_driving() -> tuple[DataFrame, int]:
         rows = refresh(division.driving_domain)
@@ -40,7 +41,18 @@ def build(workspace: Workspace, division: Division, sources: Tables, run: Run) -
         require_volume(previous.facts["driving_rows"], driving_rows, division.max_drop)
 
     domains = {division.driving_domain: driving, **dict(zip(others, enrichments))}
-    return lookup.replace(division.lookup(domains, run), run_id=run.run_id, driving_rows=driving_rows)
+    built = lookup.replace(division.lookup(domains, run), run_id=run.run_id, driving_rows=driving_rows)
+    if division.dated_snapshots:
+        workspace.snapshots(division).store(run.run_date, lookup.read(built))
+    return built
+
+
+def _refresh_for_joining(workspace: Workspace, division: Division, name: str, sources: Tables, run: Run) -> DataFrame:
+    """Large domains on the entity key are bucketed, so neither the gate nor the join shuffles them again."""
+    table, rows = workspace.domain(division, name), declared_rows(division, name, sources, run)
+    if division.bucket_domains and rows.columns[0] == division.key and not fits_broadcast(rows):
+        return table.replace_bucketed(rows, division.key, run_id=run.run_id)
+    return table.read(table.replace(rows, run_id=run.run_id))
 
 
 def gated_lookup(division: Division, sources: Tables, run: Run) -> tuple[DataFrame, int]:

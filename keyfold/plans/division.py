@@ -38,7 +38,7 @@ class SqlQuery:
 
 @dataclass(frozen=True)
 class Domain:
-    """One subject with one row per key: a query over the sources and the schema it promises, as DDL."""
+    """One subject with one row per key: a query over the sources, and its schema in DDL, key first."""
 
     query: Query
     schema: str | None = None
@@ -68,21 +68,26 @@ class JoinedLookup:
     def __call__(self, domains: Tables, run: Run) -> DataFrame:
         key = self.driving.key
         taken = {each.domain: domains[each.domain].select(each.key, *each.columns) for each in self.contributions}
-        rows = drop_null_keys(taken[self.driving.domain], key)
+        rows = driving = drop_null_keys(taken[self.driving.domain], key)
         # Foreign keys go first, while the rows are narrow. The joins on the entity key then share a shuffle.
-        for enrichment in self.enrichments:
-            if enrichment.key != key:
-                rows = enrich_by_foreign_key(rows, taken[enrichment.domain], [enrichment.key], spread_by=key)
-        for enrichment in self.enrichments:
-            if enrichment.key == key:
-                rows = enrich_by_entity_key(rows, taken[enrichment.domain], key)
+        for each in self.enrichments:
+            if each.key != key:
+                rows = enrich_by_foreign_key(rows, taken[each.domain], [each.key], key, skewed_like=driving)
+        for each in self.enrichments:
+            if each.key == key:
+                rows = enrich_by_entity_key(rows, taken[each.domain], key)
         columns = [key, *(column for each in self.contributions for column in each.columns)]
         return project_and_stamp(rows, columns, run.loaded_at) if self.stamped else rows.select(*columns)
 
 
 @dataclass(frozen=True)
 class Division:
-    """One entity type. The driving domain decides which entities exist; the others only add columns."""
+    """One entity type. The driving domain decides which entities exist; the others only add columns.
+
+    The gate wants ``min_rows`` driving rows with unique keys and, if ``max_drop`` is set, no fall of that share
+    since the last build. ``bucket_domains`` needs the right to create tables in the session's catalog. With
+    ``dated_snapshots`` every build is also kept under its run date.
+    """
 
     name: str
     key: str
@@ -93,6 +98,8 @@ class Division:
     min_rows: int = 1
     allow_duplicate_keys: bool = False
     max_drop: float | None = None
+    bucket_domains: bool = True
+    dated_snapshots: bool = False
     serving: Serving = Serving()
 
     def __post_init__(self):

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from keyfold.operators.rows import limit_rows
 from keyfold.plans.division import Division, JoinedLookup
 from keyfold.run import Run, Tables
+from keyfold.session import written
 
 
 def preview(division: Division, sources: Tables, run: Run, count: int, order_by: Sequence[Column]) -> DataFrame:
@@ -16,7 +17,7 @@ def preview(division: Division, sources: Tables, run: Run, count: int, order_by:
     them before it is collapsed, so the enrichments are scanned but hardly shuffled.
     """
     domains = division.domain_rows(sources, run)
-    chosen = domains[division.driving_domain].orderBy(*order_by).limit(count)
+    chosen = written(domains[division.driving_domain].orderBy(*order_by).limit(count), "preview")
     domains[division.driving_domain] = chosen
     if isinstance(division.lookup, JoinedLookup):
         for each in division.lookup.enrichments:

@@ -4,7 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from keyfold.plans.config import Paths
+from keyfold.errors import ConfigError
+from keyfold.plans.config import Config, Paths
 from keyfold.plans.division import Division
 from keyfold.run import Run
 from keyfold.serving.live import LiveTable
@@ -21,6 +22,12 @@ class Workspace:
     spark: SparkSession
     paths: Paths
 
+    @classmethod
+    def configured(cls, spark: SparkSession, config: Config) -> "Workspace":
+        if config.paths is None:
+            raise ConfigError("no paths are configured: add a [paths] table, or name a root folder")
+        return cls(spark, config.paths)
+
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> "Workspace":
         """An empty workspace in the cluster's shared checkpoint folder."""
@@ -54,5 +61,15 @@ class Workspace:
         root, serving = f"{self.paths.serving}/{division.name}", division.serving
         return LiveTable(self.spark, root, division.key, serving.indexed_columns, serving.rows_per_shard)
 
+    def expired_folders(self, config: Config) -> list[str]:
+        """The folders that earlier runs left and no table uses any more. They are safe to delete."""
+        raw = self.raw()
+        tables = [table(source) for source in config.sources for table in (raw.table, raw.quarantine)]
+        for division in config.divisions.values():
+            tables += [self.domain(division, name) for name in division.domains]
+            tables += [self.lookup(division), self.overlong_rows(division)]
+            tables += [holder(division).table for holder in (self.snapshots, self.run_log, self.export, self.live)]
+        return [folder for table in tables for folder in table.expired_folders()]
+
     def _folder(self, division: Division, name: str) -> str:
         return f"{self.paths.warehouse}/divisions/{division.name}/{name}"

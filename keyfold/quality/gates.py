@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.errors import DuplicateKeyWarning, QualityError, ReconciliationWarning
-from keyfold.operators.reports import total
+from keyfold.operators.reports import measure_each, total
 from keyfold.operators.rows import union_labelled
 from keyfold.session import written
 
@@ -119,6 +119,24 @@ def reconcile_counts(expected: DataFrame, served: DataFrame, by: str, tolerance:
     )
 
 
+def reconcile_values(expected: DataFrame, served: DataFrame, key: str) -> DataFrame:
+    """Per column, each side's non-null values and whether every key has the same one on both.
+
+    Equal counts say nothing about cut or swapped values. This compares sums of hashes over key and value,
+    which takes one scan of each side and no join.
+    """
+
+    def summary(rows: DataFrame, side: str) -> DataFrame:
+        def measures(name: str) -> dict[str, Column]:
+            checksum = total(F.xxhash64(key, F.isnull(name), name).cast("decimal(38, 0)"))
+            return {f"{side}_values": F.count(name), f"{side}_checksum": checksum}
+
+        return measure_each(rows, "column_name", {name: measures(name) for name in expected.columns})
+
+    sides = summary(expected, "expected").join(summary(served, "served"), "column_name")
+    return sides.selectExpr("column_name", "expected_values", "served_values", "expected_checksum = served_checksum AS passed")
+
+
 def warn_on_mismatch(expected_rows: int, served_rows: int, tolerance: float) -> bool:
     """Return whether the counts agree, with a ReconciliationWarning if they do not."""
     agree = within_tolerance(expected_rows, served_rows, tolerance)

@@ -9,7 +9,7 @@ import math
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,14 +17,18 @@ from keyfold.errors import QualityError, StateError
 from keyfold.operators.rows import union_labelled
 from keyfold.quality.gates import require_quality
 from keyfold.run import Run
+from keyfold.serving.key_filter import KeyFilter
 from keyfold.session import run_together, small_frame
 from keyfold.storage import files
-from keyfold.storage.versioned import Part, Version, VersionedTable
+from keyfold.storage.versioned import PART_PREFIX, Part, Version, VersionedTable
 
 GENERATIONS = ("live", "old", "old_old")
 
-# Spark's readers pass over folders that start with an underscore, so the ranges can lie inside their part.
+_ROWS_WORTH_A_TASK = 25_000
+
+# Spark's readers pass over folders that start with an underscore, so these can lie inside their part.
 _KEY_RANGES = "_index/key_ranges"
+_KEY_FILTER = "_index/key_filter"
 
 
 class LiveTable:
@@ -97,8 +101,12 @@ class LiveTable:
         return part
 
     def files_for(self, row_count: int) -> int:
-        """A number of key ranges for so many rows, with headroom because their boundaries are estimated."""
-        return math.ceil(1.5 * row_count / self.rows_per_file)
+        """A number of key ranges for so many rows.
+
+        It leaves headroom in each file, as the boundaries are estimated, and uses all cores when that pays.
+        """
+        busy_cores = min(self.spark.sparkContext.defaultParallelism, row_count // _ROWS_WORTH_A_TASK)
+        return max(math.ceil(1.5 * row_count / self.rows_per_file), busy_cores, 1)
 
     def stage_shards(self, rows: DataFrame, shard_column: str, name: str) -> Part:
         """Stage rows from shards that already hold disjoint key ranges. Keeping them apart needs no shuffle."""
@@ -131,6 +139,10 @@ class LiveTable:
         paths = [f"{self.table.path_of(part)}/{_KEY_RANGES}" for part in version.parts]
         return self.spark.read.schema(schema).parquet(*paths) if paths else small_frame(self.spark, [], schema)
 
+    def key_filter(self, parts: Sequence[Part]) -> KeyFilter:
+        """A generation's summary of its keys. It lies with the rows, so it is swapped and rolled back with them."""
+        return KeyFilter(self.spark, f"{self.table.path_of(parts[0])}/{_KEY_FILTER}")
+
     def read_with_positions(self) -> DataFrame:
         """The live rows with their ``key_rank`` among all keys and the ``file_no`` of their file, from 1.
 
@@ -144,15 +156,17 @@ class LiveTable:
             F.row_number().over(in_key_order).alias("file_no"),
             (F.sum("row_count").over(in_key_order) - F.col("row_count")).alias("earlier_rows"),
         )
-        rows = self.table.read(version).select("*", _file_within_table(), "_metadata.row_index")
+        file = _within_table("_metadata.file_path")
+        rows = self.table.read(version).select("*", file.alias("file"), "_metadata.row_index")
         key_rank = F.col("earlier_rows") + F.col("row_index") + 1
         return rows.join(offsets, "file").select(*version.schema.names, key_rank.alias("key_rank"), "file_no")
 
     def _record_key_ranges(self, part: Part, schema: StructType) -> None:
-        ranges = self.table.read_parts([part], schema).groupBy(_file_within_table()).agg(
+        per_file = self.table.read_parts([part], schema).groupBy(F.col("_metadata.file_path").alias("file"))
+        ranges = per_file.agg(
             F.min(self.key).alias("first_key"), F.max(self.key).alias("last_key"), F.count("*").alias("row_count")
         )
-        ranges.write.parquet(f"{self.table.path_of(part)}/{_KEY_RANGES}")
+        ranges.withColumn("file", _within_table("file")).write.parquet(f"{self.table.path_of(part)}/{_KEY_RANGES}")
 
 
 def run_date_of(version: Version) -> date | None:
@@ -160,6 +174,6 @@ def run_date_of(version: Version) -> date | None:
     return date.fromisoformat(version.facts["run_date"]) if "run_date" in version.facts else None
 
 
-def _file_within_table():
-    """A row's file, relative to the table's root, so that recorded ranges survive a move of the table."""
-    return F.regexp_extract("_metadata.file_path", r"/(v[0-9]+-[^/]*(?:/[^/]*=[^/]*)?/[^/]*)$", 1).alias("file")
+def _within_table(file_path: str) -> Column:
+    """A file's path from its part's folder onward, so that recorded ranges survive a move of the table."""
+    return F.concat(F.lit(PART_PREFIX), F.substring_index(file_path, f"/{PART_PREFIX}", -1))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.functions.documents import row_as_json
+from keyfold.functions.values import canonical_key
 from keyfold.operators.joins import enrich_by_foreign_key
 from keyfold.operators.rows import drop_null_keys
 from keyfold.serving.live import LiveTable
@@ -56,6 +57,20 @@ def answer_requests(requests: DataFrame, published: DataFrame, key: str) -> Data
     return answers.select(REQUEST_ID, F.isnotnull("found").alias("found"), *published.columns)
 
 
+def suggest_keys(requests: DataFrame, published: DataFrame, key: str) -> DataFrame:
+    """For each requested key that missed only by case or padding, the published key that was likely meant.
+
+    Of several ``candidates`` the cleanly written one is suggested, or else the smallest.
+    """
+    keys = published.select(key)
+    missed = request_counts(requests, key).join(keys, key, "left_anti")
+    preference = F.struct(F.col(key) != F.col("_canonical"), key)
+    candidates = keys.withColumn("_canonical", canonical_key(key)).groupBy("_canonical").agg(
+        F.min(preference)[key].alias(f"suggested_{key}"), F.count("*").alias("candidates")
+    )
+    return missed.withColumn("_canonical", canonical_key(key)).join(candidates, "_canonical").drop("_canonical")
+
+
 def rows_of_requested(requests: DataFrame, published: DataFrame, column: str, key: str) -> DataFrame:
     """Every published row whose secondary key ``column`` was asked for, with its ``request_count``."""
     return enrich_by_foreign_key(published, request_counts(requests, column), [column], spread_by=key, how="inner")

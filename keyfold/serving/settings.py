@@ -22,6 +22,7 @@ class Serving:
     export_format: str = "parquet"
     rows_per_shard: int = 1_000_000
     shards_per_step: int = 10_000
+    key_filter: bool = False
     tolerance: float = 0.01
     database_url: str | None = field(default=None, repr=False)
     max_writers: int = 2

@@ -8,8 +8,9 @@ from keyfold.operators.collapse import latest_per_key, top_per_key
 from keyfold.operators.components import linked_groups
 from keyfold.operators.joins import enrich_by_entity_key, enrich_by_foreign_key
 from keyfold.operators.rows import LANDED_AT, drop_null_keys
+from keyfold.operators.sizes import written_if_large
 from keyfold.operators.timeline import as_of_join, validity_periods
-from keyfold.shop.collapse import PROFILE_VALUES, latest_profiles, product_totals
+from keyfold.shop.collapse import PROFILE_VALUES, latest_profiles, latest_tickets, open_ticket_totals, product_totals
 
 PARCEL_KEY = ("carrier", "tracking_number")
 
@@ -39,12 +40,20 @@ def with_order_details(
 def with_loyalty_tiers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Add the buyer's tier at the end of the order date (``tier_then``) and today (``tier_now``)."""
     profiles = customers.select("customer_id", *PROFILE_VALUES, "updated_at")
-    dated = orders.withColumn("day_end", F.date_add("order_date", 1).cast("timestamp_ntz"))
+    day_end = F.date_add("order_date", 1).cast("timestamp_ntz")
+    dated = written_if_large(orders, "orders").withColumn("day_end", day_end)
     then = as_of_join(dated, profiles, "customer_id", "day_end", "updated_at", spread_by="order_id").select(
         *orders.columns, F.col("loyalty_tier").alias("tier_then"), F.col("updated_at").alias("profile_updated_at")
     )
     now = latest_profiles(customers).select("customer_id", F.col("loyalty_tier").alias("tier_now"))
-    return enrich_by_foreign_key(then, now, ["customer_id"], spread_by="order_id")
+    return enrich_by_foreign_key(then, now, ["customer_id"], "order_id", skewed_like=dated)
+
+
+def miscounted_open_tickets(tickets: DataFrame) -> DataFrame:
+    """The orders for which the support domain's count of ticket rows differs from the tickets open now."""
+    served = open_ticket_totals(tickets).select("order_id", F.col("open_ticket_count").alias("served_count"))
+    actual = open_ticket_totals(latest_tickets(tickets)).select("order_id", F.col("open_ticket_count").alias("open_now"))
+    return served.join(actual, "order_id", "left").fillna({"open_now": 0}).where("served_count != open_now")
 
 
 def profile_history(customers: DataFrame) -> DataFrame:

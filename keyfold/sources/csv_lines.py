@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keyfold.errors import ConfigError
+from keyfold.functions.values import evaluated_once
 from keyfold.operators.rows import union_all
 
 LINE_TEXT = "line_text"
@@ -80,7 +81,7 @@ def parse_lines(lines: DataFrame, source: Source) -> DataFrame:
         .when(~complete, "field_count")
         .when(F.isnotnull("bad_column"), "bad_value")
     )
-    return judged.select(*lines.columns, _evaluated_once(*types, reason.alias("reason"), "bad_column"))
+    return judged.select(*lines.columns, evaluated_once(*types, reason.alias("reason"), "bad_column"))
 
 
 def loaded_rows(parsed: DataFrame, source: Source, keep: Sequence[str] = ()) -> DataFrame:
@@ -151,11 +152,3 @@ def _typed_value(text: str, kind: str) -> Column:
     if kind == "string":
         return F.col(text)
     return F.when(F.rlike(text, F.lit(rf"\A{VALUE_FORMS[kind]}\z")), F.col(text).try_cast(kind))
-
-
-def _evaluated_once(*columns: Column | str) -> Column:
-    """The same columns, emitted by a one-row generator.
-
-    Without it the optimizer copies the whole parse into any later filter, once for every field it mentions.
-    """
-    return F.inline(F.array(F.struct(*columns)))

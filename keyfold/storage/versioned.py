@@ -6,11 +6,12 @@ up the table. Adding the next manifest is the switch; its cost does not depend o
 One writer per table is assumed.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +21,9 @@ from keyfold.storage import files
 
 MANIFESTS_KEPT = 50
 
+# A part's folder is named by this, the number of the manifest that it was written for, and a unique ending.
+PART_PREFIX = "v"
+
 
 @dataclass(frozen=True)
 class Part:
@@ -85,14 +89,7 @@ class VersionedTable:
 
     def write_part(self, rows: DataFrame, name: str = "all", **writer_options) -> Part:
         """Write rows where no reader looks yet. ``writer_options`` go to ``DataFrameWriter.save``."""
-        path = files.fresh_folder(self.root, f"v{self._manifest_number() + 1}-{name}")
-        written = Observation()
-        try:
-            rows.observe(written, F.expr("count(*) AS rows")).write.format("parquet").save(path, **writer_options)
-        except Exception:
-            files.discard_own(self.spark, path)
-            raise
-        return Part(name, path.rpartition("/")[2], written.get["rows"])
+        return self._write(rows, name, lambda writer, path: writer.save(path, **writer_options))
 
     def abandon(self, part: Part) -> None:
         """Give up a part that was written but must not be committed."""
@@ -111,6 +108,24 @@ class VersionedTable:
         """Replace the whole content, so that a rerun never accumulates rows."""
         return self.commit(Version(rows.schema, [self.write_part(rows)], facts))
 
+    def replace_bucketed(self, rows: DataFrame, key: str, **facts) -> DataFrame:
+        """Replace the content, and return it in a form that joins and groups on ``key`` without a shuffle.
+
+        There is one bucket per shuffle partition, so rows that were just grouped by the key stay in place.
+        Spark knows buckets only from a catalog; the entry is needed just long enough to open the files.
+        """
+        buckets, entry = int(self.spark.conf.get("spark.sql.shuffle.partitions")), f"keyfold_{uuid.uuid4().hex}"
+
+        def save(writer: DataFrameWriter, path: str) -> None:
+            writer.bucketBy(buckets, key).sortBy(key).saveAsTable(entry, path=files.absolute(self.spark, path))
+
+        part = self._write(rows.repartition(buckets, key), "all", save)
+        try:
+            self.commit(Version(rows.schema, [part], facts))
+            return self.spark.table(entry)
+        finally:
+            self.spark.sql(f"DROP TABLE {entry}")
+
     def put(self, name: str, rows: DataFrame) -> Version:
         """Add rows under a name, in place of any stored under it before. Other parts are not rewritten."""
         part = self.write_part(rows, name)
@@ -134,10 +149,20 @@ class VersionedTable:
         used = {part.folder.partition("/")[0] for part in parts}
         return [
             f"{self.root}/{folder}"
-            for folder in files.list_names(self.spark, self.root, "v[0-9]*-*")
-            if folder not in used and int(folder[1:].partition("-")[0]) <= number
+            for folder in files.list_names(self.spark, self.root, f"{PART_PREFIX}[0-9]*-*")
+            if folder not in used and int(folder.removeprefix(PART_PREFIX).partition("-")[0]) <= number
         ]
 
+    def _write(self, rows: DataFrame, name: str, save: Callable[[DataFrameWriter, str], None]) -> Part:
+        path = files.fresh_folder(self.root, f"{PART_PREFIX}{self._manifest_number() + 1}-{name}")
+        written = Observation()
+        try:
+            save(rows.observe(written, F.expr("count(*) AS rows")).write.format("parquet"), path)
+        except Exception:
+            files.discard_own(self.spark, path)
+            raise
+        return Part(name, path.rpartition("/")[2], written.get["rows"])
+
     def _manifest_path(self, number: int) -> str:
         return f"{self.root}/manifests/{number:010d}.json"
 
