@@ -63,7 +63,10 @@ def load_config(*config_files: str | Path) -> Config:
     """Read configuration files and check that they describe complete divisions."""
     settings: dict = {}
     for path in map(Path, config_files):
-        _overlay(settings, tomllib.loads(path.read_text(encoding="utf-8")), path.parent)
+        try:
+            _overlay(settings, tomllib.loads(path.read_text(encoding="utf-8")), path.parent)
+        except (OSError, tomllib.TOMLDecodeError) as error:
+            raise ConfigError(f"cannot read {path}: {error}") from error
     try:
         return _config(**settings)
     except TypeError as error:
@@ -99,7 +102,10 @@ def _config(window_days, domains, divisions, sources=None, refresh=None, serving
 def _query(function: str | None = None, sql: str | None = None) -> Query:
     if (function is None) == (sql is None):
         raise ConfigError(f"a query needs exactly one of: {', '.join(QUERY_FORMS)}")
-    return SqlQuery(sql) if function is None else pkgutil.resolve_name(function)
+    try:
+        return SqlQuery(sql) if function is None else pkgutil.resolve_name(function)
+    except (ImportError, AttributeError, ValueError) as error:
+        raise ConfigError(f"cannot find the function {function}: {error}") from error
 
 
 def _domain(schema: str | None = None, **query) -> Domain:

@@ -1,5 +1,6 @@
 """Phase one: find broken queries and stale declarations with Spark's analyzer, before any row is read."""
 
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -14,6 +15,9 @@ from keyfold.run import Run, Tables
 
 CHECKS = ("contract", "dry_run", "drift", "coverage")
 
+# How a faulty query fails: in Spark's analyzer, on an unknown table, or on a stray brace in its text.
+_UNRESOLVED = (AnalysisException, KeyError, ValueError)
+
 
 @dataclass(frozen=True)
 class Finding:
@@ -84,13 +88,16 @@ def _resolve_domain(division: Division, name: str, sources: Tables, run: Run) ->
         return Finding("contract", name, "no schema is declared")
     try:
         declared = StructType.fromDDL(domain.schema)
+    except AnalysisException as error:
+        return Finding("contract", name, _reason(error))
+    try:
         rows = domain.query(sources, run)
-        produced = rows.columns
-        drifted = sorted(each for each in {*produced, *declared.names} if produced.count(each) != (each in declared.names))
+        produced, promised = Counter(rows.columns), Counter(declared.names)
+        drifted = sorted((produced - promised) + (promised - produced))
         if drifted:
             return Finding("drift", name, f"query and declaration disagree on {', '.join(drifted)}", drifted)
         return match_columns(rows, declared)
-    except (AnalysisException, KeyError) as error:
+    except _UNRESOLVED as error:
         return Finding("dry_run", name, _reason(error))
 
 
@@ -99,7 +106,7 @@ def _lookup_findings(division: Division, domains: Mapping[str, DataFrame], run:
     configured = [division.key, *serving.types, *serving.max_lengths, *serving.indexed_columns]
     try:
         division.lookup(domains, run).select(*configured)
-    except (AnalysisException, KeyError) as error:
+    except _UNRESOLVED as error:
         yield Finding("dry_run", None, _reason(error))
         return
     for name, wired in wired_columns(division.lookup, domains, run).items():

@@ -2,7 +2,8 @@
 
 A generation is written in full as staging, which no reader can see, and then swapped in by one small write.
 Its files hold disjoint, sorted key ranges, which are recorded beside them: a read by key opens one file.
-Secondary keys get Parquet Bloom filters, so a read by one skips the row groups that lack the value.
+A secondary key gets a Parquet Bloom filter wherever it has no complete dictionary, so that a read by it skips
+the row groups that lack the value.
 """
 
 import math

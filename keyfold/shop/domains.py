@@ -88,5 +88,20 @@ def tickets(sources: Tables, run: Run) -> DataFrame:
     return project_and_stamp(collapse.latest_tickets(recent), ["ticket_id", *collapse.TICKET_VALUES], run.loaded_at)
 
 
+def customer_brief(sources: Tables, run: Run) -> DataFrame:
+    """What a support agent sees of a customer beside a ticket."""
+    return customer_attributes(sources, run).drop("customer_email", "signup_date")
+
+
+def order_brief(sources: Tables, run: Run) -> DataFrame:
+    """What a support agent sees of an order beside a ticket."""
+    return orders(sources, run).drop("customer_id", "total_amount")
+
+
+def shipment_brief(sources: Tables, run: Run) -> DataFrame:
+    """What a support agent sees of a shipment beside a ticket."""
+    return shipment(sources, run).drop("tracking_number", "ship_date")
+
+
 def _stamped(rows: DataFrame, run: Run) -> DataFrame:
     return project_and_stamp(rows, ["*"], run.loaded_at)
