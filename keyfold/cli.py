@@ -3,7 +3,7 @@
 import argparse
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from datetime import UTC, date, datetime
 from functools import cached_property
@@ -17,11 +17,12 @@ from keyfold.plans.config import Paths, load_config
 from keyfold.plans.nightly import Outcome, Refresh, full_run, run_and_log
 from keyfold.plans.workspace import Workspace
 from keyfold.run import Tables
-from keyfold.serving.database import ServingDatabase
+from keyfold.serving.database import ServingDatabase, table_name
 from keyfold.serving.reads import lookup_json, point_lookup, secondary_lookup
 from keyfold.session import build_session
 from keyfold.shop import CONFIG_DIR
 from keyfold.shop.mergeable import ORDER_DOMAINS
+from keyfold.sources.sqlite import Sqlite
 from keyfold.sources.tables import read_tables
 from keyfold.streaming.catalog import STREAMS, StreamSetup
 
@@ -73,14 +74,13 @@ class Commands:
 
     def lookup(self) -> None:
         """Print the live row for a key as JSON, or with --by all rows for a secondary key."""
-        live, value, column = self._workspace.live(self.division), self.options.value, self.options.by
-        rows = secondary_lookup(live, column, value) if column else point_lookup(live, value)
+        column, value = self.options.by or self.division.key, self.options.value
         found = False
-        for row in lookup_json(rows, live.key).toLocalIterator(prefetchPartitions=True):
+        for document in self._documents(column, value):
             found = True
-            print(row.payload)
+            print(document)
         if not found:
-            raise KeyfoldError(f"no row has {column or live.key} = {value!r}")
+            raise KeyfoldError(f"no row has {column} = {value!r}")
 
     def generations(self) -> None:
         """List the live table and its backups."""
@@ -128,6 +128,15 @@ class Commands:
         for name, job in JOBS.items():
             print(f"{name:32}{job.__doc__.splitlines()[0]}")
 
+    def _documents(self, column: str, value: str) -> Iterator[str]:
+        """A SQLite serving database answers at once. Otherwise Spark reads the live table."""
+        url = self.division.serving.database_url or ""
+        if url.startswith(Sqlite.SCHEME):
+            return Sqlite(url).find_json(table_name(self.division.name), column, value)
+        live = self._workspace.live(self.division)
+        rows = point_lookup(live, value) if column == live.key else secondary_lookup(live, column, value)
+        return (row.payload for row in lookup_json(rows, live.key).toLocalIterator(prefetchPartitions=True))
+
     @cached_property
     def _spark(self) -> SparkSession:
         return build_session()
@@ -172,7 +181,7 @@ def _parser() -> argparse.ArgumentParser:
     commands["lookup"].add_argument("value")
     commands["lookup"].add_argument("--by", metavar="COLUMN")
     commands["stream"].add_argument("name", choices=STREAMS)
-    commands["stream"].add_argument("--every", metavar="INTERVAL", help="such as '1 minute'; default: catch up and stop")
+    commands["stream"].add_argument("--every", metavar="INTERVAL", help="like '1 minute'; default: catch up and stop")
     commands["job"].add_argument("name", choices=JOBS, metavar="NAME")
     commands["job"].add_argument("--output", metavar="DIR")
     return parser

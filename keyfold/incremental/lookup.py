@@ -76,7 +76,8 @@ class IncrementalLookup:
 
     def advance(self, new_rows: Tables, run: Run, batch: int) -> None:
         """Take in one numbered batch of a stream, without a gate. Do not mix this with ``advance_to``."""
-        map_together(self.spark, lambda name: self._take_in(name, new_rows[self.domains[name].source], batch), self.domains)
+        rows = {name: new_rows[domain.source] for name, domain in self.domains.items()}
+        map_together(self.spark, lambda name: self._take_in(name, rows[name], batch), self.domains)
         self._update_lookup(run, batch, check=None)
 
     def _take_in(self, name: str, rows: DataFrame, batch: int) -> None:

@@ -48,12 +48,13 @@ class ChangeFeedTable:
         self.table = BatchedTable(spark, root, lambda rows: latest_per_key(rows, [key], ["last_change_id"]))
 
     def start_from(self, rows: DataFrame) -> None:
-        """Store the state before the feed, one row per key, as batch 0. Any change outranks it."""
+        """Store the state before the feed, one row per key. Any change outranks it."""
         untouched = ["CAST(NULL AS BIGINT) AS last_change_id", "false AS deletes"]
         self.table.add(rows.selectExpr(self.key, *self.values, *untouched), 0)
 
-    def apply(self, changes: DataFrame, batch: int) -> None:
-        self.table.add(deciding_changes(changes, self.key, self.values), batch)
+    def apply(self, changes: DataFrame) -> None:
+        """Make a batch of changes visible in one step. Changes that were applied before have no further effect."""
+        self.table.add(deciding_changes(changes, self.key, self.values), self.table.facts().get("batch", 0) + 1)
 
     def read(self) -> DataFrame:
         """The remaining rows, each with the ``last_change_id`` that made it, if any."""

@@ -77,4 +77,5 @@ def heavy_keys(rows: DataFrame, key: str, min_share: float) -> DataFrame:
     marked = keys.join(F.broadcast(candidates), F.col("key_value") == F.col("candidate"), "left")
     counts = marked.groupBy(F.col("candidate").alias("key_value")).agg(F.count("*").alias("approx_rows"))
     share = F.col("approx_rows") / F.sum("approx_rows").over(Window.partitionBy())
-    return counts.withColumn("share", share).where(F.isnotnull("key_value") & (F.col("share") >= min_share)).drop("share")
+    heavy = counts.withColumn("share", share).where(F.col("share") >= min_share)
+    return drop_null_keys(heavy, "key_value").drop("share")

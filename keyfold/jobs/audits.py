@@ -50,7 +50,8 @@ def source_row_accounting(spark: SparkSession, data_dir: str, run: Run = EXTRACT
         "shipment": (raw["raw_shipment_events"], "order_id", every_row),
         "customer_support": (raw["raw_support_tickets"], "order_id", status_is_not("ticket_status", CLOSED)),
     }
-    return union_labelled("domain_name", {name: coverage.account_for_rows(*path, driving) for name, path in paths.items()})
+    accounts = {name: coverage.account_for_rows(rows, key, kept, driving) for name, (rows, key, kept) in paths.items()}
+    return union_labelled("domain_name", accounts)
 
 
 def orphan_keys_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,11 +70,15 @@ ORPHAN_KEYS_SQL = union_sql(
     ]
 )
 
+
+def _name_if_varying(name: str) -> str:
+    return f"if(count(DISTINCT [{name}]) > 1, '{name}', NULL)"
+
+
 AMBIGUOUS_KEYS_SQL = union_sql(
     f"""SELECT '{table}' AS table_name, {key} AS key_value, count(*) AS tied_rows,
                count(DISTINCT struct_pack({", ".join(RAW_COLUMNS[table])})) AS variants,
-               concat_ws(',', {", ".join(f"if(count(DISTINCT [{name}]) > 1, '{name}', NULL)" for name in RAW_COLUMNS[table])})
-                   AS differing_columns
+               concat_ws(',', {", ".join(map(_name_if_varying, RAW_COLUMNS[table]))}) AS differing_columns
         FROM (FROM {table} QUALIFY rank() OVER (PARTITION BY {key} ORDER BY {time} DESC NULLS LAST) = 1)
         WHERE {key} NOTNULL GROUP BY {key} HAVING variants > 1"""
     for table, key, time in [
@@ -88,7 +92,8 @@ AMBIGUOUS_KEYS_SQL = union_sql(
 def _text_measures(name: str) -> str:
     if name in RAW_TYPES:
         return "NULL::BIGINT AS empty_rows, NULL::BIGINT AS padded_rows, NULL::INTEGER AS max_length"
-    return f"""count(*) FILTER ({name} = '') AS empty_rows, count(*) FILTER ({name} <> trim({name}, ' ')) AS padded_rows,
+    return f"""count(*) FILTER ({name} = '') AS empty_rows,
+               count(*) FILTER ({name} <> trim({name}, ' ')) AS padded_rows,
                max(length({name}))::INTEGER AS max_length"""
 
 

@@ -1,5 +1,6 @@
 """Jobs that build domain and lookup tables."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,9 +43,11 @@ def domain_customer_support(spark: SparkSession, data_dir: str, run: Run = EXTRA
     return _written_domain(spark, data_dir, "customer_support", "raw_support_tickets", run)
 
 
-def order_lookup_build(spark: SparkSession, data_dir: str, run: Run = EXTRACT_RUN) -> DataFrame:
+def order_lookup_build(
+    spark: SparkSession, data_dir: str, run: Run = EXTRACT_RUN, min_rows: int = ORDERS.min_rows
+) -> DataFrame:
     """Collapse five sources, gate the orders, and write one wide row per recent order."""
-    return _built_lookup(spark, data_dir, ORDERS, run)
+    return _built_lookup(spark, data_dir, replace(ORDERS, min_rows=min_rows), run)
 
 
 def customer_lookup_build(spark: SparkSession, data_dir: str, run: Run = EXTRACT_RUN) -> DataFrame:
@@ -78,7 +81,9 @@ def _written_domain(spark: SparkSession, data_dir: str, name: str, source: str,
     return refresh_domain(Workspace.scratch(spark, name), ORDERS, name, read_tables(spark, data_dir, [source]), run)
 
 
-def _built_lookup(spark: SparkSession, data_dir: str, division: Division, run: Run, check_first: bool = False) -> DataFrame:
+def _built_lookup(
+    spark: SparkSession, data_dir: str, division: Division, run: Run, check_first: bool = False
+) -> DataFrame:
     workspace, sources = Workspace.scratch(spark, division.name), read_tables(spark, data_dir, division.sources)
     if check_first:
         preflight(division, sources, run)

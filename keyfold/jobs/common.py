@@ -1,9 +1,13 @@
 """The settings and inputs that most jobs share."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keyfold.operators.rows import rolling_window
+from keyfold.run import Run
+from keyfold.session import written
 from keyfold.shop import shop_config
 from keyfold.sources.tables import read_tables
 
@@ -27,3 +31,12 @@ OWN_TIMES = {
 def raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The five raw tables behind the order lookup."""
     return read_tables(spark, data_dir, ORDERS.sources)
+
+
+def order_lookups(spark: SparkSession, data_dir: str, run: Run, windows: Sequence[int]) -> dict[Run, DataFrame]:
+    """One night's order lookup for several window lengths, for the price of one build.
+
+    An order's winning version is the one with the latest date, so a shorter window is a filter on a longer one.
+    """
+    longest = written(ORDERS.assemble(raw_tables(spark, data_dir), run.with_window(max(windows))), "lookup")
+    return {run.with_window(days): rolling_window(longest, "order_date", days, run.run_date) for days in windows}

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.errors import QualityError
-from keyfold.jobs.common import EXTRACT_RUN, ORDERS, raw_tables
+from keyfold.jobs.common import EXTRACT_RUN, ORDERS, order_lookups, raw_tables
 from keyfold.operators.reports import total
 from keyfold.operators.rows import union_all, union_labelled
 from keyfold.plans.build import build, gated_lookup, refresh_domain
@@ -37,7 +37,8 @@ def refresh_resume_after_stop(spark: SparkSession, data_dir: str, run: Run = EXT
 
     # About half the shards per step, so that there is a point at which the import is half done.
     rows_per_shard = min(math.ceil(row_count / 4), ORDERS.serving.rows_per_shard)
-    serving = replace(ORDERS.serving, rows_per_shard=rows_per_shard, shards_per_step=math.ceil(row_count / rows_per_shard / 2))
+    shards_per_step = math.ceil(row_count / rows_per_shard / 2)
+    serving = replace(ORDERS.serving, rows_per_shard=rows_per_shard, shards_per_step=shards_per_step)
     found = {}
     for moment, last_step in {"import_stopped": "import", "swap_stopped": "swap", "finished": "reconcile"}.items():
         Handover(workspace, replace(ORDERS, serving=serving), run).stop_after(last_step)
@@ -56,11 +57,12 @@ def multi_division_run(spark: SparkSession, data_dir: str, run: Run = EXTRACT_RU
     sources = read_tables(spark, data_dir, {source for division in divisions for source in division.sources})
 
     def report(outcome: Outcome) -> DataFrame:
-        facts = [(outcome.division, outcome.status, outcome.built_rows)]
-        served_rows = F.lit(None).cast("bigint")
-        if outcome.served:
-            served_rows = workspace.live(config.division(outcome.division)).read().agg(F.count("*")).scalar()
-        return small_frame(spark, facts, "division string, status string, built_rows bigint").withColumn("served_rows", served_rows)
+        facts = [(outcome.division, outcome.status, outcome.built_rows, None)]
+        row = small_frame(spark, facts, "division string, status string, built_rows bigint, served_rows bigint")
+        if outcome.served is None:
+            return row
+        live_rows = workspace.live(config.division(outcome.division)).read()
+        return row.withColumn("served_rows", live_rows.agg(F.count("*")).scalar())
 
     return union_all(map(report, run_divisions(workspace, divisions, sources, run)))
 
@@ -69,12 +71,11 @@ def publish_retained_generations(
     spark: SparkSession, data_dir: str, run: Run = EXTRACT_RUN, windows: Sequence[int] = (30, 60, 90, 120)
 ) -> DataFrame:
     """Publish once per window length, and sum up by month the three generations that remain readable."""
-    workspace, sources = Workspace.scratch(spark, "generations"), raw_tables(spark, data_dir)
-    for window_days in windows:
-        publish_directly(workspace, ORDERS, sources, run.with_window(window_days))
+    live = Workspace.scratch(spark, "generations").live(ORDERS)
+    for each_run, lookup in order_lookups(spark, data_dir, run, windows).items():
+        live.publish(lookup, each_run, ORDERS.min_rows)
     return (
-        workspace.live(ORDERS)
-        .read_all()
+        live.read_all()
         .groupBy("generation", F.trunc("order_date", "month").alias("order_month"))
         .agg(
             F.count("*").alias("row_count"),
@@ -98,9 +99,8 @@ def swap_under_concurrent_reads(
     spark: SparkSession, data_dir: str, run: Run = EXTRACT_RUN, windows: Sequence[int] = (90, 7, 365)
 ) -> DataFrame:
     """Publish tables of very different size while readers keep scanning, and report torn reads and swap times."""
-    live, sources = Workspace.scratch(spark, "read-load").live(ORDERS), raw_tables(spark, data_dir)
-    runs = [run.with_window(window_days) for window_days in windows]
-    return publish_under_read_load(live, {each: ORDERS.assemble(sources, each) for each in runs})
+    live = Workspace.scratch(spark, "read-load").live(ORDERS)
+    return publish_under_read_load(live, order_lookups(spark, data_dir, run, windows))
 
 
 def blocked_build_keeps_lookup(
@@ -133,8 +133,8 @@ def dated_run_snapshots(
 def reconcile_row_counts(spark: SparkSession, data_dir: str, run: Run = EXTRACT_RUN) -> DataFrame:
     """Compare tonight's orders with a served table that is a night behind, overall and by order date."""
     sources, night_before = read_tables(spark, data_dir, ["raw_orders"]), run.nights_before(1)
-    served = refresh_domain(Workspace.scratch(spark, "reconcile"), ORDERS, "orders", night_before.visible(sources), night_before)
-    tolerance = ORDERS.serving.tolerance
+    workspace, tolerance = Workspace.scratch(spark, "reconcile"), ORDERS.serving.tolerance
+    served = refresh_domain(workspace, ORDERS, "orders", night_before.visible(sources), night_before)
     report = written(reconcile_counts(domains.orders(sources, run), served, "order_date", tolerance), "reconciliation")
     overall = report.where("scope = 'all'").first()
     warn_on_mismatch(overall.expected_rows, overall.served_rows, tolerance)

@@ -27,9 +27,11 @@ def approx_rolling_key_counts(
 ) -> DataFrame:
     """Estimate the distinct orders and customers in each recent day's window, from stored daily sketches."""
     orders = read_table(spark, data_dir, "raw_orders")
+    daily = sketches.daily_key_sketches(orders, "order_date", approx_orders="order_id", approx_customers="customer_id")
     stored = VersionedTable(spark, scratch_folder(spark, "daily-sketches"))
-    stored.replace(sketches.daily_key_sketches(orders, "order_date", approx_orders="order_id", approx_customers="customer_id"))
-    return sketches.rolling_key_counts(stored.read(), run.nights_before(days_back).run_date, run.run_date, run.window_days)
+    stored.replace(daily)
+    first_end = run.nights_before(days_back).run_date
+    return sketches.rolling_key_counts(stored.read(), first_end, run.run_date, run.window_days)
 
 
 def approx_shard_boundaries(spark: SparkSession, data_dir: str, run: Run = EXTRACT_RUN, shards: int = 16) -> DataFrame:

@@ -30,7 +30,7 @@ def learned_ticket_risk(spark: SparkSession, data_dir: str, score_from: date = d
     inputs = [each for each in ORDERS.lookup.enrichments if each.domain != "customer_support"]
     wide = replace(ORDERS.lookup, enrichments=inputs)(all_time, EXTRACT_RUN)
     labelled = ticket_risk.with_ticket_label(wide, sources["raw_support_tickets"])
-    orders = written(labelled.select("order_id", "order_date", "had_ticket", *ticket_risk.INPUT_COLUMNS), "labelled-orders")
+    orders = written(labelled.select("order_id", "order_date", "had_ticket", *ticket_risk.INPUT_COLUMNS), "labelled")
 
     ticket_risk.train_ticket_risk(orders.where(F.col("order_date") < score_from), f"{folder}/model")
     scored = ticket_risk.score_ticket_risk(orders.where(F.col("order_date") >= score_from), f"{folder}/model")
@@ -38,7 +38,9 @@ def learned_ticket_risk(spark: SparkSession, data_dir: str, score_from: date = d
     return scores.read(scores.replace(scored.select("order_id", "had_ticket", "ticket_risk")))
 
 
-def learned_delivery_hours(spark: SparkSession, data_dir: str, score_from: datetime = datetime(2026, 5, 15)) -> DataFrame:
+def learned_delivery_hours(
+    spark: SparkSession, data_dir: str, score_from: datetime = datetime(2026, 5, 15)
+) -> DataFrame:
     """Learn from delivered parcels how long delivery takes, and predict it for those picked up since."""
     parcels = delivery.parcel_journeys(read_table(spark, data_dir, "raw_shipment_events"))
     model, cutoff = VersionedTable(spark, scratch_folder(spark, "delivery-model")), timestamp_literal(score_from)

@@ -52,7 +52,8 @@ def window_length_tradeoff(
     spark: SparkSession, data_dir: str, run: Run = EXTRACT_RUN, windows: Sequence[int] = (7, 30, 60, 90, 180, 365)
 ) -> DataFrame:
     """Compare window lengths by table size and by the share of real requests that they would answer."""
-    return _orders(spark, data_dir).window_tradeoff(read_table(spark, data_dir, "lookup_requests"), run.run_date, windows)
+    requests = read_table(spark, data_dir, "lookup_requests")
+    return _orders(spark, data_dir).window_tradeoff(requests, run.run_date, windows)
 
 
 def stale_shipment_answers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,9 @@ SELECT run_date, count(held_today) AS driving_rows, count(held_today) FILTER (he
        count(held_before) FILTER (held_today IS NULL) AS left_rows
 FROM nights LEFT JOIN compared USING (run_date) WHERE run_date >= DATE '2026-01-01' GROUP BY run_date"""
 
-_LANDINGS = union_sql(f"SELECT '{table}' AS table_name, landed_at::DATE AS landed_date FROM {table}" for table in RAW_COLUMNS)
+_LANDINGS = union_sql(
+    f"SELECT '{table}' AS table_name, landed_at::DATE AS landed_date FROM {table}" for table in RAW_COLUMNS
+)
 LANDING_VOLUME_SQL = f"""
 WITH counts AS (
     SELECT table_name, landed_date, count(*) AS n FROM ({_LANDINGS}) GROUP BY ALL
@@ -93,6 +95,7 @@ STALE_ANSWERS_SQL = f"""
 SELECT run_date, count(*) AS requests, count(*) FILTER (served IS DISTINCT FROM actual) AS stale_requests,
        stale_requests / requests AS stale_share
 FROM (
-    SELECT run_date, {_status_before("run_date + INTERVAL 2 HOUR")} AS served, {_status_before("requested_at")} AS actual
+    SELECT run_date, {_status_before("run_date + INTERVAL 2 HOUR")} AS served,
+           {_status_before("requested_at")} AS actual
     FROM ({ORDER_REQUESTS_SQL}) r
 ) GROUP BY run_date"""

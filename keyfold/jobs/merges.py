@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.incremental.lookup import IncrementalLookup
-from keyfold.incremental.merge import ChangeFeedTable, upsert_newest
+from keyfold.incremental.merge import upsert_newest
 from keyfold.jobs.common import EXTRACT_RUN, ORDERS, raw_tables
 from keyfold.operators.rows import landed_between
 from keyfold.run import Run
 from keyfold.session import scratch_folder
-from keyfold.shop import collapse, domains
+from keyfold.shop import collapse
 from keyfold.shop.mergeable import ORDER_DOMAINS
-from keyfold.sources.tables import read_table, read_tables
+from keyfold.sources.tables import read_table
 from keyfold.storage.batched import UpsertTable
 
 
@@ -36,17 +36,3 @@ def customer_attributes_upsert(
     table.upsert(stored.withColumn("merge_action", F.lit("kept")), batch=0)
     upsert_newest(table, landed_between(customers, stored_until, None).select(*stored.columns), ["updated_at"], batch=1)
     return table.read()
-
-
-def order_changes_merge(
-    spark: SparkSession, data_dir: str, run: Run = EXTRACT_RUN, batch_end: datetime = datetime(2026, 7, 3)
-) -> DataFrame:
-    """Apply the change feed to the stored orders in two batches, the first of which is then delivered again."""
-    tables = read_tables(spark, data_dir, ["raw_orders", "order_changes"])
-    orders = ChangeFeedTable(spark, scratch_folder(spark, "changed-orders"), "order_id", collapse.ORDER_VALUES)
-    orders.start_from(domains.orders(tables, run))
-    early = landed_between(tables["order_changes"], None, batch_end)
-    late = landed_between(tables["order_changes"], batch_end, None)
-    for batch, changes in enumerate([early, late, early], start=1):
-        orders.apply(changes, batch)
-    return orders.read()

@@ -1,6 +1,6 @@
 """What the merging jobs must end with, in DuckDB's SQL and computed from scratch."""
 
-from keyfold.jobs.shared_sql import LOOKUP_VALUES, ORDERS_SQL, PROFILES_SQL, best_row_sql, night_sql, profiles_sql
+from keyfold.jobs.shared_sql import LOOKUP_VALUES, PROFILES_SQL, night_sql, profiles_sql
 
 
 def _differs(left: str, right: str) -> str:
@@ -23,18 +23,3 @@ SELECT best.* EXCLUDE (updated_at), best.updated_at,
 FROM ({PROFILES_SQL}) best
 LEFT JOIN ({profiles_sql("(FROM raw_customers WHERE landed_at < TIMESTAMP '2026-06-01')")}) earlier
     ON earlier.customer_id = best.customer_id"""
-
-DECIDING_CHANGES_SQL = best_row_sql(
-    "order_changes",
-    "order_id",
-    "change_id change_type customer_id order_date order_status total_amount",
-    "change_type IN ('insert', 'update', 'delete')",
-)
-
-CHANGED_ORDERS_SQL = f"""
-WITH deciding AS ({DECIDING_CHANGES_SQL})
-SELECT order_id, customer_id, order_date, order_status, total_amount, change_id AS last_change_id
-FROM deciding WHERE change_type <> 'delete'
-UNION ALL
-SELECT order_id, customer_id, order_date, order_status, total_amount, NULL
-FROM ({ORDERS_SQL}) ANTI JOIN deciding USING (order_id)"""

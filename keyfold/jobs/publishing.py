@@ -1,23 +1,26 @@
 """Jobs that export, publish and read the order lookup."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.jobs.common import EXTRACT_RUN, ORDERS, raw_tables
+from keyfold.jobs.common import EXTRACT_RUN, ORDERS, order_lookups, raw_tables
 from keyfold.operators.reports import total
 from keyfold.plans.build import build, gated_lookup
 from keyfold.plans.nightly import run_and_log
 from keyfold.plans.serve import publish_directly, serve
 from keyfold.plans.workspace import Workspace
+from keyfold.quality.gates import require_quality
 from keyfold.run import Run
 from keyfold.serving import reads
 from keyfold.serving.conform import conform_to_serving
-from keyfold.serving.database import ServingDatabase, embedded_database_url
+from keyfold.serving.database import ServingDatabase
 from keyfold.session import written
 from keyfold.sources.shards import SHARD_NAME
+from keyfold.sources.sqlite import Sqlite
 from keyfold.sources.tables import read_tables
 
 DATABASE_URL_SETTING = "spark.keyfold.databaseUrl"
@@ -34,13 +37,14 @@ def order_lookup_serve(spark: SparkSession, data_dir: str, run: Run = EXTRACT_RU
     return workspace.live(ORDERS).read()
 
 
-def serving_database_load(spark: SparkSession, data_dir: str, run: Run = EXTRACT_RUN, url: str | None = None) -> DataFrame:
+def serving_database_load(
+    spark: SparkSession, data_dir: str, run: Run = EXTRACT_RUN, url: str | None = None
+) -> DataFrame:
     """Bulk-load the lookup into a relational database, index it, swap it live, and read it back.
 
-    The JDBC address is ``url``, or else the setting ``spark.keyfold.databaseUrl``. Without either, a local
-    session gets an embedded database.
+    The address is ``url``, or else the setting ``spark.keyfold.databaseUrl``, or else a new SQLite file.
     """
-    url = url or spark.conf.get(DATABASE_URL_SETTING, None) or embedded_database_url(spark)
+    url = url or spark.conf.get(DATABASE_URL_SETTING, None) or Sqlite.scratch_url(spark)
     database = ServingDatabase(spark, ORDERS.name, ORDERS.key, replace(ORDERS.serving, database_url=url))
     served = written(_served_rows(spark, data_dir, run), "database-export")
     database.publish(served, Workspace.scratch(spark, "database").overlong_rows(ORDERS))
@@ -61,15 +65,16 @@ def scheduled_daily_runs(spark: SparkSession, data_dir: str, run: Run = EXTRACT_
 
 
 def export_parquet_shards(
-    spark: SparkSession, data_dir: str, run: Run = EXTRACT_RUN, earlier_window_days: int | None = 30
+    spark: SparkSession, data_dir: str, run: Run = EXTRACT_RUN, earlier_windows: Sequence[int] = (30,)
 ) -> DataFrame:
-    """Export the lookup as Parquet shards of bounded size, over an earlier export, and read them back."""
-    folder, sources = Workspace.scratch(spark, "export").export(ORDERS), raw_tables(spark, data_dir)
-    lookup, row_count = gated_lookup(ORDERS, sources, run)
+    """Export the lookup as Parquet shards of bounded size, in place of earlier exports, and read them back."""
+    folder = Workspace.scratch(spark, "export").export(ORDERS)
+    windows = [*earlier_windows, run.window_days]
+    lookups = order_lookups(spark, data_dir, run, windows)
+    row_count = require_quality(lookups[run], ORDERS.key, ORDERS.min_rows)
     rows_per_shard = min(math.ceil(row_count / MIN_FILES), ORDERS.serving.rows_per_shard)
-    if earlier_window_days is not None:
-        folder.replace(ORDERS.assemble(sources, run.with_window(earlier_window_days)), rows_per_shard)
-    folder.replace(lookup, rows_per_shard)
+    for window_days in windows:
+        folder.replace(lookups[run.with_window(window_days)], rows_per_shard)
     return folder.read()
 
 

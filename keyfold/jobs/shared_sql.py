@@ -108,7 +108,8 @@ def night_sql(run_date: str) -> str:
 
 def served_sql(lookup: str) -> str:
     counts = ", ".join(f"TRY_CAST({name} AS INTEGER) AS {name}" for name in COUNTS)
-    return f"SELECT * REPLACE (TRY_CAST(total_amount::VARCHAR AS DECIMAL(18, 2)) AS total_amount, {counts}) FROM ({lookup})"
+    cents = "TRY_CAST(total_amount::VARCHAR AS DECIMAL(18, 2)) AS total_amount"
+    return f"SELECT * REPLACE ({cents}, {counts}) FROM ({lookup})"
 
 
 ORDERS_SQL = orders_sql()
@@ -125,3 +126,10 @@ DOMAIN_TABLES_SQL = f"""
 ORDER_REQUESTS_SQL = f"""
     SELECT DISTINCT request_id, order_id, requested_at, {run_date_sql("requested_at")} AS run_date
     FROM lookup_requests WHERE order_id IS NOT NULL"""
+
+DECIDING_CHANGES_SQL = best_row_sql(
+    "order_changes",
+    "order_id",
+    "change_id change_type customer_id order_date order_status total_amount",
+    "change_type IN ('insert', 'update', 'delete')",
+)

@@ -13,7 +13,9 @@ from keyfold.shop.collapse import ORDER_VALUES
 from keyfold.sources.tables import read_table, read_tables
 
 
-def orders_window_from_latest_date(spark: SparkSession, data_dir: str, window_days: int = SHOP.window_days) -> DataFrame:
+def orders_window_from_latest_date(
+    spark: SparkSession, data_dir: str, window_days: int = SHOP.window_days
+) -> DataFrame:
     """The driving domain with its window anchored on the latest order date, so an old extract cannot age out."""
     orders = read_table(spark, data_dir, "raw_orders").select("order_id", *ORDER_VALUES)
     recent = rolling_window_from_max(orders, "order_date", window_days)

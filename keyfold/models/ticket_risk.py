@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from keyfold.errors import QualityError
 from keyfold.operators.joins import enrich_by_entity_key
 from keyfold.operators.rows import drop_null_keys
-from keyfold.session import cached
+from keyfold.session import written
 
 # The lookup columns that the model reads. None of them comes from tickets.
 INPUT_COLUMNS = ("total_amount", "item_count", "carrier", "loyalty_tier")
@@ -32,17 +32,14 @@ def train_ticket_risk(orders: DataFrame, model_path: str) -> None:
     then run over a few thousand rows, however many orders there are.
     """
     inputs = _inputs()
-    examples = orders.select(*(value.alias(name) for name, value in inputs.items()), F.expr("double(had_ticket) AS label"))
-    pipeline = Pipeline(
-        stages=[
-            FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=HASHED_FEATURES),
-            LogisticRegression(family="binomial", weightCol="count", regParam=1e-3, maxIter=30, tol=1e-5),
-        ]
-    )
-    with cached(examples.groupBy(*examples.columns).count().sortWithinPartitions(*examples.columns)) as weighted:
-        if weighted.isEmpty():
-            raise QualityError("there are no orders to learn ticket risk from")
-        pipeline.fit(weighted).save(model_path)
+    examples = orders.withColumns(inputs).select(*inputs, F.col("had_ticket").cast("double").alias("label"))
+    # Sorted, so that the same orders always give the same floating-point sums and thus the same model.
+    weighted = written(examples.groupBy(*examples.columns).count().sortWithinPartitions(*examples.columns), "examples")
+    if weighted.isEmpty():
+        raise QualityError("there are no orders to learn ticket risk from")
+    hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=HASHED_FEATURES)
+    regression = LogisticRegression(family="binomial", weightCol="count", regParam=1e-3, maxIter=30, tol=1e-5)
+    Pipeline(stages=[hasher, regression]).fit(weighted).save(model_path)
 
 
 def score_ticket_risk(orders: DataFrame, model_path: str) -> DataFrame:

@@ -134,7 +134,8 @@ def reconcile_values(expected: DataFrame, served: DataFrame, key: str) -> DataFr
         return measure_each(rows, "column_name", {name: measures(name) for name in expected.columns})
 
     sides = summary(expected, "expected").join(summary(served, "served"), "column_name")
-    return sides.selectExpr("column_name", "expected_values", "served_values", "expected_checksum = served_checksum AS passed")
+    passed = F.col("expected_checksum") == F.col("served_checksum")
+    return sides.select("column_name", "expected_values", "served_values", passed.alias("passed"))
 
 
 def warn_on_mismatch(expected_rows: int, served_rows: int, tolerance: float) -> bool:

@@ -1,42 +1,33 @@
 """Publishing a lookup to a relational database, for applications that need answers in milliseconds.
 
-Spark's tasks load a staging table over JDBC, a few at a time. Indexes are built after the load, which is far
-cheaper than maintaining them during it, and one transaction of renames makes the table live. The database
-must support transactional DDL, as PostgreSQL and Derby do.
+Spark's tasks load a staging table, a few at a time. Indexes are built after the load, which is far cheaper
+than maintaining them during it, and one transaction of renames makes the table live.
 """
 
 import logging
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
-from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from keyfold.errors import ConfigError, StateError
-from keyfold.operators.rows import match_columns
 from keyfold.quality.gates import require_unique_keys, warn_on_mismatch
 from keyfold.serving.conform import overlong_columns
 from keyfold.serving.live import GENERATIONS
 from keyfold.serving.settings import Index, Serving
-from keyfold.session import is_single_process, run_together, scratch_folder
+from keyfold.session import run_together
+from keyfold.sources.connector import Connector
+from keyfold.sources.jdbc import Derby, Jdbc
+from keyfold.sources.sqlite import Sqlite
 from keyfold.storage.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
 LOAD_ATTEMPTS = 3
-ROWS_PER_INSERT_BATCH = 10_000
-
-# A hash of the key, stored with each row, by which several connections can share a read of the table.
-_SLICE = "_slice"
-_SLICES = 1024
-
-# Spark types whose name in standard SQL is different.
-_SQL_TYPES = {"double": "DOUBLE PRECISION", "timestamp_ntz": "TIMESTAMP"}
 
 
 @dataclass(frozen=True)
@@ -46,75 +37,20 @@ class DatabaseLoad:
     reconciled: bool
 
 
-class _Dialect:
-    """The statements in which databases differ, as PostgreSQL takes them."""
-
-    def rename(self, table: str, new_name: str) -> str:
-        return f'ALTER TABLE "{table}" RENAME TO "{new_name}"'
-
-    def text_columns(self, name: str, max_length: int | None, indexed: bool) -> list[str]:
-        return [f'"{name}" VARCHAR({max_length})' if max_length else f'"{name}" TEXT']
-
-    def insert_target(self, indexed_text: str) -> str:
-        return indexed_text
-
-    def unique_by(self, indexed_text: str) -> list[str]:
-        return [indexed_text]
-
-
-class _Derby(_Dialect):
-    """The embedded database that ships with Spark.
-
-    Spark sends it text as CLOB, which cannot be indexed, so an indexed column is generated from a CLOB twin.
-    It measures text in UTF-16 units, two per code point at worst. It also ignores trailing spaces when it
-    compares, so a unique index includes the length.
-    """
-
-    LONGEST_INDEXED_TEXT = 1000
-
-    def rename(self, table: str, new_name: str) -> str:
-        return f'RENAME TABLE "{table}" TO "{new_name}"'
-
-    def text_columns(self, name: str, max_length: int | None, indexed: bool) -> list[str]:
-        if not indexed:
-            return [f'"{name}" CLOB({2 * max_length})' if max_length else f'"{name}" CLOB']
-        units = 2 * (max_length or self.LONGEST_INDEXED_TEXT)
-        return [
-            f'"_{name}_text" CLOB({units})',
-            f'"{name}" GENERATED ALWAYS AS (CAST("_{name}_text" AS VARCHAR({units})))',
-            f'"_{name}_length" GENERATED ALWAYS AS (LENGTH("_{name}_text"))',
-        ]
-
-    def insert_target(self, indexed_text: str) -> str:
-        return f"_{indexed_text}_text"
-
-    def unique_by(self, indexed_text: str) -> list[str]:
-        return [indexed_text, f"_{indexed_text}_length"]
-
-
-def embedded_database_url(spark: SparkSession) -> str:
-    """The address of a new database inside this JVM, for trying things out. It opens no port."""
-    folder = urlparse(scratch_folder(spark, "database"))
-    if not is_single_process(spark) or folder.scheme not in ("", "file"):
-        raise ConfigError("an embedded database is visible to one process only; configure a database address")
-    spark._jvm.System.setProperty("derby.stream.error.file", f"{folder.path}.log")
-    return f"jdbc:derby:{folder.path};create=true"
+def table_name(division: str, generation: str = "live") -> str:
+    return f"{division}_{generation}"
 
 
 class ServingDatabase:
     """The tables ``NAME_live``, ``NAME_old`` and ``NAME_old_old`` at ``serving.database_url``."""
 
     def __init__(self, spark: SparkSession, name: str, key: str, serving: Serving):
-        if serving.database_url is None:
-            raise ConfigError(f"no database address is configured for {name}")
         self.spark = spark
         self.key = key
         self.serving = serving
-        self.url = serving.database_url
-        self.dialect = _Derby() if self.url.startswith("jdbc:derby:") else _Dialect()
-        self.indexes = [Index([key], unique=True), *serving.indexes]
-        self.staging = f"{name}_staging"
-        self.tables = {generation: f"{name}_{generation}" for generation in GENERATIONS}
+        self.connector = _connect(spark, key, serving)
+        self.staging = table_name(name, "staging")
+        self.tables = {generation: table_name(name, generation) for generation in GENERATIONS}
 
     def publish(self, rows: DataFrame, quarantine: VersionedTable) -> DatabaseLoad:
         """Load, index and swap. Rows with overlong text go to ``quarantine`` whole; nothing is ever cut.
@@ -130,96 +66,58 @@ class ServingDatabase:
             lambda: quarantine.replace(judged.where(~fits)).rows,
         )
         self._load_staging(judged.where(fits).select(*rows.columns), all_rows - set_aside)
-        self._execute(self._index_statement(index, rows.schema) for index in self.indexes)
+        indexes = [Index([self.key], unique=True), *self.serving.indexes]
+        self.connector.execute([self._index_statement(index, rows.schema) for index in indexes])
         self._shift([self.staging, *self.tables.values()])
-        loaded_rows = self._count(self.tables["live"])
-        reconciled = warn_on_mismatch(all_rows, loaded_rows, self.serving.tolerance)
-        return DatabaseLoad(loaded_rows, set_aside, reconciled)
+
+        loaded_rows = self.connector.count(self.tables["live"])
+        return DatabaseLoad(loaded_rows, set_aside, warn_on_mismatch(all_rows, loaded_rows, self.serving.tolerance))
 
     def roll_back(self) -> None:
         """Make the previous table live again, in one transaction."""
-        if self.tables["old"] not in self.existing_tables():
+        if not self.connector.exists(self.tables["old"]):
             raise StateError(f"{self.tables['live']} has no predecessor")
         self._shift(list(reversed(self.tables.values())))
 
     def read(self, schema: StructType, generation: str = "live") -> DataFrame:
-        """A generation as the database holds it, over as many connections as may write."""
-        stored = self.spark.read.option("preferTimestampNTZ", True).jdbc(
-            self.url, f'"{self.tables[generation]}"', _SLICE, 0, _SLICES, self.serving.max_writers
-        )
-        return match_columns(stored.select(*schema.names), schema)
-
-    def existing_tables(self) -> set[str]:
-        """Which of the generations and staging exist now."""
-        with self._transaction() as connection:
-            catalog = connection.getMetaData()
-            candidates = [self.staging, *self.tables.values()]
-            return {name for name in candidates if catalog.getTables(None, connection.getSchema(), name, None).next()}
+        """A generation as the database holds it, to check a load. Do not publish while this is being read."""
+        return self.connector.read(self.spark, self.tables[generation], schema)
 
     def _load_staging(self, rows: DataFrame, expected_rows: int) -> None:
         """A writer that is lost just after its commit is run again, and doubles its rows. Then start afresh."""
-        targets = {name: self.dialect.insert_target(name) for name in self._indexed_text(rows.schema)}
-        sliced = rows.withColumn(_SLICE, F.pmod(F.hash(self.key), F.lit(_SLICES))).withColumnsRenamed(targets)
-        writer = sliced.write.options(numPartitions=self.serving.max_writers, batchsize=ROWS_PER_INSERT_BATCH)
+        create = f'CREATE TABLE "{self.staging}" ({", ".join(self.connector.column_definitions(rows.schema))})'
         for _ in range(LOAD_ATTEMPTS):
-            self._recreate_staging(rows.schema)
-            writer.jdbc(self.url, f'"{self.staging}"', "append")
-            staged_rows = self._count(self.staging)
+            stale = [f'DROP TABLE "{self.staging}"'] if self.connector.exists(self.staging) else []
+            self.connector.execute([*stale, create])
+            self.connector.insert(rows, self.staging)
+            staged_rows = self.connector.count(self.staging)
             if staged_rows == expected_rows:
                 return
             log.warning("%s holds %d rows instead of %d", self.staging, staged_rows, expected_rows)
         raise StateError(f"{self.staging} could not be loaded with exactly {expected_rows} rows")
 
-    def _recreate_staging(self, schema: StructType) -> None:
-        columns = [column for field in schema for column in self._column_definitions(field, schema)]
-        stale = [f'DROP TABLE "{self.staging}"'] if self.staging in self.existing_tables() else []
-        self._execute([*stale, f'CREATE TABLE "{self.staging}" ({", ".join(columns)}, "{_SLICE}" INT)'])
-
-    def _column_definitions(self, field: StructField, schema: StructType) -> list[str]:
-        if isinstance(field.dataType, StringType):
-            max_length = self.serving.max_lengths.get(field.name)
-            return self.dialect.text_columns(field.name, max_length, field.name in self._indexed_text(schema))
-        kind = field.dataType.simpleString()
-        return [f'"{field.name}" {_SQL_TYPES.get(kind, kind.upper())}']
-
-    def _indexed_text(self, schema: StructType) -> set[str]:
-        indexed = {column for index in self.indexes for column in index.columns}
-        return {name for name in indexed if isinstance(schema[name].dataType, StringType)}
-
     def _index_statement(self, index: Index, schema: StructType) -> str:
         """Index names follow their table through the renames, so every generation needs new ones."""
-        exact = self._indexed_text(schema) if index.unique else set()
-        columns = [each for name in index.columns for each in (self.dialect.unique_by(name) if name in exact else [name])]
+        name = f"by_{index.columns[0]}_{uuid.uuid4().hex[:12]}"
+        columns = self.connector.unique_by(index.columns, schema) if index.unique else index.columns
         quoted = ", ".join(f'"{column}"' for column in columns)
-        kind = "UNIQUE INDEX" if index.unique else "INDEX"
-        return f'CREATE {kind} "by_{index.columns[0]}_{uuid.uuid4().hex[:12]}" ON "{self.staging}" ({quoted})'
+        return f'CREATE {"UNIQUE INDEX" if index.unique else "INDEX"} "{name}" ON "{self.staging}" ({quoted})'
 
     def _shift(self, chain: Sequence[str]) -> None:
-        """Move every table one name down the chain. The one at its end drops out."""
-        existing = self.existing_tables()
-        moves = [self.dialect.rename(table, name) for table, name in pairwise(chain) if table in existing]
-        if chain[-1] in existing:
+        """Move every table one name down the chain, starting at its end, where the last one drops out."""
+        exists = self.connector.exists
+        moves = [self.connector.rename(table, name) for table, name in pairwise(chain) if exists(table)]
+        if exists(chain[-1]):
             moves.append(f'DROP TABLE "{chain[-1]}"')
-        self._execute(reversed(moves))
-
-    def _count(self, table: str) -> int:
-        with self._transaction() as connection:
-            result = connection.createStatement().executeQuery(f'SELECT COUNT(*) FROM "{table}"')
-            result.next()
-            return result.getLong(1)
-
-    def _execute(self, statements) -> None:
-        with self._transaction() as connection:
-            for statement in statements:
-                connection.createStatement().execute(statement)
-
-    @contextmanager
-    def _transaction(self) -> Iterator:
-        connection = self.spark._jvm.java.sql.DriverManager.getConnection(self.url)
-        connection.setAutoCommit(False)
-        try:
-            yield connection
-            connection.commit()
-        finally:
-            connection.rollback()
-            connection.close()
+        self.connector.execute(moves[::-1])
+
+
+def _connect(spark: SparkSession, key: str, serving: Serving) -> Connector:
+    url = serving.database_url or ""
+    if url.startswith(Sqlite.SCHEME):
+        return Sqlite(url, serving.max_writers)
+    if url.startswith("jdbc:derby:"):
+        return Derby(spark, url, serving.max_writers, serving.max_lengths, {key, *serving.indexed_columns})
+    if url.startswith("jdbc:"):
+        return Jdbc(spark, url, serving.max_writers, serving.max_lengths)
+    raise ConfigError(f"database_url must start with jdbc: or {Sqlite.SCHEME}")

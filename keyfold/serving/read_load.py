@@ -52,10 +52,10 @@ def publish_under_read_load(live: LiveTable, generations: Mapping[Run, DataFrame
             started.set()
 
     run_together(live.spark, publish_all, *[keep_reading] * readers)
-    report = [
-        (run_id, staged[run_id].row_count, len(reads), sum(each != staged[run_id] for each in reads), swap_seconds[run_id])
-        for run_id, reads in seen.items()
-    ]
+    report = []
+    for run_id, reads in seen.items():
+        torn_reads = sum(each != staged[run_id] for each in reads)
+        report.append((run_id, staged[run_id].row_count, len(reads), torn_reads, swap_seconds[run_id]))
     return small_frame(live.spark, report, REPORT_SCHEMA)
 
 

@@ -32,21 +32,16 @@ def build_session(app_name: str = "keyfold") -> SparkSession:
     )
 
 
-def is_single_process(spark: SparkSession) -> bool:
-    """Whether all tasks run inside the application's own JVM."""
-    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
-
-
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder under ``spark.checkpoint.dir``, which every executor can reach and outlive."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
-        if not is_single_process(spark):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ConfigError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="keyfold-"))
         root = context.getCheckpointDir()
-    return files.fresh_folder(root, label)
+    return files.fresh_folder(files.absolute(spark, root), label)
 
 
 def written(rows: DataFrame, label: str) -> DataFrame:

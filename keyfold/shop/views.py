@@ -30,7 +30,9 @@ def with_order_details(
     quantities = product_totals(drop_null_keys(items, "product_id")).select(
         "order_id", "product_id", F.col("quantity").try_cast("bigint").alias("quantity")
     )
-    largest = top_per_key(quantities, "order_id", [F.desc("quantity"), F.asc("product_id")], product_count, "top_products")
+    largest_first = [F.desc("quantity"), F.asc("product_id")]
+    largest = top_per_key(quantities, "order_id", largest_first, product_count, "top_products")
+
     shown = ["event_timestamp", "carrier", "delivery_status"]
     scans = drop_null_keys(events, "order_id").select("order_id", *shown).distinct()
     newest = top_per_key(scans, "order_id", [F.desc(name) for name in shown], scan_count, "recent_scans")
@@ -51,8 +53,8 @@ def with_loyalty_tiers(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def miscounted_open_tickets(tickets: DataFrame) -> DataFrame:
     """The orders for which the support domain's count of ticket rows differs from the tickets open now."""
-    served = open_ticket_totals(tickets).select("order_id", F.col("open_ticket_count").alias("served_count"))
-    actual = open_ticket_totals(latest_tickets(tickets)).select("order_id", F.col("open_ticket_count").alias("open_now"))
+    served = open_ticket_totals(tickets).selectExpr("order_id", "open_ticket_count AS served_count")
+    actual = open_ticket_totals(latest_tickets(tickets)).selectExpr("order_id", "open_ticket_count AS open_now")
     return served.join(actual, "order_id", "left").fillna({"open_now": 0}).where("served_count != open_now")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.errors import MissingSourceError
-from keyfold.operators.rows import union_all
+from keyfold.operators.rows import union_labelled
 from keyfold.session import map_together
 from keyfold.sources.csv_lines import LINE_TEXT, Source, carries_data, loaded_rows, parse_lines, rejected_lines
 from keyfold.sources.tables import read_csv_inferring_types
@@ -64,25 +64,18 @@ class RawTables:
 
     def report(self, sources: Sequence[Source]) -> DataFrame:
         """Per table, the loaded rows, rejected and skipped lines and null fields, counted from what is stored."""
-        return union_all(self._counts(source) for source in sources).groupBy("table_name").agg(
-            *(F.sum(name).alias(name) for name in ("loaded_rows", "rejected_lines", "skipped_lines", "null_fields"))
-        ).fillna(0)
+        return union_labelled("table_name", {source.table: self._counts(source) for source in sources})
 
     def _counts(self, source: Source) -> DataFrame:
-        table, quarantine = self.table(source), self.quarantine(source)
-        stored = table.current()
-        rows = table.read(stored)
-        counts = [
-            rows.selectExpr(
-                "count(*) AS loaded_rows",
-                " + ".join(f"count_if(`{name}` IS NULL)" for name in rows.columns) + " AS null_fields",
-                f"{stored.facts['skipped_lines']}L AS skipped_lines",
-                "0L AS rejected_lines",
-            )
-        ]
-        if source.schema is not None:
-            counts.append(quarantine.read().selectExpr("count(*) AS rejected_lines"))
-        return union_all(counts).withColumn("table_name", F.lit(source.table))
+        rows, skipped = self.table(source).read(), self.table(source).current().facts["skipped_lines"]
+        rejected = self.quarantine(source).read().agg(F.count("*")).scalar() if source.schema else F.lit(0)
+        nulls = " + ".join(f"count_if(`{name}` IS NULL)" for name in rows.columns)
+        return rows.selectExpr("count(*) AS loaded_rows", f"{nulls} AS null_fields").select(
+            "loaded_rows",
+            rejected.cast("bigint").alias("rejected_lines"),
+            F.lit(skipped).cast("bigint").alias("skipped_lines"),
+            "null_fields",
+        )
 
     def _find(self, source: Source, csv_dir: str) -> str:
         candidates = [f"{csv_dir}/{source.name}", f"{csv_dir}/{source.name}.csv"]
@@ -103,8 +96,10 @@ class RawTables:
 
     def _stage_files(self, source: Source, path: str) -> _Staged:
         if source.schema is not None:
-            origin = [F.lit(source.name).alias("source_name"), "_metadata.file_name"]
-            return self._stage_lines(source, self.spark.read.text(path).select(*origin, F.col("value").alias(LINE_TEXT)))
+            lines = self.spark.read.text(path).select(
+                F.lit(source.name).alias("source_name"), "_metadata.file_name", F.col("value").alias(LINE_TEXT)
+            )
+            return self._stage_lines(source, lines)
         if self.spark.read.text(path).isEmpty():
             raise MissingSourceError(f"sources without any line: {source.name}")
         rows = read_csv_inferring_types(self.spark, path)
@@ -119,7 +114,8 @@ class RawTables:
         parsed = parse_lines(lines.observe(seen, F.count_if(~carries_data(source)).alias("skipped")), source)
         rejected = F.isnotnull("reason")
         origin_if_rejected = {name: F.when(rejected, F.col(name)) for name in lines.columns}
-        both = table.write_part(parsed.withColumns({"rejected": rejected, **origin_if_rejected}), partitionBy="rejected")
+        sorted_out = parsed.withColumns({"rejected": rejected, **origin_if_rejected})
+        both = table.write_part(sorted_out, partitionBy="rejected")
 
         bad_schema, bad_path = rejected_lines(parsed, source).schema, f"{table.path_of(both)}/rejected=true"
         bad_parts = []

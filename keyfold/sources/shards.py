@@ -54,7 +54,9 @@ class ShardFolder:
         return read_shards(self.spark, folders, export.schema, export.facts["format"])
 
 
-def read_shards(spark: SparkSession, paths: Sequence[str], schema: StructType, file_format: str = "parquet") -> DataFrame:
+def read_shards(
+    spark: SparkSession, paths: Sequence[str], schema: StructType, file_format: str = "parquet"
+) -> DataFrame:
     """Read shards as ``schema`` declares, plus the ``shard_name`` of each row's file.
 
     Parquet shards may differ in layout: columns match by name and a missing one is null. An undeclared
@@ -62,13 +64,15 @@ def read_shards(spark: SparkSession, paths: Sequence[str], schema: StructType, f
     """
     if file_format == "csv":
         # The reader turns one chosen text into null. A random one keeps it from taking any real value.
-        options = {**_CSV_DIALECT, "nullValue": uuid.uuid4().hex}
-        shards = spark.read.options(**options).csv(list(paths), schema, multiLine=True, enforceSchema=False, mode="FAILFAST")
+        reader = spark.read.options(**_CSV_DIALECT, nullValue=uuid.uuid4().hex)
+        shards = reader.csv(list(paths), schema, multiLine=True, enforceSchema=False, mode="FAILFAST")
     else:
         shards = spark.read.parquet(*paths, mergeSchema=True)
     return match_columns(shards.withColumn(SHARD_NAME, F.col("_metadata.file_name")), schema, keep=[SHARD_NAME])
 
 
-def import_shards(staging: VersionedTable, paths: Sequence[str], schema: StructType, file_format: str = "parquet") -> int:
+def import_shards(
+    staging: VersionedTable, paths: Sequence[str], schema: StructType, file_format: str = "parquet"
+) -> int:
     """Replace ``staging`` with the rows of all shards and return their number. A failure leaves no rows."""
     return staging.replace(read_shards(staging.spark, paths, schema, file_format).drop(SHARD_NAME)).rows

@@ -7,7 +7,6 @@ import pytest
 
 from keyfold.cli import main
 from keyfold.jobs.catalog import JOBS
-from keyfold.serving.database import embedded_database_url
 from keyfold.storage import files
 
 DELIVERY = {
@@ -50,13 +49,15 @@ def test_a_missing_source_stops_the_night(keyfold, tmp_path):
     assert "source customers is missing" in keyfold("run", status=1)
 
 
-def test_phases_rollback_and_housekeeping_with_a_database(spark, keyfold, tmp_path, monkeypatch):
-    (tmp_path / "database.toml").write_text(f"serving.database_url = '{embedded_database_url(spark)}'")
+def test_phases_rollback_and_housekeeping_with_a_database(keyfold, tmp_path, monkeypatch):
+    (tmp_path / "database.toml").write_text(f"serving.database_url = 'sqlite:{tmp_path}/serving.db'")
     config = ("--config", "shop", "--config", str(tmp_path / "database.toml"))
     assert "raw_order_items" in keyfold("load")
     assert "preflight has not passed" in keyfold("build", status=1)
     for phase in ("preflight", "build", "serve"):
         keyfold(phase, *config)
+    assert keyfold("lookup", "O-1", *config) == keyfold("lookup", "O-1")
+    assert "no row has" in keyfold("lookup", "O-1' OR 1 = 1 --", *config, status=1)
     keyfold("refresh", "--run-date", "2026-07-02", *config)
     assert keyfold("generations") == "live\t2026-07-02-90d\t12 rows\nold\t2026-07-01-90d\t12 rows\n"
     assert "2026-07-01-90d is live again" in keyfold("rollback", *config)

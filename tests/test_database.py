@@ -1,15 +1,15 @@
-"""The relational serving store, on an embedded database."""
+"""The relational serving store, on a SQLite file and, over JDBC, on an embedded Derby."""
 
+import sqlite3
 from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrameWriter
 
 from keyfold import Index, Serving
 from keyfold.errors import QualityError, ReconciliationWarning, StateError
-from keyfold.serving.database import ServingDatabase, embedded_database_url
+from keyfold.serving.database import ServingDatabase
 from keyfold.session import small_frame
 from keyfold.storage.versioned import VersionedTable
 from tests.support import assert_same_rows
@@ -18,12 +18,14 @@ SCHEMA = "id string, owner string, note string, amount decimal(18,2), count int,
 
 
 def _row(key: str, owner: str | None = None, note: str | None = None) -> tuple:
-    return key, owner, note, Decimal("-1.50"), None, date(2026, 7, 1), datetime(2026, 7, 1, 2, 0, 0, 1)
+    return key, owner, note, Decimal("-9999999999999999.10"), None, date(2026, 7, 1), datetime(2026, 7, 1, 2, 0, 0, 1)
 
 
-@pytest.fixture(scope="module")
-def url(spark):
-    return embedded_database_url(spark)
+@pytest.fixture(scope="module", params=["sqlite:{}/serving.db", "jdbc:derby:{}/serving;create=true"], ids=["file", "jdbc"])
+def url(spark, request, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("database")
+    spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
+    return request.param.format(folder)
 
 
 @pytest.fixture
@@ -60,7 +62,7 @@ def test_generations_rotate_and_roll_back(publish, read, database):
     for key in "abcd":
         publish(_row(key))
     assert [read(generation).first().id for generation in database.tables] == ["d", "c", "b"]
-    assert database.existing_tables() == set(database.tables.values())
+    assert not database.connector.exists(database.staging)
     for key in "cb":
         database.roll_back()
         assert read().first().id == key
@@ -72,23 +74,38 @@ def test_a_failed_load_or_swap_leaves_the_live_table(publish, read, database, mo
     publish(_row("a"))
     with pytest.raises(QualityError):
         publish(_row("b"), _row("b"))
-    with monkeypatch.context() as patched, pytest.raises(Py4JJavaError):
-        rename = database.dialect.rename
-        patched.setattr(database.dialect, "rename", lambda old, new: "FAIL" if old == database.staging else rename(old, new))
+    rename = database.connector.rename
+    with monkeypatch.context() as patched, pytest.raises((Py4JJavaError, sqlite3.Error)):
+        patched.setattr(database.connector, "rename", lambda old, new: rename(old.replace("staging", "absent"), new))
         publish(_row("c"))
     assert_same_rows(read(), [_row("a")])
     publish(_row("d"))
     assert_same_rows(read(), [_row("d")])
 
 
-def test_a_writer_that_commits_twice_does_not_double_rows(publish, read, monkeypatch):
-    write = DataFrameWriter.jdbc
+def test_a_writer_that_commits_twice_does_not_double_rows(publish, read, database, monkeypatch):
+    write = database.connector.insert
 
     def write_twice_once(*arguments):
-        monkeypatch.setattr(DataFrameWriter, "jdbc", write)
+        monkeypatch.setattr(database.connector, "insert", write)
         write(*arguments)
         write(*arguments)
 
-    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_once)
+    monkeypatch.setattr(database.connector, "insert", write_twice_once)
     publish(_row("a"))
     assert_same_rows(read(), [_row("a")])
+
+
+def test_many_partitions_are_loaded_by_few_writers_and_read_back_whole(spark, database):
+    rows = spark.range(25_000, numPartitions=8).selectExpr("conv(id, 10, 36) id", "'x' owner", "DATE '2026-07-01' day")
+    connector, group = database.connector, database.serving.database_url
+    connector.execute([f'CREATE TABLE "many" ({", ".join(connector.column_definitions(rows.schema))})'])
+    spark.sparkContext.setJobGroup(group, "")
+    try:
+        connector.insert(rows, "many")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    [job] = tracker.getJobIdsForGroup(group)
+    assert [tracker.getStageInfo(stage).numTasks for stage in tracker.getJobInfo(job).stageIds] == [2]
+    assert_same_rows(connector.read(spark, "many", rows.schema), rows)

@@ -81,6 +81,6 @@ def test_an_older_change_neither_overrides_nor_revives(spark, tmp_path):
     table.start_from(small_frame(spark, [("untouched", 1), ("deleted", 1), ("nulled", 1)], "id string, value int"))
     newer = [(9, "delete", "deleted", None), (8, "update", "nulled", None), (7, "insert", "back", 3)]
     older = [(1, "insert", "deleted", 2), (2, "update", "nulled", 2), (3, "delete", "back", None), (4, "Delete", "untouched", 2)]
-    for number, changes in enumerate([newer, older, newer], start=1):
-        table.apply(small_frame(spark, changes, "change_id bigint, change_type string, id string, value int"), number)
+    for changes in (newer, older, newer):
+        table.apply(small_frame(spark, changes, "change_id bigint, change_type string, id string, value int"))
     assert_same_rows(table.read(), [("untouched", 1, None), ("nulled", None, 8), ("back", 3, 7)])

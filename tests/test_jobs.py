@@ -83,7 +83,6 @@ EXPECTED = {
     measurements.stale_shipment_answers: measurements_sql.STALE_ANSWERS_SQL,
     merges.lookup_incremental_merge: merges_sql.LOOKUP_STAMPED_BY_LAST_CHANGE_SQL,
     merges.customer_attributes_upsert: merges_sql.UPSERTED_PROFILES_SQL,
-    merges.order_changes_merge: merges_sql.CHANGED_ORDERS_SQL,
 }
 REPORTS = [job for job in EXPECTED if job.__module__ in (views.__name__, audits.__name__, measurements.__name__)]
 

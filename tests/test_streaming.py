@@ -11,7 +11,6 @@ from keyfold import Paths
 from keyfold.jobs import shared_sql as sql
 from keyfold.jobs.common import EXTRACT_RUN, ORDERS, SHOP
 from keyfold.jobs.loads_sql import REJECTED_LINES_SQL, loaded_sql
-from keyfold.jobs.merges_sql import DECIDING_CHANGES_SQL
 from keyfold.operators.rows import union_all
 from keyfold.plans.serve import publish_directly
 from keyfold.session import small_frame
@@ -76,7 +75,8 @@ def test_order_changes(follow, awkward_dir):
     expected = f"""
         SELECT order_id, customer_id, order_date, order_status, total_amount, customer_name, loyalty_tier,
                change_id AS last_change_id
-        FROM ({DECIDING_CHANGES_SQL}) LEFT JOIN ({sql.PROFILES_SQL}) USING (customer_id) WHERE change_type <> 'delete'"""
+        FROM ({sql.DECIDING_CHANGES_SQL}) LEFT JOIN ({sql.PROFILES_SQL}) USING (customer_id)
+        WHERE change_type <> 'delete'"""
     assert_matches_sql(follow("order_changes", complete=("raw_customers",)).read(), expected, awkward_dir)
 
 
