@@ -92,7 +92,8 @@ class IncrementalLookup:
             self.lookup.upsert(self.division.lookup(self._domain_rows(run), run), batch, **options)
             return
 
-        with cached(self._affected_keys(last, run)) as affected:
+        edges = sorted([date.fromisoformat(last["window_start"]), run.window_start])
+        with cached(self._affected_keys(last["batch"], *edges)) as affected:
             before = self.read().join(affected, self.key, "left_semi")
             after = self.division.lookup(self._domain_rows(run, affected), run)
             changes = changed_rows(before, after, self.key, ignore=[LOADED_AT])
@@ -109,23 +110,25 @@ class IncrementalLookup:
         if self.window_column:
             rows[driving] = rolling_window(rows[driving], self.window_column, run.window_days, run.run_date)
         if affected is not None:
-            versions = self.stored[driving].uncombined().join(affected, self.key, "left_semi")
+            versions = self._driving_versions(run.window_start).join(affected, self.key, "left_semi")
             for each in self.division.lookup.contributions:
                 wanted = affected if each.key == self.key else versions.select(each.key).distinct()
                 rows[each.domain] = rows[each.domain].join(wanted, each.key, "left_semi")
         return rows
 
-    def _affected_keys(self, last: Mapping, run: Run) -> DataFrame:
+    def _affected_keys(self, last_batch: int, low_edge: date, high_edge: date) -> DataFrame:
         """At least the entities with new rows in any domain, and those that the window's edge has passed."""
-        versions = self.stored[self.division.driving_domain].uncombined()
-        touched = []
+        versions = self._driving_versions(low_edge)
+        touched = [versions.where(F.col(self.window_column) < high_edge)] if self.window_column else []
         for each in self.division.lookup.contributions:
-            keys = self.stored[each.domain].uncombined(after=last["batch"]).select(each.key)
+            keys = self.stored[each.domain].uncombined(after=last_batch).select(each.key)
             if each.key != self.key:
                 referring = versions.select(self.key, each.key)
                 keys = enrich_by_foreign_key(referring, keys.distinct(), [each.key], self.key, "inner")
             touched.append(keys)
-        if self.window_column:
-            low, high = sorted([date.fromisoformat(last["window_start"]), run.window_start])
-            touched.append(versions.where((F.col(self.window_column) >= low) & (F.col(self.window_column) < high)))
         return union_all(keys.select(self.key) for keys in touched).distinct()
+
+    def _driving_versions(self, window_start: date) -> DataFrame:
+        """The driving rows from a date onward, superseded ones included, which can be had without a shuffle."""
+        versions = self.stored[self.division.driving_domain].uncombined()
+        return versions.where(F.col(self.window_column) >= window_start) if self.window_column else versions

@@ -77,12 +77,9 @@ def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_grain_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many rows each source holds per key, to choose how to collapse it and to find hot keys."""
-
-    def by_key(rows: DataFrame) -> DataFrame:
-        key_columns = [name for name in rows.columns if name.endswith("_id")]
-        return union_labelled("column_name", {key: profiles.grain_profile(rows, key) for key in key_columns})
-
-    return union_labelled("table_name", {name: by_key(rows) for name, rows in raw_tables(spark, data_dir).items()})
+    raw = raw_tables(spark, data_dir)
+    key_columns = {name: rows.select(rows.colRegex("`.*_id`")) for name, rows in raw.items()}
+    return union_labelled("table_name", {name: profiles.grain_profile(rows) for name, rows in key_columns.items()})
 
 
 def lookup_generation_diff(spark: SparkSession, data_dir: str, run: Run = EXTRACT_RUN) -> DataFrame:

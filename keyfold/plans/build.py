@@ -10,7 +10,7 @@ from keyfold.plans.preflight import declared_rows
 from keyfold.plans.workspace import Workspace
 from keyfold.quality.gates import require_quality, require_volume
 from keyfold.run import Run, Tables
-from keyfold.session import run_together
+from keyfold.session import map_together, run_together
 from keyfold.storage.versioned import Version
 
 
@@ -26,31 +26,45 @@ def build(workspace: Workspace, division: Division, sources: Tables, run: Run) -
     Gate and join both read the written domains, so the rows that passed are the rows that are assembled.
     The returned version records ``driving_rows``, against which the served table is later reconciled.
     """
-    lookup = workspace.lookup(division)
+    spark, lookup = workspace.spark, workspace.lookup(division)
     refresh = partial(_refresh_for_joining, workspace, division, sources=sources, run=run)
 
     def refresh_and_gate_driving() -> tuple[DataFrame, int]:
         rows = refresh(division.driving_domain)
         return rows, require_quality(rows, division.key, division.min_rows, division.allow_duplicate_keys)
 
-    others = [name for name in division.domains if name != division.driving_domain]
-    (driving, driving_rows), *enrichments = run_together(
-        workspace.spark, refresh_and_gate_driving, *(partial(refresh, name) for name in others)
-    )
+    def refresh_enrichments(scope: DataFrame | None = None) -> dict[str, DataFrame]:
+        names = [name for name in division.domains if name != division.driving_domain]
+        return map_together(spark, partial(refresh, scope=scope), names)
+
+    if division.trim_domains:
+        driving, driving_rows = refresh_and_gate_driving()
+        enrichments = refresh_enrichments(scope=driving.select(division.key))
+    else:
+        (driving, driving_rows), enrichments = run_together(spark, refresh_and_gate_driving, refresh_enrichments)
     if division.max_drop is not None and (previous := lookup.current()):
         require_volume(previous.facts["driving_rows"], driving_rows, division.max_drop)
 
-    domains = {division.driving_domain: driving, **dict(zip(others, enrichments))}
+    domains = {division.driving_domain: driving, **enrichments}
     built = lookup.replace(division.lookup(domains, run), run_id=run.run_id, driving_rows=driving_rows)
     if division.dated_snapshots:
         workspace.snapshots(division).store(run.run_date, lookup.read(built))
     return built
 
 
-def _refresh_for_joining(workspace: Workspace, division: Division, name: str, sources: Tables, run: Run) -> DataFrame:
-    """Large domains on the entity key are bucketed, so neither the gate nor the join shuffles them again."""
+def _refresh_for_joining(
+    workspace: Workspace, division: Division, name: str, sources: Tables, run: Run, scope: DataFrame | None = None
+) -> DataFrame:
+    """Write a domain. One on the entity key is cut down to any ``scope`` and, if it is large, bucketed.
+
+    Spark applies a scope that is small enough to broadcast before the source is collapsed. The buckets spare
+    the gate and the join another shuffle.
+    """
     table, rows = workspace.domain(division, name), declared_rows(division, name, sources, run)
-    if division.bucket_domains and rows.columns[0] == division.key and not fits_broadcast(rows):
+    on_entity_key = rows.columns[0] == division.key
+    if on_entity_key and scope is not None:
+        rows = rows.join(scope, division.key, "left_semi")
+    if on_entity_key and division.bucket_domains and not fits_broadcast(rows):
         return table.replace_bucketed(rows, division.key, run_id=run.run_id)
     return table.read(table.replace(rows, run_id=run.run_id))
 

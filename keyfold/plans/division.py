@@ -86,6 +86,7 @@ class Division:
 
     The gate wants ``min_rows`` driving rows with unique keys and, if ``max_drop`` is set, no fall of that share
     since the last build. ``bucket_domains`` needs the right to create tables in the session's catalog. With
+    ``trim_domains`` the domains on the entity key keep only the driving domain's entities. With
     ``dated_snapshots`` every build is also kept under its run date.
     """
 
@@ -99,6 +100,7 @@ class Division:
     allow_duplicate_keys: bool = False
     max_drop: float | None = None
     bucket_domains: bool = True
+    trim_domains: bool = False
     dated_snapshots: bool = False
     serving: Serving = Serving()
 

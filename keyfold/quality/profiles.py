@@ -1,49 +1,61 @@
 """Exact profiles of raw tables, from which schemas, lengths and collapse rules can be written."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.operators.reports import measure_each, total
+from keyfold.operators.reports import total
+from keyfold.operators.rows import union_all
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column: nulls and distinct values, and for text also empty and padded values and the longest."""
-    return measure_each(rows, "column_name", {name: _column_measures(name, kind) for name, kind in rows.dtypes})
-
-
-def _column_measures(name: str, kind: str) -> dict[str, Column]:
-    measures = {
-        "row_count": "count(*)",
-        "null_rows": f"count_if(`{name}` IS NULL)",
-        "distinct_values": f"count(DISTINCT `{name}`)",
-        "empty_rows": "CAST(NULL AS BIGINT)",
-        "padded_rows": "CAST(NULL AS BIGINT)",
-        "max_length": "CAST(NULL AS INT)",
-    }
-    if kind == "string":
-        measures |= {
-            "empty_rows": f"count_if(`{name}` = '')",
-            "padded_rows": f"count_if(startswith(`{name}`, ' ') OR endswith(`{name}`, ' '))",
-            "max_length": f"max(length(`{name}`))",
-        }
-    return {measure: F.expr(text) for measure, text in measures.items()}
-
-
-def grain_profile(rows: DataFrame, key: str) -> DataFrame:
-    """One row on how many rows a table holds per ``key``: the usual number, the tail, and the hottest key.
+    value = F.col("value")
+    is_text = F.col("column_name").isin([name for name, kind in rows.dtypes if kind == "string"])
+    return _value_counts(rows).groupBy("column_name").agg(
+        total("rows").alias("row_count"),
+        total("rows", value.isNull()).alias("null_rows"),
+        F.count(value).alias("distinct_values"),
+        F.when(is_text, total("rows", value == "")).alias("empty_rows"),
+        F.when(is_text, total("rows", value.startswith(" ") | value.endswith(" "))).alias("padded_rows"),
+        F.when(is_text, F.max(F.length(value))).alias("max_length"),
+    )
+
+
+def grain_profile(keys: DataFrame) -> DataFrame:
+    """Per key column, how many rows the table holds per key: the usual number, the tail, and the hottest key.
 
     The percentiles are exact and still cheap: n rows allow at most the square root of 2n different sizes.
     """
-    sizes = rows.groupBy(key).agg(F.count("*").alias("all_rows"))
-    sizes = sizes.withColumn("size", F.when(F.isnotnull(key), F.col("all_rows")))
-    largest = F.min(F.when(F.isnotnull(key), F.struct(-F.col("size"), key)))
-    return sizes.agg(
-        total("all_rows").alias("row_count"),
-        total("all_rows", F.isnull(key)).alias("null_key_rows"),
+    sizes = _value_counts(keys).withColumn("size", F.when(F.isnotnull("value"), F.col("rows")))
+    largest = F.min(F.when(F.isnotnull("value"), F.struct(-F.col("size"), "value")))
+    return sizes.groupBy("column_name").agg(
+        total("rows").alias("row_count"),
+        total("rows", F.isnull("value")).alias("null_key_rows"),
         F.count("size").alias("distinct_keys"),
         F.count_if(F.col("size") > 1).alias("repeated_keys"),
         F.expr("CAST(percentile_disc(0.5) WITHIN GROUP (ORDER BY size) AS BIGINT) AS median_rows"),
         F.expr("CAST(percentile_disc(0.99) WITHIN GROUP (ORDER BY size) AS BIGINT) AS p99_rows"),
         F.max("size").alias("max_rows"),
-        largest[key].alias("top_key"),
+        largest["value"].alias("top_key"),
+    )
+
+
+def _value_counts(rows: DataFrame) -> DataFrame:
+    """The ``rows`` per ``column_name`` and ``value``, as text, from one scan and one shuffle.
+
+    Cells are grouped in their own types, with one slot per type, and only distinct values are turned into text.
+    Every column also gets an entry of no weight, so that an empty table still has a profile.
+    """
+    slots = {kind: f"slot_{number}" for number, kind in enumerate(sorted({kind for _, kind in rows.dtypes}))}
+    cells = [
+        ", ".join([str(place), *(f"`{name}`" if slot_kind == kind else "NULL" for slot_kind in slots)])
+        for place, (name, kind) in enumerate(rows.dtypes)
+    ]
+    stacked = rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)})").toDF("place", *slots.values())
+    counts = stacked.groupBy(*stacked.columns).agg(F.count("*").alias("rows"))
+    every_column = rows.sparkSession.range(len(cells), numPartitions=1).selectExpr("int(id) AS place")
+    return union_all([counts, every_column]).select(
+        F.get(F.lit(rows.columns), "place").alias("column_name"),
+        F.coalesce(*(F.col(slot).cast("string") for slot in slots.values())).alias("value"),
+        "rows",
     )

@@ -5,12 +5,17 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyfold.errors import MissingSourceError
 from keyfold.session import map_together
+from keyfold.storage import files
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet file or folder ``name.parquet``, with the schema it really has, so that drift shows."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    path = f"{folder}/{name}.parquet"
+    if not files.exists(spark, path):
+        raise MissingSourceError(f"table {name} is missing: there is no {path}")
+    return spark.read.parquet(path)
 
 
 def read_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:

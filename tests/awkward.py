@@ -15,11 +15,12 @@ TICK = timedelta(microseconds=1)
 TEXT, DAY, TIME, WHOLE, REAL = pa.string(), pa.date32(), pa.timestamp("us"), pa.int64(), pa.float64()
 
 # U+FFFD sorts before the emoji by code point, but after it in UTF-16.
-ORDERS = [f"O-{n}" for n in range(45)] + ["O-1"] * 25 + [None, "", " O-2", "O-2 ", "o-3", "�", "😀", "O'%\"", "é"]
+ORDERS = [f"O-{n}" for n in range(45)] + ["O-1"] * 25 + [None, "", " O-2", "O-2 ", "o-3", "\ufffd", "😀", "O'%\"", "é"]
 CUSTOMERS = [f"C-{n}" for n in range(14)] + ["C-1"] * 9 + [None, "", "c-2", " C-3"]
 PRODUCTS = [f"P-{n}" for n in range(12)] + ["P-1"] * 7 + [None, "", "p-1"]
 STRAYS = ["O-404", "o-7 ", " o-8", "É", "\tO-9"]
-NAMES = [None, "", "NULL", " Ann ", 'say "hi", \\ ok', "two\r\nlines\n", "\x01\x1f\x7f\t/", "�", "😀" * 500, "x" * 501]
+NAMES = [None, "", "NULL", " Ann ", 'say "hi", \\ ok', "two\r\nlines\n", "\x01\x1f\x7f\t/", "\ufffd"]
+NAMES += ["😀" * 500, "x" * 501]
 EMAILS = [None, "", "junk", "a@x.test", " A@X.test ", "b@x.test", "É@x.test", "é@x.test", *[None] * 30]
 AMOUNTS = [None, 0.0, 1.005, 2.675, -0.125, 0.1 + 0.2, -0.001, 1e16, 9999999999999998.0, math.nan, math.inf, -math.inf]
 QUANTITIES = [None, None, 0, 1, 1, 2, 3, -2, 2**31 - 1, 2**31, -(2**31), 2**62]
@@ -31,8 +32,9 @@ TIMES = [moment + offset for moment in RUN_STARTS + MIDNIGHTS for offset in (-TI
 LANDINGS = [*TIMES, datetime(2025, 9, 1, 12), datetime(2026, 1, 1, 2), datetime(2026, 3, 8, 2, 30)]
 
 CSV_FIELDS = {
-    "text": ["", '""', "NULL", " a ", '"a,b"', '"say ""hi"""', "back\\slash", "😀", "closed", "open", "a b"],
-    "day": ["2026-06-01", "2026-04-02", '"2026-05-05"', "2024-02-29", ""] * 3 + ["2026-02-30", "2026-6-1", " 2026-06-01"],
+    "text": ["", '""', "NULL", " a ", '"a,b"', '"say ""hi"""', "back\\slash", "😀", "closed", "open", "a\u2028b"],
+    "day": ["2026-06-01", "2026-04-02", '"2026-05-05"', "2024-02-29", ""] * 3
+    + ["2026-02-30", "2026-6-1", " 2026-06-01"],
     "time": ["2026-06-01 10:00:00", "2026-03-08 02:30:00", ""] * 4 + ["2026-06-01", "2026-06-01 24:00:00", "soon"],
     "whole": ["1", "-0", "007", '"12"', "", "9" * 18] * 3 + ["1.5", "+1", "9" * 19, "١", "1e3"],
     "real": ["1", "-2.50", "1.005", "", "9" * 18 + ".5"] * 3 + ["NaN", "1.", ".5", "1e5"],
@@ -93,7 +95,7 @@ def write_awkward_tables(folder: Path, seed: int = 0, empty: tuple[str, ...] = (
         "raw_shipment_events": table(
             160,
             order_id=order,
-            carrier=(TEXT, [None, "", "Swift", "swift", "�", "😀"]),
+            carrier=(TEXT, [None, "", "Swift", "swift", "\ufffd", "😀"]),
             tracking_number=(TEXT, [None, "T1", "T2", "T3", "t" * 101]),
             ship_date=(DAY, DAYS),
             delivery_status=(TEXT, [None, "picked_up", "delivered", "Delivered"]),
@@ -157,7 +159,8 @@ def _csv_lines(rng: random.Random) -> pa.Table:
     for source, layout in CSV_SOURCES.items():
         names, kinds = zip(*(column.split(":") for column in layout.split()))
         texts = [",".join(names)] * 2
-        texts += [rng.choice(DAMAGE).format(",".join(rng.choice(CSV_FIELDS[kind]) for kind in kinds)) for _ in range(120)]
+        for _ in range(120):
+            texts.append(rng.choice(DAMAGE).format(",".join(rng.choice(CSV_FIELDS[kind]) for kind in kinds)))
         lines += [(source, f"{source}_{rng.randrange(25)}.csv", text) for text in texts]
     names = ("line_id", "source_name", "file_name", "line_text")
     return pa.Table.from_pylist([dict(zip(names, (number, *line))) for number, line in enumerate(lines)])

@@ -55,7 +55,8 @@ def test_every_line_is_loaded_rejected_or_skipped(spark):
 def test_one_odd_value_changes_a_files_inferred_type(spark):
     lines = [",1,1,2026-01-01,2026-01-01"] * 50 + [",1.5,2,2026-01-01 10:00:00,", "cut,short"]
     rows = [("sample", "one.csv", line) for line in lines]
-    inferred = infer_column_types(small_frame(spark, rows, "source_name string, file_name string, line_text string"), [SAMPLE])
+    table = small_frame(spark, rows, "source_name string, file_name string, line_text string")
+    inferred = infer_column_types(table, [SAMPLE])
     assert_same_rows(
         inferred.drop("source_name", "file_name"),
         [
@@ -100,7 +101,8 @@ def test_a_source_without_lines_in_the_line_table_is_named(spark, raw):
 
 
 def test_types_are_inferred_for_a_source_without_a_schema(raw, tmp_path):
-    (tmp_path / "loose.csv").write_text('text,whole,real,day,time\n"a,""b",1,1.5,2026-01-02,2026-01-02 03:04:05\n,,,,\n')
+    text = 'text,whole,real,day,time\n"a,""b",1,1.5,2026-01-02,2026-01-02 03:04:05\n,,,,\n'
+    (tmp_path / "loose.csv").write_text(text)
     raw.load_folders([Source("loose")], str(tmp_path))
     loaded = raw.table(Source("loose")).read()
     assert dict(loaded.dtypes) == SAMPLE.column_types

@@ -14,6 +14,7 @@ from keyfold.session import small_frame
 from keyfold.storage.versioned import VersionedTable
 from tests.support import assert_same_rows
 
+URLS = {"file": "sqlite:{}/serving.db", "jdbc": "jdbc:derby:{}/serving;create=true"}
 SCHEMA = "id string, owner string, note string, amount decimal(18,2), count int, day date, time timestamp_ntz"
 
 
@@ -21,7 +22,7 @@ def _row(key: str, owner: str | None = None, note: str | None = None) -> tuple:
     return key, owner, note, Decimal("-9999999999999999.10"), None, date(2026, 7, 1), datetime(2026, 7, 1, 2, 0, 0, 1)
 
 
-@pytest.fixture(scope="module", params=["sqlite:{}/serving.db", "jdbc:derby:{}/serving;create=true"], ids=["file", "jdbc"])
+@pytest.fixture(scope="module", params=URLS.values(), ids=URLS)
 def url(spark, request, tmp_path_factory):
     folder = tmp_path_factory.mktemp("database")
     spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")

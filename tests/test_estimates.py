@@ -40,7 +40,8 @@ def test_rolling_key_counts(spark, folder):
            LEFT JOIN raw_orders ON order_date BETWEEN day::DATE - 90 AND day GROUP BY 1 ORDER BY 1""",
         folder,
     )
-    for estimate, truth in zip(sorted(estimates.approx_rolling_key_counts(spark, folder).collect()), exact, strict=True):
+    estimated = sorted(estimates.approx_rolling_key_counts(spark, folder).collect())
+    for estimate, truth in zip(estimated, exact, strict=True):
         assert estimate[:2] == truth[:2]
         assert estimate[2:] == pytest.approx(truth[2:], rel=0.05, abs=2)
 
@@ -59,14 +60,15 @@ def test_hot_keys(spark, folder):
     expected = []
     for table, columns in estimates.WATCHED_KEYS.items():
         for column in columns:
-            counts = Counter(dict(sql_rows(f"SELECT {column}, count(*) FROM {table} WHERE {column} NOTNULL GROUP BY 1", folder)))
+            counts = Counter(key for (key,) in sql_rows(f"SELECT {column} FROM {table}", folder) if key is not None)
             threshold = counts.total() / 100
             expected += [(table, column, key, count) for key, count in counts.items() if count >= threshold]
     assert_same_rows(estimates.approx_hot_keys(spark, folder), expected)
 
 
 def test_a_key_right_on_the_threshold_is_found_wherever_its_rows_lie(spark):
-    key = "CASE WHEN id < 1000 THEN 'first' WHEN id >= 99000 THEN '' WHEN pmod(id, 98) = 0 THEN 'thin' ELSE string(id) END"
+    key = """CASE WHEN id < 1000 THEN 'first' WHEN id >= 99000 THEN '' WHEN pmod(id, 98) = 0 THEN 'thin'
+        ELSE string(id) END"""
     rows = spark.range(300_000, numPartitions=7).select(F.expr(f"if(id < 100000, {key}, NULL) AS key"))
     assert_same_rows(heavy_keys(rows, "key", 0.01), [("first", 1000), ("", 1000), ("thin", 1000)])
 

@@ -42,8 +42,9 @@ def test_a_night_that_stopped_halfway_takes_no_row_twice(spark, tmp_path, source
 def test_a_refused_night_stays_invisible_and_is_made_up_for(spark, tmp_path, sources, awkward_dir):
     lookup = IncrementalLookup(spark, str(tmp_path), ORDERS, ORDER_DOMAINS)
     lookup.advance_to(FIRST, sources)
+    strict = IncrementalLookup(spark, str(tmp_path), replace(ORDERS, min_rows=999), ORDER_DOMAINS)
     with pytest.raises(QualityError):
-        IncrementalLookup(spark, str(tmp_path), replace(ORDERS, min_rows=999), ORDER_DOMAINS).advance_to(SECOND, sources)
+        strict.advance_to(SECOND, sources)
     _assert_equals_full_refresh(lookup, FIRST, awkward_dir)
     lookup.advance_to(THIRD, sources)
     _assert_equals_full_refresh(lookup, THIRD, awkward_dir)
@@ -60,7 +61,8 @@ def test_only_versions_that_beat_the_stored_one_are_written(spark, tmp_path):
     schema, table = "id string, name string, time int", UpsertTable(spark, str(tmp_path), ["id"])
     stored = [("late", "b", 5), ("tie", "a", 5), ("repeat", None, None), ("timeless", "z", None)]
     table.upsert(small_frame(spark, [(*row, "kept") for row in stored], f"{schema}, merge_action string"), 0)
-    batch = [("late", "z", 4), ("tie", "b", 5), ("repeat", None, None), ("timeless", None, 1), ("new", None, None), (None, "x", 9)]
+    batch = [("late", "z", 4), ("tie", "b", 5), ("repeat", None, None), ("timeless", None, 1)]
+    batch += [("new", None, None), (None, "x", 9)]
     for number in (1, 2):
         upsert_newest(table, small_frame(spark, batch, schema), ["time"], number)
     assert_same_rows(
@@ -80,7 +82,8 @@ def test_an_older_change_neither_overrides_nor_revives(spark, tmp_path):
     table = ChangeFeedTable(spark, str(tmp_path), "id", ["value"])
     table.start_from(small_frame(spark, [("untouched", 1), ("deleted", 1), ("nulled", 1)], "id string, value int"))
     newer = [(9, "delete", "deleted", None), (8, "update", "nulled", None), (7, "insert", "back", 3)]
-    older = [(1, "insert", "deleted", 2), (2, "update", "nulled", 2), (3, "delete", "back", None), (4, "Delete", "untouched", 2)]
+    older = [(1, "insert", "deleted", 2), (2, "update", "nulled", 2), (3, "delete", "back", None)]
+    older += [(4, "Delete", "untouched", 2)]
     for changes in (newer, older, newer):
         table.apply(small_frame(spark, changes, "change_id bigint, change_type string, id string, value int"))
     assert_same_rows(table.read(), [("untouched", 1, None), ("nulled", None, 8), ("back", 3, 7)])

@@ -58,8 +58,9 @@ def test_staging_with_a_repeated_key_is_dropped(spark, live, tmp_path):
 
 
 def test_one_key_gets_the_same_answer_alone_as_in_a_batch_and_from_one_file(spark, live):
-    keys = ["", " a", "a", "a ", "A", "%", "x' OR '1'='1", "�", "😀", *(f"k{number}" for number in range(40))]
-    live.publish(small_frame(spark, [(key, f"of {key}") for key in keys], "id string, owner string"), RUNS[0], file_count=6)
+    keys = ["", " a", "a", "a ", "A", "%", "x' OR '1'='1", "\ufffd", "😀", *(f"k{number}" for number in range(40))]
+    rows = small_frame(spark, [(key, f"of {key}") for key in keys], "id string, owner string")
+    live.publish(rows, RUNS[0], file_count=6)
     asked = [*keys[:9], "k", "k%", "b", "😀😀"]
     answers = answer_requests(small_frame(spark, enumerate(asked), "request_id int, id string"), live.read(), "id")
     for answer in answers.collect():
@@ -118,5 +119,6 @@ def test_payloads_are_exactly_the_served_rows(spark, request, folder):
 
 def test_concurrent_readers_only_ever_see_whole_generations(spark, data_dir):
     report = swap_under_concurrent_reads(spark, data_dir, windows=(90, 7, 365)).collect()
-    assert [row.row_count for row in report] == [len(sql_rows(orders_sql(window_days=days), data_dir)) for days in (90, 7, 365)]
+    sizes = [len(sql_rows(orders_sql(window_days=days), data_dir)) for days in (90, 7, 365)]
+    assert [row.row_count for row in report] == sizes
     assert all(row.reads > 0 and row.torn_reads == 0 for row in report)

@@ -5,7 +5,6 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 from statistics import mean
 
-import pandas as pd
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -17,7 +16,8 @@ from keyfold.session import small_frame
 from tests.support import assert_same_rows, sql_rows
 
 PARCELS = """
-    SELECT *, CASE WHEN delivered_at > picked_up_at THEN (epoch_us(delivered_at) - epoch_us(picked_up_at)) / 1e6 / 3600 END AS hours
+    SELECT *, CASE WHEN delivered_at > picked_up_at
+              THEN (epoch_us(delivered_at) - epoch_us(picked_up_at)) / 1e6 / 3600 END AS hours
     FROM (
         SELECT carrier, tracking_number, min(event_timestamp) FILTER (delivery_status = 'picked_up') AS picked_up_at,
                min(event_timestamp) FILTER (delivery_status = 'delivered') AS delivered_at
@@ -52,8 +52,10 @@ def test_volume_forecast_ignores_outages_and_the_days_it_forecasts(spark):
     start = datetime(2026, 1, 5)
     usual = {day: 0 if day % 7 == 6 else 40 for day in range(77)}
     landed = usual | {22: 0, 45: 1, 71: 500, 72: 0}
-    rows = small_frame(spark, [(start + timedelta(day),) for day, count in landed.items() for _ in range(count)], "landed_at timestamp_ntz")
-    forecast = sorted(forecast_volume({"steady": rows, "silent": rows.limit(0)}, date(2026, 3, 16), date(2026, 3, 22)).collect())
+    landings = [start + timedelta(day) for day, count in landed.items() for _ in range(count)]
+    rows = small_frame(spark, zip(landings), "landed_at timestamp_ntz")
+    tables = {"steady": rows, "silent": rows.limit(0)}
+    forecast = sorted(forecast_volume(tables, date(2026, 3, 16), date(2026, 3, 22)).collect())
     assert [row[2:] for row in forecast[:7]] == [(0, 0, 0, 0)] * 7
     assert [row.actual_rows for row in forecast[7:]] == [landed[day] for day in range(70, 77)]
     assert [row.expected_rows for row in forecast[7:]] == pytest.approx([usual[day] for day in range(70, 77)])
@@ -61,7 +63,8 @@ def test_volume_forecast_ignores_outages_and_the_days_it_forecasts(spark):
 
 def test_volume_ranges_are_ordered_on_awkward_rows(spark, awkward_dir):
     forecast = learned.learned_volume_forecast(spark, awkward_dir).collect()
-    assert len(forecast) == 56 and all(0 <= row.low_rows <= row.expected_rows <= row.high_rows < math.inf for row in forecast)
+    assert len(forecast) == 56
+    assert all(0 <= row.low_rows <= row.expected_rows <= row.high_rows < math.inf for row in forecast)
 
 
 def test_ticket_risk_ranks_and_is_calibrated(spark, data_dir, tmp_path):
@@ -72,10 +75,11 @@ def test_ticket_risk_ranks_and_is_calibrated(spark, data_dir, tmp_path):
     assert area_under_curve >= 0.65
     assert scores.ticket_risk.mean() == pytest.approx(scores.had_ticket.mean(), abs=0.05)
 
-    blinded = _copy_with_filters(data_dir, tmp_path, raw_support_tickets=~pc.field("order_id").isin(list(scores.order_id)))
+    about_other_orders = ~pc.field("order_id").isin(list(scores.order_id))
+    blinded = _copy_with_filters(data_dir, tmp_path, raw_support_tickets=about_other_orders)
     again = learned.learned_ticket_risk(spark, blinded).toPandas()
     assert not again.had_ticket.any()
-    pd.testing.assert_series_equal(*(each.set_index("order_id").ticket_risk.sort_index() for each in (scores, again)), check_exact=True)
+    assert_same_rows(zip(again.order_id, again.ticket_risk), zip(scores.order_id, scores.ticket_risk))
 
 
 def test_every_awkward_order_gets_a_probability(spark, awkward_dir):
@@ -92,7 +96,8 @@ def test_delivery_hours_beat_the_median(spark, data_dir, tmp_path):
     assert error <= 0.6 * mean(abs(row.actual_hours - median) for row in delivered)
 
     known_then = (pc.field("delivery_status") != "delivered") | (pc.field("event_timestamp") < datetime(2026, 5, 15))
-    blinded = learned.learned_delivery_hours(spark, _copy_with_filters(data_dir, tmp_path, raw_shipment_events=known_then))
+    blinded_dir = _copy_with_filters(data_dir, tmp_path, raw_shipment_events=known_then)
+    blinded = learned.learned_delivery_hours(spark, blinded_dir)
     assert_same_rows(blinded, [(*row[:3], None, row.predicted_hours) for row in parcels])
 
 

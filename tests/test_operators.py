@@ -15,6 +15,7 @@ from keyfold.operators import rows as row_operators
 from keyfold.operators.collapse import latest_per_key, top_per_key
 from keyfold.operators.diff import changed_rows
 from keyfold.operators.joins import HOT_KEY_ROWS_SETTING, enrich_by_entity_key, enrich_by_foreign_key
+from keyfold.session import small_frame
 from keyfold.shop import collapse
 from tests.support import assert_same_rows, plan_of, settings
 
@@ -59,8 +60,12 @@ def test_columns_are_matched_to_a_declaration(spark):
 
 @pytest.mark.parametrize("partitions", [1, 5])
 def test_latest_row_is_independent_of_row_order(spark, partitions):
-    winners = [("real time", 1, None, None), ("no time", None, "a", None), ("tie", 1, "😀", 0.0), ("nan", 1, "", math.nan)]
-    losers = [("real time", None, "z", 9.0), ("no time", None, None, 9.0), ("tie", 1, "�", 9.0), ("nan", 1, "", math.inf)]
+    winners, losers = zip(
+        [("real time", 1, None, None), ("real time", None, "z", 9.0)],
+        [("no time", None, "a", None), ("no time", None, None, 9.0)],
+        [("tie", 1, "😀", 0.0), ("tie", 1, "\ufffd", 9.0)],
+        [("nan", 1, "", math.nan), ("nan", 1, "", math.inf)],
+    )
     rows = random.Random(partitions).sample(winners * 2 + losers, k=12)
     versions = spark.createDataFrame(rows, "key string, time int, text string, amount double").repartition(partitions)
     latest = latest_per_key(versions, ["key"], ["time"])
@@ -86,7 +91,8 @@ def test_item_totals_with_nulls_and_huge_quantities(spark):
 
 def test_only_exactly_closed_and_null_statuses_are_not_open(spark):
     tickets = [("O", status, day) for day, status in enumerate(["open", "pending", "Closed", "closed", None], start=1)]
-    rows = spark.createDataFrame([*tickets, ("done", "closed", 1)], "order_id string, ticket_status string, created_at int")
+    tickets.append(("done", "closed", 1))
+    rows = spark.createDataFrame(tickets, "order_id string, ticket_status string, created_at int")
     assert_same_rows(collapse.open_ticket_totals(rows), [("O", 3, 3)])
 
 
@@ -106,7 +112,8 @@ def test_entity_join_keeps_misses(spark):
 def test_foreign_key_join_equals_a_plain_join(spark, either_size, how):
     keys = ["hot"] * 60 + [None] * 20 + ["hot and unknown"] * 20 + ["", "cold", "unknown"]
     rows = spark.createDataFrame(list(enumerate(keys)) + [(0, "hot")], "id int, key string")
-    other = spark.createDataFrame([("hot", 1), ("", 2), ("cold", None), (None, 3), ("unused", 4)], "key string, value int")
+    partners = [("hot", 1), ("", 2), ("cold", None), (None, 3), ("unused", 4)]
+    other = small_frame(spark, partners, "key string, value int")
     expected = rows.join(other, "key", how).select("id", "key", "value")
     assert_same_rows(enrich_by_foreign_key(rows, other, ["key"], "id", how), expected)
 
@@ -124,17 +131,18 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, as_if_large, hot_key):
 
 def test_diff_is_exact_about_nulls_and_nan(spark):
     schema = "key string, text string, amount double, stamp int"
-    before = spark.createDataFrame([("same", None, math.nan, 1), ("new values", None, 1.0, 1), ("gone", None, None, 1)], schema)
-    after = spark.createDataFrame([("same", None, math.nan, 2), ("new values", "", None, 2), ("new", None, None, 2)], schema)
+    old = [("same", None, math.nan, 1), ("edited", None, 1.0, 1), ("gone", None, None, 1)]
+    new = [("same", None, math.nan, 2), ("edited", "", None, 2), ("new", None, None, 2)]
+    before, after = spark.createDataFrame(old, schema), spark.createDataFrame(new, schema)
     changes = changed_rows(before, after, "key", ignore=["stamp"]).select("key", "change_kind", "changed_columns")
-    assert_same_rows(changes, [("new values", "changed", "text,amount"), ("gone", "removed", None), ("new", "added", None)])
+    assert_same_rows(changes, [("edited", "changed", "text,amount"), ("gone", "removed", None), ("new", "added", None)])
     assert changed_rows(after, after, "key").isEmpty()
 
 
 def test_time_arithmetic_ignores_the_sessions_zone(spark):
     # Clocks in this zone skip from 02:00 to 03:00 on that day.
     with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        moments = spark.sql("SELECT TIMESTAMP_NTZ '2026-03-08 01:59:59.999999' a, TIMESTAMP_NTZ '2026-03-08 02:30:00' b")
+        moments = spark.sql("SELECT TIMESTAMP_NTZ '2026-03-08 01:59:59.999999' a, TIMESTAMP_NTZ '2026-03-08 02:30' b")
         results = moments.select(
             times.run_date_at("a"), times.run_date_at("b"), times.hour_start("b"), times.seconds_between("b", "a")
         )

@@ -9,7 +9,9 @@ from keyfold.errors import PreflightError
 from keyfold.jobs.common import EXTRACT_RUN, SHOP
 from keyfold.plans.preflight import inspect_division, preflight
 
-PEOPLE = Domain(SqlQuery("SELECT id, name, :loaded_at AS _loaded_at FROM {raw}"), "id int, name string, _loaded_at timestamp_ntz")
+PEOPLE = Domain(
+    SqlQuery("SELECT id, name, :loaded_at AS _loaded_at FROM {raw}"), "id int, name string, _loaded_at timestamp_ntz"
+)
 CITIES = Domain(SqlQuery("SELECT id, city AS name FROM {raw}"), "id int, name string")
 JOINED = "FROM {people} p LEFT JOIN {cities} c ON p.id = c.id"
 
@@ -20,7 +22,8 @@ def findings(spark):
         domains = {"people": PEOPLE, "cities": cities}
         division = Division("people", "id", ["raw"], domains, "people", SqlQuery(lookup), **more)
         raw = spark.sql("SELECT 1 AS id, 'a' AS name, 'b' AS city")
-        return [(each.check, each.domain, *each.columns) for each in inspect_division(division, {"raw": raw}, EXTRACT_RUN)]
+        found = inspect_division(division, {"raw": raw}, EXTRACT_RUN)
+        return [(each.check, each.domain, *each.columns) for each in found]
 
     return inspect
 

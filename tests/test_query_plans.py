@@ -26,7 +26,8 @@ def test_window_and_landing_time_reach_the_scan(sources):
 
 
 def test_unused_columns_are_not_read(sources):
-    assert "ReadSchema: struct<order_id:string,ticket_status:string,created_at:" in plan_of(domains.customer_support(sources, EXTRACT_RUN))
+    plan = plan_of(domains.customer_support(sources, EXTRACT_RUN))
+    assert "ReadSchema: struct<order_id:string,ticket_status:string,created_at:timestamp_ntz>" in plan
     assert "landed_at" not in plan_of(ORDERS.assemble(sources, EXTRACT_RUN))
 
 

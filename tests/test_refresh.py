@@ -105,7 +105,8 @@ def test_a_broken_uniqueness_leaves_the_live_table_unchanged(workspace, tables,
 @pytest.mark.parametrize("export_format", ["parquet", "csv"])
 def test_values_that_do_not_fit_are_reported_and_served_as_null(workspace, tables, export_format):
     division = _serving(export_format=export_format, rows_per_shard=3, shards_per_step=2)
-    served = Refresh(workspace, division, FIRST).all_phases(tables(10, "(0, 3000000000), (1, 5), (9, -3000000000)")).served
+    sources = tables(10, "(0, 3000000000), (1, 5), (9, -3000000000)")
+    served = Refresh(workspace, division, FIRST).all_phases(sources).served
     assert (served.served_rows, served.reconciled, served.unfit_values) == (10, True, {"size": 2})
     assert_same_rows(workspace.live(division).read().where("size IS NOT NULL"), [(1, 5)])
 

@@ -53,10 +53,10 @@ def test_exported_lookup_is_whole_and_its_shards_are_bounded(spark, awkward_dir)
 
 
 def test_shards_are_imported_by_column_name(spark, tmp_path):
-    queries = ["SELECT 1 id, 'a' text", "SELECT 'b' text, 2 id", "SELECT 3 id", "SELECT 4 id LIMIT 0", "SELECT 5 id, 0 note"]
+    queries = ["1 id, 'a' text", "'b' text, 2 id", "3 id", "4 id LIMIT 0", "5 id, 0 note"]
     *good, annotated = paths = [f"{tmp_path}/shard{number}" for number in range(len(queries))]
     for path, query in zip(paths, queries):
-        spark.sql(query).write.parquet(path)
+        spark.sql(f"SELECT {query}").write.parquet(path)
     staging, schema = VersionedTable(spark, f"{tmp_path}/staging"), StructType.fromDDL("id int, text string, day date")
 
     with pytest.raises(UnknownColumnError, match="note"):

@@ -125,7 +125,7 @@ def test_upserts_and_deletes_behave_like_a_dictionary(spark, tmp_path):
 def test_scratch_folders_are_new_and_lie_in_the_checkpoint_folder(spark):
     first, second = scratch_folder(spark, "job"), scratch_folder(spark, "job")
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert first != second and first.startswith(shared)
+    assert first != second and first.startswith(files.absolute(spark, shared))
 
 
 def test_actions_run_together_all_finish_before_a_failure_is_raised(spark):

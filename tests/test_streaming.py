@@ -81,7 +81,8 @@ def test_order_changes(follow, awkward_dir):
 
 
 def test_order_lookup(follow, awkward_dir):
-    assert_matches_sql(follow("order_lookup").read(), f"SELECT * EXCLUDE (_loaded_at) FROM ({sql.LOOKUP_SQL})", awkward_dir)
+    expected = f"SELECT * EXCLUDE (_loaded_at) FROM ({sql.LOOKUP_SQL})"
+    assert_matches_sql(follow("order_lookup").read(), expected, awkward_dir)
 
 
 def test_csv_landing(follow, awkward_dir):
@@ -95,7 +96,8 @@ def test_request_miss_rate(follow, awkward_dir, workspace, sources):
     publish_directly(workspace, ORDERS, sources, EXTRACT_RUN)
     expected = f"""
         SELECT date_trunc('hour', requested_at) AS hour_start, coalesce(caller, 'unknown') AS caller,
-               count(*) AS requests, count(*) FILTER (order_id NOT IN (SELECT order_id FROM ({sql.ORDERS_SQL}))) AS misses,
+               count(*) AS requests,
+               count(*) FILTER (order_id NOT IN (SELECT order_id FROM ({sql.ORDERS_SQL}))) AS misses,
                misses / requests AS miss_share
         FROM (SELECT DISTINCT * FROM lookup_requests WHERE order_id NOTNULL) GROUP BY 1, 2"""
     assert_matches_sql(follow("request_miss_rate").read(), expected, awkward_dir)

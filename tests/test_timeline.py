@@ -25,7 +25,8 @@ def test_as_of_join(spark, either_size):
     probes += [(-1, "rare", 5), (-2, "rare", 6), (-2, "rare", 6), (-3, "unknown", 6)]
 
     def answer(key, moment) -> tuple:
-        earlier = [each for each in events if None not in (key, moment, each[1]) and each[0] == key and each[1] < moment]
+        own = [each for each in events if each[0] == key and None not in (key, moment, each[1])]
+        earlier = [each for each in own if each[1] < moment]
         return max(earlier, key=_rank)[1:] if earlier else (None, None)
 
     joined = as_of_join(
