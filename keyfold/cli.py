@@ -1,6 +1,7 @@
 """The command line. A refusal, such as a failed gate, and a key that is not found both exit with status 1."""
 
 import argparse
+import inspect
 import logging
 import sys
 from collections.abc import Iterator, Sequence
@@ -36,11 +37,11 @@ class Commands:
         config = load_config(*(shipped.get(name, name) for name in options.config or ["shop"]))
         self.config = replace(config, paths=Paths.under(options.root)) if options.root else config
         self.division = config.division(options.division or config.refresh[0])
-        self.night = config.run(options.run_date, options.label or "")
+        self.night = config.run(options.run_date or datetime.now(UTC).date(), options.label or "")
 
     def run(self) -> None:
         """Load the CSV sources, then check, build and publish every configured division."""
-        for outcome in full_run(self._spark, self.config, self.options.run_date, self.options.label):
+        for outcome in full_run(self._spark, self.config, self.night.run_date, self.options.label):
             _print_outcome(outcome)
 
     def load(self) -> None:
@@ -117,7 +118,10 @@ class Commands:
 
     def job(self) -> None:
         """Run a ready-made job over --tables, and show its first rows or write them all to --output."""
-        result = JOBS[self.options.name](self._spark, self.options.tables)
+        job = JOBS[self.options.name]
+        offered = {"run": self.night, "run_date": self.night.run_date} if self.options.run_date else {}
+        accepted = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
+        result = job(self._spark, self.options.tables, **accepted)
         if self.options.output:
             result.write.parquet(self.options.output)
         else:
@@ -161,7 +165,7 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--config", action="append", metavar="FILE", help="TOML file, or 'shop'; repeat to overlay")
     common.add_argument("--root", metavar="DIR", help="use csv/, warehouse/, exports/ and serving/ in this folder")
     common.add_argument("--division", help="default: the first that the configuration refreshes")
-    common.add_argument("--run-date", type=date.fromisoformat, default=datetime.now(UTC).date(), help="default: today")
+    common.add_argument("--run-date", type=date.fromisoformat, help="default: today, or a job's own")
     common.add_argument("--label", help="tells runs of one day apart; repeat it to resume that run")
 
     parser = argparse.ArgumentParser(prog="keyfold", description="Build and publish wide lookup tables with Spark.")

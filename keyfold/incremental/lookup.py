@@ -1,12 +1,10 @@
 """A lookup that is maintained from newly landed rows.
 
-Every domain is stored as partial results that combine in any order, so new rows are added without reading
-old ones. Only the entities that a batch can affect are then reassembled, and only those that really differ
-are written.
+Only the entities that a batch can affect are reassembled, and only those that really differ are written. The
+stored tables are scanned for them, but apart from key columns nothing else is shuffled.
 """
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,30 +12,15 @@ from pyspark.sql import functions as F
 
 from keyfold.errors import ConfigError
 from keyfold.functions.times import run_start
+from keyfold.incremental.domain import MergeableDomain, StoredDomain
 from keyfold.operators.diff import changed_rows
 from keyfold.operators.joins import enrich_by_foreign_key
-from keyfold.operators.rows import LOADED_AT, landed_between, rolling_window, union_all
+from keyfold.operators.rows import LOADED_AT, landed_between, union_all
 from keyfold.plans.division import Division, JoinedLookup
 from keyfold.quality.gates import require_quality
 from keyfold.run import Run, Tables
 from keyfold.session import cached, map_together
-from keyfold.storage.batched import BatchedTable, UpsertTable
-
-Transform = Callable[[DataFrame], DataFrame]
-
-
-@dataclass(frozen=True)
-class MergeableDomain:
-    """A domain in three steps: ``reduce`` source rows to partial results, ``combine`` such, and ``finish``.
-
-    On the driving domain, ``window_column`` names the date that the rolling window tests.
-    """
-
-    source: str
-    reduce: Transform
-    combine: Transform
-    finish: Transform = lambda rows: rows
-    window_column: str | None = None
+from keyfold.storage.batched import UpsertTable
 
 
 class IncrementalLookup:
@@ -53,9 +36,11 @@ class IncrementalLookup:
         self.spark = spark
         self.division = division
         self.key = division.key
-        self.domains = domains
-        self.window_column = domains[division.driving_domain].window_column
-        self.stored = {name: BatchedTable(spark, f"{root}/domains/{name}", domains[name].combine) for name in domains}
+        self.domains = {
+            each.domain: StoredDomain(spark, f"{root}/domains/{each.domain}", each.key, domains[each.domain])
+            for each in division.lookup.contributions
+        }
+        self.driving = self.domains[division.driving_domain]
         self.lookup = UpsertTable(spark, f"{root}/lookup", [self.key])
 
     def read(self) -> DataFrame:
@@ -64,71 +49,64 @@ class IncrementalLookup:
 
     def advance_to(self, run: Run, sources: Tables) -> None:
         """Take in the rows that landed between the last night taken in and ``run``. Nights may be skipped."""
+        night = run.run_date.toordinal()
 
-        def take_in(name: str) -> None:
-            last = self.stored[name].facts()
-            since = run_start(date.fromordinal(last["batch"])) if last else None
-            self._take_in(name, landed_between(sources[self.domains[name].source], since, run.loaded_at), night)
+        def catch_up(domain: StoredDomain) -> None:
+            last_night = domain.partials.last_batch()
+            since = None if last_night is None else run_start(date.fromordinal(last_night))
+            domain.take_in(landed_between(sources[domain.rules.source], since, run.loaded_at), night)
 
-        night = run.run_date.toordinal()
-        map_together(self.spark, take_in, self.domains)
-        self._update_lookup(run, night, self._gate)
+        map_together(self.spark, catch_up, self.domains.values())
+        self._update_lookup(run, night, check=lambda rows: require_quality(rows, self.key, self.division.min_rows))
 
     def advance(self, new_rows: Tables, run: Run, batch: int) -> None:
         """Take in one numbered batch of a stream, without a gate. Do not mix this with ``advance_to``."""
-        rows = {name: new_rows[domain.source] for name, domain in self.domains.items()}
-        map_together(self.spark, lambda name: self._take_in(name, rows[name], batch), self.domains)
+        map_together(self.spark, lambda each: each.take_in(new_rows[each.rules.source], batch), self.domains.values())
         self._update_lookup(run, batch, check=None)
 
-    def _take_in(self, name: str, rows: DataFrame, batch: int) -> None:
-        self.stored[name].add(self.domains[name].reduce(rows), batch)
-
-    def _update_lookup(self, run: Run, batch: int, check: Callable[[DataFrame], None] | None) -> None:
+    def _update_lookup(self, run: Run, batch: int, check: Callable[[DataFrame], object] | None) -> None:
         if self.lookup.has(batch):
             return
         options = {"check": check, "window_start": run.window_start.isoformat()}
         last = self.lookup.facts()
         if not last:
-            self.lookup.upsert(self.division.lookup(self._domain_rows(run), run), batch, **options)
+            self.lookup.upsert(self._assemble(run), batch, **options)
             return
 
         edges = sorted([date.fromisoformat(last["window_start"]), run.window_start])
-        with cached(self._affected_keys(last["batch"], *edges)) as affected:
-            before = self.read().join(affected, self.key, "left_semi")
-            after = self.division.lookup(self._domain_rows(run, affected), run)
-            changes = changed_rows(before, after, self.key, ignore=[LOADED_AT])
+        with cached(self._affected(last["batch"], *edges)) as affected:
+            after = self._assemble(run, affected)
+            changes = changed_rows(self.lookup.read_for(affected), after, self.key, ignore=[LOADED_AT])
             marked = changes.select(*after.columns, (F.col("change_kind") == "removed").alias("removed"))
             self.lookup.upsert(marked, batch, delete="removed", **options)
 
-    def _gate(self, rows: DataFrame) -> None:
-        require_quality(rows, self.key, self.division.min_rows)
-
-    def _domain_rows(self, run: Run, affected: DataFrame | None = None) -> dict[str, DataFrame]:
-        """The finished domains. Spark moves the filter by few affected keys below the aggregates."""
-        rows = {name: domain.finish(self.stored[name].read()) for name, domain in self.domains.items()}
-        driving = self.division.driving_domain
-        if self.window_column:
-            rows[driving] = rolling_window(rows[driving], self.window_column, run.window_days, run.run_date)
-        if affected is not None:
-            versions = self._driving_versions(run.window_start).join(affected, self.key, "left_semi")
-            for each in self.division.lookup.contributions:
-                wanted = affected if each.key == self.key else versions.select(each.key).distinct()
-                rows[each.domain] = rows[each.domain].join(wanted, each.key, "left_semi")
-        return rows
-
-    def _affected_keys(self, last_batch: int, low_edge: date, high_edge: date) -> DataFrame:
+    def _affected(self, last_batch: int, low_edge: date, high_edge: date) -> DataFrame:
         """At least the entities with new rows in any domain, and those that the window's edge has passed."""
-        versions = self._driving_versions(low_edge)
-        touched = [versions.where(F.col(self.window_column) < high_edge)] if self.window_column else []
-        for each in self.division.lookup.contributions:
-            keys = self.stored[each.domain].uncombined(after=last_batch).select(each.key)
-            if each.key != self.key:
-                referring = versions.select(self.key, each.key)
-                keys = enrich_by_foreign_key(referring, keys.distinct(), [each.key], self.key, "inner")
+        versions, window_column = self._driving_versions(low_edge), self.driving.rules.window_column
+        touched = [versions.where(F.col(window_column) < high_edge)] if window_column else []
+        for domain in self.domains.values():
+            keys = domain.partials.uncombined(after=last_batch).select(domain.key)
+            if domain.key != self.key:
+                referring = versions.select(self.key, domain.key)
+                keys = enrich_by_foreign_key(referring, keys.distinct(), [domain.key], self.key, "inner")
             touched.append(keys)
         return union_all(keys.select(self.key) for keys in touched).distinct()
 
-    def _driving_versions(self, window_start: date) -> DataFrame:
+    def _assemble(self, run: Run, entities: DataFrame | None = None) -> DataFrame:
+        def wanted(domain: StoredDomain) -> DataFrame | None:
+            if entities is None or domain.key == self.key:
+                return entities
+            versions = self._driving_versions(run.window_start).join(entities, self.key, "left_semi")
+            return versions.select(domain.key).distinct()
+
+        rows = {name: domain.read(wanted(domain)) for name, domain in self.domains.items()}
+        driving = self._dated_from(rows[self.division.driving_domain], run.window_start)
+        return self.division.lookup(rows | {self.division.driving_domain: driving}, run)
+
+    def _driving_versions(self, first_date: date) -> DataFrame:
         """The driving rows from a date onward, superseded ones included, which can be had without a shuffle."""
-        versions = self.stored[self.division.driving_domain].uncombined()
-        return versions.where(F.col(self.window_column) >= window_start) if self.window_column else versions
+        return self._dated_from(self.driving.partials.uncombined(), first_date)
+
+    def _dated_from(self, rows: DataFrame, first_date: date) -> DataFrame:
+        window_column = self.driving.rules.window_column
+        return rows.where(F.col(window_column) >= first_date) if window_column else rows

@@ -20,7 +20,7 @@ def upsert_newest(table: UpsertTable, versions: DataFrame, order_by: Sequence[st
     keys = table.keys
     rank = F.struct(*ranking_columns(versions, keys, order_by))
     newest = latest_per_key(drop_null_keys(versions, *keys), keys, order_by)
-    compared = newest.join(table.read().select(*keys, rank.alias("_stored")), keys, "left")
+    compared = newest.join(table.read_for(newest).select(*keys, rank.alias("_stored")), keys, "left")
     action = F.when(F.isnull("_stored"), "inserted").when(rank > F.col("_stored"), "updated")
     winners = compared.select(*versions.columns, action.alias("merge_action")).where(F.isnotnull("merge_action"))
     table.upsert(winners, batch)
@@ -45,7 +45,7 @@ class ChangeFeedTable:
     def __init__(self, spark: SparkSession, root: str, key: str, values: Sequence[str]):
         self.key = key
         self.values = values
-        self.table = BatchedTable(spark, root, lambda rows: latest_per_key(rows, [key], ["last_change_id"]))
+        self.table = BatchedTable(spark, root, [key], lambda rows: latest_per_key(rows, [key], ["last_change_id"]))
 
     def start_from(self, rows: DataFrame) -> None:
         """Store the state before the feed, one row per key. Any change outranks it."""

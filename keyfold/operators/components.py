@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from keyfold.operators.joins import enrich_by_foreign_key
 from keyfold.operators.rows import drop_null_keys
+from keyfold.operators.sizes import written_if_large
 from keyfold.session import written
 
 EDGES_PER_TASK = 500_000
@@ -18,21 +19,26 @@ EDGES_PER_TASK = 500_000
 def linked_groups(rows: DataFrame, member: str, link: str, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Group members that share a ``link`` value, directly or through a chain of others.
 
-    One row per member, with the smallest member of its group as ``group_id`` and the ``group_size``. The
-    members of a link are tied to its smallest one, not to each other, so edges never outnumber rows.
+    One row per member, with the smallest member of its group as ``group_id`` and the ``group_size``.
+
+    Each shared link stands in the graph as a single node, its smallest member or hub, and members with several
+    links tie those hubs together. However many members a link has, they add no edges of their own.
     """
     members = drop_null_keys(rows, member)
     ties = drop_null_keys(members, link).select(member, link).distinct()
-    hubs = ties.groupBy(link).agg(F.min(member).alias("b"), F.count("*").alias("members")).where("members > 1")
-    spokes = enrich_by_foreign_key(ties, hubs.drop("members"), [link], spread_by=member, how="inner")
-    labels = connected_components(spokes.select(F.col(member).alias("a"), "b"), edges_per_task)
-
-    groups = labels.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    linked = enrich_by_foreign_key(labels, groups, ["component"], spread_by="node")
+    hubs = ties.groupBy(link).agg(F.min(member).alias("hub"), F.count("*").alias("members")).where("members > 1")
+    spokes = written(enrich_by_foreign_key(ties, hubs, [link], member, "inner").select(member, "hub"), "spokes")
+    homes = written_if_large(spokes.groupBy(member).agg(F.min("hub").alias("node")), "homes")
+    edges = enrich_by_foreign_key(spokes, homes, [member], "hub", "inner").selectExpr("hub AS a", "node AS b")
+
+    placed = enrich_by_foreign_key(homes, connected_components(edges, edges_per_task), ["node"], spread_by=member)
+    labels = placed.select(member, F.coalesce("component", "node").alias("component"))
+    groups = labels.groupBy("component").agg(F.min(member).alias("group_id"), F.count("*").alias("group_size"))
+    linked = enrich_by_foreign_key(labels, written(groups, "groups"), ["component"], spread_by=member)
     return (
         members.select(member)
         .distinct()
-        .join(linked.withColumnRenamed("node", member), member, "left")
+        .join(linked, member, "left")
         .select(
             member,
             F.coalesce("group_id", member).alias("group_id"),

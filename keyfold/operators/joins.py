@@ -9,7 +9,7 @@ from keyfold.operators.rows import drop_null_keys
 from keyfold.operators.sizes import fits_broadcast
 
 HOT_KEY_ROWS_SETTING = "spark.keyfold.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 20_000
+DEFAULT_HOT_KEY_ROWS = 5_000
 MAX_HOT_KEYS = 2_000
 MAX_PIECES = 4_096
 

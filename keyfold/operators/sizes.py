@@ -7,10 +7,23 @@ from keyfold.session import written
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for ``rows`` is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return _estimated_bytes(rows._jdf.queryExecution().optimizedPlan()) <= _threshold(rows)
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether everything that ``rows`` is computed from is, taken together, within that threshold."""
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(_estimated_bytes(inputs.apply(place)) for place in range(inputs.size())) <= _threshold(rows)
 
 
 def written_if_large(rows: DataFrame, label: str) -> DataFrame:
     """For rows that a plan reads several times: recomputing a small table costs less than writing it."""
-    return rows if fits_broadcast(rows) else written(rows, label)
+    return rows if is_small(rows) else written(rows, label)
+
+
+def _estimated_bytes(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))
+
+
+def _threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -14,7 +14,7 @@ from keyfold.functions.values import evaluated_once
 from keyfold.operators.collapse import latest_per_key, ranking_columns
 from keyfold.operators.joins import enrich_by_foreign_key, hot_keys
 from keyfold.operators.rows import drop_null_keys, union_all
-from keyfold.operators.sizes import fits_broadcast
+from keyfold.operators.sizes import is_small
 from keyfold.session import written
 
 SLICE_BITS = 10
@@ -93,7 +93,7 @@ def validity_periods(versions: DataFrame, key: str, time: str, values: Sequence[
 def _with_slices(rows: DataFrame, key: str, time: str) -> DataFrame:
     """Add ``_slice``, which rises with time within a hot key and is null for all other keys."""
     no_slice = F.lit(None).cast("int")
-    if fits_broadcast(rows):
+    if is_small(rows):
         return rows.withColumn("_slice", no_slice)
     rows = written(rows, "timeline")
     fractions = [step / 2**SLICE_BITS for step in range(1, 2**SLICE_BITS)]

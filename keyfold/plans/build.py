@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from keyfold.operators.sizes import fits_broadcast
+from keyfold.operators.sizes import is_small
 from keyfold.plans.division import Division
 from keyfold.plans.preflight import declared_rows
 from keyfold.plans.workspace import Workspace
@@ -64,8 +64,10 @@ def _refresh_for_joining(
     on_entity_key = rows.columns[0] == division.key
     if on_entity_key and scope is not None:
         rows = rows.join(scope, division.key, "left_semi")
-    if on_entity_key and division.bucket_domains and not fits_broadcast(rows):
-        return table.replace_bucketed(rows, division.key, run_id=run.run_id)
+    if on_entity_key and division.bucket_domains and not is_small(rows):
+        part = table.write_buckets(rows, [division.key])
+        table.commit(Version(rows.schema, [part], {"run_id": run.run_id}))
+        return table.read_in_buckets(part, rows.schema)
     return table.read(table.replace(rows, run_id=run.run_id))
 
 

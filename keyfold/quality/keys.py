@@ -1,10 +1,10 @@
 """Audits of keys: those that point at nothing, and those whose winning row is a matter of chance."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.functions.values import canonical_key, names_where
-from keyfold.operators.joins import enrich_by_foreign_key
+from keyfold.operators.collapse import latest_per_key
 from keyfold.operators.rows import LANDED_AT, drop_null_keys, union_labelled
 from keyfold.run import Tables
 
@@ -39,22 +39,19 @@ def flag_near_matches(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
 def ambiguous_latest(rows: DataFrame, key: str, time: str) -> DataFrame:
     """The keys whose newest rows tie but disagree, so that only the tie-break decides what is served.
 
-    A first pass over key and time alone finds the ties. Only those rows are then compared in full.
+    Rows are folded into variants, variants into moments, and moments into keys. Each step aggregates before it
+    shuffles, so neither a hot key nor a mass of copies burdens one task.
     """
     values = [name for name in rows.columns if name not in (key, time, LANDED_AT)]
-    # Wrapped in a struct, a null time ranks lowest and still matches itself in the join.
-    timed = drop_null_keys(rows, key).withColumn("_time", F.struct(time))
-    newest = timed.groupBy(key, time).count().groupBy(key).agg(F.max(F.struct(time, "count")).alias("newest"))
-    ties = newest.where("newest.count > 1").select(key, F.struct(f"newest.{time}").alias("_time"))
-    tied = enrich_by_foreign_key(
-        timed.withColumn("_row", F.xxhash64(*rows.columns)), ties, [key, "_time"], spread_by="_row", how="inner"
-    )
-
-    variants = tied.groupBy(key, *values).agg(F.count("*").alias("copies"))
-    differs = {name: F.min(F.struct(name)) != F.max(F.struct(name)) for name in values}
-    report = variants.groupBy(F.col(key).alias("key_value")).agg(
+    variants = drop_null_keys(rows, key).groupBy(key, time, *values).agg(F.count("*").alias("copies"))
+    moments = variants.groupBy(F.col(key).alias("key_value"), time).agg(
         F.sum("copies").alias("tied_rows"),
         F.count("*").alias("variants"),
-        names_where(differs).alias("differing_columns"),
+        names_where({name: _varies(name) for name in values}).alias("differing_columns"),
     )
-    return report.where("variants > 1")
+    return latest_per_key(moments, ["key_value"], [time]).where("variants > 1").drop(time)
+
+
+def _varies(name: str) -> Column:
+    """Whether a group holds two different values, where null counts as one."""
+    return F.expr(f"min(`{name}`) != max(`{name}`) OR count(`{name}`) NOT IN (0, count(*))")

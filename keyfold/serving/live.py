@@ -25,7 +25,7 @@ from keyfold.storage.versioned import PART_PREFIX, Part, Version, VersionedTable
 
 GENERATIONS = ("live", "old", "old_old")
 
-_ROWS_WORTH_A_TASK = 25_000
+_ROWS_WORTH_A_TASK = 4_000
 
 # Spark's readers pass over folders that start with an underscore, so these can lie inside their part.
 _KEY_RANGES = "_index/key_ranges"

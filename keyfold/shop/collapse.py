@@ -51,16 +51,9 @@ def product_totals(items: DataFrame) -> DataFrame:
     )
 
 
-def combine_product_totals(totals: DataFrame) -> DataFrame:
-    """Add up ``product_totals`` of several batches."""
-    return totals.groupBy("order_id", "product_id").agg(
-        F.sum("item_count").alias("item_count"), wide_sum("quantity").alias("quantity")
-    )
-
-
-def order_totals(totals: DataFrame) -> DataFrame:
-    """Lines, quantity and distinct products per order, from its ``product_totals``."""
-    return totals.groupBy("order_id").agg(
+def item_totals(items: DataFrame) -> DataFrame:
+    """Lines, quantity and distinct products per order."""
+    return product_totals(items).groupBy("order_id").agg(
         F.sum("item_count").alias("item_count"),
         exact_sum("quantity").alias("total_quantity"),
         F.count("product_id").alias("distinct_products"),
@@ -73,10 +66,3 @@ def open_ticket_totals(tickets: DataFrame, key: str = "order_id") -> DataFrame:
     return not_closed.groupBy(key).agg(
         F.count("*").alias("open_ticket_count"), F.max("created_at").alias("last_ticket_date")
     )
-
-
-def combine_open_ticket_totals(totals: DataFrame) -> DataFrame:
-    """Add up the ``open_ticket_totals`` per order of several batches."""
-    return totals.groupBy("order_id").agg(
-        F.sum("open_ticket_count").alias("open_ticket_count"), F.max("last_ticket_date").alias("last_ticket_date")
-    )

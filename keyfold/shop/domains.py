@@ -24,7 +24,7 @@ def customer_attributes(sources: Tables, run: Run) -> DataFrame:
 
 def order_items(sources: Tables, run: Run) -> DataFrame:
     """The line count, total quantity and distinct products of every order."""
-    return _stamped(collapse.order_totals(collapse.product_totals(sources["raw_order_items"])), run)
+    return _stamped(collapse.item_totals(sources["raw_order_items"]), run)
 
 
 def shipment(sources: Tables, run: Run) -> DataFrame:

@@ -1,16 +1,53 @@
 """The order division's domains in the form that incremental and streaming maintenance need."""
 
-from keyfold.incremental.lookup import MergeableDomain
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from keyfold.functions.values import wide_sum
+from keyfold.incremental.domain import MergeableDomain
+from keyfold.operators.rows import LANDED_AT, drop_null_keys, union_all
 from keyfold.shop import collapse
 
+ORDERED_PRODUCT = ("order_id", "product_id")
+
+
+def item_increments(lines: DataFrame, new_products: DataFrame) -> DataFrame:
+    """What each line, and each product that is new to its order, adds to that order's totals."""
+    counted = ["1L AS item_count", "quantity", "0L AS distinct_products", f"{LANDED_AT} AS last_landed_at"]
+    per_line = drop_null_keys(lines, "order_id").selectExpr("order_id", *counted)
+    return union_all([new_products.selectExpr("order_id", "1L AS distinct_products"), per_line])
+
+
+def add_item_increments(increments: DataFrame) -> DataFrame:
+    return increments.groupBy("order_id").agg(
+        F.sum("item_count").alias("item_count"),
+        wide_sum("quantity").alias("quantity"),
+        F.sum("distinct_products").alias("distinct_products"),
+        F.max("last_landed_at").alias("last_landed_at"),
+    )
+
+
+def finish_item_totals(totals: DataFrame) -> DataFrame:
+    narrowed = totals.withColumn("quantity", F.col("quantity").try_cast("bigint"))
+    return narrowed.withColumnRenamed("quantity", "total_quantity")
+
+
+def add_ticket_totals(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("order_id").agg(
+        F.sum("open_ticket_count").alias("open_ticket_count"), F.max("last_ticket_date").alias("last_ticket_date")
+    )
+
+
 ORDER_DOMAINS = {
     "orders": MergeableDomain("raw_orders", collapse.latest_orders, collapse.latest_orders, window_column="order_date"),
     "customer_attributes": MergeableDomain("raw_customers", collapse.latest_profiles, collapse.latest_profiles),
     "order_items": MergeableDomain(
-        "raw_order_items", collapse.product_totals, collapse.combine_product_totals, collapse.order_totals
+        "raw_order_items",
+        reduce=lambda lines, new_products: add_item_increments(item_increments(lines, new_products)),
+        combine=add_item_increments,
+        finish=finish_item_totals,
+        first_sightings_of=ORDERED_PRODUCT,
     ),
     "shipment": MergeableDomain("raw_shipment_events", collapse.latest_scans, collapse.latest_scans),
-    "customer_support": MergeableDomain(
-        "raw_support_tickets", collapse.open_ticket_totals, collapse.combine_open_ticket_totals
-    ),
+    "customer_support": MergeableDomain("raw_support_tickets", collapse.open_ticket_totals, add_ticket_totals),
 }

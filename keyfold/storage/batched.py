@@ -1,8 +1,8 @@
 """Tables that take in numbered batches, each exactly once, without being rewritten.
 
 A batch is stored as a part of its own, and parts are combined when the table is read. Writing thus costs the
-size of the batch, not of the table. When parts pile up the small recent ones are merged; a large old one is
-rewritten only once the newer ones have grown to a similar size.
+size of the batch, not of the table. When parts pile up the small recent ones are merged. The oldest part, the
+base, is usually most of the table; it is rewritten only once the newer ones have grown to a similar size.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,21 +12,31 @@ from pyspark.sql import functions as F
 
 from keyfold.errors import StateError
 from keyfold.operators.collapse import latest_per_key
+from keyfold.operators.sizes import is_small
 from keyfold.storage.versioned import Part, Version, VersionedTable
 
 MAX_PARTS = 16
 
-Combine = Callable[[DataFrame], DataFrame]
+Transform = Callable[[DataFrame], DataFrame]
 
 
 class BatchedTable:
     """Batches of rows that are simply appended or, given ``combine``, partial results that it merges.
 
-    ``combine`` must be associative, keep the schema, and leave each single batch unchanged.
+    ``combine`` must be associative, keep the schema, and leave each single batch unchanged. If ``keys`` identify
+    a row within a batch, a large base is bucketed by them.
     """
 
-    def __init__(self, spark: SparkSession, root: str, combine: Combine | None = None, max_parts: int = MAX_PARTS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        keys: Sequence[str] = (),
+        combine: Transform | None = None,
+        max_parts: int = MAX_PARTS,
+    ):
         self.table = VersionedTable(spark, root, keep=2)
+        self.keys = list(keys)
         self.combine = combine or (lambda rows: rows)
         self.max_parts = max_parts
 
@@ -35,26 +45,38 @@ class BatchedTable:
         current = self.table.current()
         return dict(current.facts) if current else {}
 
+    def last_batch(self) -> int | None:
+        return self.facts().get("batch")
+
     def has(self, batch: int) -> bool:
-        return self.facts().get("batch", batch - 1) >= batch
+        last = self.last_batch()
+        return last is not None and last >= batch
 
     def add(self, rows: DataFrame, batch: int, check: Callable[[DataFrame], object] | None = None, **facts) -> None:
         """Make a batch visible in one step. Numbers must rise; one that was taken in before is passed over.
 
         ``check`` sees the table as it would be afterwards, and can raise to keep the batch out.
         """
-        current = self.table.current()
-        if current and current.facts["batch"] >= batch:
+        if self.has(batch):
             return
+        current = self.table.current()
         parts = self._compacted(current) if current else []
-        added = self.table.write_part(rows, str(batch))
+        added = self._write(rows, str(batch), is_base=not parts)
         version = Version(rows.schema, [*parts, added] if added.rows else parts, {"batch": batch, **facts})
         if check:
-            check(self._content(version))
+            check(self._visible(self._content(version)))
         self.table.commit(version)
 
     def read(self) -> DataFrame:
-        return self._content(self._current())
+        return self._visible(self._content(self._current()))
+
+    def read_for(self, wanted: DataFrame) -> DataFrame:
+        """Only the rows whose keys occur in ``wanted``. A bucketed base is scanned, but never shuffled."""
+        current = self._current()
+        if current.parts and current.parts[0].buckets:
+            base, newer = (rows.join(wanted, self.keys, "left_semi") for rows in self._base_and_newer(current))
+            return self._visible(self.combine(base.unionByName(newer)))
+        return self._visible(self.combine(self.table.read(current).join(wanted, self.keys, "left_semi")))
 
     def uncombined(self, after: int | None = None) -> DataFrame:
         """The stored rows as they are, without a shuffle: all, or at least those of the batches ``after`` one."""
@@ -72,6 +94,18 @@ class BatchedTable:
         rows = self.table.read(version)
         return self.combine(rows) if len(version.parts) > 1 else rows
 
+    def _visible(self, combined: DataFrame) -> DataFrame:
+        return combined
+
+    def _base_and_newer(self, version: Version) -> tuple[DataFrame, DataFrame]:
+        base, *newer = version.parts
+        return self.table.read_in_buckets(base, version.schema), self.table.read_parts(newer, version.schema)
+
+    def _write(self, rows: DataFrame, name: str, is_base: bool) -> Part:
+        if is_base and self.keys and not is_small(rows):
+            return self.table.write_buckets(rows, self.keys, name)
+        return self.table.write_part(rows, name)
+
     def _compacted(self, version: Version) -> list[Part]:
         kept = list(version.parts)
         if len(kept) < self.max_parts:
@@ -79,19 +113,15 @@ class BatchedTable:
         merged = [kept.pop(), kept.pop()]
         while kept and kept[-1].rows <= 2 * sum(part.rows for part in merged):
             merged.append(kept.pop())
-        rows = self._merge(self.table.read_parts(merged, version.schema), whole_table=not kept)
-        return [*kept, self.table.write_part(rows, merged[0].name)]
-
-    def _merge(self, rows: DataFrame, whole_table: bool) -> DataFrame:
-        return self.combine(rows)
+        rows = self.combine(self.table.read_parts(merged, version.schema))
+        return [*kept, self._write(rows, merged[0].name, is_base=not kept)]
 
 
 class UpsertTable(BatchedTable):
     """One row per key, where a later batch replaces or deletes the rows of earlier ones. Keys are not null."""
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], max_parts: int = MAX_PARTS):
-        super().__init__(spark, root, lambda rows: latest_per_key(rows, keys, ["_batch"]), max_parts)
-        self.keys = list(keys)
+        super().__init__(spark, root, keys, lambda rows: latest_per_key(rows, keys, ["_batch"]), max_parts)
 
     def upsert(self, rows: DataFrame, batch: int, delete: str | None = None, **options) -> None:
         """Add a batch with at most one row per key. ``delete`` names a flag column that marks keys to remove."""
@@ -99,13 +129,15 @@ class UpsertTable(BatchedTable):
         self.add(marked.withColumn("_batch", F.lit(batch).cast("bigint")), batch, **options)
 
     def _content(self, version: Version) -> DataFrame:
-        """The oldest part is usually most of the table. It is only filtered by the newer keys, not regrouped."""
-        rows = self.table.read_parts(version.parts[:1], version.schema)
-        if len(version.parts) > 1:
-            newer = super()._content(Version(version.schema, version.parts[1:]))
-            rows = rows.join(newer.select(*self.keys), self.keys, "left_anti").unionByName(newer)
-        columns = [name for name in version.schema.names if name not in ("_batch", "_deleted")]
-        return rows.where("NOT _deleted").select(*columns)
-
-    def _merge(self, rows: DataFrame, whole_table: bool) -> DataFrame:
-        return self.combine(rows).where("NOT _deleted") if whole_table else self.combine(rows)
+        """The base is only filtered by the newer keys, not regrouped."""
+        if len(version.parts) < 2:
+            return self.table.read(version)
+        base, newer = self._base_and_newer(version)
+        return base.join(newer.select(*self.keys), self.keys, "left_anti").unionByName(self.combine(newer))
+
+    def _visible(self, combined: DataFrame) -> DataFrame:
+        return combined.where("NOT _deleted").drop("_batch", "_deleted")
+
+    def _write(self, rows: DataFrame, name: str, is_base: bool) -> Part:
+        """Nothing is older than the base, so it has no use for delete marks."""
+        return super()._write(rows.where("NOT _deleted") if is_base else rows, name, is_base)

@@ -7,7 +7,8 @@ One writer per table is assumed.
 """
 
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -32,6 +33,8 @@ class Part:
     name: str
     folder: str
     rows: int
+    buckets: int = 0
+    bucket_keys: Sequence[str] = field(default_factory=list)
 
 
 @dataclass(frozen=True)
@@ -81,9 +84,22 @@ class VersionedTable:
     def read_parts(self, parts: Iterable[Part], schema: StructType) -> DataFrame:
         paths = [self.path_of(part) for part in parts]
         if not paths:
-            return small_frame(self.spark, [], schema)
+            return small_frame(self.spark, [], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
+    def read_in_buckets(self, part: Part, schema: StructType) -> DataFrame:
+        """A part in a form that joins and groups on its bucket keys, if it has any, without a shuffle.
+
+        Spark knows buckets only from a catalog. The entry is needed just long enough to open the files.
+        """
+        if not part.buckets:
+            return self.read_parts([part], schema)
+        location = files.absolute(self.spark, self.path_of(part)).replace("\\", "\\\\").replace("'", "\\'")
+        layout = f"CLUSTERED BY ({', '.join(part.bucket_keys)}) INTO {part.buckets} BUCKETS"
+        with self._catalog_entry() as entry:
+            self.spark.sql(f"CREATE TABLE {entry} ({schema.toDDL()}) USING parquet {layout} LOCATION '{location}'")
+            return self.spark.table(entry)
+
     def path_of(self, part: Part) -> str:
         return f"{self.root}/{part.folder}"
 
@@ -91,6 +107,17 @@ class VersionedTable:
         """Write rows where no reader looks yet. ``writer_options`` go to ``DataFrameWriter.save``."""
         return self._write(rows, name, lambda writer, path: writer.save(path, **writer_options))
 
+    def write_buckets(self, rows: DataFrame, keys: Sequence[str], name: str = "all") -> Part:
+        """Write a part with one bucket per shuffle partition. Rows just grouped by ``keys`` stay in place."""
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
+        def save(writer: DataFrameWriter, path: str) -> None:
+            with self._catalog_entry() as entry:
+                writer.bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(entry, path=files.absolute(self.spark, path))
+
+        part = self._write(rows.repartition(buckets, *keys), name, save)
+        return Part(name, part.folder, part.rows, buckets, list(keys))
+
     def abandon(self, part: Part) -> None:
         """Give up a part that was written but must not be committed."""
         files.discard_own(self.spark, self.path_of(part))
@@ -108,24 +135,6 @@ class VersionedTable:
         """Replace the whole content, so that a rerun never accumulates rows."""
         return self.commit(Version(rows.schema, [self.write_part(rows)], facts))
 
-    def replace_bucketed(self, rows: DataFrame, key: str, **facts) -> DataFrame:
-        """Replace the content, and return it in a form that joins and groups on ``key`` without a shuffle.
-
-        There is one bucket per shuffle partition, so rows that were just grouped by the key stay in place.
-        Spark knows buckets only from a catalog; the entry is needed just long enough to open the files.
-        """
-        buckets, entry = int(self.spark.conf.get("spark.sql.shuffle.partitions")), f"keyfold_{uuid.uuid4().hex}"
-
-        def save(writer: DataFrameWriter, path: str) -> None:
-            writer.bucketBy(buckets, key).sortBy(key).saveAsTable(entry, path=files.absolute(self.spark, path))
-
-        part = self._write(rows.repartition(buckets, key), "all", save)
-        try:
-            self.commit(Version(rows.schema, [part], facts))
-            return self.spark.table(entry)
-        finally:
-            self.spark.sql(f"DROP TABLE {entry}")
-
     def put(self, name: str, rows: DataFrame) -> Version:
         """Add rows under a name, in place of any stored under it before. Other parts are not rewritten."""
         part = self.write_part(rows, name)
@@ -163,6 +172,15 @@ class VersionedTable:
             raise
         return Part(name, path.rpartition("/")[2], written.get["rows"])
 
+    @contextmanager
+    def _catalog_entry(self) -> Iterator[str]:
+        """A name for a short-lived external table. Dropping such a table leaves its files alone."""
+        entry = f"keyfold_{uuid.uuid4().hex}"
+        try:
+            yield entry
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {entry}")
+
     def _manifest_path(self, number: int) -> str:
         return f"{self.root}/manifests/{number:010d}.json"
 

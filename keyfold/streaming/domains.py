@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.functions.values import wide_sum
 from keyfold.incremental.merge import deciding_changes
 from keyfold.operators.joins import enrich_by_foreign_key
-from keyfold.operators.rows import LANDED_AT, drop_null_keys, union_all
-from keyfold.shop import collapse
+from keyfold.operators.rows import drop_null_keys
+from keyfold.shop import collapse, mergeable
 from keyfold.storage.batched import BatchedTable, UpsertTable
 from keyfold.streaming.table import StreamedTable, first_arrivals
 
@@ -32,37 +31,25 @@ class ShipmentStatus(StreamedTable):
 class OrderItemTotals(StreamedTable):
     """Each order's lines, quantity and distinct products, from a stream of lines.
 
-    Distinct counts do not add up across batches, but first sightings of a product do. The state is one entry
-    per order and product, so even the largest order is spread over all tasks.
+    The state is one entry per order and product, so even the largest order is spread over all tasks.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.table = BatchedTable(spark, f"{root}/orders", self._add_up)
+        self.table = BatchedTable(spark, f"{root}/orders", combine=mergeable.add_item_increments)
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        lines = drop_null_keys(stream, "order_id")
-        new_products = first_arrivals(drop_null_keys(lines, "product_id").select("order_id", "product_id"))
-        counted = ["1L AS item_count", "quantity", "0L AS distinct_products", f"{LANDED_AT} AS last_landed_at"]
-        return union_all(
-            [new_products.selectExpr("order_id", "1L AS distinct_products"), lines.selectExpr("order_id", *counted)]
-        )
+        ordered = drop_null_keys(stream, *mergeable.ORDERED_PRODUCT).select(*mergeable.ORDERED_PRODUCT)
+        return mergeable.item_increments(stream, first_arrivals(ordered))
+
+    def condense(self, changes: DataFrame) -> DataFrame:
+        return mergeable.add_item_increments(changes)
 
     def apply(self, changes: DataFrame, batch: int) -> None:
-        self.table.add(self._add_up(changes), batch)
+        self.table.add(changes, batch)
 
     def read(self) -> DataFrame:
-        totals = self.table.read().withColumn("quantity", F.col("quantity").try_cast("bigint"))
-        return totals.withColumnRenamed("quantity", "total_quantity")
-
-    @staticmethod
-    def _add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("order_id").agg(
-            F.sum("item_count").alias("item_count"),
-            wide_sum("quantity").alias("quantity"),
-            F.sum("distinct_products").alias("distinct_products"),
-            F.max("last_landed_at").alias("last_landed_at"),
-        )
+        return mergeable.finish_item_totals(self.table.read())
 
 
 class OpenTickets(StreamedTable):

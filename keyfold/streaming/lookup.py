@@ -5,7 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.incremental.lookup import IncrementalLookup, MergeableDomain
+from keyfold.incremental.domain import MergeableDomain
+from keyfold.incremental.lookup import IncrementalLookup
 from keyfold.operators.rows import LOADED_AT, union_all
 from keyfold.plans.division import Division
 from keyfold.run import Run, Tables

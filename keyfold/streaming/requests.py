@@ -43,16 +43,18 @@ class MissRates(StreamedTable):
         super().__init__(spark, root)
         self.key = key
         self.live_keys = live_keys.select(key, F.lit(True).alias("live"))
-        self.table = BatchedTable(spark, f"{root}/hours", self._add_up)
+        self.table = BatchedTable(spark, f"{root}/hours", combine=self._add_up)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         hour, caller = hour_start("requested_at"), F.coalesce("caller", F.lit("unknown"))
         keyed = drop_null_keys(stream, self.key)
         return first_arrivals(keyed.select(REQUEST_ID, self.key, hour.alias("hour_start"), caller.alias("caller")))
 
+    def condense(self, changes: DataFrame) -> DataFrame:
+        return changes.groupBy("hour_start", "caller", self.key).agg(F.count("*").alias("requests"))
+
     def apply(self, changes: DataFrame, batch: int) -> None:
-        per_key = changes.groupBy("hour_start", "caller", self.key).agg(F.count("*").alias("requests"))
-        judged = per_key.join(self.live_keys, self.key, "left").withColumn("misses", F.expr("if(live, 0, requests)"))
+        judged = changes.join(self.live_keys, self.key, "left").withColumn("misses", F.expr("if(live, 0, requests)"))
         self.table.add(self._add_up(judged), batch)
 
     def read(self) -> DataFrame:

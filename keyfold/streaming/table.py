@@ -19,7 +19,7 @@ STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -38,6 +38,10 @@ class StreamedTable(ABC):
         """The streaming part of the work. If it aggregates, ``apply`` gets only the keys that changed."""
         return stream
 
+    def condense(self, changes: DataFrame) -> DataFrame:
+        """Shrink one batch of changes, reading it only once, before it goes to ``apply``."""
+        return changes
+
     @abstractmethod
     def apply(self, changes: DataFrame, batch: int) -> None:
         """Store one batch of changes."""
@@ -65,9 +69,10 @@ class StreamedTable(ABC):
         The copy can be read freely, has a known size for planning joins, and survives lost executors.
         """
         folder = files.fresh_folder(f"{self.root}/incoming", f"batch{batch}")
+        condensed = self.condense(changes)
         try:
-            changes.write.parquet(folder)
-            self.apply(self.spark.read.schema(changes.schema).parquet(folder), batch)
+            condensed.write.parquet(folder)
+            self.apply(self.spark.read.schema(condensed.schema).parquet(folder), batch)
         finally:
             files.discard_own(self.spark, folder)
 

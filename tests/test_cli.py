@@ -73,8 +73,10 @@ def test_phases_rollback_and_housekeeping_with_a_database(keyfold, tmp_path, mon
 
 def test_jobs_are_listed_and_can_be_written_out(spark, keyfold, awkward_dir, tmp_path):
     assert len(keyfold("jobs").splitlines()) == len(JOBS)
-    keyfold("job", "volume_drop_gate", "--tables", awkward_dir, "--output", f"{tmp_path}/report")
-    assert spark.read.parquet(f"{tmp_path}/report").count() == 4
+    output = f"{tmp_path}/report"
+    keyfold("job", "driving_rows_backfill", "--tables", awkward_dir, "--output", output, "--run-date", "2026-01-04")
+    assert spark.read.parquet(output).count() == 4
+    assert "table raw_orders is missing" in keyfold("job", "domain_orders", "--tables", output, status=1)
 
 
 def test_merge_and_stream_keep_their_tables(spark, keyfold, sources, awkward_dir, tmp_path):

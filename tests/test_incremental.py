@@ -5,10 +5,12 @@ from dataclasses import replace
 import pytest
 
 from keyfold.errors import QualityError
+from keyfold.incremental.domain import StoredDomain
 from keyfold.incremental.lookup import IncrementalLookup
 from keyfold.incremental.merge import ChangeFeedTable, upsert_newest
 from keyfold.jobs.common import EXTRACT_RUN, ORDERS
-from keyfold.jobs.shared_sql import landed_sql, lookup_sql
+from keyfold.jobs.shared_sql import ITEMS_SQL, landed_sql, lookup_sql
+from keyfold.operators.rows import landed_between
 from keyfold.session import small_frame
 from keyfold.shop.mergeable import ORDER_DOMAINS
 from keyfold.storage.batched import UpsertTable
@@ -39,6 +41,20 @@ def test_a_night_that_stopped_halfway_takes_no_row_twice(spark, tmp_path, source
     _assert_equals_full_refresh(reopened(), THIRD, awkward_dir)
 
 
+def test_a_stop_between_sighting_and_counting_loses_no_product(spark, tmp_path, sources, awkward_dir, either_size):
+    def stop(*arguments):
+        raise OSError("storage is unreachable")
+
+    rules, items = ORDER_DOMAINS["order_items"], sources["raw_order_items"]
+    domain = StoredDomain(spark, str(tmp_path), "order_id", rules)
+    domain.take_in(landed_between(items, None, FIRST.loaded_at), 1)
+    with pytest.raises(OSError):
+        failing = StoredDomain(spark, str(tmp_path), "order_id", replace(rules, reduce=stop))
+        failing.take_in(landed_between(items, FIRST.loaded_at, SECOND.loaded_at), 2)
+    domain.take_in(landed_between(items, FIRST.loaded_at, None), 3)
+    assert_matches_sql(domain.read().drop("last_landed_at"), ITEMS_SQL, awkward_dir)
+
+
 def test_a_refused_night_stays_invisible_and_is_made_up_for(spark, tmp_path, sources, awkward_dir):
     lookup = IncrementalLookup(spark, str(tmp_path), ORDERS, ORDER_DOMAINS)
     lookup.advance_to(FIRST, sources)

@@ -86,7 +86,7 @@ def test_item_totals_with_nulls_and_huge_quantities(spark):
     lines += [("overflows", "a", 2**62)] * 2 + [("cancels", "a", 2**62)] * 3 + [("cancels", "b", -(2**62))] * 3
     items = spark.createDataFrame(lines, "order_id string, product_id string, quantity bigint")
     expected = [("mixed", 3, 5, 1), ("unknown", 1, None, 0), ("overflows", 2, None, 1), ("cancels", 6, 0, 2)]
-    assert_same_rows(collapse.order_totals(collapse.product_totals(items)), expected)
+    assert_same_rows(collapse.item_totals(items), expected)
 
 
 def test_only_exactly_closed_and_null_statuses_are_not_open(spark):

@@ -60,10 +60,11 @@ def test_a_record_is_never_overwritten(spark, tmp_path):
 
 
 def test_bucketed_tables_join_without_a_shuffle_and_leave_no_catalog_entry(spark, tmp_path, as_if_large):
-    tables = [VersionedTable(spark, f"{tmp_path}/{name}") for name in ("left", "right")]
-    left, right = (table.replace_bucketed(spark.range(100), "id") for table in tables)
+    table, rows = VersionedTable(spark, f"{tmp_path}/pat's table"), spark.range(100)
+    parts = [table.write_buckets(rows, ["id"]) for _ in range(2)]
+    left, right = (table.read_in_buckets(part, rows.schema) for part in parts)
     assert "Exchange" not in plan_of(left.join(right, "id"))
-    assert left.join(right, "id").count() == tables[0].read().count() == tables[0].current().rows == 100
+    assert left.join(right, "id").count() == parts[0].rows == 100
     assert spark.catalog.listTables() == []
 
 
@@ -85,7 +86,10 @@ def test_a_recorded_step_is_not_done_again(spark, tmp_path):
 
 
 def test_batches_count_once_across_replays_and_compaction(spark, tmp_path):
-    table = BatchedTable(spark, str(tmp_path), lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), max_parts=3)
+    def add_up(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    table = BatchedTable(spark, str(tmp_path), ["id"], add_up, max_parts=3)
     for batch in (0, 1, 1, 2, 0, 3, 4, 5, 5):
         table.add(spark.range(2).selectExpr("id", "1L AS n"), batch)
     assert_same_rows(table.read(), [(0, 6), (1, 6)])
@@ -113,13 +117,24 @@ def test_a_refused_batch_stays_invisible(spark, tmp_path):
     assert table.read().count() == 2 and not table.has(1)
 
 
-def test_upserts_and_deletes_behave_like_a_dictionary(spark, tmp_path):
+def test_upserts_and_deletes_behave_like_a_dictionary(spark, tmp_path, either_size):
     rng, table, model = random.Random(4), UpsertTable(spark, str(tmp_path), ["key"], max_parts=3), {}
     for batch, size in enumerate([30, 3, 0, 3, 3, 20, 20, 3]):
         changes = [(key, rng.choice([None, batch]), rng.random() < 0.4) for key in rng.sample(range(30), size)]
         table.upsert(small_frame(spark, changes, "key int, value int, gone boolean"), batch, delete="gone")
         model |= {key: (value, gone) for key, value, gone in changes}
-        assert_same_rows(table.read(), [(key, value) for key, (value, gone) in model.items() if not gone])
+        remaining = [(key, value) for key, (value, gone) in model.items() if not gone]
+        assert_same_rows(table.read(), remaining)
+    wanted = spark.range(15).selectExpr("int(id) AS key")
+    assert_same_rows(table.read_for(wanted), [row for row in remaining if row[0] < 15])
+
+
+def test_reading_many_keys_of_a_large_table_does_not_shuffle_it(spark, tmp_path, as_if_large):
+    table = BatchedTable(spark, str(tmp_path), ["id"])
+    table.add(spark.range(100), 0)
+    some = table.read_for(spark.range(90, 120))
+    assert plan_of(some).count("Exchange") == 1 and "Bucketed: true" in plan_of(some)
+    assert_same_rows(some, zip(range(90, 100)))
 
 
 def test_scratch_folders_are_new_and_lie_in_the_checkpoint_folder(spark):
