@@ -41,6 +41,7 @@ class IncrementalLookup:
             for each in division.lookup.contributions
         }
         self.driving = self.domains[division.driving_domain]
+        self.enrichments = {name: domain for name, domain in self.domains.items() if domain is not self.driving}
         self.lookup = UpsertTable(spark, f"{root}/lookup", [self.key])
 
     def read(self) -> DataFrame:
@@ -70,19 +71,28 @@ class IncrementalLookup:
         options = {"check": check, "window_start": run.window_start.isoformat()}
         last = self.lookup.facts()
         if not last:
-            self.lookup.upsert(self._assemble(run), batch, **options)
+            everything = {name: domain.read() for name, domain in self.enrichments.items()}
+            self.lookup.upsert(self._assemble(run, self._driving_rows(run), everything), batch, **options)
             return
 
         edges = sorted([date.fromisoformat(last["window_start"]), run.window_start])
-        with cached(self._affected(last["batch"], *edges)) as affected:
-            after = self._assemble(run, affected)
+        with (
+            cached(self._affected(last["batch"], *edges)) as affected,
+            cached(self._driving_rows(run, affected)) as driving,
+        ):
+            needed = {name: each.read(self._partner_keys(driving, each.key)) for name, each in self.enrichments.items()}
+            after = self._assemble(run, driving, needed)
             changes = changed_rows(self.lookup.read_for(affected), after, self.key, ignore=[LOADED_AT])
             marked = changes.select(*after.columns, (F.col("change_kind") == "removed").alias("removed"))
             self.lookup.upsert(marked, batch, delete="removed", **options)
 
     def _affected(self, last_batch: int, low_edge: date, high_edge: date) -> DataFrame:
-        """At least the entities with new rows in any domain, and those that the window's edge has passed."""
-        versions, window_column = self._driving_versions(low_edge), self.driving.rules.window_column
+        """At least the entities with new rows in any domain, and those that the window's edge has passed.
+
+        Superseded driving rows take part too. That may name a few entities too many, but saves a shuffle.
+        """
+        versions = self._dated_from(self.driving.partials.uncombined(), low_edge)
+        window_column = self.driving.rules.window_column
         touched = [versions.where(F.col(window_column) < high_edge)] if window_column else []
         for domain in self.domains.values():
             keys = domain.partials.uncombined(after=last_batch).select(domain.key)
@@ -92,20 +102,14 @@ class IncrementalLookup:
             touched.append(keys)
         return union_all(keys.select(self.key) for keys in touched).distinct()
 
-    def _assemble(self, run: Run, entities: DataFrame | None = None) -> DataFrame:
-        def wanted(domain: StoredDomain) -> DataFrame | None:
-            if entities is None or domain.key == self.key:
-                return entities
-            versions = self._driving_versions(run.window_start).join(entities, self.key, "left_semi")
-            return versions.select(domain.key).distinct()
+    def _driving_rows(self, run: Run, entities: DataFrame | None = None) -> DataFrame:
+        return self._dated_from(self.driving.read(entities), run.window_start)
 
-        rows = {name: domain.read(wanted(domain)) for name, domain in self.domains.items()}
-        driving = self._dated_from(rows[self.division.driving_domain], run.window_start)
-        return self.division.lookup(rows | {self.division.driving_domain: driving}, run)
+    def _partner_keys(self, driving: DataFrame, key: str) -> DataFrame:
+        return driving.select(key) if key == self.key else driving.select(key).distinct()
 
-    def _driving_versions(self, first_date: date) -> DataFrame:
-        """The driving rows from a date onward, superseded ones included, which can be had without a shuffle."""
-        return self._dated_from(self.driving.partials.uncombined(), first_date)
+    def _assemble(self, run: Run, driving: DataFrame, enrichments: Tables) -> DataFrame:
+        return self.division.lookup({self.division.driving_domain: driving, **enrichments}, run)
 
     def _dated_from(self, rows: DataFrame, first_date: date) -> DataFrame:
         window_column = self.driving.rules.window_column

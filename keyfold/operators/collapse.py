@@ -32,8 +32,8 @@ def top_per_key(rows: DataFrame, key: str, order_by: Sequence[Column], count: in
 
     Spark applies the rank limit before the shuffle as well, so a hot key sends ``count`` rows per task.
     """
-    entry = F.struct(*(column for column in rows.columns if column != key)).alias("entry")
-    place = F.row_number().over(Window.partitionBy(key).orderBy(*order_by)).alias("place")
-    first = rows.select(key, place, entry).where(F.col("place") <= count)
-    ordered = F.sort_array(F.collect_list(F.struct("place", "entry")))
-    return first.groupBy(key).agg(ordered["entry"].alias(name))
+    ranking = Window.partitionBy(key).orderBy(*order_by)
+    first = rows.withColumn("_place", F.row_number().over(ranking)).where(F.col("_place") <= count)
+    entries = F.collect_list(F.struct(*(column for column in rows.columns if column != key)))
+    listed = entries.over(ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return first.withColumn(name, listed).where("_place = 1").select(key, name)
