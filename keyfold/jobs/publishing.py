@@ -47,7 +47,7 @@ def serving_database_load(
     url = url or spark.conf.get(DATABASE_URL_SETTING, None) or Sqlite.scratch_url(spark)
     database = ServingDatabase(spark, ORDERS.name, ORDERS.key, replace(ORDERS.serving, database_url=url))
     served = written(_served_rows(spark, data_dir, run), "database-export")
-    database.publish(served, Workspace.scratch(spark, "database").overlong_rows(ORDERS))
+    database.publish(served, Workspace.scratch(spark, "database").overlong_rows(ORDERS), run.run_id)
     return database.read(served.schema)
 
 

@@ -7,9 +7,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.errors import QualityError
 from keyfold.operators.joins import enrich_by_entity_key
-from keyfold.operators.rows import drop_null_keys
+from keyfold.operators.rows import drop_null_keys, union_all
 from keyfold.session import written
 
 # The lookup columns that the model reads. None of them comes from tickets.
@@ -32,11 +31,11 @@ def train_ticket_risk(orders: DataFrame, model_path: str) -> None:
     then run over a few thousand rows, however many orders there are.
     """
     inputs = _inputs()
-    examples = orders.withColumns(inputs).select(*inputs, F.col("had_ticket").cast("double").alias("label"))
+    # One imagined order with a ticket and one without: a weak prior that keeps any history learnable.
+    prior = orders.sparkSession.range(2, numPartitions=1).selectExpr("id = 1 AS had_ticket")
+    examples = union_all([orders, prior]).withColumns(inputs).select(*inputs, F.expr("double(had_ticket) AS label"))
     # Sorted, so that the same orders always give the same floating-point sums and thus the same model.
     weighted = written(examples.groupBy(*examples.columns).count().sortWithinPartitions(*examples.columns), "examples")
-    if weighted.isEmpty():
-        raise QualityError("there are no orders to learn ticket risk from")
     hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=HASHED_FEATURES)
     regression = LogisticRegression(family="binomial", weightCol="count", regParam=1e-3, maxIter=30, tol=1e-5)
     Pipeline(stages=[hasher, regression]).fit(weighted).save(model_path)

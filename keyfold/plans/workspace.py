@@ -19,6 +19,8 @@ from keyfold.storage.versioned import VersionedTable
 
 @dataclass(frozen=True)
 class Workspace:
+    """Opens the tables under a set of paths. Opening one reads and creates nothing."""
+
     spark: SparkSession
     paths: Paths
 

@@ -4,6 +4,7 @@ Spark's tasks load a staging table, a few at a time. Indexes are built after the
 than maintaining them during it, and one transaction of renames makes the table live.
 """
 
+import hashlib
 import logging
 import uuid
 from collections.abc import Sequence
@@ -50,12 +51,14 @@ class ServingDatabase:
         self.serving = serving
         self.connector = _connect(spark, key, serving)
         self.staging = table_name(name, "staging")
+        self.published_runs = table_name(name, "runs")
         self.tables = {generation: table_name(name, generation) for generation in GENERATIONS}
 
-    def publish(self, rows: DataFrame, quarantine: VersionedTable) -> DatabaseLoad:
+    def publish(self, rows: DataFrame, quarantine: VersionedTable, run_id: str) -> DatabaseLoad:
         """Load, index and swap. Rows with overlong text go to ``quarantine`` whole; nothing is ever cut.
 
-        ``rows`` is read several times, the last by the few permitted writers, so pass a stored table.
+        The swap's transaction notes ``run_id``, so a retried run cannot rotate the backups twice. ``rows`` is
+        read several times, the last by the few permitted writers, so pass a stored table.
         """
         judged = rows.withColumn("overlong_columns", overlong_columns(self.serving.max_lengths))
         fits = F.col("overlong_columns") == ""
@@ -65,10 +68,13 @@ class ServingDatabase:
             rows.count,
             lambda: quarantine.replace(judged.where(~fits)).rows,
         )
-        self._load_staging(judged.where(fits).select(*rows.columns), all_rows - set_aside)
-        indexes = [Index([self.key], unique=True), *self.serving.indexes]
-        self.connector.execute([self._index_statement(index, rows.schema) for index in indexes])
-        self._shift([self.staging, *self.tables.values()])
+        run_digest = f"'{hashlib.sha256(run_id.encode()).hexdigest()}'"
+        if not self._has_published(run_digest):
+            self._load_staging(judged.where(fits).select(*rows.columns), all_rows - set_aside)
+            indexes = [Index([self.key], unique=True), *self.serving.indexes]
+            self.connector.execute([self._index_statement(index, rows.schema) for index in indexes])
+            note = f'INSERT INTO "{self.published_runs}" VALUES ({run_digest})'
+            self.connector.execute([*self._shift([self.staging, *self.tables.values()]), note])
 
         loaded_rows = self.connector.count(self.tables["live"])
         return DatabaseLoad(loaded_rows, set_aside, warn_on_mismatch(all_rows, loaded_rows, self.serving.tolerance))
@@ -77,14 +83,19 @@ class ServingDatabase:
         """Make the previous table live again, in one transaction."""
         if not self.connector.exists(self.tables["old"]):
             raise StateError(f"{self.tables['live']} has no predecessor")
-        self._shift(list(reversed(self.tables.values())))
+        self.connector.execute(self._shift(list(reversed(self.tables.values()))))
 
     def read(self, schema: StructType, generation: str = "live") -> DataFrame:
         """A generation as the database holds it, to check a load. Do not publish while this is being read."""
         return self.connector.read(self.spark, self.tables[generation], schema)
 
+    def _has_published(self, run_digest: str) -> bool:
+        if not self.connector.exists(self.published_runs):
+            self.connector.execute([f'CREATE TABLE "{self.published_runs}" (run_digest CHAR(64))'])
+        return self.connector.count(self.published_runs, f"run_digest = {run_digest}") > 0
+
     def _load_staging(self, rows: DataFrame, expected_rows: int) -> None:
-        """A writer that is lost just after its commit is run again, and doubles its rows. Then start afresh."""
+        """A writer that is lost after a commit is run again, and doubles those rows. Then start afresh."""
         create = f'CREATE TABLE "{self.staging}" ({", ".join(self.connector.column_definitions(rows.schema))})'
         for _ in range(LOAD_ATTEMPTS):
             stale = [f'DROP TABLE "{self.staging}"'] if self.connector.exists(self.staging) else []
@@ -103,13 +114,13 @@ class ServingDatabase:
         quoted = ", ".join(f'"{column}"' for column in columns)
         return f'CREATE {"UNIQUE INDEX" if index.unique else "INDEX"} "{name}" ON "{self.staging}" ({quoted})'
 
-    def _shift(self, chain: Sequence[str]) -> None:
-        """Move every table one name down the chain, starting at its end, where the last one drops out."""
+    def _shift(self, chain: Sequence[str]) -> list[str]:
+        """Statements that move every table one name down the chain, from its end, where the last drops out."""
         exists = self.connector.exists
         moves = [self.connector.rename(table, name) for table, name in pairwise(chain) if exists(table)]
         if exists(chain[-1]):
             moves.append(f'DROP TABLE "{chain[-1]}"')
-        self.connector.execute(moves[::-1])
+        return moves[::-1]
 
 
 def _connect(spark: SparkSession, key: str, serving: Serving) -> Connector:

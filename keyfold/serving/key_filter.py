@@ -18,6 +18,8 @@ WORDS = [f"word_{place}" for place in range(8)]
 
 
 class KeyFilter:
+    """The summary stored at ``root``."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.table = VersionedTable(spark, root)
 

@@ -33,6 +33,8 @@ _KEY_FILTER = "_index/key_filter"
 
 
 class LiveTable:
+    """The generations of one division under ``root``, each with one row per ``key``."""
+
     def __init__(
         self,
         spark: SparkSession,

@@ -19,8 +19,8 @@ class Connector(ABC):
         """Whether there is a table of this name."""
 
     @abstractmethod
-    def count(self, table: str) -> int:
-        """A table's number of rows."""
+    def count(self, table: str, condition: str = "1 = 1") -> int:
+        """The number of a table's rows that meet a condition."""
 
     @abstractmethod
     def column_definitions(self, schema: StructType) -> list[str]:

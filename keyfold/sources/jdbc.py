@@ -38,9 +38,9 @@ class Jdbc(Connector):
         with self._transaction() as connection:
             return connection.getMetaData().getTables(None, connection.getSchema(), table, None).next()
 
-    def count(self, table: str) -> int:
+    def count(self, table: str, condition: str = "1 = 1") -> int:
         with self._transaction() as connection:
-            result = connection.createStatement().executeQuery(f'SELECT COUNT(*) FROM "{table}"')
+            result = connection.createStatement().executeQuery(f'SELECT COUNT(*) FROM "{table}" WHERE {condition}')
             result.next()
             return result.getLong(1)
 

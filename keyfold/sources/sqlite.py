@@ -55,8 +55,8 @@ class Sqlite(Connector):
     def exists(self, table: str) -> bool:
         return self.path.exists() and bool(self._column_kinds(table))
 
-    def count(self, table: str) -> int:
-        [(row_count,)] = self._query(f'SELECT count(*) FROM "{table}"')
+    def count(self, table: str, condition: str = "1 = 1") -> int:
+        [(row_count,)] = self._query(f'SELECT count(*) FROM "{table}" WHERE {condition}')
         return row_count
 
     def column_definitions(self, schema: StructType) -> list[str]:

@@ -42,7 +42,7 @@ def quarantine(spark, tmp_path):
 
 @pytest.fixture
 def publish(spark, database, quarantine):
-    return lambda *rows: database.publish(small_frame(spark, rows, SCHEMA), quarantine)
+    return lambda *rows: database.publish(small_frame(spark, rows, SCHEMA), quarantine, run_id=repr(rows))
 
 
 @pytest.fixture
@@ -59,8 +59,8 @@ def test_values_are_kept_exactly_and_overlong_rows_are_set_aside(publish, read,
     assert_same_rows(quarantine.read(), [(*_row("b", note="ab "), "note"), (*_row("long"), "id")])
 
 
-def test_generations_rotate_and_roll_back(publish, read, database):
-    for key in "abcd":
+def test_generations_rotate_once_per_run_and_roll_back(publish, read, database):
+    for key in "abcdd":
         publish(_row(key))
     assert [read(generation).first().id for generation in database.tables] == ["d", "c", "b"]
     assert not database.connector.exists(database.staging)
