@@ -18,6 +18,7 @@ from keyfold.plans.config import Paths, load_config
 from keyfold.plans.nightly import Outcome, Refresh, full_run, run_and_log
 from keyfold.plans.workspace import Workspace
 from keyfold.run import Tables
+from keyfold.serving.conform import conform_to_serving
 from keyfold.serving.database import ServingDatabase, table_name
 from keyfold.serving.reads import lookup_json, point_lookup, secondary_lookup
 from keyfold.session import build_session
@@ -105,6 +106,9 @@ class Commands:
         """Advance an incrementally kept order lookup to the run date, from the rows landed since its last night."""
         lookup = IncrementalLookup(self._spark, self.options.table, self.division, ORDER_DOMAINS)
         lookup.advance_to(self.night, self._sources)
+        if self.options.publish:
+            served = conform_to_serving(lookup.read(), self.division.serving.types)
+            self._workspace.live(self.division).publish(served, self.night, self.division.min_rows)
         print(f"{self.options.table} is up to date for {self.night.run_date}")
 
     def stream(self) -> None:
@@ -182,6 +186,7 @@ def _parser() -> argparse.ArgumentParser:
     for name in ("merge", "stream"):
         commands[name].add_argument("--into", dest="table", metavar="DIR", required=True, help="the table's folder")
     commands["refresh"].add_argument("--retry-seconds", type=float, default=300, help="pause before the retry")
+    commands["merge"].add_argument("--publish", action="store_true", help="then make it the live Parquet table")
     commands["lookup"].add_argument("value")
     commands["lookup"].add_argument("--by", metavar="COLUMN")
     commands["stream"].add_argument("name", choices=STREAMS)

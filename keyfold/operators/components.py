@@ -5,7 +5,7 @@ graph by a constant factor. The number of passes thus grows with the logarithm o
 long its chains are. Every pass is written to the shared checkpoint folder, so lineage stays short.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.operators.joins import enrich_by_foreign_key
@@ -57,7 +57,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     passes: list[DataFrame] = []
     while edges.count() > edges_per_task:
         passes.append(_choose_leaders(edges, seed=len(passes)))
-        edges = _simple_graph(_follow(_follow(edges, passes[-1], "a", "b"), passes[-1], "b", "a_was"))
+        edges = _simple_graph(_between_leaders(edges, passes[-1]))
 
     labels = written(_finish(edges), "components")
     for leaders in reversed(passes):
@@ -73,17 +73,20 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def ticket(end: str):
+    def bid(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("leader"))
 
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(ticket("a"), ticket("b")).alias("offer"))
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(bid("a"), bid("b")).alias("offer"))
     return written(offers.groupBy("node").agg(F.min("offer")["leader"].alias("leader")), "leaders")
 
 
-def _follow(edges: DataFrame, leaders: DataFrame, end: str, spread_by: str) -> DataFrame:
-    """Move one end of every edge to its leader, keeping the old node as ``END_was``."""
-    joined = enrich_by_foreign_key(edges, leaders.withColumnRenamed("node", end), [end], spread_by, "inner")
-    return joined.withColumnRenamed(end, f"{end}_was").withColumnRenamed("leader", end)
+def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Move both ends of every edge to their leaders."""
+    moved = edges
+    for end, other_end in (("a", "b"), ("b", "a")):
+        leader_of_end = leaders.toDF(end, f"{end}_leader")
+        moved = enrich_by_foreign_key(moved, leader_of_end, [end], other_end, "inner", skewed_like=edges)
+    return moved.selectExpr("a_leader AS a", "b_leader AS b")
 
 
 def _finish(edges: DataFrame) -> DataFrame:

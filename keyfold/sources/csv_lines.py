@@ -36,10 +36,20 @@ VALUE_FORMS = {
 
 @dataclass(frozen=True)
 class Source:
-    """A delivered source. Without a ``schema``, in DDL, its columns are inferred and no line is set aside."""
+    """A delivered source with its ``schema`` in DDL.
+
+    Without one, its columns are inferred and no line is set aside. Only then may it have another ``separator``,
+    or be ``multi_line``.
+    """
 
     name: str
     schema: str | None = None
+    separator: str = ","
+    multi_line: bool = False
+
+    def __post_init__(self):
+        if self.schema is not None and (self.separator != "," or self.multi_line):
+            raise ConfigError(f"source {self.name} has a schema, so it must have one comma-separated row per line")
 
     @property
     def table(self) -> str:

@@ -102,7 +102,7 @@ class RawTables:
             return self._stage_lines(source, lines)
         if self.spark.read.text(path).isEmpty():
             raise MissingSourceError(f"sources without any line: {source.name}")
-        rows = read_csv_inferring_types(self.spark, path)
+        rows = read_csv_inferring_types(self.spark, path, source.separator, source.multi_line)
         part = self.table(source).write_part(rows)
         headers = len(rows.inputFiles())
         return _Staged(part.rows + headers, Version(rows.schema, [part], {"skipped_lines": headers}))

@@ -32,7 +32,7 @@ def keyfold(spark, tmp_path, capsys):
     return run
 
 
-def test_a_night_from_files_to_answers(keyfold):
+def test_answers_survive_a_rerun_on_resplit_files_and_a_blocked_night(keyfold, tmp_path):
     assert "orders: built 12 rows, serving 12" in keyfold("run")
     order = json.loads(keyfold("lookup", "O-1"))
     assert (order["customer_name"], order["total_amount"], order["total_quantity"]) == ("Example, Pat", 1.01, 5)
@@ -40,6 +40,11 @@ def test_a_night_from_files_to_answers(keyfold):
     assert len(keyfold("lookup", "C-1", "--by", "customer_id").splitlines()) == 6
     assert "no row has order_id = 'o-1'" in keyfold("lookup", "o-1", status=1)
 
+    (tmp_path / "csv" / "order_items").mkdir()
+    for number, line in enumerate(reversed(DELIVERY["order_items"].splitlines())):
+        (tmp_path / "csv" / "order_items" / f"{number}.csv").write_text(line)
+    keyfold("run")
+    assert len(keyfold("generations").splitlines()) == 2
     assert "fewer than min_rows" in keyfold("run", "--run-date", "2027-01-01", status=1)
     assert json.loads(keyfold("lookup", "O-1")) == order
 
@@ -80,7 +85,8 @@ def test_jobs_are_listed_and_can_be_written_out(spark, keyfold, awkward_dir, tmp
 
 
 def test_merge_and_stream_keep_their_tables(spark, keyfold, sources, awkward_dir, tmp_path):
-    assert "up to date for 2026-07-01" in keyfold("merge", "--tables", awkward_dir, "--into", f"{tmp_path}/merged")
+    keyfold("merge", "--tables", awkward_dir, "--into", f"{tmp_path}/merged", "--publish")
+    assert json.loads(keyfold("lookup", "O-1"))["order_date"] == "2026-07-21"
     sources["raw_support_tickets"].write.parquet(f"{tmp_path}/landing/raw_support_tickets.parquet")
     keyfold("stream", "open_tickets", "--tables", f"{tmp_path}/landing", "--into", f"{tmp_path}/streamed")
     assert list(tmp_path.glob("streamed/orders/v*"))

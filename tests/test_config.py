@@ -50,6 +50,7 @@ def test_a_divisions_serving_settings_beat_the_shared_ones(tmp_path):
         ("domains.orders.function = 'keyfold.shop.domains:absent'", "absent"),
         ("domains.orders.sql_file = 'absent.sql'", "absent.sql"),
         ("paths.csv = 'only/one'", "warehouse"),
+        ("sources.orders.separator = ';'", "comma-separated"),
         ("window_days = ", "overlay.toml"),
     ],
 )

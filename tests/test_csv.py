@@ -110,6 +110,13 @@ def test_types_are_inferred_for_a_source_without_a_schema(raw, tmp_path):
     assert_same_rows(raw.report([Source("loose")]), [("raw_loose", 2, 0, 1, 5)])
 
 
+def test_an_undeclared_source_may_have_another_separator_and_line_breaks(raw, tmp_path):
+    (tmp_path / "loose.csv").write_text('id;note\n1;"two\nlines"\n')
+    source = Source("loose", separator=";", multi_line=True)
+    raw.load_folders([source], str(tmp_path))
+    assert_same_rows(raw.table(source).read(), [(1, "two\nlines")])
+
+
 def test_a_type_without_a_csv_form_is_refused(spark):
     with pytest.raises(ConfigError, match="binary"):
         parse_lines(spark.sql("SELECT '' AS line_text"), Source("odd", "blob binary"))

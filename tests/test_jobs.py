@@ -1,5 +1,7 @@
 """Every job with a fixed result, against the same result stated in DuckDB's SQL."""
 
+from datetime import date
+
 import pytest
 
 from keyfold.errors import QualityError
@@ -22,6 +24,7 @@ from keyfold.jobs import (
     views_sql,
 )
 from keyfold.jobs.common import ORDERS
+from keyfold.jobs.shared_sql import lookup_sql
 from tests.awkward import write_awkward_tables
 from tests.support import assert_matches_sql
 
@@ -120,3 +123,13 @@ def test_no_lookup_is_made_from_empty_tables(spark, empty_dir, job):
 def test_orders_survive_when_every_enrichment_is_empty(spark, tmp_path):
     folder = write_awkward_tables(tmp_path, empty=tuple(name for name in ORDERS.sources if name != "raw_orders"))
     assert_matches_sql(builds.order_lookup_build(spark, folder), builds_sql.ORDER_LOOKUP_SQL, folder)
+
+
+def test_a_preview_of_no_rows_keeps_its_columns(spark, awkward_dir):
+    nothing = views.newest_orders_preview(spark, awkward_dir, count=0)
+    assert_matches_sql(nothing, f"{views_sql.NEWEST_ORDERS_SQL} LIMIT 0", awkward_dir)
+
+
+def test_a_later_build_that_passes_its_gate_replaces_the_lookup(spark, awkward_dir):
+    rebuilt = drills.blocked_build_keeps_lookup(spark, awkward_dir, later_date=date(2026, 8, 1))
+    assert_matches_sql(rebuilt, f"SELECT *, false AS blocked FROM ({lookup_sql('2026-08-01')})", awkward_dir)

@@ -111,6 +111,19 @@ def test_values_that_do_not_fit_are_reported_and_served_as_null(workspace, table
     assert_same_rows(workspace.live(division).read().where("size IS NOT NULL"), [(1, 5)])
 
 
+@pytest.mark.parametrize("export_format", ["parquet", "csv"])
+def test_an_empty_lookup_is_served_if_the_minimum_allows_it(workspace, tables, export_format):
+    division = replace(_serving(export_format=export_format, key_filter=True), min_rows=0)
+    Refresh(workspace, division, FIRST).all_phases(tables(3))
+    assert Refresh(workspace, division, SECOND).all_phases(tables(0)).served.reconciled
+    assert _generation_sizes(workspace) == {"live": 0, "old": 3}
+
+
+def test_trimmed_domains_hold_only_the_driving_entities(workspace, tables, either_size):
+    build(workspace, replace(THINGS, trim_domains=True), tables(10, "(0, 1), (99, 2)"), FIRST)
+    assert_same_rows(workspace.domain(THINGS, "sizes").read(), [(0, 1)])
+
+
 def test_a_count_mismatch_warns_and_undoes_nothing(workspace, tables):
     lossy = replace(THINGS, lookup=SqlQuery("SELECT * FROM {things} JOIN {sizes} USING (id)"))
     with pytest.warns(ReconciliationWarning, match="1 rows are served but 10 were built"):
