@@ -26,13 +26,11 @@ def upsert_newest(table: UpsertTable, versions: DataFrame, order_by: Sequence[st
     table.upsert(winners, batch)
 
 
-def deciding_changes(changes: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+def deciding_changes(changes: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Each key's change with the greatest ``change_id``, and whether it ``deletes``. Works on streams too."""
-    effective = drop_null_keys(changes, key).where(F.col("change_type").isin(*CHANGE_TYPES))
-    rows = effective.select(
-        key, *values, F.col("change_id").alias("last_change_id"), (F.col("change_type") == "delete").alias("deletes")
-    )
-    return latest_per_key(rows, [key], ["last_change_id"])
+    effective = drop_null_keys(changes, *keys).where(F.col("change_type").isin(*CHANGE_TYPES))
+    rows = effective.selectExpr(*keys, *values, "change_id AS last_change_id", "change_type = 'delete' AS deletes")
+    return latest_per_key(rows, keys, ["last_change_id"])
 
 
 class ChangeFeedTable:
@@ -54,7 +52,7 @@ class ChangeFeedTable:
 
     def apply(self, changes: DataFrame) -> None:
         """Make a batch of changes visible in one step. Changes that were applied before have no further effect."""
-        self.table.add(deciding_changes(changes, self.key, self.values), self.table.facts().get("batch", 0) + 1)
+        self.table.add(deciding_changes(changes, [self.key], self.values), self.table.facts().get("batch", 0) + 1)
 
     def read(self) -> DataFrame:
         """The remaining rows, each with the ``last_change_id`` that made it, if any."""

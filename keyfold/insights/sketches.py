@@ -1,4 +1,4 @@
-"""Estimates from small summaries, for questions whose exact answer would shuffle a whole table."""
+"""Estimates from small summaries, for questions whose exact answer would cost far more."""
 
 import math
 from datetime import date
@@ -7,14 +7,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyfold.functions.times import each_day
-from keyfold.operators.reports import total
+from keyfold.operators.reports import calendar_days, total
 from keyfold.operators.rows import drop_null_keys, union_all
 
 # 2^14 registers: 16 KB per sketch at most, and a standard error of 0.8%.
 HLL_BITS = 14
 
-# By the Dvoretzky-Kiefer-Wolfowitz bound, the odds that any rank is off by 1% are below one in 10^8.
-BOUNDARY_SAMPLE_KEYS = 100_000
+# A rank summary has this many entries per run, and is off by at most that fraction of the keys.
+TILES_PER_RUN = 200
+MAX_RUNS = 4_096
 
 
 def daily_key_sketches(rows: DataFrame, date_column: str, **keys: str) -> DataFrame:
@@ -36,31 +37,29 @@ def rolling_key_counts(sketches: DataFrame, first: date, last: date, window_days
     first_end = F.greatest("day", F.lit(first))
     last_end = F.least(F.date_add("day", window_days), F.lit(last))
     shares = sketches.where(first_end <= last_end).withColumn("window_end", each_day(first_end, last_end))
-    windows = sketches.sparkSession.range(1).select(each_day(F.lit(first), F.lit(last)).alias("window_end"))
+    windows = calendar_days(sketches.sparkSession, first, last, "window_end")
     names = [name for name in sketches.columns if name not in ("day", "row_count")]
     estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in names]
     return union_all([shares, windows]).groupBy("window_end").agg(total("row_count").alias("row_count"), *estimates)
 
 
-def shard_boundaries(rows: DataFrame, key: str, shards: int, sample_keys: int = BOUNDARY_SAMPLE_KEYS) -> DataFrame:
+def shard_boundaries(rows: DataFrame, key: str, shards: int) -> DataFrame:
     """The ``upper_key`` of all but the last of ``shards`` ranges with nearly equal numbers of distinct keys.
 
-    The summary is a distinct-value sample: every key is hashed, and about ``sample_keys`` of them with the
-    lowest hashes stand for the rest. Repeats of a key add no weight, and only the summary is sorted.
+    Spark's quantile sketch takes no text. So the keys are dealt into runs, each run is sorted on its own and cut
+    into equal tiles, and only the tiles' last keys and sizes are put in overall order.
     """
-    keys = drop_null_keys(rows, key).select(F.col(key).alias("upper_key"))
-    rate = keys.agg(F.try_divide(F.lit(sample_keys), F.approx_count_distinct("upper_key", 0.02))).scalar()
-    sample = keys.where(F.xxhash64("upper_key") / 2.0**64 + 0.5 <= rate).distinct()
+    runs = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_RUNS)
+    keys = drop_null_keys(rows, key).select(key).distinct().withColumn("run", F.pmod(F.xxhash64(key), F.lit(runs)))
+    tiled = keys.withColumn("tile", F.ntile(TILES_PER_RUN).over(Window.partitionBy("run").orderBy(key)))
+    tiles = tiled.groupBy("run", "tile").agg(F.max(key).alias("upper_key"), F.count("*").alias("size"))
 
     in_order = Window.orderBy("upper_key")
-    ranked = sample.select(
-        "upper_key",
-        F.row_number().over(in_order).cast("bigint").alias("rank"),
-        F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("size"),
-    )
-    # A key closes every shard whose ideal end falls after the previous key and not after itself.
-    first = F.expr(f"(rank - 1) * {shards} DIV size + 1")
-    last = F.expr(f"least(rank * {shards} DIV size, {shards - 1})")
+    overall = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = tiles.withColumns({"rank": F.sum("size").over(in_order), "all_keys": F.sum("size").over(overall)})
+    # A tile closes every shard whose ideal end falls within it.
+    first = F.expr(f"(rank - size) * {shards} DIV all_keys + 1")
+    last = F.expr(f"least(rank * {shards} DIV all_keys, {shards - 1})")
     closing = ranked.where(first <= last).withColumn("boundary_no", F.explode(F.sequence(first, last)))
     return closing.select(F.col("boundary_no").cast("int"), "upper_key")
 

@@ -11,9 +11,9 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyfold.functions.times import each_day, first_run_after, run_date_at, timestamp_literal
+from keyfold.functions.times import first_run_after, run_date_at, timestamp_literal
 from keyfold.operators.joins import enrich_by_foreign_key
-from keyfold.operators.reports import measure_each, total
+from keyfold.operators.reports import calendar_days, measure_each, total
 from keyfold.operators.rows import LANDED_AT, drop_null_keys, in_window, union_all
 from keyfold.quality.keys import flag_near_matches
 from keyfold.run import Run
@@ -43,11 +43,11 @@ class DrivingSource:
         A row holds its key over a stretch of nights. Each key's stretches are merged, at most one per night
         entering its window, and only their ends are counted.
         """
-        eve = F.lit(first - timedelta(1))
+        eve = first - timedelta(1)
         stretches = (
             drop_null_keys(self.rows, self.key)
             .where(in_window(self.date_column, window_days + 1, first))
-            .groupBy(self.key, F.greatest(first_run_after(LANDED_AT), eve).alias("start"))
+            .groupBy(self.key, F.greatest(first_run_after(LANDED_AT), F.lit(eve)).alias("start"))
             .agg(F.date_add(F.max(self.date_column), window_days + 1).alias("stop"))
             .where((F.col("start") < F.col("stop")) & (F.col("start") <= F.lit(last)))
         )
@@ -58,7 +58,7 @@ class DrivingSource:
             F.when(earlier_reach >= F.col("start"), None).otherwise(F.col("start")).alias("entered"),
             F.when(F.lead("start").over(in_order) <= reach, None).otherwise(reach).alias("left"),
         )
-        nights = self.rows.sparkSession.range(1).select(each_day(eve, F.lit(last)).alias("run_date"))
+        nights = calendar_days(self.rows.sparkSession, eve, last, "run_date")
         moves = union_all([ends.unpivot([], ["entered", "left"], "move", "run_date"), nights])
         per_night = (
             moves.where(F.col("run_date") <= F.lit(last))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from keyfold.jobs.common import EXTRACT_RUN, ORDERS, raw_tables
 from keyfold.operators.diff import changed_rows
 from keyfold.operators.rows import LOADED_AT, in_window, status_is_not, union_all, union_labelled
-from keyfold.quality import coverage, keys, profiles
+from keyfold.quality import coverage, gates, keys, profiles
 from keyfold.run import Run
 from keyfold.serving.conform import audit_serving_types
 from keyfold.serving.reads import suggest_keys
@@ -84,11 +84,17 @@ def source_grain_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_generation_diff(spark: SparkSession, data_dir: str, run: Run = EXTRACT_RUN) -> DataFrame:
     """List what changed since the previous night's lookup, to check a publish or to send only differences."""
-    raw = raw_tables(spark, data_dir)
-    before, after = (ORDERS.assemble(night.visible(raw), night) for night in run.last_nights(2))
+    before, after = _last_two_lookups(spark, data_dir, run)
     return changed_rows(before, after, ORDERS.key, [LOADED_AT]).select(ORDERS.key, "change_kind", "changed_columns")
 
 
+def lookup_fill_rate_gate(
+    spark: SparkSession, data_dir: str, run: Run = EXTRACT_RUN, max_drop: float = 0.1
+) -> DataFrame:
+    """Flag the lookup columns that are filled markedly less often than on the previous night."""
+    return gates.gate_fill_rates(*_last_two_lookups(spark, data_dir, run), max_drop)
+
+
 def open_ticket_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the orders that show more open tickets than they have, because old versions and repeats count."""
     return views.miscounted_open_tickets(read_table(spark, data_dir, "raw_support_tickets"))
@@ -98,3 +104,8 @@ def mistyped_key_suggestions(spark: SparkSession, data_dir: str, run: Run = EXTR
     """Offer a live order for each requested key that missed only by case or padding."""
     tables = read_tables(spark, data_dir, ["raw_orders", "lookup_requests"])
     return suggest_keys(tables["lookup_requests"], domains.orders(tables, run), ORDERS.key)
+
+
+def _last_two_lookups(spark: SparkSession, data_dir: str, run: Run) -> list[DataFrame]:
+    raw = raw_tables(spark, data_dir)
+    return [ORDERS.assemble(night.visible(raw), night) for night in run.last_nights(2)]

@@ -130,6 +130,15 @@ FROM (
     FROM ({night_sql("2026-06-30")}) a FULL JOIN ({night_sql("2026-07-01")}) b ON a.order_id = b.order_id
 ) WHERE changed_columns IS DISTINCT FROM ''"""
 
+_FILL_RATES = union_sql(
+    f"""SELECT '{name}' AS column_name, (SELECT count({name}) / nullif(count(*), 0) FROM eve) AS previous_share,
+               (SELECT count({name}) / nullif(count(*), 0) FROM tonight) AS current_share"""
+    for name in ("order_id", *LOOKUP_VALUES, "_loaded_at")
+)
+FILL_RATES_SQL = f"""
+WITH eve AS ({night_sql("2026-06-30")}), tonight AS ({night_sql("2026-07-01")})
+SELECT *, (previous_share > 0 AND current_share <= 0.9 * previous_share) IS NOT TRUE AS passed FROM ({_FILL_RATES})"""
+
 OVERCOUNTED_TICKETS_SQL = f"""
 SELECT order_id, served.open_ticket_count AS served_count, coalesce(actual.open_ticket_count, 0) AS open_now
 FROM ({support_sql()}) served LEFT JOIN ({support_sql(f"({tickets_sql()})")}) actual USING (order_id)

@@ -21,7 +21,7 @@ from keyfold.quality.gates import reconcile_counts, reconcile_values, warn_on_mi
 from keyfold.run import Run
 from keyfold.serving.conform import conform_to_serving
 from keyfold.serving.read_load import publish_under_read_load
-from keyfold.session import small_frame, written
+from keyfold.session import run_together, small_frame, written
 from keyfold.shop import domains, shop_config
 from keyfold.sources.tables import read_tables
 
@@ -32,12 +32,15 @@ def refresh_resume_after_stop(spark: SparkSession, data_dir: str, run: Run = EXT
     """Stop a refresh during its import and again after its swap, and show what readers find each time."""
     workspace, sources = Workspace.scratch(spark, "resume"), raw_tables(spark, data_dir)
     night_before = run.nights_before(1)
-    live = publish_directly(workspace, ORDERS, night_before.visible(sources), night_before)
-    row_count = build(workspace, ORDERS, run.visible(sources), run).rows
+    live, built = run_together(
+        spark,
+        lambda: publish_directly(workspace, ORDERS, night_before.visible(sources), night_before),
+        lambda: build(workspace, ORDERS, run.visible(sources), run),
+    )
 
     # About half the shards per step, so that there is a point at which the import is half done.
-    rows_per_shard = min(math.ceil(row_count / 4), ORDERS.serving.rows_per_shard)
-    shards_per_step = math.ceil(row_count / rows_per_shard / 2)
+    rows_per_shard = min(math.ceil(built.rows / 4), ORDERS.serving.rows_per_shard)
+    shards_per_step = math.ceil(built.rows / rows_per_shard / 2)
     serving = replace(ORDERS.serving, rows_per_shard=rows_per_shard, shards_per_step=shards_per_step)
     found = {}
     for moment, last_step in {"import_stopped": "import", "swap_stopped": "swap", "finished": "reconcile"}.items():

@@ -1,17 +1,19 @@
 """Jobs that measure volume, lateness and demand exactly, to set gates, schedule and window."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from keyfold.insights import arrivals
+from keyfold.insights.decay import decay_by_night
 from keyfold.insights.window import DrivingSource
 from keyfold.jobs.common import COLLAPSE_SHARE, EXTRACT_RUN, OWN_TIMES, SHOP, raw_tables
 from keyfold.operators.rows import LANDED_AT, union_labelled
 from keyfold.quality.gates import gate_volume_drop
 from keyfold.run import Run
-from keyfold.shop.collapse import SCAN_VALUES
+from keyfold.shop import domains
+from keyfold.shop.collapse import ORDER_VALUES, SCAN_VALUES
 from keyfold.sources.tables import read_table, read_tables
 
 
@@ -63,5 +65,12 @@ def stale_shipment_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.stale_answers(tables["lookup_requests"], scans, "order_id", "event_timestamp", "delivery_status")
 
 
+def lookup_decay_by_night(spark: SparkSession, data_dir: str, run: Run = EXTRACT_RUN, nights: int = 5) -> DataFrame:
+    """Count how wrong the served orders get with each further night, to judge how long a blocked build can wait."""
+    tables = read_tables(spark, data_dir, ["raw_orders", "order_changes"])
+    first, last = run.run_date + timedelta(1), run.run_date + timedelta(nights)
+    return decay_by_night(domains.orders(tables, run), tables["order_changes"], "order_id", ORDER_VALUES, first, last)
+
+
 def _orders(spark: SparkSession, data_dir: str) -> DrivingSource:
     return DrivingSource(read_table(spark, data_dir, "raw_orders"), "order_id", "order_date")

@@ -1,6 +1,6 @@
 """What the measuring jobs return, in DuckDB's SQL and by brute force."""
 
-from keyfold.jobs.shared_sql import ORDER_REQUESTS_SQL, RAW_COLUMNS, canonical_sql, run_date_sql, union_sql
+from keyfold.jobs.shared_sql import ORDER_REQUESTS_SQL, ORDERS_SQL, RAW_COLUMNS, canonical_sql, run_date_sql, union_sql
 
 
 def _held(day: str, window_days: str) -> str:
@@ -99,3 +99,19 @@ FROM (
            {_status_before("requested_at")} AS actual
     FROM ({ORDER_REQUESTS_SQL}) r
 ) GROUP BY run_date"""
+
+DECAY_SQL = union_sql(
+    f"""SELECT DATE '2026-07-0{day}' AS run_date,
+               count(*) FILTER (change_type <> 'delete' AND s.order_id IS NULL) AS missing_rows,
+               count(s.order_id) FILTER (change_type <> 'delete' AND
+                   (c.customer_id, c.order_date, c.order_status, c.total_amount) IS DISTINCT FROM
+                   (s.customer_id, s.order_date, s.order_status, s.total_amount)) AS outdated_rows,
+               count(s.order_id) FILTER (change_type = 'delete') AS deleted_rows
+        FROM (
+            SELECT DISTINCT ON (order_id) * FROM order_changes
+            WHERE order_id NOTNULL AND change_type IN ('insert', 'update', 'delete')
+                AND landed_at < TIMESTAMP '2026-07-0{day} 02:00:00'
+            ORDER BY order_id, change_id DESC
+        ) c LEFT JOIN ({ORDERS_SQL}) s ON s.order_id = c.order_id"""
+    for day in range(2, 7)
+)

@@ -42,7 +42,7 @@ def enrich_by_foreign_key(
 ) -> DataFrame:
     """Join many ``rows`` per key to the one row that ``other`` holds for it.
 
-    A small ``other`` is broadcast. Otherwise the rows of each hot key are dealt into pieces by a hash of
+    Spark broadcasts a small ``other``. Otherwise the rows of each hot key are dealt into pieces by a hash of
     ``spread_by``, a column that tells them apart, and the key's partner row is copied once per piece. Rows
     with a null key match nothing and are scattered freely. The hash makes a retried task deal the same way.
 
@@ -50,7 +50,7 @@ def enrich_by_foreign_key(
     """
     columns = [*rows.columns, *(name for name in other.columns if name not in keys)]
     if fits_broadcast(other):
-        return rows.join(F.broadcast(other), list(keys), how).select(*columns)
+        return rows.join(other, list(keys), how).select(*columns)
 
     hot = hot_keys(rows if skewed_like is None else skewed_like, keys)
     keyless = " OR ".join(f"`{key}` IS NULL" for key in keys)

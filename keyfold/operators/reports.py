@@ -1,10 +1,13 @@
 """Turning aggregates into report rows."""
 
 from collections.abc import Mapping
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyfold.functions.times import each_day
+
 
 def measure_each(rows: DataFrame, label: str, subjects: Mapping[object, Mapping[str, Column]]) -> DataFrame:
     """One row per subject, named in the column ``label``, with that subject's aggregates.
@@ -22,3 +25,8 @@ def total(value: Column | str, where: Column | None = None) -> Column:
     """The sum of a count-like value over the rows that meet a condition; 0, not null, if there are none."""
     value = F.col(value) if isinstance(value, str) else value
     return F.coalesce(F.sum(value if where is None else F.when(where, value)), F.lit(0))
+
+
+def calendar_days(spark: SparkSession, first: date, last: date, name: str) -> DataFrame:
+    """One row per day, to give a report its rows for the days on which nothing happened."""
+    return spark.range(1, numPartitions=1).select(each_day(F.lit(first), F.lit(last)).alias(name))

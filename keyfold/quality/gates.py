@@ -93,6 +93,21 @@ def require_volume(previous_rows: int, current_rows: int, max_drop: float) -> No
         raise QualityError(message, current_rows)
 
 
+def gate_fill_rates(previous: DataFrame, current: DataFrame, max_drop: float) -> DataFrame:
+    """Per column, the share of rows that it fills in two builds, and whether that has held up.
+
+    An enrichment that stops matching leaves the row count as it was, so only this gate sees it.
+    """
+
+    def shares(rows: DataFrame, name: str) -> DataFrame:
+        measures = {column: {name: F.try_divide(F.count(column), F.count("*"))} for column in current.columns}
+        return measure_each(rows, "column_name", measures)
+
+    both = shares(previous, "previous_share").join(shares(current, "current_share"), "column_name")
+    collapsed = has_collapsed(F.col("previous_share"), F.col("current_share"), max_drop)
+    return both.withColumn("passed", ~F.coalesce(collapsed, F.lit(False)))
+
+
 def within_tolerance(expected_rows: Count, served_rows: Count, tolerance: float):
     """Whether two counts differ by at most the share ``tolerance``. Nothing is held against an expected 0."""
     allowed = expected_rows * Decimal(str(tolerance))

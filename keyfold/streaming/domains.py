@@ -91,7 +91,7 @@ class CurrentOrders(StreamedTable):
 
     def changes(self, stream: DataFrame) -> DataFrame:
         """The state remembers deletes, so a late older change cannot revive an order."""
-        return deciding_changes(stream, "order_id", collapse.ORDER_VALUES)
+        return deciding_changes(stream, ["order_id"], collapse.ORDER_VALUES)
 
     def apply(self, changes: DataFrame, batch: int) -> None:
         orders = enrich_by_foreign_key(changes, self.customers, ["customer_id"], spread_by="order_id")

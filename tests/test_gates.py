@@ -56,6 +56,14 @@ def test_volume_gate(spark, previous, current, passes):
     assert gates.has_collapsed(previous, current, 0.9) is not passes
 
 
+def test_a_column_that_empties_fails_although_the_row_count_holds(spark):
+    schema = "steady int, emptied int, never int"
+    previous = small_frame(spark, [(1, 1, None), (None, 1, None)], schema)
+    current = small_frame(spark, [(None, None, None), (1, 1, None)], schema)
+    expected = [("steady", 0.5, 0.5, True), ("emptied", 1.0, 0.5, False), ("never", 0.0, 0.0, True)]
+    assert_same_rows(gates.gate_fill_rates(previous, current, 0.1), expected)
+
+
 @pytest.mark.parametrize(("expected", "served"), [(100, 99), (100, 101), (2900, 2929), (0, 5)])
 def test_counts_within_the_tolerance_agree(expected, served):
     assert gates.warn_on_mismatch(expected, served, 0.01)

@@ -75,6 +75,7 @@ EXPECTED = {
     audits.source_column_profile: audits_sql.COLUMN_PROFILE_SQL,
     audits.source_grain_profile: audits_sql.GRAIN_PROFILE_SQL,
     audits.lookup_generation_diff: audits_sql.OVERNIGHT_CHANGES_SQL,
+    audits.lookup_fill_rate_gate: audits_sql.FILL_RATES_SQL,
     audits.open_ticket_overcount: audits_sql.OVERCOUNTED_TICKETS_SQL,
     audits.mistyped_key_suggestions: audits_sql.KEY_SUGGESTIONS_SQL,
     measurements.volume_drop_gate: measurements_sql.VOLUME_DROPS_SQL,
@@ -84,6 +85,7 @@ EXPECTED = {
     measurements.lookup_miss_reasons: measurements_sql.MISS_REASONS_SQL,
     measurements.window_length_tradeoff: measurements_sql.WINDOW_TRADEOFF_SQL,
     measurements.stale_shipment_answers: measurements_sql.STALE_ANSWERS_SQL,
+    measurements.lookup_decay_by_night: measurements_sql.DECAY_SQL,
     merges.lookup_incremental_merge: merges_sql.LOOKUP_STAMPED_BY_LAST_CHANGE_SQL,
     merges.customer_attributes_upsert: merges_sql.UPSERTED_PROFILES_SQL,
 }
