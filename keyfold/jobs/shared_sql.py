@@ -5,31 +5,51 @@ from collections.abc import Callable
 RUN_DATE = "2026-07-01"
 LOADED_AT_SQL = f"TIMESTAMP '{RUN_DATE} 02:00:00' AS _loaded_at"
 
+# The columns of the raw tables, without landed_at.
 RAW_COLUMNS = {
-    "raw_orders": "order_id customer_id order_date order_status total_amount".split(),
-    "raw_customers": "customer_id customer_name customer_email loyalty_tier signup_date updated_at".split(),
-    "raw_order_items": "order_id product_id quantity".split(),
-    "raw_shipment_events": "order_id carrier tracking_number ship_date delivery_status event_timestamp".split(),
-    "raw_support_tickets": "ticket_id order_id customer_id ticket_status created_at".split(),
+    "raw_orders": ["order_id", "customer_id", "order_date", "order_status", "total_amount"],
+    "raw_customers": ["customer_id", "customer_name", "customer_email", "loyalty_tier", "signup_date", "updated_at"],
+    "raw_order_items": ["order_id", "product_id", "quantity"],
+    "raw_shipment_events": [
+        "order_id",
+        "carrier",
+        "tracking_number",
+        "ship_date",
+        "delivery_status",
+        "event_timestamp",
+    ],
+    "raw_support_tickets": ["ticket_id", "order_id", "customer_id", "ticket_status", "created_at"],
 }
 
 # The raw columns that are not text.
 RAW_TYPES = {
+    "order_date": "date",
     "total_amount": "double",
+    "signup_date": "date",
+    "updated_at": "timestamp",
     "quantity": "bigint",
-    **dict.fromkeys(["order_date", "signup_date", "ship_date"], "date"),
-    **dict.fromkeys(["updated_at", "event_timestamp", "created_at", "landed_at"], "timestamp"),
+    "ship_date": "date",
+    "event_timestamp": "timestamp",
+    "created_at": "timestamp",
+    "landed_at": "timestamp",
 }
 
+# The lookup's columns between its key and its stamp.
 LOOKUP_VALUES = """customer_id order_date order_status total_amount customer_name customer_email loyalty_tier
     signup_date item_count total_quantity distinct_products carrier tracking_number ship_date delivery_status
     open_ticket_count last_ticket_date""".split()
 
+# The longest text that is served, in code points, and the counts that are served in 32 bits.
 MAX_LENGTHS = {
-    **dict.fromkeys(["order_status", "loyalty_tier", "delivery_status"], 50),
-    **dict.fromkeys(["carrier", "tracking_number"], 100),
-    **dict.fromkeys(["order_id", "customer_id"], 255),
-    **dict.fromkeys(["customer_name", "customer_email"], 500),
+    "order_id": 255,
+    "customer_id": 255,
+    "order_status": 50,
+    "customer_name": 500,
+    "customer_email": 500,
+    "loyalty_tier": 50,
+    "carrier": 100,
+    "tracking_number": 100,
+    "delivery_status": 50,
 }
 COUNTS = ["item_count", "total_quantity", "distinct_products", "open_ticket_count"]
 

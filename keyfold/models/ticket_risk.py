@@ -37,7 +37,8 @@ def train_ticket_risk(orders: DataFrame, model_path: str) -> None:
     # Sorted, so that the same orders always give the same floating-point sums and thus the same model.
     weighted = written(examples.groupBy(*examples.columns).count().sortWithinPartitions(*examples.columns), "examples")
     hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=HASHED_FEATURES)
-    regression = LogisticRegression(family="binomial", weightCol="count", regParam=1e-3, maxIter=30, tol=1e-5)
+    # Unstandardised, the penalty keeps a rare misspelling of a carrier from getting an extreme weight.
+    regression = LogisticRegression(weightCol="count", regParam=1e-4, standardization=False, maxIter=40, tol=1e-5)
     Pipeline(stages=[hasher, regression]).fit(weighted).save(model_path)
 
 

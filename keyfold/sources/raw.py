@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.errors import MissingSourceError
@@ -13,6 +13,7 @@ from keyfold.sources.csv_lines import LINE_TEXT, Source, carries_data, loaded_ro
 from keyfold.sources.tables import read_csv_inferring_types
 from keyfold.storage import files
 from keyfold.storage.versioned import Part, Version, VersionedTable
+from keyfold.tally import Tally
 
 
 @dataclass(frozen=True)
@@ -110,8 +111,8 @@ class RawTables:
     def _stage_lines(self, source: Source, lines: DataFrame) -> _Staged:
         """Parse the text once: a single write sorts good and bad lines into two subfolders."""
         table, quarantine = self.table(source), self.quarantine(source)
-        seen = Observation()
-        parsed = parse_lines(lines.observe(seen, F.count_if(~carries_data(source)).alias("skipped")), source)
+        tally = Tally(lines, skipped=F.count_if(~carries_data(source)))
+        parsed = parse_lines(tally.rows, source)
         rejected = F.isnotnull("reason")
         origin_if_rejected = {name: F.when(rejected, F.col(name)) for name in lines.columns}
         sorted_out = parsed.withColumns({"rejected": rejected, **origin_if_rejected})
@@ -123,7 +124,7 @@ class RawTables:
             bad_parts.append(quarantine.write_part(self.spark.read.schema(bad_schema).parquet(bad_path)))
         bad = Version(bad_schema, bad_parts)
 
-        good_rows, skipped = both.rows - bad.rows, seen.get["skipped"]
+        good_rows, skipped = both.rows - bad.rows, tally.result()["skipped"]
         good_parts = [Part(both.name, f"{both.folder}/rejected=false", good_rows)] if good_rows else []
         good = Version(loaded_rows(parsed, source).schema, good_parts, {"skipped_lines": skipped})
         return _Staged(both.rows + skipped, good, bad)

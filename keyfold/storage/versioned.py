@@ -12,13 +12,14 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keyfold.errors import StateError
 from keyfold.session import small_frame
 from keyfold.storage import files
+from keyfold.tally import Tally
 
 MANIFESTS_KEPT = 50
 
@@ -164,13 +165,13 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, name: str, save: Callable[[DataFrameWriter, str], None]) -> Part:
         path = files.fresh_folder(self.root, f"{PART_PREFIX}{self._manifest_number() + 1}-{name}")
-        written = Observation()
+        tally = Tally(rows, written=F.expr("count(*)"))
         try:
-            save(rows.observe(written, F.expr("count(*) AS rows")).write.format("parquet"), path)
+            save(tally.rows.write.format("parquet"), path)
         except Exception:
             files.discard_own(self.spark, path)
             raise
-        return Part(name, path.rpartition("/")[2], written.get["rows"])
+        return Part(name, path.rpartition("/")[2], tally.result()["written"])
 
     @contextmanager
     def _catalog_entry(self) -> Iterator[str]:

@@ -29,6 +29,11 @@ def live(spark, tmp_path):
     return LiveTable(spark, f"{tmp_path}/a v1 folder", "id", ["owner"])
 
 
+@pytest.fixture(params=["data_dir", "awkward_dir"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
 def _sizes(live: LiveTable) -> list[int]:
     return [live.read(name).count() for name in live.generations()]
 
@@ -58,6 +63,7 @@ def test_staging_with_a_repeated_key_is_dropped(spark, live, tmp_path):
 
 
 def test_one_key_gets_the_same_answer_alone_as_in_a_batch_and_from_one_file(spark, live):
+    # Made-up keys, some of which look like SQL or patterns.
     keys = ["", " a", "a", "a ", "A", "%", "x' OR '1'='1", "\ufffd", "😀", *(f"k{number}" for number in range(40))]
     rows = small_frame(spark, [(key, f"of {key}") for key in keys], "id string, owner string")
     live.publish(rows, RUNS[0], file_count=6)
@@ -88,9 +94,7 @@ def test_a_read_by_secondary_key_skips_the_files_without_it(spark, live, owners)
     assert scan.metrics().apply("numOutputRows").value() < 2000 / 3
 
 
-@pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
-def test_files_hold_disjoint_and_even_key_ranges(spark, request, folder):
-    folder = request.getfixturevalue(folder)
+def test_files_hold_disjoint_and_even_key_ranges(spark, folder):
     stored = sorted(serving_key_layout(spark, folder).collect(), key=lambda row: row.key_rank)
     ranked = f"SELECT order_id, customer_id, order_date, row_number() OVER (ORDER BY order_id) FROM ({ORDERS_SQL})"
     assert_same_rows([row[:4] for row in stored], sql_rows(ranked, folder))
@@ -108,17 +112,15 @@ def _json_by_hand(value) -> str:
     return re.sub(r"\\(u....|.)", lambda escape: "\\" + escape[1][0] + escape[1][1:].upper(), text)
 
 
-@pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
-def test_payloads_are_exactly_the_served_rows(spark, request, folder):
-    folder = request.getfixturevalue(folder)
+def test_payloads_are_exactly_the_served_rows(spark, folder):
     names, served = run_sql(SERVED_LOOKUP_SQL, folder)
     members = ([f'"{name}":{_json_by_hand(value)}' for name, value in zip(names, row)] for row in served)
     expected = [(row[0], "{" + ",".join(texts) + "}") for row, texts in zip(served, members)]
     assert_same_rows(lookup_json_payloads(spark, folder), expected)
 
 
-def test_concurrent_readers_only_ever_see_whole_generations(spark, data_dir):
-    report = swap_under_concurrent_reads(spark, data_dir, windows=(90, 7, 365)).collect()
-    sizes = [len(sql_rows(orders_sql(window_days=days), data_dir)) for days in (90, 7, 365)]
+def test_concurrent_readers_only_ever_see_whole_generations(spark, folder):
+    report = swap_under_concurrent_reads(spark, folder, windows=(90, 7, 365)).collect()
+    sizes = [len(sql_rows(orders_sql(window_days=days), folder)) for days in (90, 7, 365)]
     assert [row.row_count for row in report] == sizes
     assert all(row.reads > 0 and row.torn_reads == 0 for row in report)

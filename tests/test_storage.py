@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from keyfold import tally
 from keyfold.errors import QualityError, StateError
 from keyfold.session import run_together, scratch_folder, small_frame
 from keyfold.storage import files
@@ -148,3 +149,11 @@ def test_actions_run_together_all_finish_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda: 1 / 0, lambda: finished.append(spark.range(3).count()))
     assert finished == [3]
+
+
+def test_a_tally_that_spark_never_reports_is_computed_afresh(spark, monkeypatch):
+    monkeypatch.setattr(tally, "METRICS_WAIT_SECONDS", 0.1)
+    counted = tally.Tally(spark.range(5), total=F.sum("id"))
+    assert counted.result() == {"total": 10}
+    counted.rows.collect()
+    assert counted.result() == {"total": 10}
