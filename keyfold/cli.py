@@ -16,10 +16,11 @@ from keyfold.incremental.lookup import IncrementalLookup
 from keyfold.jobs.catalog import JOBS
 from keyfold.plans.config import Paths, load_config
 from keyfold.plans.nightly import Outcome, Refresh, full_run, run_and_log
+from keyfold.plans.serve import roll_back
 from keyfold.plans.workspace import Workspace
 from keyfold.run import Tables
 from keyfold.serving.conform import conform_to_serving
-from keyfold.serving.database import ServingDatabase, table_name
+from keyfold.serving.database import table_name
 from keyfold.serving.reads import lookup_json, point_lookup, secondary_lookup
 from keyfold.session import build_session
 from keyfold.shop import CONFIG_DIR
@@ -30,7 +31,7 @@ from keyfold.streaming.catalog import STREAMS, StreamSetup
 
 
 class Commands:
-    """One public method per command. The first line of its docstring is its help text."""
+    """One public method per command. Its docstring is its help text."""
 
     def __init__(self, options: argparse.Namespace):
         self.options = options
@@ -91,11 +92,8 @@ class Commands:
 
     def rollback(self) -> None:
         """Make the previous generation live again, in the serving database too if there is one."""
-        division = self.division
-        restored = self._workspace.live(division).roll_back(division.min_rows)
-        if division.serving.database_url:
-            ServingDatabase(self._spark, division.name, division.key, division.serving).roll_back()
-        print(f"{division.name}: run {restored.facts['run_id']} is live again")
+        restored = roll_back(self._workspace, self.division)
+        print(f"{self.division.name}: run {restored.facts['run_id']} is live again")
 
     def expired(self) -> None:
         """List the folders that no table uses any more, for your housekeeping to delete."""

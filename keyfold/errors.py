@@ -26,7 +26,7 @@ class QualityError(KeyfoldError):
 
 
 class UnknownColumnError(KeyfoldError):
-    """Rows carry a column that the receiving table does not declare."""
+    """Rows carry, or a request names, a column that the table does not have."""
 
 
 class StateError(KeyfoldError):

@@ -15,7 +15,7 @@ from keyfold.operators.reports import total
 from keyfold.operators.rows import union_all, union_labelled
 from keyfold.plans.build import build, gated_lookup, refresh_domain
 from keyfold.plans.nightly import Outcome, run_divisions
-from keyfold.plans.serve import Handover, publish_directly, serve
+from keyfold.plans.serve import Handover, publish_directly, roll_back, serve
 from keyfold.plans.workspace import Workspace
 from keyfold.quality.gates import reconcile_counts, reconcile_values, warn_on_mismatch
 from keyfold.run import Run
@@ -93,9 +93,8 @@ def rollback_to_previous(spark: SparkSession, data_dir: str, run: Run = EXTRACT_
     workspace, sources = Workspace.scratch(spark, "rollback"), raw_tables(spark, data_dir)
     for night in run.last_nights(3):
         publish_directly(workspace, ORDERS, night.visible(sources), night)
-    live = workspace.live(ORDERS)
-    live.roll_back(ORDERS.min_rows)
-    return live.read()
+    roll_back(workspace, ORDERS)
+    return workspace.live(ORDERS).read()
 
 
 def swap_under_concurrent_reads(

@@ -8,6 +8,7 @@ from keyfold.errors import ConfigError
 from keyfold.plans.config import Config, Paths
 from keyfold.plans.division import Division
 from keyfold.run import Run
+from keyfold.serving.database import ServingDatabase
 from keyfold.serving.live import LiveTable
 from keyfold.session import scratch_folder
 from keyfold.sources.raw import RawTables
@@ -63,6 +64,9 @@ class Workspace:
         root, serving = f"{self.paths.serving}/{division.name}", division.serving
         return LiveTable(self.spark, root, division.key, serving.indexed_columns, serving.rows_per_shard)
 
+    def database(self, division: Division) -> ServingDatabase:
+        return ServingDatabase(self.spark, division.name, division.key, division.serving)
+
     def expired_folders(self, config: Config) -> list[str]:
         """The folders that earlier runs left and no table uses any more. They are safe to delete."""
         raw = self.raw()

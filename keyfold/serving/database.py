@@ -68,17 +68,20 @@ class ServingDatabase:
             rows.count,
             lambda: quarantine.replace(judged.where(~fits)).rows,
         )
-        run_digest = f"'{hashlib.sha256(run_id.encode()).hexdigest()}'"
-        if not self._has_published(run_digest):
+        if not self.has_published(run_id):
             self._load_staging(judged.where(fits).select(*rows.columns), all_rows - set_aside)
             indexes = [Index([self.key], unique=True), *self.serving.indexes]
             self.connector.execute([self._index_statement(index, rows.schema) for index in indexes])
-            note = f'INSERT INTO "{self.published_runs}" VALUES ({run_digest})'
-            self.connector.execute([*self._shift([self.staging, *self.tables.values()]), note])
+            self.connector.execute(self._shift([self.staging, *self.tables.values()]) + self._note(run_id))
 
         loaded_rows = self.connector.count(self.tables["live"])
         return DatabaseLoad(loaded_rows, set_aside, warn_on_mismatch(all_rows, loaded_rows, self.serving.tolerance))
 
+    def has_published(self, run_id: str) -> bool:
+        """Whether this run's table was ever swapped live."""
+        runs = self.published_runs
+        return self.connector.exists(runs) and self.connector.count(runs, f"run_digest = '{_digest(run_id)}'") > 0
+
     def roll_back(self) -> None:
         """Make the previous table live again, in one transaction."""
         if not self.connector.exists(self.tables["old"]):
@@ -89,11 +92,6 @@ class ServingDatabase:
         """A generation as the database holds it, to check a load. Do not publish while this is being read."""
         return self.connector.read(self.spark, self.tables[generation], schema)
 
-    def _has_published(self, run_digest: str) -> bool:
-        if not self.connector.exists(self.published_runs):
-            self.connector.execute([f'CREATE TABLE "{self.published_runs}" (run_digest CHAR(64))'])
-        return self.connector.count(self.published_runs, f"run_digest = {run_digest}") > 0
-
     def _load_staging(self, rows: DataFrame, expected_rows: int) -> None:
         """A writer that is lost after a commit is run again, and doubles those rows. Then start afresh."""
         create = f'CREATE TABLE "{self.staging}" ({", ".join(self.connector.column_definitions(rows.schema))})'
@@ -114,6 +112,11 @@ class ServingDatabase:
         quoted = ", ".join(f'"{column}"' for column in columns)
         return f'CREATE {"UNIQUE INDEX" if index.unique else "INDEX"} "{name}" ON "{self.staging}" ({quoted})'
 
+    def _note(self, run_id: str) -> list[str]:
+        runs = self.published_runs
+        create = [] if self.connector.exists(runs) else [f'CREATE TABLE "{runs}" (run_digest CHAR(64))']
+        return [*create, f"""INSERT INTO "{runs}" VALUES ('{_digest(run_id)}')"""]
+
     def _shift(self, chain: Sequence[str]) -> list[str]:
         """Statements that move every table one name down the chain, from its end, where the last drops out."""
         exists = self.connector.exists
@@ -123,6 +126,11 @@ class ServingDatabase:
         return moves[::-1]
 
 
+def _digest(run_id: str) -> str:
+    """A form of the id that is safe inside a statement, whatever its label holds."""
+    return hashlib.sha256(run_id.encode()).hexdigest()
+
+
 def _connect(spark: SparkSession, key: str, serving: Serving) -> Connector:
     url = serving.database_url or ""
     if url.startswith(Sqlite.SCHEME):

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyfold.errors import UnknownColumnError
 from keyfold.functions.documents import row_as_json
 from keyfold.functions.values import canonical_key
 from keyfold.operators.joins import enrich_by_foreign_key
@@ -26,6 +27,8 @@ def point_lookup(live: LiveTable, value: object) -> DataFrame:
 def secondary_lookup(live: LiveTable, column: str, value: object) -> DataFrame:
     """All live rows with exactly this value in a secondary key, such as a customer's orders."""
     rows = live.read()
+    if column not in rows.columns:
+        raise UnknownColumnError(f"the live table has no column {column}")
     return rows.where(F.col(column) == F.lit(value).try_cast(rows.schema[column].dataType))
 
 

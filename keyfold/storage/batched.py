@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.errors import StateError
-from keyfold.operators.collapse import latest_per_key
 from keyfold.operators.sizes import is_small
 from keyfold.storage.versioned import Part, Version, VersionedTable
 
@@ -121,13 +120,18 @@ class UpsertTable(BatchedTable):
     """One row per key, where a later batch replaces or deletes the rows of earlier ones. Keys are not null."""
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], max_parts: int = MAX_PARTS):
-        super().__init__(spark, root, keys, lambda rows: latest_per_key(rows, keys, ["_batch"]), max_parts)
+        super().__init__(spark, root, keys, self._of_latest_batch, max_parts)
 
     def upsert(self, rows: DataFrame, batch: int, delete: str | None = None, **options) -> None:
         """Add a batch with at most one row per key. ``delete`` names a flag column that marks keys to remove."""
         marked = rows.withColumnRenamed(delete, "_deleted") if delete else rows.withColumn("_deleted", F.lit(False))
         self.add(marked.withColumn("_batch", F.lit(batch).cast("bigint")), batch, **options)
 
+    def _of_latest_batch(self, rows: DataFrame) -> DataFrame:
+        """A key's batches never tie, so each column can be chosen on its own, and unused ones are not read."""
+        values = [F.max_by(name, "_batch").alias(name) for name in rows.columns if name not in self.keys]
+        return rows.groupBy(*self.keys).agg(*values).select(*rows.columns)
+
     def _content(self, version: Version) -> DataFrame:
         """The base is only filtered by the newer keys, not regrouped."""
         if len(version.parts) < 2:

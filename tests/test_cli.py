@@ -39,6 +39,7 @@ def test_answers_survive_a_rerun_on_resplit_files_and_a_blocked_night(keyfold, t
     assert (order["open_ticket_count"], order["_loaded_at"]) == (None, "2026-07-01 02:00:00")
     assert len(keyfold("lookup", "C-1", "--by", "customer_id").splitlines()) == 6
     assert "no row has order_id = 'o-1'" in keyfold("lookup", "o-1", status=1)
+    assert "no column colour" in keyfold("lookup", "red", "--by", "colour", status=1)
 
     (tmp_path / "csv" / "order_items").mkdir()
     for number, line in enumerate(reversed(DELIVERY["order_items"].splitlines())):

@@ -10,8 +10,9 @@ from keyfold import Contribution, Division, Domain, Index, JoinedLookup, Refresh
 from keyfold.errors import PreflightError, QualityError, ReconciliationWarning, StateError
 from keyfold.plans.build import build
 from keyfold.plans.nightly import run_and_log
-from keyfold.plans.serve import Handover, serve
+from keyfold.plans.serve import Handover, roll_back, serve
 from keyfold.serving.live import LiveTable
+from keyfold.sources.sqlite import Sqlite
 from keyfold.storage import files
 from tests.support import assert_same_rows
 
@@ -172,6 +173,17 @@ def test_a_stop_between_the_swap_and_its_record_does_not_rotate_twice(workspace,
         assert _generation_sizes(workspace) == {"live": 11, "old": 10}
 
 
+def test_a_rollback_spares_a_database_that_the_bad_run_never_reached(workspace, tables, tmp_path, monkeypatch):
+    division = _serving(database_url=f"sqlite:{tmp_path}/serving.db")
+    Refresh(workspace, division, FIRST).all_phases(tables(10))
+    Refresh(workspace, division, SECOND).all_phases(tables(11))
+    _fail_once(monkeypatch, Sqlite, "insert")
+    with pytest.raises(OSError):
+        Refresh(workspace, division, THIRD).all_phases(tables(12))
+    roll_back(workspace, division)
+    assert workspace.live(division).read().count() == workspace.database(division).connector.count("things_live") == 11
+
+
 def test_a_key_filter_travels_with_its_generation(spark, workspace, tables):
     division = _serving(key_filter=True)
     live = workspace.live(division)
