@@ -1,5 +1,7 @@
 """Every job with a fixed result, against the same result stated in DuckDB's SQL."""
 
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date
 
 import pytest
@@ -26,7 +28,7 @@ from keyfold.jobs import (
 from keyfold.jobs.common import ORDERS
 from keyfold.jobs.shared_sql import lookup_sql
 from tests.awkward import write_awkward_tables
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_matches_sql, settings
 
 pytestmark = pytest.mark.filterwarnings("ignore::keyfold.errors.ReconciliationWarning")
 
@@ -101,19 +103,46 @@ def empty_dir(tmp_path_factory):
     return write_awkward_tables(tmp_path_factory.mktemp("empty"), empty=(*ORDERS.sources, "lookup_requests"))
 
 
+def _compare_together(request, spark, folder: str) -> dict[Callable, Future]:
+    """Compare the jobs of the selected tests several at a time, since one alone leaves most cores idle."""
+
+    def compare(job: Callable) -> None:
+        assert_matches_sql(job(spark, folder), EXPECTED[job], folder)
+
+    jobs = [test.callspec.params["job"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {job: pool.submit(compare, job) for job in jobs}
+
+
+@pytest.fixture(scope="module")
+def compared_on_shop_tables(request, spark, data_dir):
+    return _compare_together(request, spark, data_dir)
+
+
+@pytest.fixture(scope="module")
+def compared_on_awkward_rows(request, spark, awkward_dir):
+    with settings(spark, AS_IF_LARGE):
+        return _compare_together(request, spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def compared_on_empty_tables(request, spark, empty_dir):
+    return _compare_together(request, spark, empty_dir)
+
+
 @each(EXPECTED)
-def test_job_on_the_shop_tables(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), EXPECTED[job], data_dir)
+def test_job_on_the_shop_tables(compared_on_shop_tables, job):
+    compared_on_shop_tables[job].result()
 
 
 @each(EXPECTED)
-def test_job_on_awkward_rows_with_the_plans_for_large_tables(spark, awkward_dir, as_if_large, job):
-    assert_matches_sql(job(spark, awkward_dir), EXPECTED[job], awkward_dir)
+def test_job_on_awkward_rows_with_the_plans_for_large_tables(compared_on_awkward_rows, job):
+    compared_on_awkward_rows[job].result()
 
 
 @each(REPORTS)
-def test_report_on_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir), EXPECTED[job], empty_dir)
+def test_report_on_empty_tables(compared_on_empty_tables, job):
+    compared_on_empty_tables[job].result()
 
 
 @each([builds.order_lookup_build, publishing.export_csv_shards, publishing.order_point_lookup])
