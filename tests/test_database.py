@@ -110,3 +110,11 @@ def test_many_partitions_are_loaded_by_few_writers_and_read_back_whole(spark, da
     [job] = tracker.getJobIdsForGroup(group)
     assert [tracker.getStageInfo(stage).numTasks for stage in tracker.getJobInfo(job).stageIds] == [2]
     assert_same_rows(connector.read(spark, "many", rows.schema), rows)
+
+
+def test_a_database_server_gets_the_declared_lengths_and_standard_types(spark):
+    serving = Serving(max_lengths={"id": 3}, database_url="jdbc:postgresql://made-up.example/shop")
+    connector = ServingDatabase(spark, "things", "id", serving).connector
+    definitions = connector.column_definitions(small_frame(spark, [], f"{SCHEMA}, share double").schema)
+    types = [definition.partition(" ")[2] for definition in definitions]
+    assert types[:8] == ["VARCHAR(3)", "TEXT", "TEXT", "DECIMAL(18,2)", "INT", "DATE", "TIMESTAMP", "DOUBLE PRECISION"]

@@ -2,13 +2,14 @@
 
 import random
 from datetime import date
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from keyfold import tally
-from keyfold.errors import QualityError, StateError
+from keyfold.errors import ConfigError, QualityError, StateError
 from keyfold.session import run_together, scratch_folder, small_frame
 from keyfold.storage import files
 from keyfold.storage.batched import BatchedTable, UpsertTable
@@ -144,6 +145,12 @@ def test_scratch_folders_are_new_and_lie_in_the_checkpoint_folder(spark):
     assert first != second and first.startswith(files.absolute(spark, shared))
 
 
+def test_a_cluster_without_a_shared_folder_gets_no_local_one():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ConfigError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "job")
+
+
 def test_actions_run_together_all_finish_before_a_failure_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

@@ -1,10 +1,13 @@
 """As-of joins and validity periods against plain Python, with and without slicing of hot keys."""
 
 import random
+from collections import Counter
 
-from keyfold.operators.timeline import as_of_join, validity_periods
+from pyspark.sql import functions as F
+
+from keyfold.operators.timeline import as_of_join, greatest_before, validity_periods
 from keyfold.session import small_frame
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, settings
 
 KEYS = ["hot"] * 12 + ["a", "b", "", None]
 
@@ -54,3 +57,12 @@ def test_validity_periods(spark, either_size):
 
     rows = small_frame(spark, versions, "key string, time int, value string")
     assert_same_rows(validity_periods(rows, "key", "time", ["value"]), expected)
+
+
+def test_a_hot_key_is_spread_over_the_tasks_however_its_times_cluster(spark, as_if_large):
+    rows = spark.range(40_000).selectExpr("'hot' AS key", "if(id = 0, -1e15, id) AS time", "id AS value")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        walked = greatest_before(rows, "key", "time", "value", "before").withColumn("task", F.spark_partition_id())
+        results = walked.collect()
+    assert all(row.before == (row.value - 1 if row.value else None) for row in results)
+    assert max(Counter(row.task for row in results).values()) < 1.5 * len(results) / 8
