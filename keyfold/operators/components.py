@@ -13,10 +13,8 @@ from keyfold.operators.rows import drop_null_keys
 from keyfold.operators.sizes import written_if_large
 from keyfold.session import written
 
-EDGES_PER_TASK = 500_000
 
-
-def linked_groups(rows: DataFrame, member: str, link: str, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def linked_groups(rows: DataFrame, member: str, link: str) -> DataFrame:
     """Group members that share a ``link`` value, directly or through a chain of others.
 
     One row per member, with the smallest member of its group as ``group_id`` and the ``group_size``.
@@ -31,7 +29,7 @@ def linked_groups(rows: DataFrame, member: str, link: str, edges_per_task: int =
     homes = written_if_large(spokes.groupBy(member).agg(F.min("hub").alias("node")), "homes")
     edges = enrich_by_foreign_key(spokes, homes, [member], "hub", "inner").selectExpr("hub AS a", "node AS b")
 
-    placed = enrich_by_foreign_key(homes, connected_components(edges, edges_per_task), ["node"], spread_by=member)
+    placed = enrich_by_foreign_key(homes, connected_components(edges), ["node"], spread_by=member)
     labels = placed.select(member, F.coalesce("component", "node").alias("component"))
     groups = labels.groupBy("component").agg(F.min(member).alias("group_id"), F.count("*").alias("group_size"))
     linked = enrich_by_foreign_key(labels, written(groups, "groups"), ["component"], spread_by=member)
@@ -47,19 +45,15 @@ def linked_groups(rows: DataFrame, member: str, link: str, edges_per_task: int =
     )
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """Label each ``node`` that an edge (``a``, ``b``) ties to another with some node of its ``component``.
-
-    Contraction goes on until a count shows that at most ``edges_per_task`` edges are left. One task then
-    finishes those, which saves the many last passes over almost nothing.
-    """
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label each ``node`` that an edge (``a``, ``b``) ties to another with some node of its ``component``."""
     edges = _simple_graph(edges)
     passes: list[DataFrame] = []
-    while edges.count() > edges_per_task:
-        passes.append(_choose_leaders(edges, seed=len(passes)))
+    while not passes or not edges.isEmpty():
+        passes.append(_choose_leaders(edges, number=len(passes)))
         edges = _simple_graph(_between_leaders(edges, passes[-1]))
 
-    labels = written(_finish(edges), "components")
+    labels = passes.pop().toDF("node", "component")
     for leaders in reversed(passes):
         of_leader = labels.withColumnRenamed("node", "leader")
         followers = enrich_by_foreign_key(leaders, of_leader, ["leader"], spread_by="node")
@@ -72,9 +66,12 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
     return written(ordered.distinct(), "edges")
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _choose_leaders(edges: DataFrame, number: int) -> DataFrame:
+    """Every other pass ranks nodes by their own values, which ends a star around its smallest node at once."""
+
     def bid(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("leader"))
+        rank = F.xxhash64(F.lit(number), end) if number % 2 else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(end).alias("leader"))
 
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(bid("a"), bid("b")).alias("offer"))
     return written(offers.groupBy("node").agg(F.min("offer")["leader"].alias("leader")), "leaders")
@@ -87,24 +84,3 @@ def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
         leader_of_end = leaders.toDF(end, f"{end}_leader")
         moved = enrich_by_foreign_key(moved, leader_of_end, [end], other_end, "inner", skewed_like=edges)
     return moved.selectExpr("a_leader AS a", "b_leader AS b")
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    # Defined in place, so that it is shipped by value and workers need not have this package installed.
-    def label(batches):
-        import numpy as np
-        import pyarrow as pa
-
-        batches = list(batches)
-        if not batches:
-            return
-        ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in batches]).dictionary_encode()
-        pairs = ends.indices.to_numpy().reshape(2, -1)
-        root = np.arange(len(ends.dictionary))
-        while (root[pairs[0]] != root[pairs[1]]).any():
-            np.minimum.at(root, root[pairs].max(axis=0), root[pairs].min(axis=0))
-            while (root[root] != root).any():
-                root = root[root]
-        yield pa.record_batch({"node": ends.dictionary, "component": ends.dictionary.take(root)})
-
-    return edges.coalesce(1).mapInArrow(label, edges.toDF("node", "component").schema)

@@ -2,9 +2,7 @@
 
 import random
 
-import pytest
-
-from keyfold.operators.components import EDGES_PER_TASK, linked_groups
+from keyfold.operators.components import connected_components, linked_groups
 from keyfold.session import small_frame
 from tests.support import assert_same_rows
 
@@ -29,17 +27,21 @@ def _ties() -> list[tuple]:
     return [*chain, *crowd, *tangle, ("", "shared"), (None, "shared"), (None, "chain1"), ("x", None), ("y", None)]
 
 
-@pytest.mark.parametrize("edges_per_task", [EDGES_PER_TASK, 40])
-def test_long_chains_crowds_and_loners(spark, edges_per_task):
-    groups = linked_groups(small_frame(spark, _ties(), SCHEMA), "member", "link", edges_per_task)
+def test_long_chains_crowds_and_loners(spark):
+    groups = linked_groups(small_frame(spark, _ties(), SCHEMA), "member", "link")
     assert_same_rows(groups, _groups_by_brute_force(_ties()))
 
 
 def test_contraction_with_salted_joins(spark, as_if_large):
-    groups = linked_groups(small_frame(spark, _ties(), SCHEMA), "member", "link", edges_per_task=120)
+    groups = linked_groups(small_frame(spark, _ties(), SCHEMA), "member", "link")
     assert_same_rows(groups, _groups_by_brute_force(_ties()))
 
 
+def test_stars_are_named_after_their_smallest_nodes(spark):
+    edges = spark.range(300).selectExpr("id AS a", "id % 3 AS b")
+    assert_same_rows(connected_components(edges), [(node, node % 3) for node in range(300)])
+
+
 def test_no_links_at_all(spark):
     rows = small_frame(spark, [("a", "own"), ("b", None)], SCHEMA)
     assert_same_rows(linked_groups(rows, "member", "link"), [("a", "a", 1), ("b", "b", 1)])
