@@ -43,7 +43,9 @@ def remove_repeated_passages(docs: DataFrame, width: int = WINDOW_WORDS, with_co
     texts = rows.drop("row")
     with in_steps(docs.sparkSession) as steps:
         unshared = steps.lasting(_under_unique_anchors(texts, width), "unshared-windows")
-        firsts = steps.lasting(_first_places(_with_spans(texts, unshared), width), "first-windows")
+        # A step of its own, so that the shuffles of the texts and of the windows are never on disk together.
+        marked = steps.temporary(_with_spans(texts, unshared), "marked-texts")
+        firsts = steps.lasting(_first_places(marked, width), "first-windows")
     new = unshared.union(firsts).groupBy(*KEY).agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
     @F.arrow_udf("text string, n_words long, n_removed long")
