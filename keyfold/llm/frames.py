@@ -12,7 +12,10 @@ from keyfold.storage import files
 SPACE = r"[\x20\x09-\x0D]"
 KEY = ["doc", "variant"]
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -77,12 +80,14 @@ class Steps:
 
 @contextmanager
 def in_steps(spark: SparkSession) -> Iterator[Steps]:
-    """Run jobs that each free their shuffle files on finishing, so that only the largest sets the need for disk."""
-    steps, before = Steps(spark), spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
+    """Run jobs that each free their shuffle files on finishing, and hand texts to Python in small batches."""
+    steps, before = Steps(spark), {name: spark.conf.get(name) for name in _STEP_SETTINGS}
+    for name, value in _STEP_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         yield steps
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
         for path in steps.temporary_paths:
             files.discard_own(spark, path)
