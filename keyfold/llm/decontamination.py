@@ -64,13 +64,13 @@ def _with_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> Da
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("text IS NOT NULL").distinct()
     total_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = math.ceil(total_bytes / search.block_bytes)
-    rows = packed(docs, leaks=F.array().cast(_LEAKS_DDL))
+    rows = packed(docs, text=F.col("text"), leaks=F.array().cast(_LEAKS_DDL))
     with in_steps(docs.sparkSession) as steps:
         for block in range(blocks):
             if block:
                 rows = (steps.lasting if block == blocks - 1 else steps.temporary)(rows, "leaks")
             some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-            rows = rows.withColumn("leaks", F.concat("leaks", _leaks_of(F.col("row.text"), some, search)))
+            rows = rows.withColumn("leaks", F.concat("leaks", _leaks_of(F.col("text"), some, search)))
     return rows.withColumn("leaks", F.sort_array("leaks"))
 
 

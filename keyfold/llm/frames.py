@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyfold.functions.values import evaluated_once
 from keyfold.session import scratch_folder
 from keyfold.storage import files
 
@@ -16,6 +17,7 @@ _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
+_PACKED = "_packed_"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -42,19 +44,21 @@ def document_key() -> dict[str, Column]:
 
 
 def packed(rows: DataFrame, **working: Column) -> DataFrame:
-    """Move all columns into a struct called ``row``, where no working column can clash with them."""
-    return rows.select(F.struct("*").alias("row"), *(value.alias(name) for name, value in working.items()))
+    """Compute working columns, and give the rows' own columns coded names with which nothing can clash."""
+    own = (F.col(f"`{name.replace('`', '``')}`").alias(_PACKED + name.encode().hex()) for name in rows.columns)
+    return rows.select(*own, *(value.alias(name) for name, value in working.items()))
 
 
 def unpacked(rows: DataFrame, *results: str) -> DataFrame:
     """The packed columns and then the results. A result takes the place of a column of the same name."""
-    columns = {name.lower(): F.col("row")[name].alias(name) for name in rows.schema["row"].dataType.names}
+    own = {bytes.fromhex(code[len(_PACKED) :]).decode(): code for code in rows.columns if code.startswith(_PACKED)}
+    columns = {name.lower(): F.col(code).alias(name) for name, code in own.items()}
     return rows.select(*(columns | {name: F.col(name) for name in results}).values())
 
 
 def computed_once(rows: DataFrame, **values: Column) -> DataFrame:
     """Add costly columns through a generator, so that Spark cannot copy them into later filters or lambdas."""
-    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items())))))
+    return rows.select("*", evaluated_once(*(value.alias(name) for name, value in values.items())))
 
 
 class Steps:

@@ -39,8 +39,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = WINDOW_WORDS, with_co
     row count as one document and all get its result. An empty table gives an empty result.
     """
     rows = packed(docs, **document_key(), text=F.col("text"))
-    rows = rows.withColumn("row", F.col("row").withField("text", F.lit("")))
-    texts = rows.drop("row")
+    texts = rows.select(*KEY, "text")
     with in_steps(docs.sparkSession) as steps:
         unshared = steps.lasting(_under_unique_anchors(texts, width), "unshared-windows")
         # A step of its own, so that the shuffles of the texts and of the windows are never on disk together.
@@ -52,8 +51,8 @@ def remove_repeated_passages(docs: DataFrame, width: int = WINDOW_WORDS, with_co
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return pa.concat_arrays([_cut(texts[start:end], spans[start:end], width) for start, end in text_ranges(texts)])
 
-    shortened = _with_spans(rows, new).select("row", cut("text", "spans").alias("cut"))
-    return unpacked(shortened.select("row", "cut.*"), "text", *(["n_words", "n_removed"] if with_counts else []))
+    shortened = _with_spans(rows, new).withColumn("cut", cut("text", "spans")).drop("text")
+    return unpacked(shortened.select("*", "cut.*"), "text", *(["n_words", "n_removed"] if with_counts else []))
 
 
 def _under_unique_anchors(texts: DataFrame, width: int) -> DataFrame:
