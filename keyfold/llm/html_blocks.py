@@ -28,13 +28,16 @@ FURNITURE_MARKS = frozenset(
     "sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 
+# Fewer words than this next to a headline are taken for a byline and not for the article.
+BYLINE_WORDS = 40
+
 _NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _SPACE = re.compile(r"[^\S\x1c-\x1f]{2,}|[^\S\x1c-\x1f ]")
 
 
 class Features(NamedTuple):
-    """``in_core`` means within the element whose own paragraphs have the most unlinked words outside furniture."""
+    """``in_story`` marks the headline, and all but the furniture in the element that most likely holds the article."""
 
     words: int
     link_density: float
@@ -42,9 +45,7 @@ class Features(NamedTuple):
     previous_link_density: float
     next_words: int
     next_link_density: float
-    is_headline: bool
-    in_core: bool
-    in_article: bool
+    in_story: bool
     in_furniture: bool
 
 
@@ -55,10 +56,12 @@ class _Element:
     container: "_Element | None" = None
     unseen: bool = False
     link: bool = False
+    marked_article: bool = False
     article: bool = False
     furniture: bool = False
-    core: bool = False
+    story: bool = False
     holds_headline: bool = False
+    blocks: int = 0
     words: int = 0
 
 
@@ -140,9 +143,9 @@ def _child(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _El
     return _Element(
         tag,
         parent,
-        container=parent if tag in BLOCK_TAGS else parent.container,
         unseen=parent.unseen or hidden,
         link=parent.link or (tag == "a" and "href" in attributes),
+        marked_article=not marks.isdisjoint(ARTICLE_MARKS),
         article=parent.article or not marks.isdisjoint(ARTICLE_MARKS),
         furniture=not marks.isdisjoint(FURNITURE_MARKS),
         holds_headline=tag == "h1",
@@ -152,8 +155,10 @@ def _child(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _El
 def _settle_marks(elements: list[_Element], blocks: list[_Block]) -> None:
     """Hand the marks down. An element with the headline and most words wraps the page, whatever it is called."""
     for block in blocks:
+        block.element.blocks += 1
         block.element.words += block.plain_words
     for element in reversed(elements[1:]):
+        element.parent.blocks += element.blocks
         element.parent.words += element.words
         element.parent.holds_headline |= element.holds_headline
     headline_words = sum(element.words for element in elements if element.tag == "h1")
@@ -161,14 +166,32 @@ def _settle_marks(elements: list[_Element], blocks: list[_Block]) -> None:
         wraps_page = element.holds_headline and 2 * element.words > elements[0].words + headline_words
         element.furniture = element.parent.furniture or (element.furniture and not wraps_page)
 
+
+def _mark_story(elements: list[_Element], blocks: list[_Block], headline: _Block | None) -> None:
+    """Find the element whose own paragraphs have the most unlinked words, and widen it to the article around it.
+
+    Elements within a marked article come first, and then one that goes on from the headline, since the comments may
+    be longer. A block belongs to the nearest element that holds other blocks too, however often it is wrapped.
+    """
+    root = elements[0].container = elements[0]
+    for element in elements[1:]:
+        element.container = element if element.blocks > 1 else element.parent.container
     weights = Counter()
     for block in blocks:
         if not block.element.furniture:
-            weights[block.element.container or elements[0]] += block.plain_words
-    if weights:
-        max(weights, key=lambda element: (element.article, weights[element])).core = True
+            weights[block.element.container] += block.plain_words
+
+    def merit(element: _Element) -> tuple:
+        titled = headline is not None and headline.element.container is element
+        goes_on = titled and (element.tag == "article" or weights[element] >= headline.words + BYLINE_WORDS)
+        return element.article and weights[element] > 0, goes_on, weights[element]
+
+    chain = [max(weights, key=merit, default=root)]
+    while chain[-1].article:
+        chain.append(chain[-1].parent)
+    max(chain, key=lambda element: (element.tag == "article", element.marked_article)).story = True
     for element in elements[1:]:
-        element.core |= element.parent.core
+        element.story |= element.parent.story
 
 
 def flatten(html: str) -> list[tuple[str, Features]]:
@@ -178,13 +201,14 @@ def flatten(html: str) -> list[tuple[str, Features]]:
     parser.feed(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", html))
     parser.close()
     _settle_marks(parser.elements, parser.blocks)
-
     headline, edge = _headline(parser.elements, parser.blocks), _Block("", 0, 0.0, None)
+    _mark_story(parser.elements, parser.blocks, headline)
+
     padded, flat = [edge, *parser.blocks, edge], []
     for previous, block, following in zip(padded, padded[1:], padded[2:]):
         counts = [value for each in (block, previous, following) for value in (each.words, each.link_density)]
-        element = block.element
-        flat.append((block.text, Features(*counts, block is headline, element.core, element.article, element.furniture)))
+        in_story = block is headline or (block.element.story and not block.element.furniture)
+        flat.append((block.text, Features(*counts, in_story, block.element.furniture)))
     return flat
 
 

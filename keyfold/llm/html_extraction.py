@@ -58,7 +58,7 @@ def train_block_tree(labelled: DataFrame, max_depth: int = MAX_DEPTH) -> Split |
     with cached(blocks.select(label.alias("label"), array_to_vector(F.col("features")).alias("features"))) as examples:
         if examples.isEmpty():
             raise ValueError("the labelled pages have no text to learn from")
-        model = DecisionTreeClassifier(maxDepth=max_depth, impurity="entropy", seed=0).fit(examples)
+        model = DecisionTreeClassifier(maxDepth=max_depth, seed=0).fit(examples)
     return _copied(model._call_java("rootNode"))
 
 
