@@ -91,12 +91,12 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
 
         itemsets = FPGrowth(minSupport=(least - 0.5) / baskets.count()).fit(baskets).freqItemsets
         candidates = itemsets.where(F.size("items") <= mining.max_rule_tokens)
-        candidates = candidates.select(F.sort_array("items")["token"].alias("tokens"))
-        rules = _rated(_matching(urls, F.broadcast(candidates)), "tokens").drop("urls")
+        candidates = steps.temporary(candidates.select(F.sort_array("items")["token"].alias("tokens")), "itemsets")
+        rules = _rated(_matching(urls, candidates), "tokens").drop("urls")
         rules = rules.where((F.col("support") >= least) & (F.col("confidence") >= mining.min_confidence))
         rules = steps.temporary(rules, "confident-rules")
 
-        covered = _matching(rules.selectExpr("tokens AS url_tokens"), F.broadcast(rules)).where("tokens != url_tokens")
+        covered = _matching(rules.selectExpr("tokens AS url_tokens"), rules).where("tokens != url_tokens")
         return steps.lasting(rules.join(covered.selectExpr("url_tokens AS tokens"), "tokens", "left_anti"), "url-rules")
 
 
@@ -108,14 +108,15 @@ def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame)
     malformed URL has an empty host and path and is allowed. Results replace columns of the same names. Rows are judged
     one by one, so repeats do not matter, and an empty table gives an empty result.
     """
-    rows = packed(pages, url=or_empty("url"), host=lower_ascii(url_part("url", 1)), path=url_part("url", 2))
-    matches = _matching(rows.select("url", url_tokens("url").alias("url_tokens")), mined)
+    digest = F.unhex(F.md5(or_empty("url")))
+    rows = packed(pages, digest=digest, host=lower_ascii(url_part("url", 1)), path=url_part("url", 2))
+    matches = _matching(pages.select(digest.alias("digest"), url_tokens("url").alias("url_tokens")), mined)
     strongest = F.max(F.struct("confidence", F.array_join("tokens", " ").alias("mined_rule")))
-    blocked = matches.groupBy("url").agg(strongest.alias("best")).select("url", "best.*")
+    blocked = matches.groupBy("digest").agg(strongest.alias("best")).select("digest", "best.*")
     with in_steps(pages.sparkSession) as steps:
         blocked = steps.lasting(blocked, "blocked-urls")
     numbered = rows.withColumn("number", F.monotonically_increasing_id())
-    rows = enrich_by_foreign_key(numbered, blocked, ["url"], spread_by="number", skewed_like=rows)
+    rows = enrich_by_foreign_key(numbered, blocked, ["digest"], spread_by="number", skewed_like=rows)
 
     rule, verdict = F.lit(None).cast("string"), F.when(F.col("mined_rule").isNull(), ALLOW).otherwise(BLOCK)
     for each in sorted(reversed(listed), key=lambda each: len(each.name)):
@@ -131,7 +132,12 @@ def _rated(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _matching(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Pair URLs with the rules whose tokens they all have, through an index of each rule under its rarest token."""
-    index = rules.withColumn("token", F.col("tokens")[0])
-    probes = urls.withColumn("token", F.explode("url_tokens"))
+    """Pair URLs with the rules whose tokens they all have, through an index of each rule under its rarest token.
+
+    ``Mining`` bounds the rules and their vocabulary. Other tokens are dropped first, which keeps long URLs cheap.
+    """
+    [vocabulary] = rules.select(F.explode("tokens").alias("token")).agg(F.collect_set("token")).first()
+    index = F.broadcast(rules.withColumn("token", F.col("tokens")[0]))
+    relevant = urls.withColumn("url_tokens", F.filter("url_tokens", lambda token: token.isin(vocabulary)))
+    probes = relevant.withColumn("token", F.explode_outer("url_tokens"))
     return probes.join(index, "token").where("size(array_except(tokens, url_tokens)) = 0")
