@@ -48,13 +48,13 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document with a model of six sevenths of them. The rest is ``held_out``, to show how it generalises."""
+    """Score every document with a model of six sevenths of them. The rest is ``held_out`` from training."""
     docs = read_table(spark, data_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7).eqNullSafe(2)
     model = language_model.train(docs.where(~held_out))
     train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
-    scores = language_model.score(docs, model)
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    scores = language_model.score(docs, model).withColumn("held_out", held_out)
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
 def default_tokenizer(spark: SparkSession, tokenizer_dir: str | None = None) -> Tokenizer:
@@ -78,10 +78,11 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 
 def labelled_urls(pages: DataFrame, labels: DataFrame) -> DataFrame:
-    """The URLs whose path names a labelled document. One is ``bad`` if that is poor or toxic, or its host is unwanted."""
+    """The URLs that name a labelled document. One is ``bad`` if that is poor or toxic, or its host is unwanted."""
     doc_id = F.regexp_extract(url_part("url", 2), "/([0-9]+)", 1).try_cast("long")
     verdicts = labels.groupBy("doc_id").agg(F.expr("bool_or(quality = 0 OR toxic = 1) AS poor"))
-    known = enrich_by_foreign_key(pages.select("page_id", "url", doc_id.alias("doc_id")), verdicts, ["doc_id"], "page_id")
+    numbered = pages.select("page_id", "url", doc_id.alias("doc_id"))
+    known = enrich_by_foreign_key(numbered, verdicts, ["doc_id"], spread_by="page_id")
     unwanted = F.arrays_overlap(url_tokens("url"), F.lit([f"host:{word}" for word in UNWANTED_HOST_WORDS]))
     return known.where("poor IS NOT NULL").select("url", (F.col("poor") | unwanted).alias("bad"))
 

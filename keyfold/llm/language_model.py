@@ -191,8 +191,8 @@ def _probe_in_place(texts: DataFrame, model: BloomModel, scorer: Callable) -> Da
 
     def ask(rows: pa.Table) -> pa.Table:
         keys, asker = distinct_keys(rows), rows["block"][0].as_py()
-        parts = segment_slices(keys, segments)
-        return pa.Table.from_pylist([{"block": asker, "segment": at, "keys": keys[part].tobytes()} for at, part in parts])
+        parts = {segment: keys[part].tobytes() for segment, part in segment_slices(keys, segments)}
+        return pa.table({"block": [asker] * len(parts), "segment": list(parts), "keys": list(parts.values())})
 
     def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
         bits = stored["bits"][0].as_py() if len(stored) else _EMPTY_SEGMENT

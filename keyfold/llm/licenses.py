@@ -134,7 +134,7 @@ def _containment_join(
     overlaps = computed_once(candidates.join(wanted, "template"), shared=F.array_intersect("wanted", "tokens"))
     # A pair is reported at its first common token only, so no shuffle is needed to remove repeats.
     matches = overlaps.where("size(shared) >= needed AND token = shared[0]")
-    return matches.selectExpr("row", "block", "template", "label", "size(shared) / size(wanted) AS containment", "shared")
+    return matches.withColumn("containment", F.size("shared") / F.size("wanted"))
 
 
 def _by_row(matches: DataFrame) -> DataFrame:

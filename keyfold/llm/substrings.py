@@ -31,7 +31,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = WINDOW_WORDS, with_co
     """Remove every word within ``width`` consecutive words that also stand earlier in the corpus.
 
     Earlier means in a document with a smaller id, or further up in the same one. Words are separated by ASCII white
-    space and compared unchanged, by 96-bit names of whole windows. Windows are judged on the input, not on what is left.
+    space and compared unchanged, by 96-bit names of whole windows. All windows are judged on the input.
 
     Every row comes back with all its columns, the shortened ``text`` and, if asked, ``n_words`` and ``n_removed``,
     which replace columns of those names. A removed word takes the white space after it along. Null, empty and short

@@ -83,7 +83,8 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
         frequent = steps.temporary(frequent, "frequent-tokens")
 
         rated_uses = enrich_by_foreign_key(uses.where("bad"), frequent, ["token"], spread_by="id", how="inner")
-        ranked = F.sort_array(F.collect_list(F.struct("confidence", F.struct("urls", "token").alias("item"))), asc=False)
+        item = F.struct("urls", "token").alias("item")
+        ranked = F.sort_array(F.collect_list(F.struct("confidence", item)), asc=False)
         baskets = rated_uses.groupBy("id").agg(F.slice(ranked["item"], 1, mining.tokens_per_url).alias("items"))
         baskets = steps.temporary(baskets, "baskets")
         if baskets.isEmpty():

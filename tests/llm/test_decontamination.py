@@ -51,7 +51,7 @@ def test_light_edits_are_found_and_fragments_or_shuffles_are_not(spark):
     items = [prose(seed, 50 + seed % 30) for seed in range(100)]
     halves = [" ".join(item.split()[:30]) for item in items]
     texts = [edited(item, 0, 1) for item in items] + halves + [" ".join(item.split()[::-1]) for item in items]
-    docs = documents(spark, [(at, f"{prose(-1000 - at, 90)} {text} {prose(2000, 90)}") for at, text in enumerate(texts)])
+    docs = documents(spark, [(at, f"{prose(1000 + at, 90)} {text} {prose(2000, 90)}") for at, text in enumerate(texts)])
     found = find_leaks(docs, _benchmark(spark, items)).selectExpr("doc_id", "inline(leaks)").collect()
     assert len(found) >= 98 and all(row.doc_id == row.item_id and 0.8 <= row.similarity < 1 for row in found)
 

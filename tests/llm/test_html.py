@@ -17,8 +17,10 @@ BLOCKS = ["A headline", prose(1, 40), "Short.", prose(2, 25), "The end."]
 TITLE, BODY = f"<h1>{BLOCKS[0]}</h1>", "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
 MENU = "<ul>" + "".join(f"<li><a href='/{number}'>Section {number}</a>" for number in range(5)) + "</ul>"
 TALK = "".join(f"<div><p>{prose(seed, 45)}</p></div>" for seed in range(3, 7))
+BOXED = "".join(f"<div><p>{block}</div>" for block in BLOCKS[1:])
+SCRAPS = [*"< > </ <! <![ <? -- & &# ; ' = / a p h1 td li script <p> <a> </p> <nav> x".split(), " "]
 LAYOUTS = {
-    "semantic": f"<header><h1>Site</h1>{MENU}</header><main><article>{TITLE}{BODY}</article></main><aside>{TALK}</aside>",
+    "semantic": f"<header><h1>Site</h1>{MENU}</header><main><article>{TITLE}{BODY}</article></main><aside>{TALK}",
     "classes": f"<div class='topNav'>{MENU}</div><div class='story'>{TITLE}{BODY}</div><div id='comments'>{TALK}</div>",
     "unnamed": f"<div>{MENU}</div><div>{TITLE}{BODY}</div><div>{TALK}</div><div>Small print</div>",
     "table": f"<table><tr><td>{MENU}<td>{TITLE}{BODY}<tr><td>Small print</table>",
@@ -27,7 +29,7 @@ LAYOUTS = {
     "own header": f"<article><header>{TITLE}</header>{BODY}<section class='replies'>{TALK}</section></article>",
     "bare": f"{MENU}{TITLE}{BODY}{MENU}",
     "notice in main": f"<main><div>{prose(9, 20)}</div><article>{TITLE}{BODY}</article><div>{TALK}</div></main>",
-    "boxed paragraphs": f"<div>{MENU}</div><div>{TITLE}{BODY.replace('<p>', '<div><p>').replace('</p>', '</div>')}</div>",
+    "boxed paragraphs": f"<div>{MENU}</div><div>{TITLE}{BOXED}</div>",
 }
 
 
@@ -63,7 +65,7 @@ def test_a_block_knows_its_neighbours():
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from("< > </ <! <![ <? -- & &# ; ' = / a p h1 td li script <p> <a> </p> <nav> x".split() + [" "])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_makes_it_fail(pieces):
     assert all(text == text.strip() != "" for text, _ in flatten("".join(pieces)))
 

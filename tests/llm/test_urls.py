@@ -58,7 +58,8 @@ def test_listed_rules_come_first_and_odd_rows_are_kept(spark, mined):
         ("", None, ALLOW),
         (None, None, ALLOW),
     ]
-    pages = small_frame(spark, [row[:1] for row in expected], "url string").withColumns(dict.fromkeys(CLASHING, F.lit(1)))
+    pages = small_frame(spark, [row[:1] for row in expected], "url string")
+    pages = pages.withColumns(dict.fromkeys(CLASHING, F.lit(1)))
     judged = judge_urls(pages, listed, mined)
     assert_same_rows(judged.select("url", "rule", "verdict", "token"), [(*row, 1) for row in expected])
     assert judge_urls(pages.limit(0), listed, mined).collect() == []
