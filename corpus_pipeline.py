@@ -52,7 +52,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each result is written to the shared checkpoint folder and reread."""
+    """Apply the stages to ``documents``. Each result is written to the shared checkpoint folder and reread."""
     docs = read_table(spark, sf_dir, "documents")
     *filters, (last_name, last) = STAGES
     with in_steps(spark) as steps:
