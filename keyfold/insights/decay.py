@@ -3,32 +3,37 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyfold.functions.times import each_day, first_run_after
 from keyfold.incremental.merge import deciding_changes
-from keyfold.operators.reports import calendar_days
+from keyfold.operators.reports import total
 from keyfold.operators.rows import LANDED_AT, union_all
 
 
-def decay_by_night(
-    served: DataFrame, changes: DataFrame, key: str, values: Sequence[str], first: date, last: date
-) -> DataFrame:
-    """Per night from ``first`` to ``last``, how ``served`` differs from what the changes landed by then say.
+def decay_by_night(served: DataFrame, changes: DataFrame, key: str, values: Sequence[str], first: date) -> DataFrame:
+    """Per night from ``first`` until all changes have landed, how ``served`` differs from what they say by then.
 
     ``missing_rows`` exist but are not served, ``outdated_rows`` are served with other values, and
-    ``deleted_rows`` are served but gone. A key has at most one row per night when the two sides are joined.
+    ``deleted_rows`` are served but gone. A key has a row only for the nights on which it changes. That row says
+    which counts it enters and leaves, and those steps are summed along the calendar.
     """
-    known_from = F.greatest(first_run_after(LANDED_AT), F.lit(first))
-    known = changes.where(known_from <= last).withColumn("run_date", each_day(known_from, F.lit(last)))
-    states = deciding_changes(known, [key, "run_date"], values)
+    dated = changes.withColumn("run_date", F.greatest(first_run_after(LANDED_AT), F.lit(first)))
+    history = Window.partitionBy(key).orderBy("run_date")
+    change = F.struct("last_change_id", "deletes", F.struct(*values).alias("values"))
+    states = deciding_changes(dated, [key, "run_date"], values).withColumn("state", F.max(change).over(history))
     compared = states.join(served.select(key, F.struct(*values).alias("served")), key, "left")
 
-    exists, is_served = ~F.col("deletes"), F.isnotnull("served")
-    nights = calendar_days(served.sparkSession, first, last, "run_date")
-    return union_all([compared, nights]).groupBy("run_date").agg(
-        F.count_if(exists & ~is_served).alias("missing_rows"),
-        F.count_if(exists & (F.struct(*values) != F.col("served"))).alias("outdated_rows"),
-        F.count_if(~exists & is_served).alias("deleted_rows"),
-    )
+    conditions = {
+        "missing_rows": "NOT state.deletes AND served IS NULL",
+        "outdated_rows": "NOT state.deletes AND state.values != served",
+        "deleted_rows": "state.deletes AND served IS NOT NULL",
+    }
+    flagged = compared.withColumns({name: F.expr(f"if({holds}, 1L, 0L)") for name, holds in conditions.items()})
+    steps = flagged.withColumns({name: F.col(name) - F.lag(name, 1, 0).over(history) for name in conditions})
+
+    last = dated.agg(F.coalesce(F.max("run_date"), F.lit(first)).alias("last"))
+    nights = last.select(each_day(F.lit(first), F.col("last")).alias("run_date"))
+    per_night = union_all([steps, nights]).groupBy("run_date").agg(*(total(name).alias(name) for name in conditions))
+    return per_night.withColumns({name: F.sum(name).over(Window.orderBy("run_date")) for name in conditions})

@@ -13,7 +13,7 @@ from keyfold.operators.rows import drop_null_keys, union_all
 # 2^14 registers: 16 KB per sketch at most, and a standard error of 0.8%.
 HLL_BITS = 14
 
-# A rank summary has this many entries per run, and is off by at most that fraction of the keys.
+# A rank summary has about this many entries per partition, and is off by at most that fraction of the keys.
 TILES_PER_RUN = 200
 MAX_RUNS = 4_096
 
@@ -46,13 +46,15 @@ def rolling_key_counts(sketches: DataFrame, first: date, last: date, window_days
 def shard_boundaries(rows: DataFrame, key: str, shards: int) -> DataFrame:
     """The ``upper_key`` of all but the last of ``shards`` ranges with nearly equal numbers of distinct keys.
 
-    Spark's quantile sketch takes no text. So the keys are dealt into runs, each run is sorted on its own and cut
-    into equal tiles, and only the tiles' last keys and sizes are put in overall order.
+    Spark's quantile sketch takes no text. So each partition of the distinct keys is sorted where it is and cut into
+    tiles of one size, and only the tiles' last keys and sizes are put in overall order. The keys are shuffled once.
     """
     runs = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_RUNS)
-    keys = drop_null_keys(rows, key).select(key).distinct().withColumn("run", F.pmod(F.xxhash64(key), F.lit(runs)))
-    tiled = keys.withColumn("tile", F.ntile(TILES_PER_RUN).over(Window.partitionBy("run").orderBy(key)))
-    tiles = tiled.groupBy("run", "tile").agg(F.max(key).alias("upper_key"), F.count("*").alias("size"))
+    keys = drop_null_keys(rows, key).select(key)
+    [estimate] = keys.agg(F.approx_count_distinct(key)).first()
+    tile = F.expr(f"monotonically_increasing_id() DIV {max(estimate // (runs * TILES_PER_RUN), 1)}")
+    tiled = keys.distinct().coalesce(runs).sortWithinPartitions(key).withColumn("tile", tile)
+    tiles = tiled.groupBy("tile").agg(F.max(key).alias("upper_key"), F.count("*").alias("size"))
 
     in_order = Window.orderBy("upper_key")
     overall = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

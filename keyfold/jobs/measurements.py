@@ -65,11 +65,11 @@ def stale_shipment_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.stale_answers(tables["lookup_requests"], scans, "order_id", "event_timestamp", "delivery_status")
 
 
-def lookup_decay_by_night(spark: SparkSession, data_dir: str, run: Run = EXTRACT_RUN, nights: int = 5) -> DataFrame:
+def lookup_decay_by_night(spark: SparkSession, data_dir: str, run: Run = EXTRACT_RUN) -> DataFrame:
     """Count how wrong the served orders get with each further night, to judge how long a blocked build can wait."""
     tables = read_tables(spark, data_dir, ["raw_orders", "order_changes"])
-    first, last = run.run_date + timedelta(1), run.run_date + timedelta(nights)
-    return decay_by_night(domains.orders(tables, run), tables["order_changes"], "order_id", ORDER_VALUES, first, last)
+    first = run.run_date + timedelta(1)
+    return decay_by_night(domains.orders(tables, run), tables["order_changes"], "order_id", ORDER_VALUES, first)
 
 
 def _orders(spark: SparkSession, data_dir: str) -> DrivingSource:

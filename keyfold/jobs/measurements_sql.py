@@ -100,18 +100,20 @@ FROM (
     FROM ({ORDER_REQUESTS_SQL}) r
 ) GROUP BY run_date"""
 
-DECAY_SQL = union_sql(
-    f"""SELECT DATE '2026-07-0{day}' AS run_date,
-               count(*) FILTER (change_type <> 'delete' AND s.order_id IS NULL) AS missing_rows,
-               count(s.order_id) FILTER (change_type <> 'delete' AND
-                   (c.customer_id, c.order_date, c.order_status, c.total_amount) IS DISTINCT FROM
-                   (s.customer_id, s.order_date, s.order_status, s.total_amount)) AS outdated_rows,
-               count(s.order_id) FILTER (change_type = 'delete') AS deleted_rows
-        FROM (
-            SELECT DISTINCT ON (order_id) * FROM order_changes
-            WHERE order_id NOTNULL AND change_type IN ('insert', 'update', 'delete')
-                AND landed_at < TIMESTAMP '2026-07-0{day} 02:00:00'
-            ORDER BY order_id, change_id DESC
-        ) c LEFT JOIN ({ORDERS_SQL}) s ON s.order_id = c.order_id"""
-    for day in range(2, 7)
+DECAY_SQL = f"""
+WITH last AS (
+    SELECT greatest(max((landed_at - INTERVAL 2 HOUR)::DATE + 1), DATE '2026-07-02') AS night FROM order_changes
+),
+nights AS (SELECT DATE '2026-07-02' + unnest(range(night - DATE '2026-07-01'))::INT AS run_date FROM last),
+known AS (
+    SELECT DISTINCT ON (run_date, order_id) * FROM nights JOIN order_changes ON landed_at < run_date + INTERVAL 2 HOUR
+    WHERE order_id NOTNULL AND change_type IN ('insert', 'update', 'delete')
+    ORDER BY run_date, order_id, change_id DESC
 )
+SELECT run_date, count(*) FILTER (change_type <> 'delete' AND s.order_id IS NULL) AS missing_rows,
+       count(s.order_id) FILTER (change_type <> 'delete' AND
+           (c.customer_id, c.order_date, c.order_status, c.total_amount) IS DISTINCT FROM
+           (s.customer_id, s.order_date, s.order_status, s.total_amount)) AS outdated_rows,
+       count(s.order_id) FILTER (change_type = 'delete') AS deleted_rows
+FROM nights LEFT JOIN known c USING (run_date) LEFT JOIN ({ORDERS_SQL}) s ON s.order_id = c.order_id
+GROUP BY run_date"""

@@ -1,5 +1,7 @@
 """How likely an order is to draw a support ticket, by logistic regression on its lookup columns."""
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
@@ -49,12 +51,13 @@ def score_ticket_risk(orders: DataFrame, model_path: str) -> DataFrame:
 
 
 def _inputs() -> dict[str, Column]:
-    amount = F.when(F.abs("total_amount").between(0.01, 1e6), F.abs("total_amount"))
-    lines = F.when(F.col("item_count") <= 50, F.col("item_count"))
+    """A number is unusable only if it has no finite logarithm."""
+    amount, lines = (F.round(F.log(F.abs(name)), 1) for name in ("total_amount", "item_count"))
+    amount = F.when(amount < math.inf, amount)
     return {
-        "log_amount": F.round(F.log(amount), 1),
+        "log_amount": amount,
         "amount_unusable": amount.isNull(),
-        "log_lines": F.round(F.log(lines), 1),
+        "log_lines": lines,
         "lines_unusable": lines.isNull(),
         "carrier_name": F.coalesce(F.trim("carrier"), F.lit("")),
         "tier_name": F.coalesce(F.trim("loyalty_tier"), F.lit("")),

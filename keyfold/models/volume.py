@@ -3,16 +3,18 @@
 The tables are reduced to one row per day first, so the calendar bounds all the rest.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyfold.functions.times import each_day
 from keyfold.insights.arrivals import rows_per_day
+from keyfold.operators.rows import union_all
 from keyfold.run import Tables
 
-HISTORY_DAYS = 26 * 7
+# Every day since the first landing is learned from, and counts half as much as one this much later.
+HALF_LIFE_DAYS = 90
 
 # A day with under this share of its weekday's usual level was an outage, and does not shape the trend.
 OUTAGE_SHARE = 0.25
@@ -21,13 +23,13 @@ OUTAGE_SHARE = 0.25
 RANGE_DEVIATIONS = 3
 
 
-def forecast_volume(tables: Tables, first: date, last: date) -> DataFrame:
+def forecast_volume(tables: Tables, first: date, last: date, half_life_days: float = HALF_LIFE_DAYS) -> DataFrame:
     """For each table and day from ``first`` to ``last``: the actual rows, the expected, and the normal range.
 
-    Only days before ``first`` are learned from.
+    All days before ``first``, and only those, are learned from.
     """
-    days = _calendar(tables, first - timedelta(HISTORY_DAYS), last)
-    model = fit_volume(days.where(F.col("landed_date") < F.lit(first)))
+    days = _calendar(tables, first, last)
+    model = fit_volume(days.where(F.col("landed_date") < F.lit(first)), half_life_days)
     ahead = days.where(F.col("landed_date") >= F.lit(first)).join(model, ["table_name", "weekday"], "left")
     expected = F.greatest(F.expr("(intercept + slope * day) * factor"), F.lit(0.0))
     # Counts vary at least as a Poisson variable does, however calm the history looks.
@@ -42,7 +44,7 @@ def forecast_volume(tables: Tables, first: date, last: date) -> DataFrame:
     )
 
 
-def fit_volume(days: DataFrame) -> DataFrame:
+def fit_volume(days: DataFrame, half_life_days: float = HALF_LIFE_DAYS) -> DataFrame:
     """Per table and weekday: its ``factor``, the trend's ``slope`` and ``intercept``, and the relative error."""
     table = Window.partitionBy("table_name")
     weekday = Window.partitionBy("table_name", "weekday")
@@ -53,17 +55,25 @@ def fit_volume(days: DataFrame) -> DataFrame:
         .where(f"factor > 0 AND landed_rows >= {OUTAGE_SHARE} * level * factor")
         .withColumn("adjusted", F.expr("landed_rows / factor"))
     )
-    slope = F.coalesce(F.regr_slope("adjusted", "day").over(table), F.lit(0.0))
-    intercept = F.avg("adjusted").over(table) - slope * F.avg("day").over(table)
-    trended = seasonal.withColumns({"slope": slope, "intercept": intercept})
-    error = F.stddev_pop(F.expr("adjusted - (intercept + slope * day)")).over(table)
-    fitted = trended.withColumn("deviation", F.try_divide(error, F.avg("adjusted").over(table)))
+    age = F.max("day").over(table) - F.col("day")
+    weighted = seasonal.withColumn("weight", F.pow(F.lit(0.5), age / half_life_days))
+
+    def mean(value: str) -> Column:
+        return F.sum(F.expr(f"weight * ({value})")).over(table) / F.sum("weight").over(table)
+
+    centred = weighted.withColumns({"mean_day": mean("day"), "mean_rows": mean("adjusted")})
+    slope = F.try_divide(mean("(day - mean_day) * (adjusted - mean_rows)"), mean("pow(day - mean_day, 2)"))
+    trended = centred.withColumn("slope", F.coalesce(slope, F.lit(0.0)))
+    trended = trended.withColumn("intercept", F.expr("mean_rows - slope * mean_day"))
+    error = F.sqrt(mean("pow(adjusted - (intercept + slope * day), 2)"))
+    fitted = trended.withColumn("deviation", F.try_divide(error, "mean_rows"))
     return fitted.select("table_name", "weekday", "factor", "slope", "intercept", "deviation").distinct()
 
 
 def _calendar(tables: Tables, first: date, last: date) -> DataFrame:
     counts = rows_per_day(tables)
     names = counts.sparkSession.range(1).select(F.explode(F.lit(list(tables))).alias("table_name"))
-    days = names.withColumn("landed_date", each_day(F.lit(first), F.lit(last)))
+    starts = union_all([counts, names]).groupBy("table_name").agg(F.min("landed_date").alias("start"))
+    days = starts.select("table_name", each_day(F.least("start", F.lit(first)), F.lit(last)).alias("landed_date"))
     filled = days.join(counts, ["table_name", "landed_date"], "left").fillna({"landed_rows": 0})
     return filled.withColumns({"day": F.datediff("landed_date", F.lit(first)), "weekday": F.weekday("landed_date")})

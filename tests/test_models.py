@@ -11,6 +11,7 @@ import pytest
 
 from keyfold.jobs import learned
 from keyfold.jobs.common import ORDERS
+from keyfold.models.ticket_risk import score_ticket_risk, train_ticket_risk
 from keyfold.models.volume import forecast_volume
 from keyfold.session import small_frame
 from tests.support import assert_same_rows, sql_rows
@@ -107,3 +108,23 @@ def test_every_parcel_gets_a_prediction_even_without_history(spark, awkward_dir,
     expected = f"SELECT * EXCLUDE (delivered_at) FROM ({PARCELS}) WHERE picked_up_at >= TIMESTAMP '{score_from}'"
     assert_same_rows([row[:4] for row in parcels], sql_rows(expected, awkward_dir))
     assert all(0 < row.predicted_hours < math.inf for row in parcels)
+
+
+def test_the_oldest_landing_day_affects_the_forecast(spark):
+    def expected_rows(rows_on_oldest_day: int) -> float:
+        days = spark.range(10 - rows_on_oldest_day, 3000).selectExpr("int(greatest(id, 0) DIV 10) AS day")
+        landed = days.selectExpr("CAST(DATE '2025-01-01' + day AS TIMESTAMP_NTZ) AS landed_at")
+        day = date(2025, 1, 1) + timedelta(300)
+        return forecast_volume({"rows": landed}, day, day).first().expected_rows
+
+    assert expected_rows(10) == pytest.approx(10) != expected_rows(25)
+
+
+def test_large_orders_keep_their_features(spark, tmp_path):
+    sizes = ["pow(10, id % 9) AS total_amount", "1 + id % 100 AS item_count", "'c' carrier", "'t' loyalty_tier"]
+    history = spark.range(900).selectExpr(*sizes, "id % 100 + 9 * (id % 9) > 99 AS had_ticket")
+    train_ticket_risk(history, f"{tmp_path}/model")
+    rows = [(amount, lines, "c", "t") for amount, lines in [(2e6, 60), (2e6, 90), (9e7, 90)]]
+    orders = small_frame(spark, rows, "total_amount double, item_count bigint, carrier string, loyalty_tier string")
+    low, middle, high = (row.ticket_risk for row in score_ticket_risk(orders, f"{tmp_path}/model").collect())
+    assert low < middle < high
