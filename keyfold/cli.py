@@ -20,7 +20,7 @@ from keyfold.plans.serve import roll_back
 from keyfold.plans.workspace import Workspace
 from keyfold.run import Tables
 from keyfold.serving.conform import conform_to_serving
-from keyfold.serving.database import table_name
+from keyfold.serving.database import ServingDatabase, table_name
 from keyfold.serving.reads import lookup_json, point_lookup, secondary_lookup
 from keyfold.session import build_session
 from keyfold.shop import CONFIG_DIR
@@ -135,10 +135,13 @@ class Commands:
             print(f"{name:32}{job.__doc__.splitlines()[0]}")
 
     def _documents(self, column: str, value: str) -> Iterator[str]:
-        """A SQLite serving database answers at once. Otherwise Spark reads the live table."""
+        """A serving database answers alone, and SQLite even without Spark. Otherwise the live table is read."""
         url = self.division.serving.database_url or ""
         if url.startswith(Sqlite.SCHEME):
             return Sqlite(url).find_json(table_name(self.division.name), column, value)
+        if url:
+            database = ServingDatabase(self._spark, self.division.name, self.division.key, self.division.serving)
+            return database.find_json(column, value)
         live = self._workspace.live(self.division)
         rows = point_lookup(live, value) if column == live.key else secondary_lookup(live, column, value)
         return (row.payload for row in lookup_json(rows, live.key).toLocalIterator(prefetchPartitions=True))
@@ -168,7 +171,7 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--root", metavar="DIR", help="use csv/, warehouse/, exports/ and serving/ in this folder")
     common.add_argument("--division", help="default: the first that the configuration refreshes")
     common.add_argument("--run-date", type=date.fromisoformat, help="default: today, or a job's own")
-    common.add_argument("--label", help="tells runs of one day apart; repeat it to resume that run")
+    common.add_argument("--label", help="tells runs of one day apart; repeat it to resume a stopped run")
 
     parser = argparse.ArgumentParser(prog="keyfold", description="Build and publish wide lookup tables with Spark.")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")

@@ -1,5 +1,7 @@
 """The failures and warnings that callers are expected to handle."""
 
+from collections.abc import Sequence
+
 
 class KeyfoldError(Exception):
     """Base class of every error that the library raises on purpose."""
@@ -18,11 +20,13 @@ class PreflightError(KeyfoldError):
 
 
 class QualityError(KeyfoldError):
-    """A gate refused a table. The last good table is still in place."""
+    """The named ``gate`` refused a table, perhaps over some ``columns``. The last good table is still in place."""
 
-    def __init__(self, message: str, row_count: int | None = None):
+    def __init__(self, message: str, row_count: int | None = None, gate: str = "", columns: Sequence[str] = ()):
         super().__init__(message)
         self.row_count = row_count
+        self.gate = gate
+        self.columns = columns
 
 
 class UnknownColumnError(KeyfoldError):

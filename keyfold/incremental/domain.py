@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.operators.rows import drop_null_keys
+from keyfold.operators.sizes import written_if_large
 from keyfold.storage.batched import BatchedTable, Transform
 
 
@@ -51,6 +52,7 @@ class StoredDomain:
         columns, counted = self.sightings.keys, self.partials.last_batch()
         new = drop_null_keys(rows, *columns).select(*columns).distinct()
         if self.sightings.facts():
+            new = written_if_large(new, "sighted")
             new = new.join(self.sightings.read_for(new), columns, "left_anti")
         self.sightings.add(new.withColumn("_batch", F.lit(batch).cast("bigint")), batch)
         stored = self.sightings.uncombined(after=counted)

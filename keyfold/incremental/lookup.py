@@ -1,11 +1,13 @@
 """A lookup that is maintained from newly landed rows.
 
-Only the entities that a batch can affect are reassembled, and only those that really differ are written. The
-stored tables are scanned for them, but apart from key columns nothing else is shuffled.
+Only the entities that a batch can affect are reassembled, and only those that really differ are written. Their stored
+rows are fetched from the files that hold their keys. To learn whom a changed customer or a moved window affects, the
+key and date columns of the driving domain are scanned.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +19,13 @@ from keyfold.operators.diff import changed_rows
 from keyfold.operators.joins import enrich_by_foreign_key
 from keyfold.operators.rows import LOADED_AT, landed_between, union_all
 from keyfold.plans.division import Division, JoinedLookup
-from keyfold.quality.gates import require_quality
+from keyfold.quality.gates import require_min_rows, require_quality
 from keyfold.run import Run, Tables
-from keyfold.session import cached, map_together
+from keyfold.session import cached, map_together, run_together
 from keyfold.storage.batched import UpsertTable
 
+_GROWTH = "count_if(change_kind = 'added') - count_if(change_kind = 'removed')"
+
 
 class IncrementalLookup:
     """A division's domains and lookup under ``root``.
@@ -58,21 +62,26 @@ class IncrementalLookup:
             domain.take_in(landed_between(sources[domain.rules.source], since, run.loaded_at), night)
 
         map_together(self.spark, catch_up, self.domains.values())
-        self._update_lookup(run, night, check=lambda rows: require_quality(rows, self.key, self.division.min_rows))
+        self._update_lookup(run, night, self.division.min_rows)
 
     def advance(self, new_rows: Tables, run: Run, batch: int) -> None:
         """Take in one numbered batch of a stream, without a gate. Do not mix this with ``advance_to``."""
         map_together(self.spark, lambda each: each.take_in(new_rows[each.rules.source], batch), self.domains.values())
-        self._update_lookup(run, batch, check=None)
+        self._update_lookup(run, batch, min_rows=0)
 
-    def _update_lookup(self, run: Run, batch: int, check: Callable[[DataFrame], object] | None) -> None:
+    def _update_lookup(self, run: Run, batch: int, min_rows: int) -> None:
+        """The first batch is gated in full. Later ones keep the keys unique, and carry the row count forward."""
         if self.lookup.has(batch):
             return
-        options = {"check": check, "window_start": run.window_start.isoformat()}
-        last = self.lookup.facts()
+        last, window_start = self.lookup.facts(), run.window_start.isoformat()
         if not last:
             everything = {name: domain.read() for name, domain in self.enrichments.items()}
-            self.lookup.upsert(self._assemble(run, self._driving_rows(run), everything), batch, **options)
+            self.lookup.upsert(
+                self._assemble(run, self._driving_rows(run), everything),
+                batch,
+                check=lambda rows: {"row_count": require_quality(rows, self.key, min_rows)},
+                window_start=window_start,
+            )
             return
 
         edges = sorted([date.fromisoformat(last["window_start"]), run.window_start])
@@ -80,11 +89,15 @@ class IncrementalLookup:
             cached(self._affected(last["batch"], *edges)) as affected,
             cached(self._driving_rows(run, affected)) as driving,
         ):
-            needed = {name: each.read(self._partner_keys(driving, each.key)) for name, each in self.enrichments.items()}
-            after = self._assemble(run, driving, needed)
-            changes = changed_rows(self.lookup.read_for(affected), after, self.key, ignore=[LOADED_AT])
-            marked = changes.select(*after.columns, (F.col("change_kind") == "removed").alias("removed"))
-            self.lookup.upsert(marked, batch, delete="removed", **options)
+            readers = {name: partial(self._partners, each, driving) for name, each in self.enrichments.items()}
+            before, *partners = run_together(self.spark, partial(self.lookup.read_for, affected), *readers.values())
+            after = self._assemble(run, driving, dict(zip(readers, partners)))
+            with cached(changed_rows(before, after, self.key, ignore=[LOADED_AT])) as changes:
+                [growth] = changes.selectExpr(_GROWTH).first()
+                row_count = (last["row_count"] if "row_count" in last else self.read().count()) + growth
+                require_min_rows(row_count, min_rows)
+                marked = changes.select(*after.columns, (F.col("change_kind") == "removed").alias("removed"))
+                self.lookup.upsert(marked, batch, delete="removed", window_start=window_start, row_count=row_count)
 
     def _affected(self, last_batch: int, low_edge: date, high_edge: date) -> DataFrame:
         """At least the entities with new rows in any domain, and those that the window's edge has passed.
@@ -105,8 +118,9 @@ class IncrementalLookup:
     def _driving_rows(self, run: Run, entities: DataFrame | None = None) -> DataFrame:
         return self._dated_from(self.driving.read(entities), run.window_start)
 
-    def _partner_keys(self, driving: DataFrame, key: str) -> DataFrame:
-        return driving.select(key) if key == self.key else driving.select(key).distinct()
+    def _partners(self, domain: StoredDomain, driving: DataFrame) -> DataFrame:
+        keys = driving.select(domain.key)
+        return domain.read(keys if domain.key == self.key else keys.distinct())
 
     def _assemble(self, run: Run, driving: DataFrame, enrichments: Tables) -> DataFrame:
         return self.division.lookup({self.division.driving_domain: driving, **enrichments}, run)

@@ -2,15 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from keyfold.jobs.common import EXTRACT_RUN, ORDERS, raw_tables
 from keyfold.operators.diff import changed_rows
 from keyfold.operators.rows import LOADED_AT, in_window, status_is_not, union_all, union_labelled
 from keyfold.quality import coverage, gates, keys, profiles
+from keyfold.quality.contracts import audit_contract
 from keyfold.run import Run
 from keyfold.serving.conform import audit_serving_types
 from keyfold.serving.reads import suggest_keys
-from keyfold.shop import domains, views
+from keyfold.session import map_together, written
+from keyfold.shop import domains, shop_config, views
 from keyfold.shop.collapse import CLOSED
 from keyfold.sources.tables import read_table, read_tables
 
@@ -39,6 +42,21 @@ def serving_type_audit(spark: SparkSession, data_dir: str, run: Run = EXTRACT_RU
     return audit_serving_types(lookup, ORDERS.key, ORDERS.serving.types, ORDERS.serving.max_lengths)
 
 
+def contract_audit(spark: SparkSession, data_dir: str, run: Run = EXTRACT_RUN) -> DataFrame:
+    """Hold every domain's columns, types and values to its shipped declaration and to a carelessly edited one."""
+    divisions = {"shipped": ORDERS, "edited": shop_config("edited_declarations.toml").division(ORDERS.name)}
+    produced = ORDERS.domain_rows(raw_tables(spark, data_dir), run)
+
+    def audit(name: str) -> DataFrame:
+        rows = written(produced[name], name)
+        schemas = {label: StructType.fromDDL(each.domains[name].schema) for label, each in divisions.items()}
+        reports = {label: audit_contract(rows, schema, schema.names[0]) for label, schema in schemas.items()}
+        return union_labelled("declaration", reports)
+
+    report = union_labelled("domain_name", map_together(spark, audit, produced))
+    return report.select("declaration", "domain_name", *report.columns[2:])
+
+
 def source_row_accounting(spark: SparkSession, data_dir: str, run: Run = EXTRACT_RUN) -> DataFrame:
     """Explain where every raw row went on its way to the lookup, so that no loss is silent."""
     raw = raw_tables(spark, data_dir)

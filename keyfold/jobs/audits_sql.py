@@ -152,3 +152,34 @@ SELECT asked.order_id, count(DISTINCT request_id) AS request_count,
 FROM lookup_requests asked
 JOIN ({ORDERS_SQL}) live ON {canonical_sql("asked.order_id")} = {canonical_sql("live.order_id")}
 GROUP BY asked.order_id HAVING bool_and(asked.order_id <> live.order_id)"""
+
+_DOMAIN_COLUMNS = {
+    "orders": "order_id customer_id order_date order_status total_amount",
+    "customer_attributes": "customer_id customer_name customer_email loyalty_tier signup_date",
+    "order_items": "order_id item_count total_quantity distinct_products",
+    "shipment": "order_id carrier tracking_number ship_date delivery_status",
+    "customer_support": "order_id open_ticket_count last_ticket_date",
+}
+_CHANGED_BY_EDITED_TYPE = {
+    "total_amount": "TRY_CAST(total_amount AS BIGINT)::DOUBLE IS DISTINCT FROM total_amount",
+    "tracking_number": "TRY_CAST(tracking_number AS BIGINT)::VARCHAR IS DISTINCT FROM tracking_number",
+    "item_count": _MISFITS["item_count"],
+    "total_quantity": _MISFITS["total_quantity"],
+    "signup_date": "false",
+    "last_ticket_date": "last_ticket_date <> date_trunc('day', last_ticket_date)",
+}
+_CHECKED_COLUMNS = union_sql(
+    f"""SELECT '{declaration}' AS declaration, '{domain}' AS domain_name, '{name}' AS column_name,
+               if(count(*) FILTER (bad) > 0, 'lossy', '{"convertible" if name in changed else "ok"}') AS status,
+               count({name}) AS checked_values, count(*) FILTER (bad) AS bad_rows,
+               min({columns.split()[0]}) FILTER (bad) AS first_bad_key
+        FROM (SELECT *, 0 AS _loaded_at, {changed.get(name, "false")} AS bad FROM {domain}_rows)"""
+    for declaration, changed in {"shipped": {}, "edited": _CHANGED_BY_EDITED_TYPE}.items()
+    for domain, columns in _DOMAIN_COLUMNS.items()
+    for name in (*columns.split(), "_loaded_at")
+    if (declaration, name) != ("edited", "loyalty_tier")
+)
+DECLARATION_AUDIT_SQL = f"""
+WITH {DOMAIN_TABLES_SQL} {_CHECKED_COLUMNS}
+UNION ALL VALUES ('edited', 'customer_attributes', 'loyalty_tier', 'extra', NULL, NULL, NULL),
+                 ('edited', 'customer_attributes', 'customer_phone', 'missing', NULL, NULL, NULL)"""

@@ -1,6 +1,7 @@
 """The settings and inputs that most jobs share."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,9 @@ from keyfold.sources.tables import read_tables
 SHOP = shop_config()
 ORDERS = SHOP.division("orders")
 
+# For rehearsals of something else than the drop gates, in which only the minimum of rows may block a night.
+ORDERS_WITHOUT_DROP_GATES = replace(ORDERS, max_drop=None, max_fill_drop=None)
+
 # The night for which the shop's extracts were taken. Every job that depends on it accepts another.
 EXTRACT_RUN = SHOP.run(date(2026, 7, 1))
 

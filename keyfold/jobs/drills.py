@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.errors import QualityError
-from keyfold.jobs.common import EXTRACT_RUN, ORDERS, order_lookups, raw_tables
+from keyfold.jobs.common import EXTRACT_RUN, ORDERS, ORDERS_WITHOUT_DROP_GATES, order_lookups, raw_tables
 from keyfold.operators.reports import total
-from keyfold.operators.rows import union_all, union_labelled
+from keyfold.operators.rows import LOADED_AT, union_all, union_labelled
 from keyfold.plans.build import build, gated_lookup, refresh_domain
 from keyfold.plans.nightly import Outcome, run_divisions
 from keyfold.plans.serve import Handover, publish_directly, roll_back, serve
@@ -35,7 +35,7 @@ def refresh_resume_after_stop(spark: SparkSession, data_dir: str, run: Run = EXT
     live, built = run_together(
         spark,
         lambda: publish_directly(workspace, ORDERS, night_before.visible(sources), night_before),
-        lambda: build(workspace, ORDERS, run.visible(sources), run),
+        lambda: build(workspace, ORDERS_WITHOUT_DROP_GATES, run.visible(sources), run),
     )
 
     # About half the shards per step, so that there is a point at which the import is half done.
@@ -97,6 +97,33 @@ def rollback_to_previous(spark: SparkSession, data_dir: str, run: Run = EXTRACT_
     return workspace.live(ORDERS).read()
 
 
+def live_lookup_by_name(
+    spark: SparkSession, data_dir: str, run: Run = EXTRACT_RUN, name: str = "live_order_lookup"
+) -> DataFrame:
+    """Publish, stage, swap and roll back, and show what plain SQL in another session finds under one table name."""
+    division = replace(ORDERS, serving=replace(ORDERS.serving, table_name=name))
+    workspace, sources, reader = Workspace.scratch(spark, "named"), raw_tables(spark, data_dir), spark.newSession()
+    live, night_before, seen = workspace.live(division), run.nights_before(1), []
+
+    def look(moment: str) -> None:
+        measures = f"max(date({LOADED_AT})), count(*), count(carrier), coalesce(sum(item_count), 0)"
+        seen.append((moment, *reader.sql(f"SELECT {measures} FROM {name}").first()))
+
+    tonight = division.assemble(run.visible(sources), run)
+    live.create_if_absent(tonight.schema)
+    look("created")
+    publish_directly(workspace, division, night_before.visible(sources), night_before)
+    look("published")
+    staged = live.stage(tonight, division.min_rows)
+    look("staged")
+    live.swap([staged], tonight.schema, run)
+    look("swapped")
+    roll_back(workspace, division)
+    look("rolled_back")
+    schema = "moment string, run_date date, row_count bigint, rows_with_carrier bigint, item_rows bigint"
+    return small_frame(spark, seen, schema)
+
+
 def swap_under_concurrent_reads(
     spark: SparkSession, data_dir: str, run: Run = EXTRACT_RUN, windows: Sequence[int] = (90, 7, 365)
 ) -> DataFrame:

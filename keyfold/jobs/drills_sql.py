@@ -83,3 +83,10 @@ SERVED_VALUES_SQL = f"WITH served AS ({served_sql(LOOKUP_SQL)}) " + union_sql(
         FROM served"""
     for name in ("order_id", *LOOKUP_VALUES, "_loaded_at")
 )
+
+SEEN_BY_NAME_SQL = union_sql(
+    f"""SELECT '{moment}' AS moment, max(_loaded_at)::DATE AS run_date, count(*) AS row_count,
+               count(carrier) AS rows_with_carrier, {_ITEM_ROWS}
+        FROM ({night_sql("2026-07-01" if moment == "swapped" else "2026-06-30")}) WHERE '{moment}' <> 'created'"""
+    for moment in ("created", "published", "staged", "swapped", "rolled_back")
+)

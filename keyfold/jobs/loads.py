@@ -1,13 +1,16 @@
 """Jobs over the CSV text that a second storefront delivers, held as a table of lines."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from keyfold.functions.times import timestamp_literal
 from keyfold.jobs.common import SHOP
 from keyfold.operators.rows import union_all, union_labelled
 from keyfold.plans.workspace import Workspace
 from keyfold.session import scratch_folder
 from keyfold.sources.csv_lines import infer_column_types, loaded_rows, parse_lines
-from keyfold.sources.raw import RawTables, lines_of
+from keyfold.sources.raw import LINE_ID, RawTables, lines_of
 from keyfold.sources.tables import read_table, read_tables
 from keyfold.storage.versioned import VersionedTable
 
@@ -28,6 +31,17 @@ def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(raw.quarantine(source).read() for source in SHOP.sources)
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str, split_at: datetime = datetime(2026, 7, 3)) -> DataFrame:
+    """Load a delivery, replay its repairs in two batches and then all again, and show what became of every line."""
+    raw, repairs = _raw_tables(spark), read_table(spark, data_dir, "csv_line_repairs")
+    raw.load_lines(SHOP.sources, read_table(spark, data_dir, LINES))
+    early = repairs["repaired_at"] < timestamp_literal(split_at)
+    for batch in (repairs.where(early), repairs.where(~early), repairs):
+        raw.replay(SHOP.sources, batch)
+    traced = union_labelled("source_name", {source.name: raw.trace(source) for source in SHOP.sources})
+    return traced.select(LINE_ID, *traced.drop(LINE_ID).columns)
+
+
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the column types of every delivered file, and flag those that drift from the declared schema."""
     return infer_column_types(read_table(spark, data_dir, LINES), SHOP.sources)

@@ -17,7 +17,7 @@ def _fits(text: str, kind: str) -> str:
     return f"(regexp_full_match({text}, '{_FORMS[kind]}') AND {real_year} AND TRY_CAST({text} AS {kind}) IS NOT NULL)"
 
 
-def judged_sql(source: str) -> str:
+def judged_sql(source: str, lines: str = "source_csv_lines") -> str:
     """A source's lines with the text of each field, and an ``outcome``: loaded, skipped or why rejected."""
     columns = _SOURCES[source]
     whole_line = ",".join([_FIELD] * len(columns))
@@ -39,12 +39,12 @@ def judged_sql(source: str) -> str:
                 WHEN NOT regexp_full_match(line_text, '{whole_line}') THEN 'field_count'
                 WHEN first_unfit IS NOT NULL THEN 'bad_value'
                 ELSE 'loaded' END AS outcome
-    FROM (SELECT *, {texts} FROM (SELECT *, {fields} FROM source_csv_lines WHERE source_name = '{source}'))"""
+    FROM (SELECT *, {texts} FROM (SELECT *, {fields} FROM {lines} WHERE source_name = '{source}'))"""
 
 
-def loaded_sql(source: str, keep: str = "") -> str:
+def loaded_sql(source: str, keep: str = "", lines: str = "source_csv_lines") -> str:
     typed = ", ".join(f"TRY_CAST({name} AS {RAW_TYPES.get(name, 'string')}) AS {name}" for name in _SOURCES[source])
-    return f"SELECT {keep} {typed} FROM ({judged_sql(source)}) WHERE outcome = 'loaded'"
+    return f"SELECT {keep} {typed} FROM ({judged_sql(source, lines)}) WHERE outcome = 'loaded'"
 
 
 LOAD_COUNTS_SQL = union_sql(
@@ -81,3 +81,17 @@ INFERRED_TYPES_SQL = union_sql(
 
 COMBINED_ORDERS_SQL = f"""
 SELECT *, 'stored' AS origin FROM raw_orders UNION ALL SELECT *, NULL, 'delivery' FROM ({loaded_sql("orders")})"""
+
+_LINE_STATES = "\nUNION ALL BY NAME\n".join(
+    f"""({loaded_sql(source, "line_id, source_name, 'loaded' AS state,")})
+    UNION ALL BY NAME
+    ({loaded_sql(source, "line_id, source_name, 'replayed' AS state, repair_id,", "offered")}
+     QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY repaired_at, repair_id) = 1)"""
+    for source in _SOURCES
+)
+REPLAYED_LINES_SQL = f"""
+WITH rejected AS (SELECT line_id, source_name FROM ({REJECTED_LINES_SQL})),
+offered AS (FROM csv_line_repairs JOIN rejected USING (line_id) WHERE line_text IS NOT NULL),
+stored AS ({_LINE_STATES})
+SELECT line_id, source_name, state, repair_id, * EXCLUDE (line_id, source_name, state, repair_id)
+FROM (FROM stored UNION ALL BY NAME SELECT *, 'quarantined' AS state FROM rejected ANTI JOIN stored USING (line_id))"""

@@ -7,21 +7,22 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.jobs.common import EXTRACT_RUN, ORDERS, order_lookups, raw_tables
+from keyfold.jobs.common import EXTRACT_RUN, ORDERS, ORDERS_WITHOUT_DROP_GATES, order_lookups, raw_tables
 from keyfold.operators.reports import total
 from keyfold.plans.build import build, gated_lookup
 from keyfold.plans.nightly import run_and_log
 from keyfold.plans.serve import publish_directly, serve
 from keyfold.plans.workspace import Workspace
 from keyfold.quality.gates import require_quality
-from keyfold.run import Run
+from keyfold.run import Run, Tables
 from keyfold.serving import reads
 from keyfold.serving.conform import conform_to_serving
 from keyfold.serving.database import ServingDatabase
-from keyfold.session import written
+from keyfold.serving.live import LiveTable
+from keyfold.session import run_together, written
 from keyfold.sources.shards import SHARD_NAME
 from keyfold.sources.sqlite import Sqlite
-from keyfold.sources.tables import read_tables
+from keyfold.sources.tables import read_table, read_tables
 
 DATABASE_URL_SETTING = "spark.keyfold.databaseUrl"
 
@@ -44,13 +45,33 @@ def serving_database_load(
 
     The address is ``url``, or else the setting ``spark.keyfold.databaseUrl``, or else a new SQLite file.
     """
-    url = url or spark.conf.get(DATABASE_URL_SETTING, None) or Sqlite.scratch_url(spark)
-    database = ServingDatabase(spark, ORDERS.name, ORDERS.key, replace(ORDERS.serving, database_url=url))
-    served = written(_served_rows(spark, data_dir, run), "database-export")
-    database.publish(served, Workspace.scratch(spark, "database").overlong_rows(ORDERS), run.run_id)
+    database, served = _loaded_database(spark, raw_tables(spark, data_dir), run, url)
     return database.read(served.schema)
 
 
+def serving_database_delta_load(
+    spark: SparkSession, data_dir: str, run: Run = EXTRACT_RUN, url: str | None = None
+) -> DataFrame:
+    """Load last night's lookup into the database in full, then send only tonight's differences, and read it back."""
+    sources, night_before = raw_tables(spark, data_dir), run.nights_before(1)
+    (database, before), rows = run_together(
+        spark,
+        lambda: _loaded_database(spark, night_before.visible(sources), night_before, url),
+        lambda: written(_served_rows(run.visible(sources), run), "database-export"),
+    )
+    quarantine = Workspace.scratch(spark, "database").overlong_rows(ORDERS)
+    database.apply_delta(before, database.live_build(), rows, run.new_build_id(), quarantine)
+    return database.read(rows.schema)
+
+
+def serving_database_answers(
+    spark: SparkSession, data_dir: str, run: Run = EXTRACT_RUN, url: str | None = None
+) -> DataFrame:
+    """Load the serving database, and answer all requests by order key from it alone, as JSON."""
+    database, _ = _loaded_database(spark, raw_tables(spark, data_dir), run, url)
+    return database.answer(read_table(spark, data_dir, "lookup_requests"))
+
+
 def scheduled_daily_runs(spark: SparkSession, data_dir: str, run: Run = EXTRACT_RUN, nights: int = 3) -> DataFrame:
     """Do the scheduled runs of the last few nights, each over the rows landed by then, and read the run log."""
     workspace, sources = Workspace.scratch(spark, "schedule"), raw_tables(spark, data_dir)
@@ -60,8 +81,8 @@ def scheduled_daily_runs(spark: SparkSession, data_dir: str, run: Run = EXTRACT_
         total("open_ticket_count").alias("open_tickets"),
     ]
     for night in run.last_nights(nights):
-        run_and_log(workspace, ORDERS, night.visible(sources), night, measures)
-    return workspace.run_log(ORDERS).read()
+        run_and_log(workspace, ORDERS_WITHOUT_DROP_GATES, night.visible(sources), night, measures)
+    return workspace.run_log(ORDERS).read().drop("live_run_date", "gate", "gate_columns")
 
 
 def export_parquet_shards(
@@ -96,27 +117,36 @@ def serving_key_layout(spark: SparkSession, data_dir: str, run: Run = EXTRACT_RU
 
 def order_point_lookup(spark: SparkSession, data_dir: str, run: Run = EXTRACT_RUN) -> DataFrame:
     """Publish the lookup and answer all requests by order key from it."""
-    requests, published = _requests_and_published(spark, data_dir, run)
-    return reads.answer_requests(requests, published, ORDERS.key)
+    return reads.answer_requests(*_requests_and_published(spark, data_dir, run))
 
 
 def customer_orders_lookup(spark: SparkSession, data_dir: str, run: Run = EXTRACT_RUN) -> DataFrame:
     """Publish the lookup and answer all requests for a customer's orders from it."""
-    requests, published = _requests_and_published(spark, data_dir, run)
-    return reads.rows_of_requested(requests, published, "customer_id", ORDERS.key)
+    requests, live = _requests_and_published(spark, data_dir, run)
+    return reads.rows_of_requested(requests, live.read(), "customer_id", ORDERS.key)
 
 
 def lookup_json_payloads(spark: SparkSession, data_dir: str, run: Run = EXTRACT_RUN) -> DataFrame:
     """Render every served row as the JSON document that an application gets for its key."""
-    return reads.lookup_json(_served_rows(spark, data_dir, run), ORDERS.key)
+    return reads.lookup_json(_served_rows(raw_tables(spark, data_dir), run), ORDERS.key)
 
 
-def _served_rows(spark: SparkSession, data_dir: str, run: Run) -> DataFrame:
-    lookup, _ = gated_lookup(ORDERS, raw_tables(spark, data_dir), run)
+def _loaded_database(
+    spark: SparkSession, sources: Tables, run: Run, url: str | None
+) -> tuple[ServingDatabase, DataFrame]:
+    url = url or spark.conf.get(DATABASE_URL_SETTING, None) or Sqlite.scratch_url(spark)
+    database = ServingDatabase(spark, ORDERS.name, ORDERS.key, replace(ORDERS.serving, database_url=url))
+    served = written(_served_rows(sources, run), "database-export")
+    database.publish(served, Workspace.scratch(spark, "database").overlong_rows(ORDERS), run.new_build_id())
+    return database, served
+
+
+def _served_rows(sources: Tables, run: Run) -> DataFrame:
+    lookup, _ = gated_lookup(ORDERS, sources, run)
     return conform_to_serving(lookup, ORDERS.serving.types)
 
 
-def _requests_and_published(spark: SparkSession, data_dir: str, run: Run) -> tuple[DataFrame, DataFrame]:
+def _requests_and_published(spark: SparkSession, data_dir: str, run: Run) -> tuple[DataFrame, LiveTable]:
     tables = read_tables(spark, data_dir, [*ORDERS.sources, "lookup_requests"])
     live = publish_directly(Workspace.scratch(spark, "requests"), ORDERS, tables, run)
-    return tables["lookup_requests"], live.read()
+    return tables["lookup_requests"], live

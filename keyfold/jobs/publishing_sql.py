@@ -1,14 +1,32 @@
 """What the publishing jobs return, in DuckDB's SQL."""
 
-from keyfold.jobs.shared_sql import LOOKUP_SQL, MAX_LENGTHS, ORDER_REQUESTS_SQL, night_sql, served_sql, union_sql
+from keyfold.jobs.shared_sql import (
+    LOOKUP_SQL,
+    LOOKUP_VALUES,
+    MAX_LENGTHS,
+    ORDER_REQUESTS_SQL,
+    night_sql,
+    served_sql,
+    union_sql,
+)
 
 SERVED_LOOKUP_SQL = served_sql(LOOKUP_SQL)
 
 EXPORTED_LOOKUP_SQL = LOOKUP_SQL
 
-DATABASE_ROWS_SQL = f"""
-FROM ({SERVED_LOOKUP_SQL})
-WHERE {" AND ".join(f"coalesce(length({name}), 0) <= {limit}" for name, limit in MAX_LENGTHS.items())}"""
+
+def fitting_sql(lookup: str) -> str:
+    """The served rows whose texts the database can hold."""
+    fits = " AND ".join(f"coalesce(length({name}), 0) <= {limit}" for name, limit in MAX_LENGTHS.items())
+    return f"FROM ({served_sql(lookup)}) WHERE {fits}"
+
+
+DATABASE_ROWS_SQL = fitting_sql(LOOKUP_SQL)
+
+DATABASE_AFTER_DELTA_SQL = f"""
+SELECT tonight.* REPLACE (coalesce(unchanged._loaded_at, tonight._loaded_at) AS _loaded_at)
+FROM ({fitting_sql(night_sql("2026-07-01"))}) tonight LEFT JOIN ({fitting_sql(night_sql("2026-06-30"))}) unchanged
+ON {" AND ".join(f"(tonight.{name} IS NOT DISTINCT FROM unchanged.{name})" for name in ("order_id", *LOOKUP_VALUES))}"""
 
 _NIGHTS = union_sql(
     f"""SELECT DATE '{night}' AS run_date, count(*) AS row_count, count(item_count) AS with_items,

@@ -32,6 +32,16 @@ def enrich_by_entity_key(rows: DataFrame, other: DataFrame, key: str) -> DataFra
     return rows.join(other, key, "left")
 
 
+def limited_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop rows whose key is not ``wanted`` where that needs no shuffle. Use it before a join that would drop them.
+
+    Spark applies keys that it can broadcast below any aggregate by that key, straight after the scan. With more keys
+    the rows stay as they are, so that hot keys are still reduced before they are shuffled.
+    """
+    keys = wanted.select(key)
+    return rows.join(keys, key, "left_semi").select(*rows.columns) if fits_broadcast(keys) else rows
+
+
 def enrich_by_foreign_key(
     rows: DataFrame,
     other: DataFrame,

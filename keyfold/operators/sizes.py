@@ -12,13 +12,22 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether everything that ``rows`` is computed from is, taken together, within that threshold."""
+    return input_bytes(rows) <= _threshold(rows)
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The estimated size of everything that ``rows`` is computed from."""
     inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(_estimated_bytes(inputs.apply(place)) for place in range(inputs.size())) <= _threshold(rows)
+    return sum(_estimated_bytes(inputs.apply(place)) for place in range(inputs.size()))
 
 
 def written_if_large(rows: DataFrame, label: str) -> DataFrame:
     """For rows that a plan reads several times: recomputing a small table costs less than writing it."""
-    return rows if is_small(rows) else written(rows, label)
+    return rows if is_small(rows) or _is_stored(rows) else written(rows, label)
+
+
+def _is_stored(rows: DataFrame) -> bool:
+    return rows._jdf.queryExecution().optimizedPlan().children().isEmpty()
 
 
 def _estimated_bytes(plan) -> int:

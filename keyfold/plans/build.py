@@ -1,18 +1,26 @@
 """Phase two: replace the domain tables, gate the driving one, and only then replace the lookup."""
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from keyfold.operators.sizes import is_small
+from keyfold.errors import QualityError
+from keyfold.operators.sizes import input_bytes, written_if_large
 from keyfold.plans.division import Division
 from keyfold.plans.preflight import declared_rows
 from keyfold.plans.workspace import Workspace
-from keyfold.quality.gates import require_quality, require_volume
+from keyfold.quality.gates import require_fill_rates, require_quality, require_volume
 from keyfold.run import Run, Tables
+from keyfold.serving.conform import conform_to_serving
 from keyfold.session import map_together, run_together
 from keyfold.storage.versioned import Version
 
+SOURCE_BYTES_PER_BUCKET = 512 << 20
+
+# The most that Spark allows by default.
+MAX_BUCKETS = 100_000
+
 
 def refresh_domain(workspace: Workspace, division: Division, name: str, sources: Tables, run: Run) -> DataFrame:
     """Check a domain against its declaration, replace its table, and return the written rows."""
@@ -24,7 +32,8 @@ def build(workspace: Workspace, division: Division, sources: Tables, run: Run) -
     """Build a division's lookup table. A failed gate raises QualityError and leaves the old one in place.
 
     Gate and join both read the written domains, so the rows that passed are the rows that are assembled.
-    The returned version records ``driving_rows``, against which the served table is later reconciled.
+    The returned version records its ``build_id``, and the ``driving_rows`` against which the served table is later
+    reconciled. Drops are measured against the live table, so a blocked night never becomes the baseline.
     """
     spark, lookup = workspace.spark, workspace.lookup(division)
     refresh = partial(_refresh_for_joining, workspace, division, sources=sources, run=run)
@@ -42,11 +51,22 @@ def build(workspace: Workspace, division: Division, sources: Tables, run: Run) -
         enrichments = refresh_enrichments(scope=driving.select(division.key))
     else:
         (driving, driving_rows), enrichments = run_together(spark, refresh_and_gate_driving, refresh_enrichments)
-    if division.max_drop is not None and (previous := lookup.current()):
-        require_volume(previous.facts["driving_rows"], driving_rows, division.max_drop)
-
-    domains = {division.driving_domain: driving, **enrichments}
-    built = lookup.replace(division.lookup(domains, run), run_id=run.run_id, driving_rows=driving_rows)
+    live = workspace.live(division).table
+    baseline = live.current()
+    if baseline and division.max_drop is not None:
+        require_volume(baseline.rows, driving_rows, division.max_drop)
+
+    rows = division.lookup({division.driving_domain: driving, **enrichments}, run)
+    part = lookup.write_part(rows)
+    if baseline and baseline.rows and division.max_fill_drop is not None:
+        served = conform_to_serving(lookup.read_parts([part], rows.schema), division.serving.types)
+        try:
+            require_fill_rates(live.read(baseline), served, division.max_fill_drop)
+        except QualityError:
+            lookup.abandon(part)
+            raise
+    facts = {"run_id": run.run_id, "build_id": run.new_build_id(), "driving_rows": driving_rows}
+    built = lookup.commit(Version(rows.schema, [part], facts))
     if division.dated_snapshots:
         workspace.snapshots(division).store(run.run_date, lookup.read(built))
     return built
@@ -55,7 +75,7 @@ def build(workspace: Workspace, division: Division, sources: Tables, run: Run) -
 def _refresh_for_joining(
     workspace: Workspace, division: Division, name: str, sources: Tables, run: Run, scope: DataFrame | None = None
 ) -> DataFrame:
-    """Write a domain. One on the entity key is cut down to any ``scope`` and, if it is large, bucketed.
+    """Write a domain. One on the entity key is cut down to any ``scope`` and bucketed if so configured.
 
     Spark applies a scope that is small enough to broadcast before the source is collapsed. The buckets spare
     the gate and the join another shuffle.
@@ -64,19 +84,24 @@ def _refresh_for_joining(
     on_entity_key = rows.columns[0] == division.key
     if on_entity_key and scope is not None:
         rows = rows.join(scope, division.key, "left_semi")
-    if on_entity_key and division.bucket_domains and not is_small(rows):
-        part = table.write_buckets(rows, [division.key])
+    if on_entity_key and division.bucket_domains:
+        part = table.write_buckets(rows, [division.key], _bucket_count(workspace, sources))
         table.commit(Version(rows.schema, [part], {"run_id": run.run_id}))
         return table.read_in_buckets(part, rows.schema)
     return table.read(table.replace(rows, run_id=run.run_id))
 
 
+def _bucket_count(workspace: Workspace, sources: Tables) -> int:
+    """The number of shuffle partitions, which costs no further shuffle, unless the largest source needs more."""
+    needed = math.ceil(max(map(input_bytes, sources.values())) / SOURCE_BYTES_PER_BUCKET)
+    return min(max(int(workspace.spark.conf.get("spark.sql.shuffle.partitions")), needed), MAX_BUCKETS)
+
+
 def gated_lookup(division: Division, sources: Tables, run: Run) -> tuple[DataFrame, int]:
     """Gate the driving domain, and return the unevaluated lookup and its number of entities.
 
     For a caller that writes the lookup once and has no use for domain tables.
     """
-    domains = division.domain_rows(sources, run)
-    driving = domains[division.driving_domain]
+    driving = written_if_large(division.domains[division.driving_domain].query(sources, run), "driving")
     row_count = require_quality(driving, division.key, division.min_rows, division.allow_duplicate_keys)
-    return division.lookup(domains, run), row_count
+    return division.assemble(sources, run, driving), row_count

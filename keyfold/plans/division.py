@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 
 from keyfold.errors import ConfigError
 from keyfold.functions.times import timestamp_literal
-from keyfold.operators.joins import enrich_by_entity_key, enrich_by_foreign_key
+from keyfold.operators.joins import enrich_by_entity_key, enrich_by_foreign_key, limited_to
 from keyfold.operators.rows import drop_null_keys, project_and_stamp
+from keyfold.operators.sizes import is_small, written_if_large
 from keyfold.run import Run, Tables
 from keyfold.serving.settings import Serving
 
@@ -84,10 +85,10 @@ class JoinedLookup:
 class Division:
     """One entity type. The driving domain decides which entities exist; the others only add columns.
 
-    The gate wants ``min_rows`` driving rows with unique keys and, if ``max_drop`` is set, no fall of that share
-    since the last build. ``bucket_domains`` needs the right to create tables in the session's catalog. With
-    ``trim_domains`` the domains on the entity key keep only the driving domain's entities. With
-    ``dated_snapshots`` every build is also kept under its run date.
+    The gate wants ``min_rows`` driving rows with unique keys. Against the live table, the rows must not fall by the
+    share ``max_drop``, nor any column's fill rate by ``max_fill_drop``, if those are set. ``bucket_domains`` needs the
+    right to create tables in the session's catalog. With ``trim_domains`` the domains on the entity key keep only the
+    driving domain's entities. With ``dated_snapshots`` every build is also kept under its run date.
     """
 
     name: str
@@ -99,7 +100,8 @@ class Division:
     min_rows: int = 1
     allow_duplicate_keys: bool = False
     max_drop: float | None = None
-    bucket_domains: bool = True
+    max_fill_drop: float | None = None
+    bucket_domains: bool = False
     trim_domains: bool = False
     dated_snapshots: bool = False
     serving: Serving = Serving()
@@ -112,6 +114,16 @@ class Division:
         """All domains as unevaluated DataFrames."""
         return {name: domain.query(sources, run) for name, domain in self.domains.items()}
 
-    def assemble(self, sources: Tables, run: Run) -> DataFrame:
-        """The lookup as a single unevaluated plan over the sources: nothing is gated or written."""
-        return self.lookup(self.domain_rows(sources, run), run)
+    def assemble(self, sources: Tables, run: Run, driving: DataFrame | None = None) -> DataFrame:
+        """The unevaluated lookup, with no gate and no domain tables. ``driving`` stands in for the driving domain.
+
+        A large driving domain is computed once. If its keys then prove few enough to broadcast, the other sources are
+        cut down to them before they are collapsed.
+        """
+        domains = self.domain_rows(sources, run)
+        driving = domains[self.driving_domain] if driving is None else driving
+        if isinstance(self.lookup, JoinedLookup) and not all(map(is_small, domains.values())):
+            driving = written_if_large(driving, "driving")
+            for each in self.lookup.enrichments:
+                domains[each.domain] = limited_to(domains[each.domain], driving, each.key)
+        return self.lookup(domains | {self.driving_domain: driving}, run)

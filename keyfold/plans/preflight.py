@@ -1,5 +1,6 @@
 """Phase one: find broken queries and stale declarations with Spark's analyzer, before any row is read."""
 
+import logging
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -11,7 +12,11 @@ from pyspark.sql.types import StructType
 from keyfold.errors import PreflightError
 from keyfold.operators.rows import LOADED_AT, match_columns
 from keyfold.plans.division import Division, JoinedLookup, Query
+from keyfold.quality.contracts import changed_by_cast, require_lossless, retyped_columns
 from keyfold.run import Run, Tables
+from keyfold.session import written
+
+log = logging.getLogger(__name__)
 
 CHECKS = ("contract", "dry_run", "drift", "coverage")
 
@@ -32,27 +37,48 @@ class Finding:
         return f"{self.check} check failed for {self.domain or 'the lookup'}: {self.detail}"
 
 
-def preflight(division: Division, sources: Tables, run: Run) -> None:
-    """Raise PreflightError, listing every finding, unless the division is sound."""
+def preflight(division: Division, sources: Tables, run: Run) -> list[str]:
+    """Raise PreflightError, listing every finding, unless the division is sound.
+
+    Return and log the columns whose type differs from the declared one. The build will check their values.
+    """
     findings = inspect_division(division, sources, run)
     if findings:
         raise PreflightError(f"division {division.name}: " + "; ".join(map(str, findings)))
+    remarks = [
+        f"{name}.{column} is {produced} but declared {declared}"
+        for name, rows in division.domain_rows(sources, run).items()
+        for column, (produced, declared) in retyped_columns(rows.schema, _declared(division, name)).items()
+    ]
+    for remark in remarks:
+        log.warning("division %s: %s", division.name, remark)
+    return remarks
 
 
 def inspect_division(division: Division, sources: Tables, run: Run) -> list[Finding]:
     """All findings, in the order of ``CHECKS``. The lookup is examined only once every domain is sound."""
     results = {name: _resolve_domain(division, name, sources, run) for name in division.domains}
     findings = [result for result in results.values() if isinstance(result, Finding)]
-    findings = findings or _lookup_findings(division, results, run)
+    if not findings:
+        domains = {name: match_columns(rows, _declared(division, name)) for name, rows in results.items()}
+        findings = _lookup_findings(division, domains, run)
     return sorted(findings, key=lambda finding: CHECKS.index(finding.check))
 
 
 def declared_rows(division: Division, name: str, sources: Tables, run: Run) -> DataFrame:
-    """A domain's rows in its declared column order and types; PreflightError if they cannot be had."""
-    result = _resolve_domain(division, name, sources, run)
-    if isinstance(result, Finding):
-        raise PreflightError(f"division {division.name}: {result}")
-    return result
+    """A domain's rows in its declared column order and types.
+
+    Other columns than the declared ones raise PreflightError. Where a type differs, all values are checked, and one
+    that the conversion would change raises QualityError.
+    """
+    rows = _resolve_domain(division, name, sources, run)
+    if isinstance(rows, Finding):
+        raise PreflightError(f"division {division.name}: {rows}")
+    declared = _declared(division, name)
+    if retyped_columns(rows.schema, declared):
+        rows = written(rows, name)
+        require_lossless(rows, declared, declared.names[0], f"domain {name}")
+    return match_columns(rows, declared)
 
 
 def wired_columns(lookup: Query, domains: Tables, run: Run) -> dict[str, set[str]]:
@@ -82,12 +108,16 @@ def _stand_in(rows: DataFrame) -> DataFrame:
     return match_columns(rows.sparkSession.range(0).drop("id"), rows.schema)
 
 
+def _declared(division: Division, name: str) -> StructType:
+    return StructType.fromDDL(division.domains[name].schema)
+
+
 def _resolve_domain(division: Division, name: str, sources: Tables, run: Run) -> DataFrame | Finding:
     domain = division.domains[name]
     if domain.schema is None:
         return Finding("contract", name, "no schema is declared")
     try:
-        declared = StructType.fromDDL(domain.schema)
+        declared = _declared(division, name)
     except AnalysisException as error:
         return Finding("contract", name, _reason(error))
     try:
@@ -96,7 +126,9 @@ def _resolve_domain(division: Division, name: str, sources: Tables, run: Run) ->
         drifted = sorted((produced - promised) + (promised - produced))
         if drifted:
             return Finding("drift", name, f"query and declaration disagree on {', '.join(drifted)}", drifted)
-        return match_columns(rows, declared)
+        for column in retyped_columns(rows.schema, declared):
+            rows.where(changed_by_cast(column, rows.schema[column].dataType, declared[column].dataType))
+        return rows
     except _UNRESOLVED as error:
         return Finding("dry_run", name, _reason(error))
 

@@ -54,6 +54,9 @@ class Workspace:
     def progress(self, division: Division, run: Run) -> Progress:
         return Progress(self.spark, self._folder(division, f"runs/{run.run_id}"))
 
+    def handover_progress(self, division: Division, build_id: str) -> Progress:
+        return Progress(self.spark, self._folder(division, f"handovers/{build_id}"))
+
     def overlong_rows(self, division: Division) -> VersionedTable:
         return VersionedTable(self.spark, self._folder(division, "overlong_rows"))
 
@@ -62,7 +65,9 @@ class Workspace:
 
     def live(self, division: Division) -> LiveTable:
         root, serving = f"{self.paths.serving}/{division.name}", division.serving
-        return LiveTable(self.spark, root, division.key, serving.indexed_columns, serving.rows_per_shard)
+        return LiveTable(
+            self.spark, root, division.key, serving.indexed_columns, serving.rows_per_shard, serving.table_name
+        )
 
     def database(self, division: Division) -> ServingDatabase:
         return ServingDatabase(self.spark, division.name, division.key, division.serving)

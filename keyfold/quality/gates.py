@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from keyfold.errors import DuplicateKeyWarning, QualityError, ReconciliationWarning
 from keyfold.operators.reports import measure_each, total
 from keyfold.operators.rows import union_labelled
-from keyfold.session import written
+from keyfold.session import run_together, written
 
 # The gate's verdicts. Monitoring matches on these exact texts.
 PASSED = "PASS"
@@ -43,7 +43,14 @@ def require_quality(rows: DataFrame, key: str, min_rows: int, allow_duplicates:
     if report.dq_status == PASSED or (allow_duplicates and report.passed_allowing_duplicates):
         return report.row_count
     found = f"{report.row_count} rows with {report.distinct_keys} distinct keys; the minimum is {min_rows}"
-    raise QualityError(f"{report.dq_status} ({found})", report.row_count)
+    gate = "too_few_rows" if report.dq_status == TOO_FEW_ROWS else "duplicate_keys"
+    raise QualityError(f"{report.dq_status} ({found})", report.row_count, gate)
+
+
+def require_min_rows(row_count: int, min_rows: int) -> None:
+    """The gate for a table whose size is known and whose keys cannot repeat."""
+    if row_count < min_rows:
+        raise QualityError(f"{TOO_FEW_ROWS} ({row_count} rows; the minimum is {min_rows})", row_count, "too_few_rows")
 
 
 def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -67,7 +74,8 @@ def require_unique_keys(rows: DataFrame, keys: Sequence[str], allow_nulls: bool
     refused = f"count > 1 AND NOT ({keyless})" if allow_nulls else f"count > 1 OR {keyless}"
     offending = rows.groupBy(*keys).count().where(refused).count()
     if offending:
-        raise QualityError(f"{offending} values of {', '.join(keys)} repeat or are null; do not export")
+        message = f"{offending} values of {', '.join(keys)} repeat or are null; do not export"
+        raise QualityError(message, gate="duplicate_keys")
 
 
 def has_collapsed(previous_rows: Count, current_rows: Count, max_drop: float):
@@ -87,10 +95,10 @@ def gate_volume_drop(counts: DataFrame, max_drop: float) -> DataFrame:
 
 
 def require_volume(previous_rows: int, current_rows: int, max_drop: float) -> None:
-    """Raise QualityError if the row count has collapsed since the previous build."""
+    """Raise QualityError if the row count has collapsed."""
     if has_collapsed(previous_rows, current_rows, max_drop):
         message = f"the row count fell from {previous_rows} to {current_rows}, by {max_drop:.0%} or more"
-        raise QualityError(message, current_rows)
+        raise QualityError(message, current_rows, "volume_drop")
 
 
 def gate_fill_rates(previous: DataFrame, current: DataFrame, max_drop: float) -> DataFrame:
@@ -108,6 +116,20 @@ def gate_fill_rates(previous: DataFrame, current: DataFrame, max_drop: float) ->
     return both.withColumn("passed", ~F.coalesce(collapsed, F.lit(False)))
 
 
+def require_fill_rates(previous: DataFrame, current: DataFrame, max_drop: float) -> None:
+    """Raise QualityError if the share of rows that any common column fills has collapsed."""
+    columns = [name for name in current.columns if name in previous.columns]
+    counts = (rows.agg(F.count("*"), *map(F.count, columns)).first for rows in (previous, current))
+    (previous_rows, *before), (current_rows, *now) = run_together(current.sparkSession, *counts)
+    fallen = {
+        name: f"{name} from {was} of {previous_rows} rows to {filled} of {current_rows}"
+        for name, was, filled in zip(columns, before, now)
+        if has_collapsed(was * current_rows, filled * previous_rows, max_drop)
+    }
+    if fallen:
+        raise QualityError(f"filled values fell: {'; '.join(fallen.values())}", current_rows, "fill_drop", list(fallen))
+
+
 def within_tolerance(expected_rows: Count, served_rows: Count, tolerance: float):
     """Whether two counts differ by at most the share ``tolerance``. Nothing is held against an expected 0."""
     allowed = expected_rows * Decimal(str(tolerance))

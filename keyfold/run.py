@@ -1,5 +1,6 @@
 """The identity and parameters of one refresh."""
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
@@ -16,8 +17,8 @@ Tables = Mapping[str, DataFrame]
 class Run:
     """The parameters of one refresh. Nothing reads the clock, so a run can be repeated exactly.
 
-    Runs with the same ``run_id`` are one run: starting it again resumes it. A new ``label`` makes a new run
-    for the same day.
+    Starting a run again resumes it if it stopped while publishing, and otherwise builds it anew. A ``label`` tells
+    runs of one day apart.
     """
 
     run_date: date
@@ -28,6 +29,10 @@ class Run:
     def run_id(self) -> str:
         return f"{self.run_date}-{self.window_days}d" + (f"-{self.label}" if self.label else "")
 
+    def new_build_id(self) -> str:
+        """A name for the rows of one build. Building the same run again gives other rows, and so another name."""
+        return f"{self.run_id}-{uuid.uuid4().hex[:12]}"
+
     @property
     def loaded_at(self) -> datetime:
         return run_start(self.run_date)

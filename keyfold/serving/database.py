@@ -1,34 +1,38 @@
 """Publishing a lookup to a relational database, for applications that need answers in milliseconds.
 
 Spark's tasks load a staging table, a few at a time. Indexes are built after the load, which is far cheaper
-than maintaining them during it, and one transaction of renames makes the table live.
+than maintaining them during it, and one transaction of renames makes the table live. The same transaction
+notes which build each table now holds.
 """
 
-import hashlib
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from keyfold.errors import ConfigError, StateError
+from keyfold.errors import ConfigError, StateError, UnknownColumnError
+from keyfold.operators.diff import changed_rows
+from keyfold.operators.rows import LOADED_AT
 from keyfold.quality.gates import require_unique_keys, warn_on_mismatch
-from keyfold.serving.conform import overlong_columns
+from keyfold.serving.conform import overlong_columns, too_long
 from keyfold.serving.live import GENERATIONS
+from keyfold.serving.reads import REQUEST_ID, distinct_requests, join_answers, lookup_json
 from keyfold.serving.settings import Index, Serving
-from keyfold.session import run_together
-from keyfold.sources.connector import Connector
+from keyfold.session import run_together, written
+from keyfold.sources.connector import Connector, sql_text
 from keyfold.sources.jdbc import Derby, Jdbc
 from keyfold.sources.sqlite import Sqlite
 from keyfold.storage.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
-LOAD_ATTEMPTS = 3
+ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -38,12 +42,30 @@ class DatabaseLoad:
     reconciled: bool
 
 
+@dataclass(frozen=True)
+class DeltaLoad(DatabaseLoad):
+    inserted: int
+    updated: int
+    deleted: int
+
+
+class Held(NamedTuple):
+    """The build whose rows a table holds, and their schema in DDL."""
+
+    build_id: str
+    schema: str
+
+
 def table_name(division: str, generation: str = "live") -> str:
     return f"{division}_{generation}"
 
 
 class ServingDatabase:
-    """The tables ``NAME_live``, ``NAME_old`` and ``NAME_old_old`` at ``serving.database_url``."""
+    """The tables ``NAME_live``, ``NAME_old`` and ``NAME_old_old`` at ``serving.database_url``.
+
+    Rows with overlong text go to a ``quarantine`` whole; nothing is ever cut. Rows to be loaded are read several
+    times, the last by the few permitted writers, so pass stored tables.
+    """
 
     def __init__(self, spark: SparkSession, name: str, key: str, serving: Serving):
         self.spark = spark
@@ -51,84 +73,180 @@ class ServingDatabase:
         self.serving = serving
         self.connector = _connect(spark, key, serving)
         self.staging = table_name(name, "staging")
-        self.published_runs = table_name(name, "runs")
+        self.outdated_keys = table_name(name, "outdated")
+        self.builds = table_name(name, "builds")
         self.tables = {generation: table_name(name, generation) for generation in GENERATIONS}
 
-    def publish(self, rows: DataFrame, quarantine: VersionedTable, run_id: str) -> DatabaseLoad:
-        """Load, index and swap. Rows with overlong text go to ``quarantine`` whole; nothing is ever cut.
+    def held(self) -> dict[str, Held]:
+        """What each generation holds, the live one first."""
+        if not self.connector.exists(self.builds):
+            return {}
+        rows = self.connector.texts(f'SELECT * FROM "{self.builds}"')
+        noted = {generation: Held(*rest) for generation, *rest in rows}
+        return {generation: noted[generation] for generation in GENERATIONS if generation in noted}
 
-        The swap's transaction notes ``run_id``, so a retried run cannot rotate the backups twice. ``rows`` is
-        read several times, the last by the few permitted writers, so pass a stored table.
-        """
-        judged = rows.withColumn("overlong_columns", overlong_columns(self.serving.max_lengths))
-        fits = F.col("overlong_columns") == ""
-        _, all_rows, set_aside = run_together(
-            self.spark,
-            lambda: require_unique_keys(rows, [self.key]),
-            rows.count,
-            lambda: quarantine.replace(judged.where(~fits)).rows,
-        )
-        if not self.has_published(run_id):
-            self._load_staging(judged.where(fits).select(*rows.columns), all_rows - set_aside)
-            indexes = [Index([self.key], unique=True), *self.serving.indexes]
-            self.connector.execute([self._index_statement(index, rows.schema) for index in indexes])
-            self.connector.execute(self._shift([self.staging, *self.tables.values()]) + self._note(run_id))
+    def live_build(self) -> str | None:
+        live = self.held().get("live")
+        return live and live.build_id
 
-        loaded_rows = self.connector.count(self.tables["live"])
-        return DatabaseLoad(loaded_rows, set_aside, warn_on_mismatch(all_rows, loaded_rows, self.serving.tolerance))
+    def publish(self, rows: DataFrame, quarantine: VersionedTable, build_id: str, backup: bool = True) -> DatabaseLoad:
+        """Load, index and swap, unless this build is live already. Without ``backup`` the old live table is dropped."""
+        all_rows, set_aside = self._screen(rows, quarantine)
+        if self.live_build() != build_id:
+            self._load(self.staging, self._fitting(rows), all_rows - set_aside, self.serving.indexes)
+            moved = GENERATIONS if backup else GENERATIONS[:1]
+            self.connector.execute(self._shift(["staging", *moved], staging=Held(build_id, rows.schema.toDDL())))
+        return DatabaseLoad(*self._reconcile(all_rows, set_aside))
+
+    def apply_delta(
+        self, before: DataFrame, before_id: str, rows: DataFrame, build_id: str, quarantine: VersionedTable
+    ) -> DeltaLoad:
+        """Turn the live table from one build into the next, in one transaction, by sending only what differs.
 
-    def has_published(self, run_id: str) -> bool:
-        """Whether this run's table was ever swapped live."""
-        runs = self.published_runs
-        return self.connector.exists(runs) and self.connector.count(runs, f"run_digest = '{_digest(run_id)}'") > 0
+        Unchanged rows keep their ``_loaded_at``, and no backup is made. Repeating it changes nothing, and a database
+        that holds neither build is refused.
+        """
+        live_build, counts = self.live_build(), {}
+        if live_build not in (before_id, build_id):
+            raise StateError(f"{self.tables['live']} holds the build {live_build}, not {before_id}; load it in full")
+        all_rows, set_aside = self._screen(rows, quarantine)
+        if live_build != build_id:
+            changes = written(changed_rows(self._fitting(before), self._fitting(rows), self.key, [LOADED_AT]), "delta")
+            counts = dict(changes.groupBy("change_kind").count().collect())
+            self._send_changes(changes, Held(build_id, rows.schema.toDDL()), rows.schema)
+        numbers = [counts.get(kind, 0) for kind in ("added", "changed", "removed")]
+        log.info("%s: %d rows inserted, %d updated and %d deleted", self.tables["live"], *numbers)
+        return DeltaLoad(*self._reconcile(all_rows, set_aside), *numbers)
 
     def roll_back(self) -> None:
         """Make the previous table live again, in one transaction."""
         if not self.connector.exists(self.tables["old"]):
             raise StateError(f"{self.tables['live']} has no predecessor")
-        self.connector.execute(self._shift(list(reversed(self.tables.values()))))
+        self.connector.execute(self._shift(GENERATIONS[::-1]))
+
+    def restore(self, rows: DataFrame, quarantine: VersionedTable, build_id: str) -> None:
+        """Make an earlier build live again: from the backup if that is the one, and else by loading its ``rows``."""
+        backup = self.held().get("old")
+        if backup and backup.build_id == build_id:
+            self.roll_back()
+        else:
+            self.publish(rows, quarantine, build_id, backup=False)
 
     def read(self, schema: StructType, generation: str = "live") -> DataFrame:
         """A generation as the database holds it, to check a load. Do not publish while this is being read."""
         return self.connector.read(self.spark, self.tables[generation], schema)
 
-    def _load_staging(self, rows: DataFrame, expected_rows: int) -> None:
+    def answer(self, requests: DataFrame) -> DataFrame:
+        """One row per request that names a key: whether it was ``found``, and the JSON ``payload`` if so.
+
+        Each distinct key is asked for once, through the index. If a publish comes in between, all are asked again.
+        """
+        asked = distinct_requests(requests, self.key)
+        for _ in range(ATTEMPTS):
+            build_id = self.live_build()
+            documents = written(self._documents(asked.select(self.key).distinct()), "answers")
+            if self.live_build() == build_id:
+                return join_answers(asked, documents, self.key).select(REQUEST_ID, self.key, "found", "payload")
+        raise StateError(f"{self.tables['live']} kept changing while it was read")
+
+    def find_json(self, column: str, value: object) -> Iterator[str]:
+        """The live rows with exactly this value, as JSON documents."""
+        schema = self._live_schema()
+        if column not in schema.names:
+            raise UnknownColumnError(f"{self.tables['live']} has no column {column}")
+        typed = F.lit(value).try_cast(schema[column].dataType)
+        wanted = self.spark.range(1, numPartitions=1).select(typed.alias(column))
+        return (row.payload for row in self._documents(wanted.dropna()).toLocalIterator())
+
+    def _documents(self, wanted: DataFrame) -> DataFrame:
+        [column] = wanted.columns
+        if column in self.serving.max_lengths:
+            wanted = wanted.where(~too_long(column, self.serving.max_lengths[column]))
+        return lookup_json(self.connector.fetch(wanted, self.tables["live"], self._live_schema()), self.key)
+
+    def _live_schema(self) -> StructType:
+        live = self.held().get("live")
+        if live is None:
+            raise StateError(f"nothing has been published to {self.tables['live']}")
+        return StructType.fromDDL(live.schema)
+
+    def _fitting(self, rows: DataFrame) -> DataFrame:
+        return rows.where(overlong_columns(self.serving.max_lengths) == "")
+
+    def _screen(self, rows: DataFrame, quarantine: VersionedTable) -> list[int]:
+        """Refuse repeated keys and set overlong rows aside. Return the number of all rows and of those."""
+        judged = rows.withColumn("overlong_columns", overlong_columns(self.serving.max_lengths))
+        _, *counts = run_together(
+            self.spark,
+            lambda: require_unique_keys(rows, [self.key]),
+            rows.count,
+            lambda: quarantine.replace(judged.where("overlong_columns != ''")).rows,
+        )
+        return counts
+
+    def _reconcile(self, all_rows: int, set_aside: int) -> tuple[int, int, bool]:
+        loaded_rows = self.connector.count(self.tables["live"])
+        return loaded_rows, set_aside, warn_on_mismatch(all_rows, loaded_rows, self.serving.tolerance)
+
+    def _load(self, table: str, rows: DataFrame, expected_rows: int, indexes: Sequence[Index] = ()) -> None:
         """A writer that is lost after a commit is run again, and doubles those rows. Then start afresh."""
-        create = f'CREATE TABLE "{self.staging}" ({", ".join(self.connector.column_definitions(rows.schema))})'
-        for _ in range(LOAD_ATTEMPTS):
-            stale = [f'DROP TABLE "{self.staging}"'] if self.connector.exists(self.staging) else []
+        create = f'CREATE TABLE "{table}" ({", ".join(self.connector.column_definitions(rows.schema))})'
+        for _ in range(ATTEMPTS):
+            stale = [f'DROP TABLE "{table}"'] if self.connector.exists(table) else []
             self.connector.execute([*stale, create])
-            self.connector.insert(rows, self.staging)
-            staged_rows = self.connector.count(self.staging)
+            self.connector.insert(rows, table)
+            staged_rows = self.connector.count(table)
             if staged_rows == expected_rows:
+                indexes = [Index([self.key], unique=True), *indexes]
+                self.connector.execute([self._index_statement(table, index, rows.schema) for index in indexes])
                 return
-            log.warning("%s holds %d rows instead of %d", self.staging, staged_rows, expected_rows)
-        raise StateError(f"{self.staging} could not be loaded with exactly {expected_rows} rows")
+            log.warning("%s holds %d rows instead of %d", table, staged_rows, expected_rows)
+        raise StateError(f"{table} could not be loaded with exactly {expected_rows} rows")
+
+    def _send_changes(self, changes: DataFrame, after: Held, schema: StructType) -> None:
+        arriving = changes.where("change_kind != 'removed'").select(*schema.names)
+        outdated = changes.where("change_kind != 'added'").select(self.key)
+        self._load(self.staging, arriving, arriving.count())
+        self._load(self.outdated_keys, outdated, outdated.count())
+
+        live, columns = self.tables["live"], _quoted(self.connector.stored_columns(schema))
+        key, *refinements = self.connector.unique_by([self.key], schema)
+        exactly = " AND ".join(f'outdated."{name}" = "{live}"."{name}"' for name in refinements) or "1 = 1"
+        keys = f'SELECT "{key}" FROM "{self.outdated_keys}" outdated WHERE {exactly}'
+        self.connector.execute(
+            [
+                f'DELETE FROM "{live}" WHERE "{key}" IN ({keys})',
+                f'INSERT INTO "{live}" ({columns}) SELECT {columns} FROM "{self.staging}"',
+                *(f'DROP TABLE "{table}"' for table in (self.staging, self.outdated_keys)),
+                *self._note(self.held() | {"live": after}),
+            ]
+        )
 
-    def _index_statement(self, index: Index, schema: StructType) -> str:
+    def _index_statement(self, table: str, index: Index, schema: StructType) -> str:
         """Index names follow their table through the renames, so every generation needs new ones."""
         name = f"by_{index.columns[0]}_{uuid.uuid4().hex[:12]}"
         columns = self.connector.unique_by(index.columns, schema) if index.unique else index.columns
-        quoted = ", ".join(f'"{column}"' for column in columns)
-        return f'CREATE {"UNIQUE INDEX" if index.unique else "INDEX"} "{name}" ON "{self.staging}" ({quoted})'
-
-    def _note(self, run_id: str) -> list[str]:
-        runs = self.published_runs
-        create = [] if self.connector.exists(runs) else [f'CREATE TABLE "{runs}" (run_digest CHAR(64))']
-        return [*create, f"""INSERT INTO "{runs}" VALUES ('{_digest(run_id)}')"""]
-
-    def _shift(self, chain: Sequence[str]) -> list[str]:
-        """Statements that move every table one name down the chain, from its end, where the last drops out."""
-        exists = self.connector.exists
-        moves = [self.connector.rename(table, name) for table, name in pairwise(chain) if exists(table)]
-        if exists(chain[-1]):
-            moves.append(f'DROP TABLE "{chain[-1]}"')
-        return moves[::-1]
-
-
-def _digest(run_id: str) -> str:
-    """A form of the id that is safe inside a statement, whatever its label holds."""
-    return hashlib.sha256(run_id.encode()).hexdigest()
+        return f'CREATE {"UNIQUE INDEX" if index.unique else "INDEX"} "{name}" ON "{table}" ({_quoted(columns)})'
+
+    def _shift(self, chain: Sequence[str], **arriving: Held) -> list[str]:
+        """Statements that move every table one generation down the chain, from its end, where the last drops out."""
+        exists, tables = self.connector.exists, [self.tables.get(generation, self.staging) for generation in chain]
+        moves = [self.connector.rename(table, name) for table, name in pairwise(tables) if exists(table)]
+        if exists(tables[-1]):
+            moves.append(f'DROP TABLE "{tables[-1]}"')
+        becomes, held = dict(pairwise(chain)), self.held() | arriving
+        return moves[::-1] + self._note({becomes.get(now, now): each for now, each in held.items() if now != chain[-1]})
+
+    def _note(self, held: Mapping[str, Held]) -> list[str]:
+        columns = '"generation" VARCHAR(16), "build_id" VARCHAR(1000), "columns" VARCHAR(32000)'
+        clear, create = f'DELETE FROM "{self.builds}"', f'CREATE TABLE "{self.builds}" ({columns})'
+        rows = (", ".join(map(sql_text, (generation, *each))) for generation, each in held.items())
+        inserts = (f'INSERT INTO "{self.builds}" VALUES ({row})' for row in rows)
+        return [clear if self.connector.exists(self.builds) else create, *inserts]
+
+
+def _quoted(columns: Sequence[str]) -> str:
+    return ", ".join(f'"{column}"' for column in columns)
 
 
 def _connect(spark: SparkSession, key: str, serving: Serving) -> Connector:

@@ -7,33 +7,37 @@ the row groups that lack the value.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keyfold.errors import QualityError, StateError
 from keyfold.operators.rows import union_labelled
+from keyfold.operators.sizes import written_if_large
 from keyfold.quality.gates import require_quality
 from keyfold.run import Run
 from keyfold.serving.key_filter import KeyFilter
-from keyfold.session import run_together, small_frame
+from keyfold.session import run_together
 from keyfold.storage import files
-from keyfold.storage.versioned import PART_PREFIX, Part, Version, VersionedTable
+from keyfold.storage.key_ranges import KeyRanges, within_table
+from keyfold.storage.versioned import Part, Version, VersionedTable
 
 GENERATIONS = ("live", "old", "old_old")
 
 _ROWS_WORTH_A_TASK = 4_000
 
-# Spark's readers pass over folders that start with an underscore, so these can lie inside their part.
-_KEY_RANGES = "_index/key_ranges"
+# Spark's readers pass over folders that start with an underscore, so this can lie inside its part.
 _KEY_FILTER = "_index/key_filter"
 
 
 class LiveTable:
-    """The generations of one division under ``root``, each with one row per ``key``."""
+    """The generations of one division under ``root``, each with one row per ``key``.
+
+    Given a ``name``, a view of that name in the session's catalog always shows the live one to any SQL reader.
+    """
 
     def __init__(
         self,
@@ -42,10 +46,13 @@ class LiveTable:
         key: str,
         secondary_keys: Sequence[str] = (),
         rows_per_file: int = 1_000_000,
+        name: str | None = None,
     ):
         self.spark = spark
         self.table = VersionedTable(spark, root, keep=len(GENERATIONS) - 1)
         self.key = key
+        self.name = name
+        self.ranges = KeyRanges(self.table, key)
         self.rows_per_file = rows_per_file
         self.writer_options = {
             "maxRecordsPerFile": rows_per_file,
@@ -67,6 +74,12 @@ class LiveTable:
         """One whole generation. The DataFrame stays on it, whatever is published meanwhile."""
         return self.table.read(self.generation(generation))
 
+    def read_for(self, wanted: DataFrame, version: Version | None = None) -> DataFrame:
+        """The rows whose keys are among the distinct ``wanted`` ones, from only the files that can hold them."""
+        version = version or self.generation()
+        near = self.ranges.rows_near(version.parts, version.schema, wanted)
+        return near.join(wanted.select(self.key), self.key, "left_semi").select(*near.columns)
+
     def read_all(self) -> DataFrame:
         """Every readable generation, with its name as ``generation`` and the ``run_date`` that made it."""
         dated = {
@@ -81,14 +94,16 @@ class LiveTable:
         """Give early readers an empty typed table. It is never kept as a backup."""
         if self.table.current() is None:
             self.table.commit(Version(schema))
+        self._point_name()
 
     def publish(self, rows: DataFrame, run: Run, min_rows: int = 1, file_count: int | None = None) -> None:
-        """Stage rows, gate them and swap them live, without an export. Publishing a run again does nothing."""
-        if not self.holds(run):
-            self.swap([self.stage(rows, min_rows, file_count)], rows.schema, run)
+        """Stage rows, gate them and swap them live as a new generation, without an export."""
+        self.swap([self.stage(rows, min_rows, file_count)], rows.schema, run)
 
     def stage(self, rows: DataFrame, min_rows: int = 1, file_count: int | None = None) -> Part:
         """Write rows in key order and gate what was written. Staging that fails the gate is dropped."""
+        # Spark reads the rows once to choose the ranges and once more to write them.
+        rows = written_if_large(rows, "unsorted")
         ranged = rows.repartitionByRange(file_count, self.key) if file_count else rows.repartitionByRange(self.key)
         part = self.table.write_part(ranged.sortWithinPartitions(self.key), **self.writer_options)
         staged = self.table.read_parts([part], rows.schema)
@@ -96,7 +111,7 @@ class LiveTable:
             run_together(
                 self.spark,
                 lambda: require_quality(staged, self.key, min_rows),
-                lambda: self._record_key_ranges(part, rows.schema),
+                lambda: self.ranges.record(part, rows.schema),
             )
         except QualityError:
             self.table.abandon(part)
@@ -115,32 +130,35 @@ class LiveTable:
         """Stage rows from shards that already hold disjoint key ranges. Keeping them apart needs no shuffle."""
         by_shard = rows.withColumn(shard_column, F.xxhash64(shard_column)).sortWithinPartitions(shard_column, self.key)
         part = self.table.write_part(by_shard, name, partitionBy=shard_column, **self.writer_options)
-        self._record_key_ranges(part, rows.drop(shard_column).schema)
+        self.ranges.record(part, rows.drop(shard_column).schema)
         return part
 
-    def swap(self, parts: Sequence[Part], schema: StructType, run: Run) -> None:
-        """Make staged parts live in one step. A run that is already published is not rotated in again."""
-        if self.holds(run):
-            return
-        for part in parts:
-            if not files.exists(self.spark, f"{self.table.path_of(part)}/{_KEY_RANGES}"):
-                raise StateError(f"staging {self.table.path_of(part)} is gone; start a new run")
-        self.table.commit(Version(schema, parts, {"run_id": run.run_id, "run_date": run.run_date.isoformat()}))
-
-    def holds(self, run: Run) -> bool:
-        return any(version.facts.get("run_id") == run.run_id for version in self.table.versions())
-
-    def roll_back(self, min_rows: int = 1) -> Version:
-        """Make the previous generation live again, if there is one and it still passes the gate."""
-        require_quality(self.read("old"), self.key, min_rows)
-        return self.table.step_back()
+    def swap(self, parts: Sequence[Part], schema: StructType, run: Run, build_id: str | None = None) -> None:
+        """Make staged parts live in one step. A build that has been published is not rotated in again."""
+        build_id = build_id or run.new_build_id()
+        if all(version.facts.get("build_id") != build_id for version in self.table.versions()):
+            for part in parts:
+                if not self.ranges.recorded_for(part):
+                    raise StateError(f"staging {self.table.path_of(part)} is gone; start a new run")
+            facts = {"run_id": run.run_id, "run_date": run.run_date.isoformat(), "build_id": build_id}
+            self.table.commit(Version(schema, parts, facts))
+        self._point_name()
+
+    def roll_back(self, min_rows: int = 1, first: Callable[[Version], None] = lambda previous: None) -> Version:
+        """Make the previous generation live again, if there is one and it still passes the gate.
+
+        ``first`` gets it after the gate and before the switch, so that other stores can go ahead.
+        """
+        previous = self.generation("old")
+        require_quality(self.table.read(previous), self.key, min_rows)
+        first(previous)
+        self.table.step_back()
+        self._point_name()
+        return previous
 
     def key_ranges(self, version: Version) -> DataFrame:
         """One row per ``file`` of a generation, with its ``first_key``, ``last_key`` and ``row_count``."""
-        key_type = version.schema[self.key].dataType.simpleString()
-        schema = f"file string, first_key {key_type}, last_key {key_type}, row_count bigint"
-        paths = [f"{self.table.path_of(part)}/{_KEY_RANGES}" for part in version.parts]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else small_frame(self.spark, [], schema)
+        return self.ranges.read(version.parts, version.schema)
 
     def key_filter(self, parts: Sequence[Part]) -> KeyFilter:
         """A generation's summary of its keys. It lies with the rows, so it is swapped and rolled back with them."""
@@ -159,24 +177,25 @@ class LiveTable:
             F.row_number().over(in_key_order).alias("file_no"),
             (F.sum("row_count").over(in_key_order) - F.col("row_count")).alias("earlier_rows"),
         )
-        file = _within_table("_metadata.file_path")
+        file = within_table("_metadata.file_path")
         rows = self.table.read(version).select("*", file.alias("file"), "_metadata.row_index")
         key_rank = F.col("earlier_rows") + F.col("row_index") + 1
         return rows.join(offsets, "file").select(*version.schema.names, key_rank.alias("key_rank"), "file_no")
 
-    def _record_key_ranges(self, part: Part, schema: StructType) -> None:
-        per_file = self.table.read_parts([part], schema).groupBy(F.col("_metadata.file_path").alias("file"))
-        ranges = per_file.agg(
-            F.min(self.key).alias("first_key"), F.max(self.key).alias("last_key"), F.count("*").alias("row_count")
-        )
-        ranges.withColumn("file", _within_table("file")).write.parquet(f"{self.table.path_of(part)}/{_KEY_RANGES}")
+    def _point_name(self) -> None:
+        """Altering a view is one change to the catalog. Replacing it would drop it for a moment."""
+        if self.name is None:
+            return
+        version = self.generation()
+        columns = ", ".join(f"`{name}`" for name in version.schema.names)
+        nulls = ", ".join(f"CAST(NULL AS {each.dataType.simpleString()}) AS `{each.name}`" for each in version.schema)
+        paths = [files.absolute(self.spark, self.table.path_of(part)) for part in version.parts if part.rows]
+        reads = [f"SELECT {columns} FROM parquet.`{path.replace('`', '``')}`" for path in paths]
+        query = " UNION ALL ".join(reads) or f"SELECT {nulls} WHERE false"
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name} AS {query}")
+        self.spark.sql(f"ALTER VIEW {self.name} AS {query}")
 
 
 def run_date_of(version: Version) -> date | None:
     """The run date of a generation; None for the empty table that precedes the first."""
     return date.fromisoformat(version.facts["run_date"]) if "run_date" in version.facts else None
-
-
-def _within_table(file_path: str) -> Column:
-    """A file's path from its part's folder onward, so that recorded ranges survive a move of the table."""
-    return F.concat(F.lit(PART_PREFIX), F.substring_index(file_path, f"/{PART_PREFIX}", -1))

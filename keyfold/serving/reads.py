@@ -8,7 +8,9 @@ from keyfold.functions.documents import row_as_json
 from keyfold.functions.values import canonical_key
 from keyfold.operators.joins import enrich_by_foreign_key
 from keyfold.operators.rows import drop_null_keys
+from keyfold.operators.sizes import written_if_large
 from keyfold.serving.live import LiveTable
+from keyfold.storage.versioned import Version
 
 REQUEST_ID = "request_id"
 
@@ -53,9 +55,17 @@ def request_counts(requests: DataFrame, key: str) -> DataFrame:
     return drop_null_keys(requests, key).groupBy(key).agg(F.count_distinct(REQUEST_ID).alias("request_count"))
 
 
-def answer_requests(requests: DataFrame, published: DataFrame, key: str) -> DataFrame:
-    """One row per request that names a key: whether it was ``found``, and the published values if so."""
-    asked = distinct_requests(requests, key)
+def answer_requests(requests: DataFrame, live: LiveTable, version: Version | None = None) -> DataFrame:
+    """One row per request that names a key: whether it was ``found``, and the published values if so.
+
+    Only the files whose ranges cover a requested key are opened, and only requested rows are shuffled while their
+    keys are few enough to broadcast.
+    """
+    asked = written_if_large(distinct_requests(requests, live.key), "requests")
+    return join_answers(asked, live.read_for(asked.select(live.key).distinct(), version), live.key)
+
+
+def join_answers(asked: DataFrame, published: DataFrame, key: str) -> DataFrame:
     answers = enrich_by_foreign_key(asked, published.withColumn("found", F.lit(True)), [key], REQUEST_ID)
     return answers.select(REQUEST_ID, F.isnotnull("found").alias("found"), *published.columns)
 

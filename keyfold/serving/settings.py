@@ -24,8 +24,10 @@ class Serving:
     shards_per_step: int = 10_000
     key_filter: bool = False
     tolerance: float = 0.01
+    table_name: str | None = None
     database_url: str | None = field(default=None, repr=False)
     max_writers: int = 2
+    database_deltas: bool = False
 
     @property
     def indexed_columns(self) -> list[str]:

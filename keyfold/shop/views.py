@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from keyfold.functions.values import canonical_address
 from keyfold.operators.collapse import latest_per_key, top_per_key
 from keyfold.operators.components import linked_groups
-from keyfold.operators.joins import enrich_by_entity_key, enrich_by_foreign_key
+from keyfold.operators.joins import enrich_by_entity_key, enrich_by_foreign_key, limited_to
 from keyfold.operators.rows import LANDED_AT, drop_null_keys
 from keyfold.operators.sizes import written_if_large
 from keyfold.operators.timeline import as_of_join, validity_periods
@@ -27,6 +27,8 @@ def with_order_details(
     orders: DataFrame, items: DataFrame, events: DataFrame, product_count: int = 5, scan_count: int = 3
 ) -> DataFrame:
     """Add each order's ``top_products`` by quantity and its ``recent_scans`` as lists, null if empty."""
+    orders = written_if_large(orders, "orders")
+    items, events = (limited_to(rows, orders, "order_id") for rows in (items, events))
     quantities = product_totals(drop_null_keys(items, "product_id")).select(
         "order_id", "product_id", F.col("quantity").try_cast("bigint").alias("quantity")
     )

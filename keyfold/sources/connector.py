@@ -7,6 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+def sql_text(value: str) -> str:
+    """A string literal of standard SQL."""
+    return "'" + value.replace("'", "''") + "'"
+
+
 class Connector(ABC):
     """Statements run from the application; rows move only in Spark's tasks. DDL must be transactional."""
 
@@ -19,8 +24,12 @@ class Connector(ABC):
         """Whether there is a table of this name."""
 
     @abstractmethod
-    def count(self, table: str, condition: str = "1 = 1") -> int:
-        """The number of a table's rows that meet a condition."""
+    def texts(self, query: str) -> list[tuple[str, ...]]:
+        """The few rows of a query, with every value as text."""
+
+    def count(self, table: str) -> int:
+        [(row_count,)] = self.texts(f'SELECT COUNT(*) FROM "{table}"')
+        return int(row_count)
 
     @abstractmethod
     def column_definitions(self, schema: StructType) -> list[str]:
@@ -34,6 +43,14 @@ class Connector(ABC):
     def read(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
         """The rows that were inserted with this schema."""
 
+    @abstractmethod
+    def fetch(self, wanted: DataFrame, table: str, schema: StructType) -> DataFrame:
+        """Only the rows that have exactly one of the distinct values in the single column of ``wanted``."""
+
+    def stored_columns(self, schema: StructType) -> list[str]:
+        """The columns to copy between two tables that were both made for this schema."""
+        return schema.names
+
     def rename(self, table: str, new_name: str) -> str:
         """The statement that renames a table."""
         return f'ALTER TABLE "{table}" RENAME TO "{new_name}"'

@@ -38,17 +38,18 @@ VALUE_FORMS = {
 class Source:
     """A delivered source with its ``schema`` in DDL.
 
-    Without one, its columns are inferred and no line is set aside. Only then may it have another ``separator``,
-    or be ``multi_line``.
+    Without one, its layout and columns are inferred and no line is set aside. Only then may it name a ``separator``
+    or say whether it has a ``header``, in place of detection, or be ``multi_line``.
     """
 
     name: str
     schema: str | None = None
-    separator: str = ","
+    separator: str | None = None
+    header: bool | None = None
     multi_line: bool = False
 
     def __post_init__(self):
-        if self.schema is not None and (self.separator != "," or self.multi_line):
+        if self.schema is not None and (self.separator not in (None, ",") or self.multi_line):
             raise ConfigError(f"source {self.name} has a schema, so it must have one comma-separated row per line")
 
     @property

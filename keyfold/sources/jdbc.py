@@ -2,15 +2,21 @@
 
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import batched, chain, groupby
+from numbers import Number
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from keyfold.errors import ConfigError
 from keyfold.operators.rows import match_columns
-from keyfold.sources.connector import Connector
+from keyfold.session import scratch_folder
+from keyfold.sources.connector import Connector, sql_text
 
 ROWS_PER_INSERT_BATCH = 10_000
+VALUES_PER_QUERY = 500
+QUERIES_PER_JOB = 400
 
 # A hash stored with each row, by which several connections can share a read of the table.
 _SLICE = "_slice"
@@ -38,11 +44,11 @@ class Jdbc(Connector):
         with self._transaction() as connection:
             return connection.getMetaData().getTables(None, connection.getSchema(), table, None).next()
 
-    def count(self, table: str, condition: str = "1 = 1") -> int:
+    def texts(self, query: str) -> list[tuple[str, ...]]:
         with self._transaction() as connection:
-            result = connection.createStatement().executeQuery(f'SELECT COUNT(*) FROM "{table}" WHERE {condition}')
-            result.next()
-            return result.getLong(1)
+            result = connection.createStatement().executeQuery(query)
+            places = range(1, result.getMetaData().getColumnCount() + 1)
+            return [tuple(map(result.getString, places)) for _ in iter(result.next, False)]
 
     def column_definitions(self, schema: StructType) -> list[str]:
         definitions = []
@@ -64,6 +70,27 @@ class Jdbc(Connector):
         stored = reader.jdbc(self.url, f'"{table}"', _SLICE, 0, _SLICES, self.max_connections)
         return match_columns(stored.select(*schema.names), schema)
 
+    def fetch(self, wanted: DataFrame, table: str, schema: StructType) -> DataFrame:
+        """Spark's JDBC source takes conditions only from the application, so the values stream through it in
+        portions. The rows go from the database to the tasks.
+        """
+        [column], folder = wanted.columns, scratch_folder(self.spark, "fetched")
+        values = (value for (value,) in wanted.toLocalIterator())
+        conditions = (self._is_among(column, some) for some in batched(values, VALUES_PER_QUERY))
+        for portion in batched(chain(conditions, ["1 = 0"]), QUERIES_PER_JOB):
+            reader = self.spark.read.option("preferTimestampNTZ", True)
+            found = reader.jdbc(self.url, f'"{table}"', predicates=list(portion)).select(*schema.names)
+            match_columns(found, schema).coalesce(self.max_connections).write.parquet(folder, "append")
+        return self.spark.read.parquet(folder)
+
+    def stored_columns(self, schema: StructType) -> list[str]:
+        return [*schema.names, _SLICE]
+
+    def _is_among(self, column: str, values: Sequence) -> str:
+        """The server can neither hold nor be asked for a NUL character."""
+        literals = [_literal(value) for value in values if "\0" not in str(value)]
+        return f'"{column}" IN ({", ".join(literals)})' if literals else "1 = 0"
+
     def _text_columns(self, name: str, max_length: int | None) -> list[str]:
         return [f'"{name}" VARCHAR({max_length})' if max_length else f'"{name}" TEXT']
 
@@ -107,8 +134,25 @@ class Derby(Jdbc):
         return [*columns, *(f"_{name}_length" for name in _text_among(columns, schema))]
 
     def insert(self, rows: DataFrame, table: str) -> None:
-        twins = {name: f"_{name}_text" for name in _text_among(self.indexed, rows.schema)}
-        super().insert(rows.withColumnsRenamed(twins), table)
+        super().insert(rows.withColumnsRenamed(self._twins(rows.schema)), table)
+
+    def stored_columns(self, schema: StructType) -> list[str]:
+        return [self._twins(schema).get(name, name) for name in super().stored_columns(schema)]
+
+    def _twins(self, schema: StructType) -> dict[str, str]:
+        return {name: f"_{name}_text" for name in _text_among(self.indexed, schema)}
+
+    def _is_among(self, column: str, values: Sequence) -> str:
+        if not isinstance(values[0], str):
+            return super()._is_among(column, values)
+        if column not in self.indexed:
+            raise ConfigError(f"Derby can search only indexed text, and {column} has no index")
+        # The first condition uses the index, and the second tells apart texts that differ in trailing spaces.
+        exactly = " OR ".join(
+            f'"{column}" IN ({", ".join(map(sql_text, texts))}) AND "_{column}_length" = {length}'
+            for length, texts in groupby(sorted(values, key=_utf16_length), _utf16_length)
+        )
+        return f'"{column}" IN ({", ".join(map(sql_text, values))}) AND ({exactly})'
 
     def _text_columns(self, name: str, max_length: int | None) -> list[str]:
         if name not in self.indexed:
@@ -122,4 +166,12 @@ class Derby(Jdbc):
 
 
 def _text_among(columns: Collection[str], schema: StructType) -> list[str]:
-    return [name for name in columns if isinstance(schema[name].dataType, StringType)]
+    return [name for name in columns if name in schema.names and isinstance(schema[name].dataType, StringType)]
+
+
+def _literal(value: object) -> str:
+    return str(value) if isinstance(value, Number) else sql_text(str(value))
+
+
+def _utf16_length(text: str) -> int:
+    return len(text.encode("utf-16-le")) // 2

@@ -1,20 +1,27 @@
 """The raw tables, replaced from delivered CSV text, with a quarantine for the lines that do not fit."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from keyfold.errors import MissingSourceError
-from keyfold.operators.rows import union_labelled
+from keyfold.errors import MissingSourceError, StateError
+from keyfold.operators.joins import enrich_by_foreign_key
+from keyfold.operators.rows import union_all, union_labelled
 from keyfold.session import map_together
 from keyfold.sources.csv_lines import LINE_TEXT, Source, carries_data, loaded_rows, parse_lines, rejected_lines
-from keyfold.sources.tables import read_csv_inferring_types
+from keyfold.sources.undeclared import detect_layout, read_inferring_types
 from keyfold.storage import files
 from keyfold.storage.versioned import Part, Version, VersionedTable
 from keyfold.tally import Tally
 
+LINE_ID = "line_id"
+REPAIR_ID = "repair_id"
+
+_REPLAYED = "replayed"
+
 
 @dataclass(frozen=True)
 class _Staged:
@@ -63,10 +70,57 @@ class RawTables:
         paths = {source: self._find(source, csv_dir) for source in sources}
         self._load(sources, lambda source: self._stage_files(source, paths[source]))
 
+    def replay(self, sources: Sequence[Source], repairs: DataFrame) -> None:
+        """Move quarantined lines into their tables, each as the earliest of its ``repairs`` that fits its source.
+
+        A repair has a ``repair_id``, the ``line_id`` that it replaces, a ``line_text`` and the time ``repaired_at``.
+        Repairs of lines that are not in quarantine change nothing, so a replay may be repeated or interrupted.
+        """
+        map_together(self.spark, lambda source: self._replay(source, repairs), sources)
+
+    def trace(self, source: Source) -> DataFrame:
+        """Each loaded or rejected line's ``state`` and values, and the ``repair_id`` that replaced it, if any."""
+        state = F.when(F.isnull(REPAIR_ID), "loaded").otherwise("replayed")
+        stored = self._traced(source, self.table(source).current().parts).withColumn("state", state)
+        waiting = self._waiting(source).select(LINE_ID, F.lit("quarantined").alias("state"))
+        return union_all([waiting, stored])
+
     def report(self, sources: Sequence[Source]) -> DataFrame:
         """Per table, the loaded rows, rejected and skipped lines and null fields, counted from what is stored."""
         return union_labelled("table_name", {source.table: self._counts(source) for source in sources})
 
+    def _replay(self, source: Source, repairs: DataFrame) -> None:
+        """Adding the rows to the table is the step that counts. The quarantine is tidied up after it."""
+        table, quarantine = self.table(source), self.quarantine(source)
+        offered = repairs.select(REPAIR_ID, LINE_ID, LINE_TEXT, "repaired_at")
+        relevant = enrich_by_foreign_key(offered, self._waiting(source).select(LINE_ID), [LINE_ID], REPAIR_ID, "inner")
+        fitting = loaded_rows(parse_lines(relevant, source), source, keep=[LINE_ID, "repaired_at", REPAIR_ID])
+        earliest = fitting.groupBy(LINE_ID).agg(F.min(F.struct(*fitting.columns[1:])).alias("repair"))
+        part = table.write_part(earliest.select(LINE_ID, "repair.*").drop("repaired_at"), _REPLAYED)
+        if part.rows:
+            table.commit(replace(table.current(), parts=[*table.current().parts, part]))
+        else:
+            table.abandon(part)
+        replays = [each.folder for each in self._replayed_parts(source)]
+        if replays != quarantine.current().facts.get("released_for", []):
+            quarantine.replace(self._waiting(source), released_for=replays)
+
+    def _replayed_parts(self, source: Source) -> list[Part]:
+        return [part for part in self.table(source).current().parts if part.name == _REPLAYED]
+
+    def _waiting(self, source: Source) -> DataFrame:
+        rejected = self.quarantine(source).read()
+        if LINE_ID not in rejected.columns:
+            raise StateError(f"the lines of {source.name} were loaded without a {LINE_ID}, so none can be replaced")
+        replayed = self._traced(source, self._replayed_parts(source))
+        return rejected.join(replayed, LINE_ID, "left_anti").select(*rejected.columns)
+
+    def _traced(self, source: Source, parts: Sequence[Part]) -> DataFrame:
+        """The stored rows with two columns that the files hold but ordinary readers of the table do not see."""
+        table = self.table(source)
+        origin = StructType.fromDDL(f"{LINE_ID} bigint, {REPAIR_ID} bigint")
+        return table.read_parts(parts, StructType([*origin, *table.current().schema]))
+
     def _counts(self, source: Source) -> DataFrame:
         rows, skipped = self.table(source).read(), self.table(source).current().facts["skipped_lines"]
         rejected = self.quarantine(source).read().agg(F.count("*")).scalar() if source.schema else F.lit(0)
@@ -101,11 +155,10 @@ class RawTables:
                 F.lit(source.name).alias("source_name"), "_metadata.file_name", F.col("value").alias(LINE_TEXT)
             )
             return self._stage_lines(source, lines)
-        if self.spark.read.text(path).isEmpty():
-            raise MissingSourceError(f"sources without any line: {source.name}")
-        rows = read_csv_inferring_types(self.spark, path, source.separator, source.multi_line)
+        layout = detect_layout(self.spark, path, source.separator, source.header, source.multi_line)
+        rows = read_inferring_types(self.spark, path, layout)
         part = self.table(source).write_part(rows)
-        headers = len(rows.inputFiles())
+        headers = len(rows.inputFiles()) if layout.has_header else 0
         return _Staged(part.rows + headers, Version(rows.schema, [part], {"skipped_lines": headers}))
 
     def _stage_lines(self, source: Source, lines: DataFrame) -> _Staged:
@@ -114,7 +167,7 @@ class RawTables:
         tally = Tally(lines, skipped=F.count_if(~carries_data(source)))
         parsed = parse_lines(tally.rows, source)
         rejected = F.isnotnull("reason")
-        origin_if_rejected = {name: F.when(rejected, F.col(name)) for name in lines.columns}
+        origin_if_rejected = {name: F.when(rejected, F.col(name)) for name in lines.columns if name != LINE_ID}
         sorted_out = parsed.withColumns({"rejected": rejected, **origin_if_rejected})
         both = table.write_part(sorted_out, partitionBy="rejected")
 

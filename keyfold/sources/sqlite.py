@@ -4,9 +4,11 @@ The file must lie on a file system that the executors have mounted under the sam
 locks. Decimals, dates and times are stored as text, which keeps them exact. SQLite stores a NaN as null.
 """
 
+import re
 import sqlite3
 from collections.abc import Iterator, Sequence
 from contextlib import closing
+from itertools import batched
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -25,6 +27,8 @@ ROWS_PER_READ = 10_000
 # The Spark type in which each kind of column is handed to SQLite. Any kind with TEXT in its name stays text.
 _TRANSFER_TYPES = {"INTEGER": "bigint", "REAL": "double", "DECIMAL_TEXT": "string", "TEXT": "string"}
 
+_JSON_ESCAPE = re.compile(r"\\(?:u....|.)")
+
 
 class Sqlite(Connector):
     """The file at ``sqlite:PATH``.
@@ -55,9 +59,8 @@ class Sqlite(Connector):
     def exists(self, table: str) -> bool:
         return self.path.exists() and bool(self._column_kinds(table))
 
-    def count(self, table: str, condition: str = "1 = 1") -> int:
-        [(row_count,)] = self._query(f'SELECT count(*) FROM "{table}" WHERE {condition}')
-        return row_count
+    def texts(self, query: str) -> list[tuple[str, ...]]:
+        return [tuple(map(str, row)) for row in self._query(query)]
 
     def column_definitions(self, schema: StructType) -> list[str]:
         return [f'"{field.name}" {_kind(field)}' for field in schema]
@@ -77,21 +80,14 @@ class Sqlite(Connector):
         plain.mapInArrow(insert_batches, plain.schema).write.format("noop").mode("append").save()
 
     def read(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-        """Rows are only ever appended, so their ids run from 1 without gaps, and tasks share them by range."""
-        path, transfer = self.path, _transfer_schema(schema)
-        query = f'SELECT * FROM "{table}" WHERE rowid > :start AND rowid <= :start + {ROWS_PER_READ}'
+        """Tasks share the table by ranges of its row ids."""
+        [(last_id,)] = self._query(f'SELECT coalesce(max(rowid), 0) FROM "{table}"')
+        query = f'SELECT * FROM "{table}" WHERE rowid > :value AND rowid <= :value + {ROWS_PER_READ}'
+        return self._for_each(spark.range(0, last_id, ROWS_PER_READ), query, schema)
 
-        def read_ranges(batches):
-            import pyarrow as pa
-            from pyspark.sql.pandas.types import to_arrow_schema
-
-            with closing(sqlite3.connect(path, timeout=LOCK_WAIT_SECONDS)) as connection:
-                for start in (start for batch in batches for start in batch["id"].to_pylist()):
-                    columns = zip(*connection.execute(query, {"start": start}))
-                    yield pa.record_batch([list(column) for column in columns], schema=to_arrow_schema(transfer))
-
-        starts = spark.range(0, self.count(table), ROWS_PER_READ)
-        return match_columns(starts.mapInArrow(read_ranges, transfer), schema)
+    def fetch(self, wanted: DataFrame, table: str, schema: StructType) -> DataFrame:
+        query = f'SELECT * FROM "{table}" WHERE "{wanted.columns[0]}" = :value'
+        return self._for_each(match_columns(wanted, _transfer_schema(wanted.schema)), query, schema)
 
     def find_json(self, table: str, column: str, value: object) -> Iterator[str]:
         """The rows with exactly this value, as JSON documents. It uses the indexes, and needs no Spark."""
@@ -101,7 +97,23 @@ class Sqlite(Connector):
         values = {name: f'json("{name}")' if kind == "DECIMAL_TEXT" else f'"{name}"' for name, kind in kinds.items()}
         members = ", ".join(f"'{name}', {expression}" for name, expression in values.items())
         found = self._query(f'SELECT json_object({members}) FROM "{table}" WHERE "{column}" = ?', value)
-        return (document for (document,) in found)
+        return (_JSON_ESCAPE.sub(_upper_hex, document) for (document,) in found)
+
+    def _for_each(self, values: DataFrame, query: str, schema: StructType) -> DataFrame:
+        """The rows of a query that the tasks run once for each of their values."""
+        path, transfer = self.path, _transfer_schema(schema)
+
+        def run_queries(batches):
+            import pyarrow as pa
+            from pyspark.sql.pandas.types import to_arrow_schema
+
+            with closing(sqlite3.connect(path, timeout=LOCK_WAIT_SECONDS)) as connection:
+                own = (value for batch in batches for value in batch[0].to_pylist())
+                rows = (row for value in own for row in connection.execute(query, {"value": value}))
+                for some in batched(rows, ROWS_PER_READ):
+                    yield pa.record_batch([list(column) for column in zip(*some)], schema=to_arrow_schema(transfer))
+
+        return match_columns(values.mapInArrow(run_queries, transfer), schema)
 
     def _column_kinds(self, table: str) -> dict[str, str]:
         return dict(self._query("SELECT name, type FROM pragma_table_info(?)", table))
@@ -114,6 +126,11 @@ class Sqlite(Connector):
         return closing(sqlite3.connect(self.path, timeout=LOCK_WAIT_SECONDS))
 
 
+def _upper_hex(escape: re.Match) -> str:
+    """SQLite writes the digits of an escape in lower case, and Spark's documents have them in upper case."""
+    return escape[0][:2] + escape[0][2:].upper()
+
+
 def _kind(field: StructField) -> str:
     if isinstance(field.dataType, IntegralType | BooleanType):
         return "INTEGER"

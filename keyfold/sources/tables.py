@@ -3,7 +3,6 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType, TimestampNTZType, TimestampType
 
 from keyfold.errors import MissingSourceError
 from keyfold.session import map_together
@@ -21,21 +20,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
     """Several tables by name. Their listings and footers are fetched side by side."""
     return map_together(spark, lambda name: read_table(spark, folder, name), names)
-
-
-def read_csv_inferring_types(
-    spark: SparkSession, path: str, separator: str = ",", multi_line: bool = False
-) -> DataFrame:
-    """CSV files that have no declared schema, named by their header and typed by all their values.
-
-    Whole numbers become bigint, whatever their size today, and times stay free of a zone. A line that does
-    not fit, or a file with another header, is an error. ``multi_line`` allows line breaks inside quotes, at the
-    price that a file can no longer be split among tasks.
-    """
-    reader = spark.read.options(
-        header=True, sep=separator, escape='"', multiLine=multi_line, enforceSchema=False, mode="FAILFAST"
-    )
-    wider = {IntegerType(): LongType(), TimestampType(): TimestampNTZType()}
-    inferred = reader.csv(path, inferSchema=True).schema
-    schema = StructType([StructField(field.name, wider.get(field.dataType, field.dataType)) for field in inferred])
-    return reader.csv(path, schema)

@@ -11,10 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.errors import StateError
-from keyfold.operators.sizes import is_small
+from keyfold.operators.rows import union_all
+from keyfold.operators.sizes import written_if_large
+from keyfold.storage.key_ranges import KeyRanges
 from keyfold.storage.versioned import Part, Version, VersionedTable
 
 MAX_PARTS = 16
+ROWS_PER_FILE = 500_000
+DELETED = "_deleted"
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -23,7 +27,7 @@ class BatchedTable:
     """Batches of rows that are simply appended or, given ``combine``, partial results that it merges.
 
     ``combine`` must be associative, keep the schema, and leave each single batch unchanged. If ``keys`` identify
-    a row within a batch, a large base is bucketed by them.
+    a row within a batch, the base and merged parts are sorted by them, so that a read by keys opens few files.
     """
 
     def __init__(
@@ -51,31 +55,34 @@ class BatchedTable:
         last = self.last_batch()
         return last is not None and last >= batch
 
-    def add(self, rows: DataFrame, batch: int, check: Callable[[DataFrame], object] | None = None, **facts) -> None:
+    def add(self, rows: DataFrame, batch: int, check: Callable[[DataFrame], dict] | None = None, **facts) -> None:
         """Make a batch visible in one step. Numbers must rise; one that was taken in before is passed over.
 
-        ``check`` sees the table as it would be afterwards, and can raise to keep the batch out.
+        ``check`` sees the batch as it was written. It returns further facts, or raises to keep the batch out.
         """
         if self.has(batch):
             return
         current = self.table.current()
         parts = self._compacted(current) if current else []
-        added = self._write(rows, str(batch), is_base=not parts)
-        version = Version(rows.schema, [*parts, added] if added.rows else parts, {"batch": batch, **facts})
+        added = self.table.write_part(rows, str(batch)) if parts else self._write_sorted(rows, str(batch), is_base=True)
         if check:
-            check(self._visible(self._content(version)))
-        self.table.commit(version)
+            facts |= check(self.table.read_parts([added], rows.schema))
+        self.table.commit(Version(rows.schema, [*parts, added] if added.rows else parts, {"batch": batch, **facts}))
 
     def read(self) -> DataFrame:
         return self._visible(self._content(self._current()))
 
     def read_for(self, wanted: DataFrame) -> DataFrame:
-        """Only the rows whose keys occur in ``wanted``. A bucketed base is scanned, but never shuffled."""
-        current = self._current()
-        if current.parts and current.parts[0].buckets:
-            base, newer = (rows.join(wanted, self.keys, "left_semi") for rows in self._base_and_newer(current))
-            return self._visible(self.combine(base.unionByName(newer)))
-        return self._visible(self.combine(self.table.read(current).join(wanted, self.keys, "left_semi")))
+        """Only the rows whose keys occur in ``wanted``, which may lack the later key columns.
+
+        ``wanted`` is read more than once. While it is small enough to broadcast, no other stored row is shuffled.
+        """
+        current, ranges = self._current(), KeyRanges(self.table, self.keys[0])
+        ranged = [part for part in current.parts if ranges.recorded_for(part)]
+        whole = self.table.read_parts([part for part in current.parts if part not in ranged], current.schema)
+        near = union_all([whole, *(ranges.rows_near([part], current.schema, wanted) for part in ranged)])
+        keys = [key for key in self.keys if key in wanted.columns]
+        return self._visible(self.combine(near.join(wanted.select(*keys), keys, "left_semi").select(*near.columns)))
 
     def uncombined(self, after: int | None = None) -> DataFrame:
         """The stored rows as they are, without a shuffle: all, or at least those of the batches ``after`` one."""
@@ -96,14 +103,14 @@ class BatchedTable:
     def _visible(self, combined: DataFrame) -> DataFrame:
         return combined
 
-    def _base_and_newer(self, version: Version) -> tuple[DataFrame, DataFrame]:
-        base, *newer = version.parts
-        return self.table.read_in_buckets(base, version.schema), self.table.read_parts(newer, version.schema)
-
-    def _write(self, rows: DataFrame, name: str, is_base: bool) -> Part:
-        if is_base and self.keys and not is_small(rows):
-            return self.table.write_buckets(rows, self.keys, name)
-        return self.table.write_part(rows, name)
+    def _write_sorted(self, rows: DataFrame, name: str, is_base: bool) -> Part:
+        if not self.keys:
+            return self.table.write_part(rows, name)
+        ordered = written_if_large(rows, "unsorted").repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
+        part = self.table.write_part(ordered, name, maxRecordsPerFile=ROWS_PER_FILE)
+        if part.rows > ROWS_PER_FILE:
+            KeyRanges(self.table, self.keys[0]).record(part, rows.schema)
+        return part
 
     def _compacted(self, version: Version) -> list[Part]:
         kept = list(version.parts)
@@ -113,7 +120,7 @@ class BatchedTable:
         while kept and kept[-1].rows <= 2 * sum(part.rows for part in merged):
             merged.append(kept.pop())
         rows = self.combine(self.table.read_parts(merged, version.schema))
-        return [*kept, self._write(rows, merged[0].name, is_base=not kept)]
+        return [*kept, self._write_sorted(rows, merged[0].name, is_base=not kept)]
 
 
 class UpsertTable(BatchedTable):
@@ -124,7 +131,7 @@ class UpsertTable(BatchedTable):
 
     def upsert(self, rows: DataFrame, batch: int, delete: str | None = None, **options) -> None:
         """Add a batch with at most one row per key. ``delete`` names a flag column that marks keys to remove."""
-        marked = rows.withColumnRenamed(delete, "_deleted") if delete else rows.withColumn("_deleted", F.lit(False))
+        marked = rows.withColumnRenamed(delete, DELETED) if delete else rows.withColumn(DELETED, F.lit(False))
         self.add(marked.withColumn("_batch", F.lit(batch).cast("bigint")), batch, **options)
 
     def _of_latest_batch(self, rows: DataFrame) -> DataFrame:
@@ -136,12 +143,12 @@ class UpsertTable(BatchedTable):
         """The base is only filtered by the newer keys, not regrouped."""
         if len(version.parts) < 2:
             return self.table.read(version)
-        base, newer = self._base_and_newer(version)
+        base, newer = (self.table.read_parts(parts, version.schema) for parts in (version.parts[:1], version.parts[1:]))
         return base.join(newer.select(*self.keys), self.keys, "left_anti").unionByName(self.combine(newer))
 
     def _visible(self, combined: DataFrame) -> DataFrame:
-        return combined.where("NOT _deleted").drop("_batch", "_deleted")
+        return combined.where(~F.col(DELETED)).drop("_batch", DELETED)
 
-    def _write(self, rows: DataFrame, name: str, is_base: bool) -> Part:
+    def _write_sorted(self, rows: DataFrame, name: str, is_base: bool) -> Part:
         """Nothing is older than the base, so it has no use for delete marks."""
-        return super()._write(rows.where("NOT _deleted") if is_base else rows, name, is_base)
+        return super()._write_sorted(rows.where(~F.col(DELETED)) if is_base else rows, name, is_base)

@@ -96,7 +96,8 @@ class VersionedTable:
         if not part.buckets:
             return self.read_parts([part], schema)
         location = files.absolute(self.spark, self.path_of(part)).replace("\\", "\\\\").replace("'", "\\'")
-        layout = f"CLUSTERED BY ({', '.join(part.bucket_keys)}) INTO {part.buckets} BUCKETS"
+        keys = ", ".join(f"`{key}`" for key in part.bucket_keys)
+        layout = f"CLUSTERED BY ({keys}) INTO {part.buckets} BUCKETS"
         with self._catalog_entry() as entry:
             self.spark.sql(f"CREATE TABLE {entry} ({schema.toDDL()}) USING parquet {layout} LOCATION '{location}'")
             return self.spark.table(entry)
@@ -108,9 +109,8 @@ class VersionedTable:
         """Write rows where no reader looks yet. ``writer_options`` go to ``DataFrameWriter.save``."""
         return self._write(rows, name, lambda writer, path: writer.save(path, **writer_options))
 
-    def write_buckets(self, rows: DataFrame, keys: Sequence[str], name: str = "all") -> Part:
-        """Write a part with one bucket per shuffle partition. Rows just grouped by ``keys`` stay in place."""
-        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+    def write_buckets(self, rows: DataFrame, keys: Sequence[str], buckets: int, name: str = "all") -> Part:
+        """Write a bucketed part. Rows just grouped by ``keys`` into as many partitions stay in place."""
 
         def save(writer: DataFrameWriter, path: str) -> None:
             with self._catalog_entry() as entry:

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.incremental.merge import deciding_changes
-from keyfold.operators.joins import enrich_by_foreign_key
-from keyfold.operators.rows import drop_null_keys
+from keyfold.operators.collapse import latest_per_key
+from keyfold.operators.joins import enrich_by_foreign_key, limited_to
+from keyfold.operators.rows import drop_null_keys, status_is_not, union_labelled
+from keyfold.session import cached
 from keyfold.shop import collapse, mergeable
 from keyfold.storage.batched import BatchedTable, UpsertTable
 from keyfold.streaming.table import StreamedTable, first_arrivals
@@ -56,25 +58,28 @@ class OpenTickets(StreamedTable):
     """Each order's tickets that are open now, from a stream of ticket versions.
 
     A new version can close a ticket or move it to another order, so every order that a touched ticket has
-    named is counted again.
+    named is counted again. The open tickets are also kept by order, so that this reads only those orders' files.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.tickets = UpsertTable(spark, f"{root}/tickets", ["ticket_id"])
+        self.open_by_order = UpsertTable(spark, f"{root}/open_by_order", ["order_id", "ticket_id"])
         self.table = UpsertTable(spark, f"{root}/orders", ["order_id"])
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return collapse.latest_tickets(stream)
 
     def apply(self, changes: DataFrame, batch: int) -> None:
-        """The counts go first: they need the stored tickets as they were, also when the batch is replayed."""
-        stored = self.tickets.read() if self.tickets.facts() else changes.limit(0)
-        replaced = stored.join(changes, "ticket_id", "left_semi")
-        current = stored.join(changes, "ticket_id", "left_anti").unionByName(changes)
-        touched = drop_null_keys(replaced.unionByName(changes), "order_id").select("order_id").distinct()
-        counts = touched.join(collapse.open_ticket_totals(current), "order_id", "left")
-        self.table.upsert(counts.withColumn("all_closed", F.isnull("open_ticket_count")), batch, "all_closed")
+        """The tickets go last: the other tables need them as they were, also when the batch is replayed."""
+        replaced = self.tickets.read_for(changes) if self.tickets.facts() else changes.limit(0)
+        versions = drop_null_keys(union_labelled("is_new", {False: replaced, True: changes}), "order_id")
+        with cached(latest_per_key(versions, self.open_by_order.keys, ["is_new"])) as moves:
+            is_open = F.col("is_new") & status_is_not("ticket_status", collapse.CLOSED)
+            self.open_by_order.upsert(moves.withColumn("gone", ~is_open.eqNullSafe(True)).drop("is_new"), batch, "gone")
+            touched = moves.select("order_id").distinct()
+            counts = touched.join(collapse.open_ticket_totals(self.open_by_order.read_for(touched)), "order_id", "left")
+            self.table.upsert(counts.withColumn("all_closed", F.isnull("open_ticket_count")), batch, "all_closed")
         self.tickets.upsert(changes, batch)
 
     def read(self) -> DataFrame:
@@ -94,7 +99,8 @@ class CurrentOrders(StreamedTable):
         return deciding_changes(stream, ["order_id"], collapse.ORDER_VALUES)
 
     def apply(self, changes: DataFrame, batch: int) -> None:
-        orders = enrich_by_foreign_key(changes, self.customers, ["customer_id"], spread_by="order_id")
+        buyers = limited_to(self.customers, changes, "customer_id")
+        orders = enrich_by_foreign_key(changes, buyers, ["customer_id"], spread_by="order_id")
         columns = ["order_id", *collapse.ORDER_VALUES, "customer_name", "loyalty_tier", "last_change_id"]
         self.table.upsert(orders.select(*columns, "deletes"), batch, delete="deletes")
 

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.functions.times import hour_start
+from keyfold.operators.joins import limited_to
 from keyfold.operators.rows import drop_null_keys
 from keyfold.serving.live import LiveTable, run_date_of
 from keyfold.serving.reads import REQUEST_ID, answer_requests
 from keyfold.storage.batched import BatchedTable
-from keyfold.streaming.table import StreamedTable, first_arrivals
+from keyfold.streaming.table import StreamedTable
 
 
 class RequestAnswers(StreamedTable):
@@ -23,12 +24,12 @@ class RequestAnswers(StreamedTable):
         self.table = BatchedTable(spark, f"{root}/answers")
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return first_arrivals(drop_null_keys(stream, self.live.key).select(REQUEST_ID, self.live.key))
+        return drop_null_keys(stream, self.live.key).select(REQUEST_ID, self.live.key).dropDuplicates([REQUEST_ID])
 
     def apply(self, changes: DataFrame, batch: int) -> None:
         """The generation is looked up once per batch, so a publish needs no restart and mixes no answers."""
         key, generation = self.live.key, self.live.generation()
-        answers = answer_requests(changes, self.live.table.read(generation).select(key, *self.columns), key)
+        answers = answer_requests(changes, self.live, generation)
         answered_by = F.lit(run_date_of(generation)).cast("date").alias("answered_by")
         self.table.add(answers.select(REQUEST_ID, key, answered_by, "found", *self.columns), batch)
 
@@ -47,14 +48,15 @@ class MissRates(StreamedTable):
 
     def changes(self, stream: DataFrame) -> DataFrame:
         hour, caller = hour_start("requested_at"), F.coalesce("caller", F.lit("unknown"))
-        keyed = drop_null_keys(stream, self.key)
-        return first_arrivals(keyed.select(REQUEST_ID, self.key, hour.alias("hour_start"), caller.alias("caller")))
+        keyed = drop_null_keys(stream, self.key).dropDuplicates([REQUEST_ID])
+        return keyed.select(self.key, hour.alias("hour_start"), caller.alias("caller"))
 
     def condense(self, changes: DataFrame) -> DataFrame:
         return changes.groupBy("hour_start", "caller", self.key).agg(F.count("*").alias("requests"))
 
     def apply(self, changes: DataFrame, batch: int) -> None:
-        judged = changes.join(self.live_keys, self.key, "left").withColumn("misses", F.expr("if(live, 0, requests)"))
+        asked = limited_to(self.live_keys, changes, self.key)
+        judged = changes.join(asked, self.key, "left").withColumn("misses", F.expr("if(live, 0, requests)"))
         self.table.add(self._add_up(judged), batch)
 
     def read(self) -> DataFrame:

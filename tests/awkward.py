@@ -30,6 +30,7 @@ RUN_STARTS = [datetime(2026, 6, 29, 2), datetime(2026, 6, 30, 2), datetime(2026,
 MIDNIGHTS = [datetime(2026, 4, 2), datetime(2026, 4, 3), datetime(2026, 6, 1)]
 TIMES = [moment + offset for moment in RUN_STARTS + MIDNIGHTS for offset in (-TICK, timedelta(0), 120_000 * TICK)]
 LANDINGS = [*TIMES, datetime(2025, 9, 1, 12), datetime(2026, 1, 1, 2), datetime(2026, 3, 8, 2, 30)]
+REPAIR_TIMES = [datetime(2026, 7, 2), datetime(2026, 7, 3) - TICK, datetime(2026, 7, 3)]
 
 CSV_FIELDS = {
     "text": ["", '""', "NULL", " a ", '"a,b"', '"say ""hi"""', "back\\slash", "😀", "closed", "open", "a\u2028b"],
@@ -149,6 +150,12 @@ def write_awkward_tables(folder: Path, seed: int = 0, empty: tuple[str, ...] = (
         l_returnflag=(TEXT, [None, "A", "R"]),
         l_shipdate=wholesale_time,
     )
+    lines = tables["source_csv_lines"]["line_text"].to_pylist()
+    repaired = rng.choices(range(len(lines)), k=900)
+    repairs = table(900, repair_id=(WHOLE, range(900)), repaired_at=(TIME, REPAIR_TIMES))
+    repairs = repairs.append_column("line_id", [[rng.choice([line] * 20 + [None, -1]) for line in repaired]])
+    texts = [rng.choice([None, *lines[max(line - 5, 0) : line + 5]]) for line in repaired]
+    tables["csv_line_repairs"] = with_repeats(repairs.append_column("line_text", [texts]))
     for name, rows in tables.items():
         pq.write_table(rows.slice(0, 0) if name in empty else rows, folder / f"{name}.parquet")
     return str(folder)

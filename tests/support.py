@@ -14,6 +14,9 @@ from keyfold.operators.joins import HOT_KEY_ROWS_SETTING
 # Makes tiny tables take the paths of large ones: nothing is small enough to broadcast, and most keys are hot.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS_SETTING: "3"}
 
+# DuckDB's types whose names differ in Spark.
+_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "HUGEINT": "bigint", "TIMESTAMP": "timestamp_ntz"}
+
 
 def start_session(warehouse_dir: Path) -> SparkSession:
     """A session tuned for thousands of tiny jobs, which end before the optimising compiler could pay off."""
@@ -70,14 +73,24 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     assert not surplus and not missing, f"{len(surplus)} surplus: {surplus[:3]}\n{len(missing)} missing: {missing[:3]}"
 
 
-def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
-    """Column names and rows of a DuckDB query over the tables in a folder."""
+def _typed_result(sql: str, data_dir: str) -> tuple[dict[str, str], list[tuple]]:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         result = connection.sql(sql)
-        return list(result.columns), result.fetchall()
+        return dict(zip(result.columns, map(str, result.types))), result.fetchall()
+
+
+def _spark_type(duckdb_type: str) -> str:
+    """Lists are compared as such, and their elements by value."""
+    return "array" if duckdb_type.endswith("[]") else _SPARK_TYPES.get(duckdb_type, duckdb_type.lower())
+
+
+def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+    """Column names and rows of a DuckDB query over the tables in a folder."""
+    types, rows = _typed_result(sql, data_dir)
+    return list(types), rows
 
 
 def sql_rows(sql: str, data_dir: str) -> list[tuple]:
@@ -85,10 +98,28 @@ def sql_rows(sql: str, data_dir: str) -> list[tuple]:
 
 
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
-    columns, rows = run_sql(sql, data_dir)
-    assert actual.columns == columns
+    types, rows = _typed_result(sql, data_dir)
+    found = [(name, kind.partition("<")[0]) for name, kind in actual.dtypes]
+    expected = [(name, _spark_type(kind)) for name, kind in types.items()]
+    assert found == expected, f"{found} instead of {expected}"
     assert_same_rows(actual, rows)
 
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    """Evaluate a DataFrame, and count the rows that all its shuffles wrote."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(place)) for place in range(children.size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())

@@ -8,6 +8,7 @@ from keyfold.errors import ConfigError, MissingSourceError
 from keyfold.session import small_frame
 from keyfold.sources.csv_lines import Source, infer_column_types, loaded_rows, parse_lines, rejected_lines
 from keyfold.sources.raw import RawTables
+from keyfold.storage.versioned import VersionedTable
 from tests.support import assert_same_rows
 
 SAMPLE = Source("sample", "text string, whole bigint, real double, day date, time timestamp_ntz")
@@ -117,6 +118,46 @@ def test_an_undeclared_source_may_have_another_separator_and_line_breaks(raw, tm
     assert_same_rows(raw.table(source).read(), [(1, "two\nlines")])
 
 
+def test_numbers_with_leading_zeros_stay_text(raw, tmp_path):
+    (tmp_path / "loose.csv").write_text("key,parcel,count,share\n007,00340434161094042557,0,0.5\n7,1,10,-0.25\n")
+    raw.load_folders([Source("loose")], str(tmp_path))
+    expected = [("007", "00340434161094042557", 0, 0.5), ("7", "1", 10, -0.25)]
+    assert_same_rows(raw.table(Source("loose")).read(), expected)
+
+
+@pytest.mark.parametrize(
+    ("text", "columns", "rows"),
+    [
+        ("id;name\n1;a,b,c\n2;d,e,f\n", ["id", "name"], [(1, "a,b,c"), (2, "d,e,f")]),
+        ("1;a,b,c\n", ["column0", "column1"], [(1, "a,b,c")]),
+        ('1|"a|b"|\n2| c\\ |x;y\n', ["column0", "column1", "column2"], [(1, "a|b", None), (2, " c\\ ", "x;y")]),
+        ("last, first\tborn\tcity\nDoe, J\t1990\tX\n", ["last, first", "born", "city"], [("Doe, J", 1990, "X")]),
+        ("id\tname\n", ["id", "name"], []),
+        ("name\nx\n", ["name"], [("x",)]),
+    ],
+)
+def test_delimiter_and_header_are_detected(raw, tmp_path, text, columns, rows):
+    (tmp_path / "loose.csv").write_text(text)
+    raw.load_folders([Source("loose")], str(tmp_path))
+    assert raw.table(Source("loose")).read().columns == columns
+    assert_same_rows(raw.table(Source("loose")).read(), rows)
+
+
+def test_an_interrupted_replay_neither_loses_nor_doubles_a_line(spark, raw, monkeypatch):
+    lines = [(1, "notes", "1,a"), (2, "notes", "two,b"), (3, "notes", "3")]
+    raw.load_lines([NOTES], small_frame(spark, lines, "line_id bigint, source_name string, line_text string"))
+    offers = [(9, 2, "2,early", 1), (8, 2, "2,late", 2), (7, 2, "bad", 0), (6, 1, "1,needless", 0), (5, 3, None, 0)]
+    repairs = small_frame(spark, offers, "repair_id bigint, line_id bigint, line_text string, repaired_at int")
+    states = [(1, "loaded", None, 1, "a"), (2, "replayed", 9, 2, "early"), (3, "quarantined", None, None, None)]
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(VersionedTable, "replace", lambda *arguments, **facts: 1 / 0)
+        raw.replay([NOTES], repairs)
+    assert_same_rows(raw.trace(NOTES), states)
+    raw.replay([NOTES], repairs)
+    assert_same_rows(raw.trace(NOTES), states)
+    assert (raw.table(NOTES).read().count(), raw.quarantine(NOTES).read().count()) == (2, 1)
+
+
 def test_a_type_without_a_csv_form_is_refused(spark):
     with pytest.raises(ConfigError, match="binary"):
         parse_lines(spark.sql("SELECT '' AS line_text"), Source("odd", "blob binary"))

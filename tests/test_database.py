@@ -10,7 +10,9 @@ from py4j.protocol import Py4JJavaError
 from keyfold import Index, Serving
 from keyfold.errors import QualityError, ReconciliationWarning, StateError
 from keyfold.serving.database import ServingDatabase
+from keyfold.serving.reads import lookup_json
 from keyfold.session import small_frame
+from keyfold.sources import jdbc, sqlite
 from keyfold.storage.versioned import VersionedTable
 from tests.support import assert_same_rows
 
@@ -42,7 +44,7 @@ def quarantine(spark, tmp_path):
 
 @pytest.fixture
 def publish(spark, database, quarantine):
-    return lambda *rows: database.publish(small_frame(spark, rows, SCHEMA), quarantine, run_id=repr(rows))
+    return lambda *rows: database.publish(small_frame(spark, rows, SCHEMA), quarantine, build_id=repr(rows))
 
 
 @pytest.fixture
@@ -97,6 +99,43 @@ def test_a_writer_that_commits_twice_does_not_double_rows(publish, read, databas
     assert_same_rows(read(), [_row("a")])
 
 
+@pytest.mark.filterwarnings("ignore::keyfold.errors.ReconciliationWarning")
+def test_a_delta_sends_only_differences_and_is_safe_to_fail_or_repeat(spark, read, database, quarantine, monkeypatch):
+    old = [_row("a"), _row("a "), _row("b", ""), _row("c"), _row("d", note="long"), _row("e"), _row("e ")]
+    new = [_row("a"), _row("A"), _row("b"), _row("c", note="long"), _row("d"), _row("e", "x"), _row("e ")]
+    before, after = (small_frame(spark, rows, SCHEMA) for rows in (old, new))
+    monkeypatch.setattr(sqlite, "ROWS_PER_READ", 1)
+    database.publish(before, quarantine, "one")
+    with pytest.raises(StateError, match="holds the build one"):
+        database.apply_delta(before, "another", after, "two", quarantine)
+    with monkeypatch.context() as patched, pytest.raises((Py4JJavaError, sqlite3.Error)):
+        patched.setattr(database.connector, "stored_columns", lambda schema: ["absent"])
+        database.apply_delta(before, "one", after, "two", quarantine)
+    assert_same_rows(read(), [row for row in old if row[0] != "d"])
+
+    for expected in [(2, 2, 2), (0, 0, 0)]:
+        result = database.apply_delta(before, "one", after, "two", quarantine)
+        assert (result.inserted, result.updated, result.deleted) == expected
+        assert_same_rows(read(), [row for row in new if row[0] != "c"])
+
+
+def test_requests_are_answered_from_the_database_exactly_as_asked(spark, publish, database, monkeypatch):
+    # Made-up keys, some of which look like SQL or patterns.
+    rows = [_row(key, "o", "\x1f\\") for key in ("", "a", "b ", "'", "%", "😀", "😀 ")]
+    asked = ["", " ", "a", "a ", "A", "b", "b ", "'", "_", "😀", "' OR ''='", "x" * 40_000]
+    publish(*rows)
+    monkeypatch.setattr(jdbc, "VALUES_PER_QUERY", 3)
+    monkeypatch.setattr(jdbc, "QUERIES_PER_JOB", 2)
+    documents = dict(lookup_json(small_frame(spark, rows, SCHEMA), "id").collect())
+    requests = small_frame(spark, [*enumerate(asked), *enumerate(asked), (99, None)], "request_id int, id string")
+    expected = [(number, key, key in documents, documents.get(key)) for number, key in enumerate(asked)]
+    assert_same_rows(database.answer(requests), expected)
+    assert [list(database.find_json("id", key)) for key in ("😀", "b")] == [[documents["😀"]], []]
+    assert sorted(database.find_json("owner", "o")) == sorted(documents.values())
+    if isinstance(database.connector, sqlite.Sqlite):
+        assert list(database.connector.find_json(database.tables["live"], "id", "a")) == [documents["a"]]
+
+
 def test_many_partitions_are_loaded_by_few_writers_and_read_back_whole(spark, database):
     rows = spark.range(25_000, numPartitions=8).selectExpr("conv(id, 10, 36) id", "'x' owner", "DATE '2026-07-01' day")
     connector, group = database.connector, database.serving.database_url

@@ -13,6 +13,7 @@ from keyfold.jobs.shared_sql import ITEMS_SQL, landed_sql, lookup_sql
 from keyfold.operators.rows import landed_between
 from keyfold.session import small_frame
 from keyfold.shop.mergeable import ORDER_DOMAINS
+from keyfold.storage import batched
 from keyfold.storage.batched import UpsertTable
 from tests.support import assert_matches_sql, assert_same_rows
 
@@ -66,11 +67,13 @@ def test_a_refused_night_stays_invisible_and_is_made_up_for(spark, tmp_path, sou
     _assert_equals_full_refresh(lookup, THIRD, awkward_dir)
 
 
-def test_the_window_may_shrink_and_grow_again(spark, tmp_path, sources, awkward_dir):
+def test_the_window_may_shrink_and_grow_again(spark, tmp_path, sources, awkward_dir, monkeypatch):
+    monkeypatch.setattr(batched, "ROWS_PER_FILE", 10)
     lookup = IncrementalLookup(spark, str(tmp_path), ORDERS, ORDER_DOMAINS)
     for run in (FIRST, SECOND.with_window(7), THIRD.with_window(400)):
         lookup.advance_to(run, sources)
         _assert_equals_full_refresh(lookup, run, awkward_dir)
+        assert lookup.lookup.facts()["row_count"] == lookup.read().count()
 
 
 def test_only_versions_that_beat_the_stored_one_are_written(spark, tmp_path):

@@ -48,6 +48,8 @@ EXPECTED = {
     loads.csv_rejected_lines: loads_sql.REJECTED_LINES_SQL,
     loads.csv_type_inference: loads_sql.INFERRED_TYPES_SQL,
     loads.append_order_delivery: loads_sql.COMBINED_ORDERS_SQL,
+    loads.quarantine_replay: loads_sql.REPLAYED_LINES_SQL,
+    publishing.serving_database_delta_load: publishing_sql.DATABASE_AFTER_DELTA_SQL,
     publishing.order_lookup_serve: publishing_sql.SERVED_LOOKUP_SQL,
     publishing.serving_database_load: publishing_sql.DATABASE_ROWS_SQL,
     publishing.scheduled_daily_runs: publishing_sql.RUN_LOG_SQL,
@@ -58,6 +60,7 @@ EXPECTED = {
     drills.multi_division_run: drills_sql.DIVISION_OUTCOMES_SQL,
     drills.publish_retained_generations: drills_sql.RETAINED_GENERATIONS_SQL,
     drills.rollback_to_previous: drills_sql.PREVIOUS_NIGHT_LOOKUP_SQL,
+    drills.live_lookup_by_name: drills_sql.SEEN_BY_NAME_SQL,
     drills.blocked_build_keeps_lookup: drills_sql.LOOKUP_AFTER_LATE_BUILD_SQL,
     drills.dated_run_snapshots: drills_sql.DATED_SNAPSHOTS_SQL,
     drills.reconcile_row_counts: drills_sql.RECONCILIATION_SQL,
@@ -71,6 +74,7 @@ EXPECTED = {
     views.customer_identity_groups: views_sql.IDENTITY_GROUPS_SQL,
     audits.enrichment_misses: audits_sql.ENRICHMENT_MISSES_SQL,
     audits.serving_type_audit: audits_sql.SERVING_MISFITS_SQL,
+    audits.contract_audit: audits_sql.DECLARATION_AUDIT_SQL,
     audits.source_row_accounting: audits_sql.ROW_ACCOUNTING_SQL,
     audits.orphan_keys_audit: audits_sql.ORPHAN_KEYS_SQL,
     audits.ambiguous_latest_rows: audits_sql.AMBIGUOUS_KEYS_SQL,
@@ -164,3 +168,10 @@ def test_a_preview_of_no_rows_keeps_its_columns(spark, awkward_dir):
 def test_a_later_build_that_passes_its_gate_replaces_the_lookup(spark, awkward_dir):
     rebuilt = drills.blocked_build_keeps_lookup(spark, awkward_dir, later_date=date(2026, 8, 1))
     assert_matches_sql(rebuilt, f"SELECT *, false AS blocked FROM ({lookup_sql('2026-08-01')})", awkward_dir)
+
+
+def test_a_second_load_into_one_address_serves_the_new_rows(spark, awkward_dir, tmp_path):
+    url, other_dir = f"sqlite:{tmp_path}/serving.db", write_awkward_tables(tmp_path, seed=1)
+    publishing.serving_database_load(spark, awkward_dir, url=url)
+    reloaded = publishing.serving_database_load(spark, other_dir, url=url)
+    assert_matches_sql(reloaded, publishing_sql.DATABASE_ROWS_SQL, other_dir)

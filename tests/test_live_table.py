@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from keyfold import Run
 from keyfold.errors import QualityError, StateError
 from keyfold.jobs.drills import swap_under_concurrent_reads
-from keyfold.jobs.publishing import lookup_json_payloads, serving_key_layout
-from keyfold.jobs.publishing_sql import SERVED_LOOKUP_SQL
-from keyfold.jobs.shared_sql import ORDERS_SQL, orders_sql
+from keyfold.jobs.publishing import lookup_json_payloads, serving_database_answers, serving_key_layout
+from keyfold.jobs.publishing_sql import DATABASE_ROWS_SQL, SERVED_LOOKUP_SQL
+from keyfold.jobs.shared_sql import ORDER_REQUESTS_SQL, ORDERS_SQL, orders_sql
 from keyfold.serving.live import LiveTable
 from keyfold.serving.reads import answer_requests, fetch_json, point_lookup, secondary_lookup
 from keyfold.session import small_frame
@@ -41,7 +41,8 @@ def _sizes(live: LiveTable) -> list[int]:
 def test_three_generations_are_kept_and_can_be_rolled_back_in_turn(spark, live, tmp_path):
     for size, run in enumerate(RUNS[:4], start=1):
         live.publish(spark.range(size), run)
-    live.publish(spark.range(99), RUNS[3])
+    newest = live.generation()
+    live.swap(newest.parts, newest.schema, RUNS[3], newest.facts["build_id"])
     assert _sizes(live) == [4, 3, 2] and len(list(tmp_path.glob("*/v*"))) == 3
 
     open_read = live.read()
@@ -68,7 +69,7 @@ def test_one_key_gets_the_same_answer_alone_as_in_a_batch_and_from_one_file(spar
     rows = small_frame(spark, [(key, f"of {key}") for key in keys], "id string, owner string")
     live.publish(rows, RUNS[0], file_count=6)
     asked = [*keys[:9], "k", "k%", "b", "😀😀"]
-    answers = answer_requests(small_frame(spark, enumerate(asked), "request_id int, id string"), live.read(), "id")
+    answers = answer_requests(small_frame(spark, enumerate(asked), "request_id int, id string"), live)
     for answer in answers.collect():
         alone = point_lookup(live, answer.id)
         assert answer.found == (answer.id in keys)
@@ -78,6 +79,15 @@ def test_one_key_gets_the_same_answer_alone_as_in_a_batch_and_from_one_file(spar
     assert fetch_json(live, "b") is None
 
 
+def test_a_batch_opens_only_the_files_of_its_keys(spark, live):
+    live.publish(spark.range(0, 12_800, 2), RUNS[0], file_count=64)
+    few, many = (spark.range(-7, 13_000, step).selectExpr("id AS request_id", "id") for step in (1_301, 1))
+    assert len(live.read().inputFiles()) == 64 and len(answer_requests(few, live).inputFiles()) <= 10
+    for requests in (few, many):
+        expected = requests.selectExpr("id", "id % 2 = 0 AND id BETWEEN 0 AND 12799", "id")
+        assert_same_rows(answer_requests(requests, live), expected)
+
+
 def test_text_is_converted_to_a_numeric_key_or_misses(spark, live):
     live.publish(spark.range(20), RUNS[0])
     assert [fetch_json(live, value) for value in ("7", 7, "seven")] == ['{"id":7}', '{"id":7}', None]
@@ -112,11 +122,22 @@ def _json_by_hand(value) -> str:
     return re.sub(r"\\(u....|.)", lambda escape: "\\" + escape[1][0] + escape[1][1:].upper(), text)
 
 
-def test_payloads_are_exactly_the_served_rows(spark, folder):
-    names, served = run_sql(SERVED_LOOKUP_SQL, folder)
+def _payloads_by_hand(sql: str, folder: str) -> dict[str, str]:
+    names, served = run_sql(sql, folder)
     members = ([f'"{name}":{_json_by_hand(value)}' for name, value in zip(names, row)] for row in served)
-    expected = [(row[0], "{" + ",".join(texts) + "}") for row, texts in zip(served, members)]
-    assert_same_rows(lookup_json_payloads(spark, folder), expected)
+    return {row[0]: "{" + ",".join(texts) + "}" for row, texts in zip(served, members)}
+
+
+def test_payloads_are_exactly_the_served_rows(spark, folder):
+    assert_same_rows(lookup_json_payloads(spark, folder), _payloads_by_hand(SERVED_LOOKUP_SQL, folder).items())
+
+
+@pytest.mark.filterwarnings("ignore::keyfold.errors.ReconciliationWarning")
+def test_the_database_answers_with_the_same_payloads(spark, folder):
+    payloads = _payloads_by_hand(DATABASE_ROWS_SQL, folder)
+    asked = sql_rows(f"SELECT request_id, order_id FROM ({ORDER_REQUESTS_SQL})", folder)
+    expected = [(number, key, key in payloads, payloads.get(key)) for number, key in asked]
+    assert_same_rows(serving_database_answers(spark, folder), expected)
 
 
 def test_concurrent_readers_only_ever_see_whole_generations(spark, folder):

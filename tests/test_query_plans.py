@@ -6,9 +6,9 @@ import pytest
 
 from keyfold.jobs import audits, estimates, loads, measurements, views
 from keyfold.jobs.catalog import JOBS
-from keyfold.jobs.common import EXTRACT_RUN, ORDERS
+from keyfold.jobs.common import EXTRACT_RUN, ORDERS, raw_tables
 from keyfold.shop import domains
-from tests.support import plan_of, settings
+from tests.support import assert_same_rows, plan_of, settings, shuffled_rows
 
 REPORT_MODULES = [module.__name__ for module in (audits, estimates, measurements, views)]
 REPORTS = [job for job in JOBS.values() if job.__module__ in REPORT_MODULES] + [loads.csv_type_inference]
@@ -41,8 +41,16 @@ def test_the_joins_on_the_order_key_share_one_shuffle(sources, as_if_large):
     lookup = ORDERS.assemble(sources, EXTRACT_RUN)
     lookup.collect()
     plan = plan_of(lookup).partition("== Initial Plan ==")[0]
-    # One for each of the four domains that are grouped by order, and one for the joins.
-    assert len(re.findall(r"- Exchange hashpartitioning\(order_id#\d+, 8\)", plan)) == 5
+    # One for each of the three enrichments that are grouped by order, and one for the joins.
+    assert len(re.findall(r"- Exchange hashpartitioning\(order_id#\d+, 8\)", plan)) == 4
+
+
+def test_large_sources_are_cut_down_to_few_driving_keys_before_they_are_shuffled(spark, data_dir):
+    sources, run = raw_tables(spark, data_dir), EXTRACT_RUN.with_window(7)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
+        trimmed, whole = ORDERS.assemble(sources, run), ORDERS.lookup(ORDERS.domain_rows(sources, run), run)
+        assert shuffled_rows(trimmed) < shuffled_rows(whole) / 4
+    assert_same_rows(trimmed, whole)
 
 
 def test_a_preview_filters_the_enrichments_before_it_collapses_them(spark, awkward_dir):

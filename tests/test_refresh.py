@@ -8,8 +8,10 @@ import pytest
 
 from keyfold import Contribution, Division, Domain, Index, JoinedLookup, Refresh, Run, Serving, SqlQuery, run_divisions
 from keyfold.errors import PreflightError, QualityError, ReconciliationWarning, StateError
+from keyfold.jobs.common import ORDERS
 from keyfold.plans.build import build
 from keyfold.plans.nightly import run_and_log
+from keyfold.plans.preflight import preflight
 from keyfold.plans.serve import Handover, roll_back, serve
 from keyfold.serving.live import LiveTable
 from keyfold.sources.sqlite import Sqlite
@@ -69,11 +71,36 @@ def test_a_failed_gate_keeps_the_lookup_although_the_domains_were_replaced(works
     assert workspace.lookup(THINGS).read().count() == 12
 
 
-def test_a_collapse_in_volume_blocks_the_build_if_configured(workspace, tables):
-    guarded = replace(THINGS, max_drop=0.9)
-    build(workspace, guarded, tables(100), FIRST)
-    with pytest.raises(QualityError, match="from 100 to 10"):
-        build(workspace, guarded, tables(10), SECOND)
+def test_a_collapse_in_volume_or_an_emptied_enrichment_leaves_the_last_good_night(workspace, tables):
+    guarded = replace(THINGS, max_drop=ORDERS.max_drop, max_fill_drop=ORDERS.max_fill_drop)
+    Refresh(workspace, guarded, FIRST).all_phases(tables(200))
+    with pytest.raises(QualityError, match="from 200 to 20"):
+        build(workspace, guarded, tables(20), SECOND)
+    refusal = run_and_log(workspace, guarded, tables(21, "(999, 1)"), THIRD).error
+    assert "size from 1 of 200 rows to 0 of 21" in str(refusal)
+    entry = (THIRD.run_date, "blocked", 21, 200, FIRST.run_date, "fill_drop", "size")
+    assert_same_rows(workspace.run_log(THINGS).read(), [entry])
+    assert workspace.lookup(THINGS).current().rows == 200 and _generation_sizes(workspace) == {"live": 200}
+
+
+def test_a_declared_type_that_would_change_a_value_stops_the_build(workspace, tables):
+    remarks = preflight(THINGS, tables(10), FIRST)
+    assert remarks == [f"sizes.{name} is int but declared bigint" for name in ("id", "size")]
+    build(workspace, THINGS, tables(10, "(0, 20D)"), FIRST)
+    with pytest.raises(QualityError, match="1 values of size do not fit bigint, first at id = 3"):
+        build(workspace, THINGS, tables(11, "(0, 20D), (3, 19.99D)"), SECOND)
+    assert_same_rows(workspace.domain(THINGS, "sizes").read(), [(0, 20)])
+    assert workspace.lookup(THINGS).current().rows == 10
+
+
+@pytest.mark.parametrize("bucket_domains", [False, True])
+def test_a_key_with_a_hyphen_builds_alike_at_any_size(spark, workspace, either_size, bucket_domains):
+    domain = Domain(SqlQuery("SELECT id AS `order-id` FROM {things}"), "`order-id` bigint")
+    lookup = JoinedLookup(Contribution("a", "order-id", []), [Contribution("b", "order-id", [])])
+    division = Division("odd", "order-id", ["things"], {"a": domain, "b": domain}, "a", lookup)
+    division = replace(division, bucket_domains=bucket_domains)
+    assert build(workspace, division, {"things": spark.range(5)}, FIRST).rows == 5
+    assert bool(workspace.domain(division, "a").current().parts[0].buckets) == bucket_domains
 
 
 def test_builds_are_kept_by_date_if_configured(workspace, tables):
@@ -168,20 +195,48 @@ def test_a_stop_between_the_swap_and_its_record_does_not_rotate_twice(workspace,
     _fail_once(monkeypatch, files, "write_record", when=lambda _, path, record: path.endswith("swap.json"))
     with pytest.raises(OSError):
         Refresh(workspace, THINGS, SECOND).all_phases(tables(11))
-    for _ in range(2):
-        assert Refresh(workspace, THINGS, SECOND).all_phases(tables(11)).status == "published"
-        assert _generation_sizes(workspace) == {"live": 11, "old": 10}
+    assert Refresh(workspace, THINGS, SECOND).all_phases(tables(11)).status == "published"
+    assert Refresh(workspace, THINGS, SECOND).serve().served_rows == 11
+    assert _generation_sizes(workspace) == {"live": 11, "old": 10}
 
 
-def test_a_rollback_spares_a_database_that_the_bad_run_never_reached(workspace, tables, tmp_path, monkeypatch):
-    division = _serving(database_url=f"sqlite:{tmp_path}/serving.db")
+def test_one_day_run_three_times_gives_three_generations(workspace, tables):
+    for count in (10, 11, 12):
+        assert Refresh(workspace, THINGS, FIRST).all_phases(tables(count)).served.served_rows == count
+    assert _generation_sizes(workspace) == {"live": 12, "old": 11, "old_old": 10}
+
+
+@pytest.mark.parametrize(
+    ("failing_step", "deltas"), [((Sqlite, "insert"), False), ((LiveTable, "swap"), False), ((Sqlite, "insert"), True)]
+)
+def test_both_stores_roll_back_and_rerun_together(workspace, tables, tmp_path, monkeypatch, failing_step, deltas):
+    def sizes() -> tuple[int, int]:
+        return workspace.live(division).generation().rows, workspace.database(division).connector.count("things_live")
+
+    division = _serving(database_url=f"sqlite:{tmp_path}/serving.db", database_deltas=deltas)
     Refresh(workspace, division, FIRST).all_phases(tables(10))
-    Refresh(workspace, division, SECOND).all_phases(tables(11))
-    _fail_once(monkeypatch, Sqlite, "insert")
+    _fail_once(monkeypatch, *failing_step)
     with pytest.raises(OSError):
-        Refresh(workspace, division, THIRD).all_phases(tables(12))
+        Refresh(workspace, division, SECOND).all_phases(tables(11))
+    assert sizes() == (10, 10 if failing_step[0] is Sqlite else 11)
+    Refresh(workspace, division, THIRD).all_phases(tables(12))
+    assert sizes() == (12, 12)
+    roll_back(workspace, division)
+    assert sizes() == (10, 10)
+
+    with pytest.raises(StateError, match="rolled back"):
+        Refresh(workspace, division, THIRD).serve()
+    assert Refresh(workspace, division, THIRD).all_phases(tables(20)).served.served_rows == 20
+    assert sizes() == (20, 20)
+
+
+def test_a_table_name_follows_the_nightly_runs_and_a_rollback(spark, workspace, tables):
+    division, reader = _serving(table_name="live_things", rows_per_shard=4, shards_per_step=2), spark.newSession()
+    for run, count in ((FIRST, 10), (SECOND, 11)):
+        Refresh(workspace, division, run).all_phases(tables(count))
+        assert_same_rows(reader.sql("SELECT * FROM live_things"), workspace.live(division).read())
     roll_back(workspace, division)
-    assert workspace.live(division).read().count() == workspace.database(division).connector.count("things_live") == 11
+    assert reader.sql("SELECT * FROM live_things").count() == 10
 
 
 def test_a_key_filter_travels_with_its_generation(spark, workspace, tables):
@@ -200,7 +255,7 @@ def test_scheduled_nights_retry_once_and_go_on_after_a_blocked_one(workspace, ta
     run_and_log(workspace, THINGS, tables(12), SECOND)
     run_and_log(workspace, THINGS, tables(0), THIRD)
     assert_same_rows(
-        workspace.run_log(THINGS).read(),
+        workspace.run_log(THINGS).read().select("run_date", "status", "built_rows", "served_rows"),
         [(FIRST.run_date, "blocked", 3, 0), (SECOND.run_date, "published", 12, 12), (THIRD.run_date, "blocked", 0, 12)],
     )
 

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from keyfold import tally
 from keyfold.errors import ConfigError, QualityError, StateError
 from keyfold.session import run_together, scratch_folder, small_frame
-from keyfold.storage import files
+from keyfold.storage import batched, files
 from keyfold.storage.batched import BatchedTable, UpsertTable
 from keyfold.storage.progress import Progress
 from keyfold.storage.snapshots import DatedSnapshots
 from keyfold.storage.versioned import VersionedTable
-from tests.support import assert_same_rows, plan_of
+from tests.support import assert_same_rows, plan_of, shuffled_rows
 
 
 def test_replacing_never_accumulates_and_never_disturbs_an_open_read(spark, tmp_path):
@@ -63,11 +63,11 @@ def test_a_record_is_never_overwritten(spark, tmp_path):
 
 def test_bucketed_tables_join_without_a_shuffle_and_leave_no_catalog_entry(spark, tmp_path, as_if_large):
     table, rows = VersionedTable(spark, f"{tmp_path}/pat's table"), spark.range(100)
-    parts = [table.write_buckets(rows, ["id"]) for _ in range(2)]
+    parts = [table.write_buckets(rows, ["id"], 8) for _ in range(2)]
     left, right = (table.read_in_buckets(part, rows.schema) for part in parts)
     assert "Exchange" not in plan_of(left.join(right, "id"))
     assert left.join(right, "id").count() == parts[0].rows == 100
-    assert spark.catalog.listTables() == []
+    assert spark.catalog.listTables(pattern="keyfold_*") == []
 
 
 def test_redoing_a_day_replaces_it_even_with_nothing_and_leaves_other_days(spark, tmp_path):
@@ -114,7 +114,7 @@ def test_a_refused_batch_stays_invisible(spark, tmp_path):
 
     table = BatchedTable(spark, str(tmp_path))
     table.add(spark.range(2), 0)
-    with pytest.raises(QualityError, match="5 rows"):
+    with pytest.raises(QualityError, match="3 rows"):
         table.add(spark.range(3), 1, check=refuse)
     assert table.read().count() == 2 and not table.has(1)
 
@@ -131,12 +131,25 @@ def test_upserts_and_deletes_behave_like_a_dictionary(spark, tmp_path, either_si
     assert_same_rows(table.read_for(wanted), [row for row in remaining if row[0] < 15])
 
 
-def test_reading_many_keys_of_a_large_table_does_not_shuffle_it(spark, tmp_path, as_if_large):
-    table = BatchedTable(spark, str(tmp_path), ["id"])
-    table.add(spark.range(100), 0)
-    some = table.read_for(spark.range(90, 120))
-    assert plan_of(some).count("Exchange") == 1 and "Bucketed: true" in plan_of(some)
-    assert_same_rows(some, zip(range(90, 100)))
+def test_a_read_by_keys_costs_the_same_in_a_table_ten_times_as_large(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batched, "ROWS_PER_FILE", 100)
+    wanted, costs = spark.range(-1, 500, 200, numPartitions=1), []
+    for size in (500, 5000):
+        table = UpsertTable(spark, f"{tmp_path}/{size}", ["id"])
+        table.upsert(spark.range(size), 0)
+        table.upsert(spark.range(-1, 1), 1)
+        some = table.read_for(wanted)
+        costs.append((shuffled_rows(some), len(some.inputFiles())))
+        assert_same_rows(some, wanted)
+    assert costs[0] == costs[1] and costs[0][0] == 3
+
+
+def test_a_read_by_the_first_key_finds_it_across_files(spark, tmp_path, monkeypatch, as_if_large):
+    monkeypatch.setattr(batched, "ROWS_PER_FILE", 7)
+    table = BatchedTable(spark, str(tmp_path), ["owner", "id"])
+    rows = spark.range(90).selectExpr("id DIV 30 owner", "id")
+    table.add(rows, 0)
+    assert_same_rows(table.read_for(spark.sql("SELECT 1L AS owner")), rows.where("owner = 1"))
 
 
 def test_scratch_folders_are_new_and_lie_in_the_checkpoint_folder(spark):

@@ -15,9 +15,10 @@ from keyfold.operators.rows import union_all
 from keyfold.plans.serve import publish_directly
 from keyfold.session import small_frame
 from keyfold.streaming.catalog import STREAMS, StreamSetup
+from keyfold.streaming.domains import OpenTickets
 from keyfold.streaming.requests import RequestAnswers
 from keyfold.streaming.table import STATE_STORE_DEFAULTS
-from tests.support import assert_matches_sql, assert_same_rows, settings
+from tests.support import assert_matches_sql, assert_same_rows, settings, shuffled_rows
 
 DELIVERIES = 3
 
@@ -71,6 +72,21 @@ def test_open_tickets(follow, awkward_dir):
     assert_matches_sql(follow("open_tickets").read(), sql.support_sql(f"({sql.tickets_sql()})"), awkward_dir)
 
 
+def test_a_ticket_batch_shuffles_no_more_when_ten_times_as_many_are_stored(spark, tmp_path, monkeypatch):
+    def tickets(count: int, status: str):
+        times = [f"TIMESTAMP_NTZ '2026-06-01' AS {name}" for name in ("created_at", "landed_at")]
+        ids = ["id AS ticket_id", "id DIV 4 AS order_id", "0 AS customer_id"]
+        return spark.range(count, numPartitions=1).selectExpr(*ids, f"'{status}' AS ticket_status", *times)
+
+    costs = []
+    for stored in (400, 4000):
+        table = OpenTickets(spark, f"{tmp_path}/{stored}")
+        table.apply(tickets(stored, "open"), 0)
+        monkeypatch.setattr(table.table, "upsert", lambda counts, *rest: costs.append(shuffled_rows(counts)))
+        table.apply(tickets(6, "closed"), 1)
+    assert costs[0] == costs[1] < 30
+
+
 def test_order_changes(follow, awkward_dir):
     expected = f"""
         SELECT order_id, customer_id, order_date, order_status, total_amount, customer_name, loyalty_tier,
