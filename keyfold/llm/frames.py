@@ -10,7 +10,8 @@ from keyfold.functions.values import evaluated_once
 from keyfold.session import scratch_folder
 from keyfold.storage import files
 
-SPACE = r"[\x20\x09-\x0D]"
+# In Spark's patterns this is ASCII white space only: the space, and the characters from tab to carriage return.
+SPACE = r"\s"
 KEY = ["doc", "variant"]
 
 _STEP_SETTINGS = {

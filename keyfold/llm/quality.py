@@ -5,6 +5,7 @@ of keywords move one of the two histograms, and the Jensen-Shannon distance meas
 shuffled: each is measured within its own row.
 """
 
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -127,8 +128,10 @@ def _judged(docs: DataFrame, references: DataFrame, rules: QualityRules) -> Data
         class_distance=jensen_shannon_distance(F.col("shares"), F.col("class_shares")),
         word_distance=jensen_shannon_distance(_with_rest(F.col("seen")), _with_rest(F.col("word_shares"))),
     )
-    base_failed = F.expr(f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeated_percent} * n_words")
-    typical = rules.classes.passes("class_distance", "word_chars") & rules.common_words.passes("word_distance", "n_words")
+    too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeated_percent * F.col("n_words")
+    base_failed = (F.col("n_words") < rules.min_words) | too_repetitive
+    typical = rules.classes.passes("class_distance", "word_chars")
+    typical &= rules.common_words.passes("word_distance", "n_words")
     return rows.withColumns({"base_failed": base_failed, "kept": ~base_failed & typical})
 
 
@@ -151,11 +154,12 @@ def _count_of(character_class: str, text: str) -> Column:
 
 def _with_class_shares(rows: DataFrame) -> DataFrame:
     """Add the ``shares`` of the ``CLASSES``. One pass strips what most text consists of, and the rest is short."""
+    uncommon = F.regexp_replace("text", f"[ {string.ascii_lowercase}]+", "")
     rows = computed_once(
         rows,
         chars=F.length("text"),
         word_chars=F.length(F.concat_ws("", "words")).cast("long"),
-        marked=F.regexp_replace("text", r"[a-z\x20\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]+", ""),
+        marked=F.regexp_replace(uncommon, r"[\s\p{Ll}\p{Lo}\p{Lm}\p{M}]+", ""),
     )
     counts = F.array(
         F.col("chars") - F.col("word_chars"),
@@ -167,12 +171,21 @@ def _with_class_shares(rows: DataFrame) -> DataFrame:
 
 
 def _shares_of(listed: Column, words: Column) -> Column:
-    shares = F.transform(listed, lambda word: 1 - F.size(F.array_remove(words, word)) / F.size(words))
-    return F.when(F.size(words) > 0, shares)
+    """Each listed word's share, from how much a string of the words that are short enough shrinks without it."""
+
+    def share(word: Column, spaced: Column) -> Column:
+        padded = F.concat(F.lit(" "), word, F.lit(" "))
+        removed_bytes = F.octet_length(spaced) - F.octet_length(F.replace(spaced, padded))
+        return removed_bytes / F.octet_length(padded) / F.size(words)
+
+    longest = F.array_max(F.transform(listed, lambda word: F.octet_length(word)))
+    short = _let(longest, lambda limit: F.filter(words, lambda word: F.octet_length(word) <= limit))
+    spaced = F.concat(F.lit(" "), F.concat_ws("  ", short), F.lit(" "))
+    return F.when(F.size(words) > 0, _let(spaced, lambda text: F.transform(listed, lambda word: share(word, text))))
 
 
 def _duplicate_lines(text: Column) -> Column:
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
     return _let(lines, lambda each: F.size(each) - F.size(F.array_distinct(each)))
 
 
@@ -180,7 +193,15 @@ def _repeated_words(words: Column) -> Column:
     """Hashes of the windows clear most texts. In the others the windows themselves are sorted and compared."""
 
     def doubled(hashes: Column, step: int) -> Column:
-        return _let(hashes, lambda h: F.zip_with(h, F.slice(h, step + 1, F.size(h)), lambda a, b: F.xxhash64(a, b)))
+        def merged(left: Column, right: Column) -> Column:
+            return left.bitwiseXOR(F.shiftrightunsigned(right, step))
+
+        return _let(hashes, lambda each: F.zip_with(each, F.slice(each, step + 1, F.size(each)), merged))
+
+    def window_at(start: Column) -> Column:
+        """Word by word, since a slice would copy the whole array for each window."""
+        window = F.concat_ws(" ", *(F.get(words, start + offset) for offset in range(REPEAT_WINDOW)))
+        return F.struct(window.alias("window"), start.alias("start"))
 
     def has_twin(ordered: Column, place: Column) -> Column:
         before, own, after = (F.get(ordered, place + shift)["window"] for shift in (-1, 0, 1))
@@ -192,12 +213,11 @@ def _repeated_words(words: Column) -> Column:
     hashes = F.transform(words, lambda word: F.xxhash64(word))
     for step in (1, 2, 4):
         hashes = doubled(hashes, step)
-    windows = F.transform(
-        F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1),
-        lambda at: F.struct(F.concat_ws(" ", F.slice(words, at, REPEAT_WINDOW)).alias("window"), at.alias("start")),
-    )
+    n_windows = F.size(words) - REPEAT_WINDOW + 1
+    windows = F.transform(F.sequence(F.lit(0), n_windows - 1), window_at)
     repeated = _let(F.sort_array(windows), lambda ordered: F.filter(ordered, lambda _, place: has_twin(ordered, place)))
-    suspect = (F.size(words) > REPEAT_WINDOW) & (F.size(F.array_distinct(hashes)) < F.size(words))
+    # The hashes past the last window are null, and add one to the distinct ones.
+    suspect = (n_windows > 1) & (F.size(F.array_distinct(hashes)) <= n_windows)
     return F.when(suspect, _total(_let(F.sort_array(repeated["start"]), newly_covered))).otherwise(0)
 
 
