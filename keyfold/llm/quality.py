@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.llm.frames import computed_once, in_steps, or_empty, packed, unpacked, words_of
+from keyfold.llm.frames import Steps, computed_once, in_steps, or_empty, packed, unpacked, words_of
 from keyfold.operators.collapse import top_per_key
 from keyfold.operators.joins import enrich_by_foreign_key
 
@@ -24,7 +24,7 @@ MARKED_CLASSES = {
 CLASSES = ["white space", "small letters", *MARKED_CLASSES, "symbols"]
 
 REPEAT_WINDOW = 8
-MOST_COPIED_TEXTS = 10_000
+MOST_COPIED_TEXTS = 1_000
 RESULTS = (
     "n_words",
     "word_chars",
@@ -71,15 +71,9 @@ def language_references(docs: DataFrame, common_words: int = 16, min_documents:
     copies: each of the ``MOST_COPIED_TEXTS`` counts once. A null language is the empty one, and a language with fewer
     than ``min_documents`` gets no reference. Any corpus will do, such as the one to be judged or a trusted one.
     """
-    texts = docs.select("doc_id", or_empty("lang").alias("lang"), or_empty("text").alias("text"))
+    texts = docs.select(or_empty("lang").alias("lang"), or_empty("text").alias("text"))
     with in_steps(docs.sparkSession) as steps:
-        texts = texts.withColumn("digest", F.xxhash64("lang", "text"))
-        copies = texts.groupBy("digest").agg(F.count("*").alias("copies"), F.min("doc_id").alias("original"))
-        most_copied = copies.where("copies > 1").orderBy(F.desc("copies"), "digest").limit(MOST_COPIED_TEXTS)
-        originals = texts.join(F.broadcast(steps.temporary(most_copied, "most-copied")), "digest", "left")
-        worded = computed_once(originals.where("copies IS NULL OR doc_id <=> original"), words=words_of("text"))
-        worded = worded.where("size(words) > 0")
-
+        worded = computed_once(_without_mass_copies(texts, steps), words=words_of("text")).where("size(words) > 0")
         classes = steps.temporary(_median_class_shares(worded), "class-shares")
         both = classes.where(F.col("documents") >= min_documents).join(_common_words(worded, common_words), "lang")
         word_shares = F.transform("common.weight", lambda weight: weight / _DOCUMENT_WEIGHT / F.col("documents"))
@@ -221,6 +215,14 @@ def _repeated_words(words: Column) -> Column:
     return F.when(suspect, _total(_let(F.sort_array(repeated["start"]), newly_covered))).otherwise(0)
 
 
+def _without_mass_copies(texts: DataFrame, steps: Steps) -> DataFrame:
+    texts = texts.withColumn("digest", F.xxhash64("lang", "text"))
+    copied = texts.groupBy("digest").count().where("count > 1").orderBy(F.desc("count"), "digest")
+    most_copied = F.broadcast(steps.temporary(copied.limit(MOST_COPIED_TEXTS), "most-copied"))
+    one_of_each = steps.temporary(texts.join(most_copied, "digest", "left_semi").distinct(), "originals")
+    return texts.join(most_copied, "digest", "left_anti").unionByName(one_of_each)
+
+
 def _median_class_shares(worded: DataFrame) -> DataFrame:
     """Shares are rounded to thousandths, so an exact median needs a thousand counters at most."""
     medians = F.array(*(F.median(F.round(F.col("shares")[place], 3)) for place in range(len(CLASSES))))

@@ -38,7 +38,7 @@ def test_junk_that_passes_the_base_rules_is_caught_by_a_distance(spark, referenc
 
 
 def test_mass_copies_of_junk_do_not_become_the_reference(spark):
-    docs = documents(spark, CLEAN + [(doc_id, JUNK[1][1]) for doc_id in range(100, 300)])
+    docs = documents(spark, CLEAN + [(100 + copy % 3, JUNK[1][1]) for copy in range(300)])
     assert_same_rows(drop_low_quality(docs, language_references(docs)), documents(spark, CLEAN))
 
 
