@@ -16,6 +16,7 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 UNSEEN_TAGS = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
 )
+PART_TAGS = frozenset("blockquote dl ol ul".split())
 CLOSED_BY = {"p": BLOCK_TAGS, "li": {"li"}, "tr": {"tr"}}
 CLOSED_BY |= dict.fromkeys(("dt", "dd"), {"dt", "dd"}) | dict.fromkeys(("td", "th"), {"td", "th", "tr"})
 
@@ -54,6 +55,7 @@ class _Element:
     tag: str
     parent: "_Element | None" = None
     container: "_Element | None" = None
+    series: str | None = None
     unseen: bool = False
     link: bool = False
     marked_article: bool = False
@@ -85,6 +87,7 @@ class _Flattener(HTMLParser):
         self.elements = [_Element("")]
         self._current, self._open = self.elements[0], Counter()
         self._pieces, self._linked_chars, self._owner = [], 0, None
+        self._line_is_empty = True
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         while tag in CLOSED_BY.get(self._current.tag, ()):
@@ -95,7 +98,7 @@ class _Flattener(HTMLParser):
         if tag == "a":
             self.handle_endtag("a")
         if tag == "br":
-            self.handle_data(" ")
+            self._break_line()
         if tag not in VOID_TAGS:
             self._current = _child(self._current, tag, dict(attrs))
             self.elements.append(self._current)
@@ -114,8 +117,8 @@ class _Flattener(HTMLParser):
         if not self._current.unseen:
             self._pieces.append(data)
             self._linked_chars += len(data.strip()) if self._current.link else 0
-            if self._owner is None and not data.isspace():
-                self._owner = self._current
+            if not data.isspace():
+                self._owner, self._line_is_empty = self._owner or self._current, False
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Browsers take ``<![`` for a comment, where the base class may refuse it."""
@@ -127,6 +130,13 @@ class _Flattener(HTMLParser):
             super().close()
         self._end_block()
 
+    def _break_line(self) -> None:
+        """One break is white space. A second leaves an empty line, which ends a paragraph."""
+        if self._line_is_empty:
+            self._end_block()
+        self.handle_data(" ")
+        self._line_is_empty = True
+
     def _end_block(self) -> None:
         if self._pieces and (text := _SPACE.sub(" ", "".join(self._pieces)).strip(" ")):
             density = min(self._linked_chars / len(text), 1.0)
@@ -143,6 +153,7 @@ def _child(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _El
     return _Element(
         tag,
         parent,
+        series=attributes.get("class") or (tag if tag == "section" else None),
         unseen=parent.unseen or hidden,
         link=parent.link or (tag == "a" and "href" in attributes),
         marked_article=not marks.isdisjoint(ARTICLE_MARKS),
@@ -171,7 +182,8 @@ def _mark_story(elements: list[_Element], blocks: list[_Block], headline: _Block
     """Find the element whose own paragraphs have the most unlinked words, and widen it to the article around it.
 
     Elements within a marked article come first, and then one that goes on from the headline, since the comments may
-    be longer. A block belongs to the nearest element that holds other blocks too, however often it is wrapped.
+    be longer. A list, a quotation and one of several like sections are only parts of the story. A block belongs to the
+    nearest element that holds other blocks too, however often it is wrapped.
     """
     root = elements[0].container = elements[0]
     for element in elements[1:]:
@@ -181,12 +193,14 @@ def _mark_story(elements: list[_Element], blocks: list[_Block], headline: _Block
         if not block.element.furniture:
             weights[block.element.container] += block.plain_words
 
-    def merit(element: _Element) -> tuple:
+    def goes_on(element: _Element) -> bool:
         titled = headline is not None and headline.element.container is element
-        goes_on = titled and (element.tag == "article" or weights[element] >= headline.words + BYLINE_WORDS)
-        return element.article and weights[element] > 0, goes_on, weights[element]
+        return titled and (element.tag == "article" or weights[element] >= headline.words + BYLINE_WORDS)
 
-    chain = [max(weights, key=merit, default=root)]
+    core = max(+weights, key=lambda element: (element.article, goes_on(element), weights[element]), default=root)
+    alike = [each for each in weights if each.parent is core.parent and each.series == core.series]
+    is_a_part = core.tag in PART_TAGS or (core.series and len(alike) > 1 and not goes_on(core))
+    chain = [core.parent if is_a_part else core]
     while chain[-1].article:
         chain.append(chain[-1].parent)
     max(chain, key=lambda element: (element.tag == "article", element.marked_article)).story = True

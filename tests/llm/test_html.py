@@ -27,6 +27,8 @@ LAYOUTS = {
     "in a form": f"<form><nav>{MENU}</nav><div>{TITLE}{BODY}</div><footer>Small print</footer></form>",
     "advert inside": f"<article>{TITLE}<div class='ad-slot'>{prose(8, 30)}</div>{BODY}<form>Your name</form></article>",
     "own header": f"<article><header>{TITLE}</header>{BODY}<section class='replies'>{TALK}</section></article>",
+    "sections": f"<div>{MENU}</div><div>{TITLE}<section>{BODY.replace('Short.', 'Short.</section><section>')}</div>x",
+    "line breaks": f"<table><tr><td>{MENU}<td>{TITLE}{'<br> <br>'.join(BLOCKS[1:])}<tr><td>Small print</table>",
     "bare": f"{MENU}{TITLE}{BODY}{MENU}",
     "notice in main": f"<main><div>{prose(9, 20)}</div><article>{TITLE}{BODY}</article><div>{TALK}</div></main>",
     "boxed paragraphs": f"<div>{MENU}</div><div>{TITLE}{BOXED}</div>",
