@@ -104,7 +104,7 @@ class Tokenizer:
     """A vocabulary on the executors. Strings of special tokens are ordinary text.
 
     A null or empty text has no ids, and a null or empty list decodes to empty text. Unknown and null ids, and bytes
-    that are no UTF-8, decode to U+FFFD. Texts of any length are taken whole.
+    that are no UTF-8, become U+FFFD. Texts of any length are taken whole.
     """
 
     def __init__(self, spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PATTERN):
@@ -112,7 +112,7 @@ class Tokenizer:
         self._codec = partial(_worker_codec, shared)
 
     def encode(self, text: Column | str) -> Column:
-        return self._applied(Codec.encode_all, "array<int>")(text)
+        return self._applied(Codec.encode_all, "array<int>")(F.make_valid_utf8(text))
 
     def decode(self, ids: Column | str) -> Column:
         return self._applied(Codec.decode_all, "string")(ids)
@@ -130,7 +130,7 @@ class Tokenizer:
                 ids = codec.encode_all(batch["text"])
                 yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "decoded": codec.decode_all(ids)})
 
-        texts = docs.select(F.col("doc_id").cast("long"), "text")
+        texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
         return texts.mapInArrow(both_ways, "doc_id long, ids array<int>, decoded string")
 
     def _applied(self, method: Callable[[Codec, pa.Array], pa.Array], result_type: str) -> Callable[..., Column]:

@@ -25,6 +25,9 @@ from keyfold.llm.words import span_hashes, split_words
 # Items up to this many times longer than a window share its size, so that a text is fingerprinted only a few times.
 SIZE_STEP = 1.25
 
+# The most item text in one broadcast, however unevenly the items fall into blocks.
+MAX_BLOCK_BYTES = 8 << 20
+
 _LEAKS_DDL = "array<struct<item_id: long, start_word: long, similarity: double>>"
 _LEAKS = pa.list_(pa.struct({"item_id": pa.int64(), "start_word": pa.int64(), "similarity": pa.float64()}))
 
@@ -61,9 +64,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
 
 
 def _with_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where("text IS NOT NULL").distinct()
-    total_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = math.ceil(total_bytes / search.block_bytes)
+    items = benchmark.selectExpr("bigint(item_id) AS item_id", "make_valid_utf8(text) AS text").distinct()
+    blocks = math.ceil(_text_bytes(items) / search.block_bytes)
     rows = packed(docs, text=F.col("text"), leaks=F.array().cast(_LEAKS_DDL))
     with in_steps(docs.sparkSession) as steps:
         for block in range(blocks):
@@ -74,7 +76,13 @@ def _with_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> Da
     return rows.withColumn("leaks", F.sort_array("leaks"))
 
 
+def _text_bytes(items: DataFrame) -> int:
+    return items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
 def _leaks_of(text: Column, items: DataFrame, search: LeakSearch) -> Column:
+    if _text_bytes(items) > MAX_BLOCK_BYTES:
+        raise ValueError(f"a block of the benchmark exceeds {MAX_BLOCK_BYTES} bytes; split its longest items")
     # A broadcast on its own would refer to the index's classes by name, and executors need not have them.
     shared = items.sparkSession.sparkContext.broadcast(cloudpickle.dumps(ItemIndex(items.toArrow(), search)))
 
@@ -85,7 +93,7 @@ def _leaks_of(text: Column, items: DataFrame, search: LeakSearch) -> Column:
             found = [each for start, end in text_ranges(texts) for each in index.leaks_in(texts[start:end])]
             yield pa.array(found, _LEAKS)
 
-    return leaks(text)
+    return leaks(F.make_valid_utf8(text))
 
 
 class _Passages:

@@ -42,7 +42,7 @@ def text_blocks(html: Column | str) -> Column:
         rows = ([(text, list(map(float, features))) for text, features in page] for page in flat)
         return pa.concat_arrays([pa.array([row], _BLOCKS) for row in rows])
 
-    return blocks(html)
+    return blocks(F.make_valid_utf8(html))
 
 
 def labelled_pages(spark: SparkSession) -> DataFrame:

@@ -134,5 +134,5 @@ def _cut(texts: pa.Array, new_spans: pa.Array, width: int) -> pa.StructArray:
         switches = words.starts[own][np.diff(removed[own], prepend=False)] - begin
         bounds = [0, *switches.tolist(), len(kept[text])]
         kept[text] = b"".join(kept[text][start:end] for start, end in zip(bounds[::2], bounds[1::2]))
-    columns = [pa.array(kept, pa.string()), words.counts(), n_removed]
+    columns = [pa.array(kept, pa.binary()).view(pa.string()), words.counts(), n_removed]
     return pa.StructArray.from_arrays(columns, ["text", "n_words", "n_removed"])

@@ -48,3 +48,10 @@ def test_a_stage_takes_odd_rows_and_keeps_the_columns(spark, folder, stage):
 def test_an_empty_corpus(spark, folder):
     _documents(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []
+
+
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[2:]], ids=lambda stage: stage.__name__)
+def test_a_text_that_is_no_valid_utf8_gets_through(spark, folder, stage):
+    # The stray byte is put there for the test.
+    docs = _documents(spark, [(1, PASSAGE)]).withColumn("text", F.expr("concat(text, string(X'20C3'))"))
+    assert len(stage(spark, docs, folder).select(F.hash("*")).collect()) == 1
