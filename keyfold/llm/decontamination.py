@@ -8,6 +8,7 @@ blocks of a checked size, so no text is shuffled.
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from copy import deepcopy
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +26,10 @@ from keyfold.llm.words import span_hashes, split_words
 # Items up to this many times longer than a window share its size, so that a text is fingerprinted only a few times.
 SIZE_STEP = 1.25
 
+# In wider windows the commonest words would outvote all others and make every passage look alike. There, each word
+# votes together with the two before it.
+WIDEST_FOR_SINGLE_WORDS = 64
+
 # The most item text in one broadcast, however unevenly the items fall into blocks.
 MAX_BLOCK_BYTES = 8 << 20
 
@@ -104,14 +109,26 @@ class _Passages:
         self.first, self.hashes = words.first, words.hashes()
         self.weights = np.minimum(words.ends - words.starts, MAX_WEIGHT)
         self._width = shingle_words
+        self._votes: dict[int, SlidingSimHash] = {}
+
+    def fingerprints(self, width: int) -> np.ndarray:
+        """The SimHash of every ``width`` consecutive words, by the place of the first."""
+        lead = 0 if width <= WIDEST_FOR_SINGLE_WORDS else 2
+        if lead not in self._votes:
+            self._votes[lead] = SlidingSimHash(span_hashes(self.hashes, lead + 1), self.weights[lead:])
+        return self._votes[lead].windows(width - lead)
+
+    def shingles(self, start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """The hash and the weight of each shingle in a range of words."""
+        totals = offsets_of(self.weights[start:end])
+        return span_hashes(self.hashes[start:end], self._width), totals[self._width :] - totals[: -self._width]
+
 
-    def shingles(self, start: int, end: int) -> Counter:
-        """The total weight of each shingle in a range of words."""
-        totals, weights = offsets_of(self.weights[start:end]), Counter()
-        hashes = span_hashes(self.hashes[start:end], self._width)
-        for shingle, weight in zip(hashes.tolist(), (totals[self._width :] - totals[: -self._width]).tolist()):
-            weights[shingle] += weight
-        return weights
+def _bag(shingles: np.ndarray, weights: np.ndarray) -> Counter:
+    bag = Counter()
+    for shingle, weight in zip(shingles.tolist(), weights.tolist()):
+        bag[shingle] += weight
+    return bag
 
 
 class ItemIndex:
@@ -120,7 +137,8 @@ class ItemIndex:
     def __init__(self, items: pa.Table, search: LeakSearch):
         self._search, self._ids = search, items["item_id"].to_pylist()
         self._items = _Passages(items["text"].combine_chunks(), search.shingle_words)
-        simhash, lengths = SlidingSimHash(self._items.hashes, self._items.weights), np.diff(self._items.first)
+        # A copy takes the running totals, which are large and need not travel with the index.
+        fingerprinted, lengths = deepcopy(self._items), np.diff(self._items.first)
 
         places, width = defaultdict(set), 0
         for item in np.argsort(lengths).tolist():
@@ -131,23 +149,23 @@ class ItemIndex:
         self._sizes = []
         for width, pairs in places.items():
             item, offset = np.array(sorted(pairs)).T
-            fingerprints = simhash.windows(width)[self._items.first[item] + offset]
+            fingerprints = fingerprinted.fingerprints(width)[self._items.first[item] + offset]
             self._sizes.append((width, HammingIndex(fingerprints, search.radius), item, offset))
 
     def leaks_in(self, texts: pa.Array) -> list[list[tuple]]:
         passages = _Passages(texts, self._search.shingle_words)
         found = [[] for _ in range(len(texts))]
         for (text, item), starts in self._candidates(passages).items():
-            similarity, start = self._best_place(passages, text, item, sorted(starts))
+            similarity, start = self._best_place(passages, text, item, np.array(sorted(starts)))
             if similarity >= self._search.threshold:
                 found[text].append((self._ids[item], start, similarity))
         return found
 
     def _candidates(self, passages: _Passages) -> dict[tuple[int, int], set[int]]:
         """For each text and item with near fingerprints, the words at which the item would then begin."""
-        simhash, candidates = SlidingSimHash(passages.hashes, passages.weights), defaultdict(set)
+        candidates = defaultdict(set)
         for width, index, items, offsets in self._sizes:
-            for windows, stored in index.search(simhash.windows(width)):
+            for windows, stored in index.search(passages.fingerprints(width)):
                 texts = np.searchsorted(passages.first, windows, "right") - 1
                 within = windows + width <= passages.first[texts + 1]
                 matches = np.stack([texts, items[stored], windows - offsets[stored]], axis=1)[within]
@@ -155,13 +173,22 @@ class ItemIndex:
                     candidates[text, item].add(start)
         return candidates
 
-    def _best_place(self, passages: _Passages, text: int, item: int, starts: list[int]) -> tuple[float, int]:
-        """The highest share of the item's shingle weight in a window of its length, and the window's first word."""
-        begin, end = passages.first[text : text + 2].tolist()
-        item_begin, item_end = self._items.first[item : item + 2].tolist()
-        wanted = self._items.shingles(item_begin, item_end)
-        held = [
-            (wanted & passages.shingles(max(start, begin), min(start + item_end - item_begin, end))).total()
-            for start in starts
-        ]
-        return max(held) / wanted.total(), max(starts[held.index(max(held))] - begin, 0)
+    def _best_place(self, passages: _Passages, text: int, item: int, starts: np.ndarray) -> tuple[float, int]:
+        """The highest share of the item's shingle weight in a window of its length, and the window's first word.
+
+        Counting repeated shingles too often gives a cheap bound for all windows at once. Few need an exact count.
+        """
+        begin, end = passages.first[text : text + 2]
+        item_begin, item_end = self._items.first[item : item + 2]
+        own_shingles, own_weights = self._items.shingles(item_begin, item_end)
+        ends, starts = np.minimum(starts + item_end - item_begin, end), np.maximum(starts, begin)
+
+        shingles, weights = passages.shingles(starts[0], ends[-1])
+        totals = offsets_of(weights * np.isin(shingles, own_shingles))
+        bounds = totals[ends - starts[0] - self._search.shingle_words + 1] - totals[starts - starts[0]]
+        wanted, best = _bag(own_shingles, own_weights), (0, 0)
+        for place in np.argsort(-bounds, kind="stable").tolist():
+            if (bounds[place], -place) <= best:
+                break
+            best = max(best, ((wanted & _bag(*passages.shingles(starts[place], ends[place]))).total(), -place))
+        return best[0] / wanted.total(), int(starts[-best[1]] - begin)

@@ -3,10 +3,11 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from keyfold.llm import jobs
-from keyfold.llm.decontamination import LeakSearch, drop_contaminated, find_leaks
+from keyfold.llm.decontamination import ItemIndex, LeakSearch, _Passages, drop_contaminated, find_leaks
 from keyfold.llm.simhash import MAX_WEIGHT, MAX_WINDOW, HammingIndex, SlidingSimHash
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
 from tests.support import assert_same_rows, plan_of
@@ -56,6 +57,14 @@ def test_light_edits_are_found_and_fragments_or_shuffles_are_not(spark):
     assert len(found) >= 98 and all(row.doc_id == row.item_id and 0.8 <= row.similarity < 1 for row in found)
 
 
+def test_long_items_find_their_edited_copies_and_few_candidates_in_other_text():
+    items = [prose(seed, 70 * seed) for seed in range(1, 21)]
+    index = ItemIndex(pa.table({"item_id": range(20), "text": items}), LeakSearch())
+    leaks = index.leaks_in(pa.array([edited(item, 0, len(item) // 500) for item in items]))
+    assert [[item_id for item_id, *_ in found] for found in leaks] == [[item] for item in range(20)]
+    assert index._candidates(_Passages(pa.array([prose(99, 50_000)]), 5)) == {}
+
+
 def test_an_item_does_not_span_two_documents_and_ties_go_to_the_first_place(spark):
     words = ITEMS[5].split()
     rows = [(1, " ".join(words[:20])), (2, " ".join(words[20:])), (3, f"x {ITEMS[5]} y {ITEMS[5]}")]
