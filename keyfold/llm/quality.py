@@ -24,7 +24,10 @@ MARKED_CLASSES = {
 CLASSES = ["white space", "small letters", *MARKED_CLASSES, "symbols"]
 
 REPEAT_WINDOW = 8
-MOST_COPIED_TEXTS = 1_000
+
+# A text with more than this share of all rows is a mass copy. There can be no more such texts than its inverse.
+MASS_COPY_SHARE = 0.001
+
 RESULTS = (
     "n_words",
     "word_chars",
@@ -68,7 +71,7 @@ def language_references(docs: DataFrame, common_words: int = 16, min_documents:
     """Each ``lang``'s median ``class_shares``, and its ``common`` words with their mean ``word_shares``.
 
     All documents with words count and weigh the same, so long junk cannot shift a reference. Neither can mass
-    copies: each of the ``MOST_COPIED_TEXTS`` counts once. A null language is the empty one, and a language with fewer
+    copies, since such a text counts only once. A null language is the empty one, and a language with fewer
     than ``min_documents`` gets no reference. Any corpus will do, such as the one to be judged or a trusted one.
     """
     texts = docs.select(or_empty("lang").alias("lang"), or_empty("text").alias("text"))
@@ -217,8 +220,8 @@ def _repeated_words(words: Column) -> Column:
 
 def _without_mass_copies(texts: DataFrame, steps: Steps) -> DataFrame:
     texts = texts.withColumn("digest", F.xxhash64("lang", "text"))
-    copied = texts.groupBy("digest").count().where("count > 1").orderBy(F.desc("count"), "digest")
-    most_copied = F.broadcast(steps.temporary(copied.limit(MOST_COPIED_TEXTS), "most-copied"))
+    copied = texts.groupBy("digest").count().where(F.col("count") > max(1, MASS_COPY_SHARE * texts.count()))
+    most_copied = F.broadcast(steps.temporary(copied, "mass-copies"))
     one_of_each = steps.temporary(texts.join(most_copied, "digest", "left_semi").distinct(), "originals")
     return texts.join(most_copied, "digest", "left_anti").unionByName(one_of_each)
 
