@@ -61,8 +61,8 @@ def answer_requests(requests: DataFrame, live: LiveTable, version: Version | Non
     Only the files whose ranges cover a requested key are opened, and only requested rows are shuffled while their
     keys are few enough to broadcast.
     """
-    asked = written_if_large(distinct_requests(requests, live.key), "requests")
-    return join_answers(asked, live.read_for(asked.select(live.key).distinct(), version), live.key)
+    wanted = written_if_large(drop_null_keys(requests, live.key).select(live.key).distinct(), "requested-keys")
+    return join_answers(distinct_requests(requests, live.key), live.read_for(wanted, version), live.key)
 
 
 def join_answers(asked: DataFrame, published: DataFrame, key: str) -> DataFrame:

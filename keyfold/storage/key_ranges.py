@@ -43,6 +43,9 @@ class KeyRanges:
 
         Only the list of files comes to the application, as it does in any read. The tasks search it for their keys.
         """
+        whole = self.table.read_parts(parts, schema)
+        if len(whole.inputFiles()) < 2:
+            return whole
         listed = sorted(self.read(parts, schema).select("first_key", "last_key", "file").collect())
 
         def files_whose(edge: str, holds: Callable[[Column], Column]) -> Column:

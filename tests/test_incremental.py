@@ -1,5 +1,6 @@
 """Incremental maintenance must end where a full refresh would, whatever happens on the way."""
 
+import threading
 from dataclasses import replace
 
 import pytest
@@ -11,11 +12,11 @@ from keyfold.incremental.merge import ChangeFeedTable, upsert_newest
 from keyfold.jobs.common import EXTRACT_RUN, ORDERS
 from keyfold.jobs.shared_sql import ITEMS_SQL, landed_sql, lookup_sql
 from keyfold.operators.rows import landed_between
-from keyfold.session import small_frame
+from keyfold.session import cached, map_together, small_frame
 from keyfold.shop.mergeable import ORDER_DOMAINS
 from keyfold.storage import batched
 from keyfold.storage.batched import UpsertTable
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows, shuffled_rows
 
 FIRST, SECOND, THIRD = EXTRACT_RUN.last_nights(3)
 
@@ -76,6 +77,30 @@ def test_the_window_may_shrink_and_grow_again(spark, tmp_path, sources, awkward_
         assert lookup.lookup.facts()["row_count"] == lookup.read().count()
 
 
+def test_a_batch_shuffles_no_more_when_the_stored_tables_are_ten_times_as_large(spark, tmp_path, sources, monkeypatch):
+    def numbered(count: int, day: str) -> dict:
+        def value(name: str, kind: str) -> str:
+            return f"CAST({repr(day) if kind in ('date', 'timestamp_ntz') else 'id'} AS {kind}) AS {name}"
+
+        ids = spark.range(count, numPartitions=1)
+        return {table: ids.selectExpr(*(value(*column) for column in rows.dtypes)) for table, rows in sources.items()}
+
+    def measured(rows):
+        own.cost += shuffled_rows(rows)
+        return cached(rows)
+
+    def cost_with(stored: int) -> int:
+        lookup, own.cost = IncrementalLookup(spark, f"{tmp_path}/{stored}", ORDERS, ORDER_DOMAINS), 0
+        lookup.advance(numbered(stored, "2026-06-01"), THIRD, 0)
+        lookup.advance(numbered(5, "2026-06-02"), THIRD, 1)
+        return own.cost
+
+    own = threading.local()
+    monkeypatch.setattr("keyfold.incremental.lookup.cached", measured)
+    costs = map_together(spark, cost_with, (500, 5000))
+    assert 0 < costs[500] == costs[5000] < 200
+
+
 def test_only_versions_that_beat_the_stored_one_are_written(spark, tmp_path):
     schema, table = "id string, name string, time int", UpsertTable(spark, str(tmp_path), ["id"])
     stored = [("late", "b", 5), ("tie", "a", 5), ("repeat", None, None), ("timeless", "z", None)]
