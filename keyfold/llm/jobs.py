@@ -13,7 +13,7 @@ from keyfold.llm.html_extraction import extract_main_text, labelled_pages, train
 from keyfold.llm.jaccard import near_duplicate_classes
 from keyfold.llm.licenses import scan_licenses
 from keyfold.llm.substrings import remove_repeated_passages
-from keyfold.llm.urls import ALLOW, BLOCK, ListedRule, judge_urls, mine_rules, url_part, url_tokens
+from keyfold.llm.urls import ALLOW, BLOCK, ListedRule, judge_urls, mine_rules, url_part
 from keyfold.operators.joins import enrich_by_foreign_key
 from keyfold.sources.tables import read_table
 
@@ -26,9 +26,6 @@ URL_RULES = (
     ListedRule(ALLOW, "org", "/fr/"),
 )
 
-# Words in a host name that mark gambling, drug spam and advertising networks.
-UNWANTED_HOST_WORDS = ("ads", "bets", "casino", "pills", "poker")
-
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
@@ -78,20 +75,23 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 
 def labelled_urls(pages: DataFrame, labels: DataFrame) -> DataFrame:
-    """The URLs that name a labelled document. One is ``bad`` if that is poor or toxic, or its host is unwanted."""
+    """The URLs that name a labelled document. One is ``bad`` if that is poor or toxic."""
     doc_id = F.regexp_extract(url_part("url", 2), "/([0-9]+)", 1).try_cast("long")
     verdicts = labels.groupBy("doc_id").agg(F.expr("bool_or(quality = 0 OR toxic = 1) AS poor"))
     numbered = pages.select("page_id", "url", doc_id.alias("doc_id"))
     known = enrich_by_foreign_key(numbered, verdicts, ["doc_id"], spread_by="page_id")
-    unwanted = F.arrays_overlap(url_tokens("url"), F.lit([f"host:{word}" for word in UNWANTED_HOST_WORDS]))
-    return known.where("poor IS NOT NULL").select("url", (F.col("poor") | unwanted).alias("bad"))
+    return known.where("poor IS NOT NULL").selectExpr("url", "poor AS bad")
+
+
+def judged_pages(pages: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Allow or block every page, by ``URL_RULES`` and else by the rules that the labelled URLs suggest."""
+    return judge_urls(pages.select("page_id", "url"), URL_RULES, mine_rules(labelled)).drop("url")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page, by ``URL_RULES`` and else by the rules that the labelled pages suggest."""
-    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    mined = mine_rules(labelled_urls(pages, read_table(spark, data_dir, "labels")))
-    return judge_urls(pages, URL_RULES, mined).drop("url")
+    """Judge every page, learning from those whose documents have labels."""
+    pages = read_table(spark, data_dir, "pages")
+    return judged_pages(pages, labelled_urls(pages, read_table(spark, data_dir, "labels")))
 
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from keyfold.llm.frames import in_steps, lower_ascii, or_empty, packed, unpacked, words_of
 from keyfold.operators.joins import enrich_by_foreign_key
+from keyfold.operators.sizes import fits_broadcast
 from keyfold.session import small_frame
 
 ALLOW, BLOCK = "allow", "block"
@@ -38,15 +39,19 @@ class Mining:
     """A rule must cover ``min_support`` of the bad URLs and ``min_urls`` of them, and be right ``min_confidence`` of
     the time.
 
-    Each bad URL proposes the combinations of its ``tokens_per_url`` most telling tokens. That bounds the candidates by
-    ``2 ** tokens_per_url / min_support`` whatever the data. They are then counted on all tokens of all labelled URLs.
+    FP-growth lists all frequent subsets of a basket, however large. A URL with more than ``basket_tokens`` is therefore
+    dealt into several baskets that hold all its combinations between them. That number has no effect on the rules.
     """
 
     min_support: float = 0.01
     min_urls: int = 5
     min_confidence: float = 0.9
     max_rule_tokens: int = 3
-    tokens_per_url: int = 10
+    basket_tokens: int = 9
+
+    def __post_init__(self):
+        if not 1 <= self.max_rule_tokens <= self.basket_tokens:
+            raise ValueError("a rule needs one token at least and must fit into a basket")
 
 
 def url_part(url: Column | str, number: int) -> Column:
@@ -65,40 +70,40 @@ def url_tokens(url: Column | str) -> Column:
 
 
 def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
-    """From rows with a ``url`` and whether it is ``bad``, the combinations of ``tokens`` that predict a bad one.
+    """From rows with a ``url`` and whether it is ``bad``, all combinations of ``tokens`` that predict a bad one.
 
     A rule lists its tokens from the rarest, with the number of bad URLs that have them as ``support``, and their share
     among all that have them as ``confidence``. It is left out if a part of it is a rule. A repeated URL counts once,
     and as bad if most of its labels say so. Null labels are ignored; without bad URLs there are no rules.
+
+    Tokens that stand in exactly the same URLs, like those of a site's boilerplate, are mined as one.
     """
     spark = labelled.sparkSession
     votes = labelled.where("bad IS NOT NULL").groupBy("url").agg(F.expr("avg(int(bad)) > 0.5 AS bad"))
     with in_steps(spark) as steps:
-        urls = votes.select(F.monotonically_increasing_id().alias("id"), "bad", url_tokens("url").alias("url_tokens"))
+        urls = votes.select(_url_id().alias("id"), "bad", url_tokens("url").alias("url_tokens"))
         urls = steps.temporary(urls, "labelled-urls")
-        bad_urls = urls.where("bad").count()
-        least = max(mining.min_urls, mining.min_support * bad_urls)
+        least = max(mining.min_urls, mining.min_support * urls.where("bad").count(), 1)
+        frequent, confident = F.col("support") >= least, F.col("confidence") >= mining.min_confidence
         uses = urls.select("id", "bad", F.explode("url_tokens").alias("token"))
-        frequent = _rated(uses, "token").where(F.col("support") >= least)
-        frequent = steps.temporary(frequent, "frequent-tokens")
-
-        rated_uses = enrich_by_foreign_key(uses.where("bad"), frequent, ["token"], spread_by="id", how="inner")
-        item = F.struct("urls", "token").alias("item")
-        ranked = F.sort_array(F.collect_list(F.struct("confidence", item)), asc=False)
-        baskets = rated_uses.groupBy("id").agg(F.slice(ranked["item"], 1, mining.tokens_per_url).alias("items"))
-        baskets = steps.temporary(baskets, "baskets")
+        tokens = steps.temporary(_rated(uses, "token", "bit_xor(xxhash64(id)) AS holders").where(frequent), "tokens")
+        items = tokens.groupBy("urls", "holders").agg(F.min("token").alias("token"), F.max(confident).alias("is_rule"))
+        items = steps.temporary(items, "items")
+
+        held = enrich_by_foreign_key(uses.where("bad"), items, ["token"], spread_by="id", how="inner")
+        baskets = steps.temporary(_baskets(held, mining), "baskets")
         if baskets.isEmpty():
             return small_frame(spark, [], RULES_DDL)
 
         itemsets = FPGrowth(minSupport=(least - 0.5) / baskets.count()).fit(baskets).freqItemsets
         candidates = itemsets.where(F.size("items") <= mining.max_rule_tokens)
         candidates = steps.temporary(candidates.select(F.sort_array("items")["token"].alias("tokens")), "itemsets")
-        rules = _rated(_matching(urls, candidates), "tokens").drop("urls")
-        rules = rules.where((F.col("support") >= least) & (F.col("confidence") >= mining.min_confidence))
+        rules = _rated(_matching(urls, candidates), "tokens").drop("urls").where(frequent & confident)
         rules = steps.temporary(rules, "confident-rules")
 
-        covered = _matching(rules.selectExpr("tokens AS url_tokens"), rules).where("tokens != url_tokens")
-        return steps.lasting(rules.join(covered.selectExpr("url_tokens AS tokens"), "tokens", "left_anti"), "url-rules")
+        covered = _matching(rules.selectExpr("tokens AS id", "tokens AS url_tokens"), rules).where("tokens != id")
+        smallest = rules.join(covered.selectExpr("id AS tokens"), "tokens", "left_anti")
+        return steps.lasting(_spelled_out(smallest, items, tokens, mining), "url-rules")
 
 
 def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame) -> DataFrame:
@@ -109,15 +114,14 @@ def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame)
     malformed URL has an empty host and path and is allowed. Results replace columns of the same names. Rows are judged
     one by one, so repeats do not matter, and an empty table gives an empty result.
     """
-    digest = F.unhex(F.md5(or_empty("url")))
-    rows = packed(pages, digest=digest, host=lower_ascii(url_part("url", 1)), path=url_part("url", 2))
-    matches = _matching(pages.select(digest.alias("digest"), url_tokens("url").alias("url_tokens")), mined)
+    rows = packed(pages, id=_url_id(), host=lower_ascii(url_part("url", 1)), path=url_part("url", 2))
+    matches = _matching(pages.select(_url_id().alias("id"), url_tokens("url").alias("url_tokens")), mined)
     strongest = F.max(F.struct("confidence", F.array_join("tokens", " ").alias("mined_rule")))
-    blocked = matches.groupBy("digest").agg(strongest.alias("best")).select("digest", "best.*")
+    blocked = matches.groupBy("id").agg(strongest.alias("best")).select("id", "best.*")
     with in_steps(pages.sparkSession) as steps:
         blocked = steps.lasting(blocked, "blocked-urls")
     numbered = rows.withColumn("number", F.monotonically_increasing_id())
-    rows = enrich_by_foreign_key(numbered, blocked, ["digest"], spread_by="number", skewed_like=rows)
+    rows = enrich_by_foreign_key(numbered, blocked, ["id"], spread_by="number", skewed_like=rows)
 
     rule, verdict = F.lit(None).cast("string"), F.when(F.col("mined_rule").isNull(), ALLOW).otherwise(BLOCK)
     for each in sorted(reversed(listed), key=lambda each: len(each.name)):
@@ -127,18 +131,58 @@ def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame)
     return unpacked(rows, "host", "path", "rule", "verdict", "mined_rule", "confidence")
 
 
-def _rated(rows: DataFrame, key: str) -> DataFrame:
-    totals = ("count(*) AS urls", "count_if(bad) AS support", "count_if(bad) / count(*) AS confidence")
+def _url_id() -> Column:
+    return F.unhex(F.md5(or_empty("url")))
+
+
+def _rated(rows: DataFrame, key: str, *more: str) -> DataFrame:
+    totals = ("count(*) AS urls", "count_if(bad) AS support", "count_if(bad) / count(*) AS confidence", *more)
     return rows.groupBy(key).agg(*map(F.expr, totals))
 
 
+def _baskets(held: DataFrame, mining: Mining) -> DataFrame:
+    """Cut each URL's items into chunks, and make a basket of every ``max_rule_tokens`` of those.
+
+    An item that is a rule by itself stands alone, since no smallest rule adds to it. A combination that falls into
+    several baskets is counted too often, which can only add candidates.
+    """
+    grouped = held.groupBy("id", F.when(F.col("is_rule"), F.col("token")))
+    rows = grouped.agg(F.sort_array(F.collect_list(F.struct("urls", "token"))).alias("own"))
+    size = mining.basket_tokens // mining.max_rule_tokens
+    chunks = F.greatest(F.ceil(F.size("own") / size), F.lit(mining.max_rule_tokens)).cast("int")
+    rows = rows.select("own", F.lit(0).alias("chunk"), F.slice("own", 1, 0).alias("items"))
+    for still_to_choose in reversed(range(mining.max_rule_tokens)):
+        rows = rows.withColumn("chunk", F.explode(F.sequence(F.col("chunk") + 1, chunks - still_to_choose)))
+        rows = rows.withColumn("items", F.concat("items", F.slice("own", (F.col("chunk") - 1) * size + 1, size)))
+    return rows.select("items")
+
+
+def _spelled_out(rules: DataFrame, items: DataFrame, tokens: DataFrame, mining: Mining) -> DataFrame:
+    """Repeat each rule for all tokens that its items stand for."""
+    twins = tokens.join(items.selectExpr("urls", "holders", "token AS item"), ["urls", "holders"])
+    spelled = rules.withColumn("spelling", F.slice("tokens", 1, 0))
+    for place in range(mining.max_rule_tokens):
+        choices = spelled.withColumn("item", F.get("tokens", place)).join(twins.select("item", "token"), "item", "left")
+        spelled = choices.select(*rules.columns, F.array_append("spelling", F.col("token")).alias("spelling"))
+    return spelled.select(F.array_compact("spelling").alias("tokens"), "support", "confidence")
+
+
 def _matching(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Pair URLs with the rules whose tokens they all have, through an index of each rule under its rarest token.
 
-    ``Mining`` bounds the rules and their vocabulary. Other tokens are dropped first, which keeps long URLs cheap.
+    Tokens of no rule are dropped first, which keeps long URLs cheap. If the rules are too many to broadcast, the
+    tokens travel to them, and common ones are spread by the URL's ``id``.
     """
-    [vocabulary] = rules.select(F.explode("tokens").alias("token")).agg(F.collect_set("token")).first()
-    index = F.broadcast(rules.withColumn("token", F.col("tokens")[0]))
-    relevant = urls.withColumn("url_tokens", F.filter("url_tokens", lambda token: token.isin(vocabulary)))
-    probes = relevant.withColumn("token", F.explode_outer("url_tokens"))
-    return probes.join(index, "token").where("size(array_except(tokens, url_tokens)) = 0")
+    vocabulary = rules.select(F.explode("tokens").alias("token")).distinct()
+    index = rules.withColumn("token", F.col("tokens")[0])
+    if fits_broadcast(rules):
+        [known] = vocabulary.agg(F.collect_list("token")).first()
+        relevant = urls.withColumn("url_tokens", F.filter("url_tokens", lambda token: token.isin(known)))
+        pairs = relevant.withColumn("token", F.explode_outer("url_tokens")).join(F.broadcast(index), "token")
+    else:
+        uses = urls.withColumn("token", F.explode("url_tokens")).drop("url_tokens").distinct()
+        uses = enrich_by_foreign_key(uses, vocabulary, ["token"], spread_by="id", how="inner")
+        relevant = uses.groupBy(*uses.drop("token").columns).agg(F.collect_list("token").alias("url_tokens"))
+        probes = relevant.withColumn("token", F.explode("url_tokens"))
+        pairs = enrich_by_foreign_key(probes, index, ["token"], spread_by="id", how="inner")
+    return pairs.where("size(array_except(tokens, url_tokens)) = 0")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyfold.llm import jobs, jobs_sql
-from keyfold.llm.urls import ALLOW, BLOCK, ListedRule, judge_urls, mine_rules, url_tokens
+from keyfold.llm.urls import ALLOW, BLOCK, ListedRule, Mining, judge_urls, mine_rules, url_tokens
 from keyfold.session import small_frame
 from tests.llm.corpus import CLASHING, prose
 from tests.support import assert_matches_sql, assert_same_rows, plan_of
@@ -32,17 +32,40 @@ def mined(spark):
     return mine_rules(small_frame(spark, _labelled(0, 600), SCHEMA))
 
 
-def test_the_rules_are_the_smallest_confident_combinations(spark, mined):
+def _by_counting(labelled) -> dict:
     outcomes = defaultdict(list)
-    for tokens, bad in small_frame(spark, _labelled(0, 600), SCHEMA).select(url_tokens("url"), "bad").collect():
+    for tokens, bad in labelled.select(url_tokens("url"), "bad").collect():
         for some in (each for size in (1, 2, 3) for each in combinations(tokens, size)):
             outcomes[frozenset(some)].append(bad)
-    good = {some: bad for some, bad in outcomes.items() if sum(bad) >= max(5, 0.9 * len(bad))}
-    expected = {some: (sum(bad), sum(bad) / len(bad)) for some, bad in good.items() if not any(x < some for x in good)}
-    assert {frozenset(row.tokens): (row.support, row.confidence) for row in mined.collect()} == expected
+    good = {some: bad for some, bad in outcomes.items() if sum(bad) >= 5 and sum(bad) / len(bad) >= 0.9}
+    return {some: (sum(bad), sum(bad) / len(bad)) for some, bad in good.items() if not any(x < some for x in good)}
+
+
+def _by_tokens(rules) -> dict:
+    return {frozenset(row.tokens): (row.support, row.confidence) for row in rules.collect()}
+
+
+def test_the_rules_are_the_smallest_confident_combinations(spark, mined):
+    expected = _by_counting(small_frame(spark, _labelled(0, 600), SCHEMA))
+    assert _by_tokens(mined) == expected
     assert len(expected) == 2
 
 
+def test_no_rule_is_lost_in_urls_that_fill_several_baskets(spark, either_size):
+    rng, words = random.Random(3), [*"abcdefghijklmnopqrstuvw", "x/y/z"]
+    paths = [rng.sample(words, rng.randint(1, 18)) for _ in range(150)]
+    rows = [(f"http://a.example/{'/'.join(path)}/{number}", rng.random() < 0.5) for number, path in enumerate(paths)]
+    labelled = small_frame(spark, rows, SCHEMA)
+    expected = _by_counting(labelled)
+    assert any(len(tokens) == 3 for tokens in expected)
+    assert _by_tokens(mine_rules(labelled)) == expected
+
+
+def test_a_rule_must_fit_into_a_basket():
+    with pytest.raises(ValueError, match="basket"):
+        Mining(max_rule_tokens=4, basket_tokens=3)
+
+
 def test_unseen_urls_are_judged_rightly(spark, mined, either_size):
     judged = judge_urls(small_frame(spark, _labelled(1, 300), SCHEMA), [], mined).collect()
     assert len(judged) == 300 and all((row.verdict == BLOCK) == row.bad for row in judged)
@@ -66,8 +89,16 @@ def test_listed_rules_come_first_and_odd_rows_are_kept(spark, mined):
 
 
 def test_long_urls_with_the_same_tokens_do_not_explode_the_mining(spark):
-    rows = [(f"http://a.example/{prose(1, 300)}/{number}", True) for number in range(20)]
-    assert mine_rules(small_frame(spark, rows, SCHEMA)).count() == 10
+    labelled = small_frame(spark, [(f"http://a.example/{prose(1, 300)}/{at}", True) for at in range(20)], SCHEMA)
+    [tokens] = labelled.select(url_tokens("url")).first()
+    assert _by_tokens(mine_rules(labelled)) == {frozenset([token]): (20, 1.0) for token in tokens}
+
+
+def test_a_pair_is_found_under_boilerplate_and_in_every_spelling(spark):
+    endings = {"free/cheap-pills": True, "free/maps": False, "town/cheap-pills": False}
+    rows = [(f"http://a.example/{prose(1, 300)}/{at}?{end}", bad) for end, bad in endings.items() for at in range(8)]
+    expected = {frozenset(["query:free", f"query:{word}"]): (8, 1.0) for word in ("cheap", "pills")}
+    assert _by_tokens(mine_rules(small_frame(spark, rows, SCHEMA))) == expected
 
 
 @pytest.mark.parametrize("rows", [[], [("http://a.example/", None), (None, True)], [("http://a.example/", True)] * 9])
