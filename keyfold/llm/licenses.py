@@ -22,6 +22,9 @@ from keyfold.session import small_frame
 SEPARATOR = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]"
 THRESHOLD = 0.8
 
+# Line breaks that are no mere wrapping: after a sentence, around a line of comment marks, and around a long line.
+BLOCK_END = r"[.!?][ \t\r]*\n|\n(?:[ \t\r#*/;>-]*\n|(?<=[^\n]{101}\n)|(?=[^\n]{101}))"
+
 # Bounds the index that is broadcast and the token order that the planner holds.
 MAX_TEMPLATE_TOKENS = 100_000
 
@@ -33,7 +36,7 @@ def scan_licenses(
     templates: Wordings = TEMPLATES,
     phrases: Wordings = PHRASES,
     threshold: float = THRESHOLD,
-    block_separator: str = "\n",
+    block_separator: str = BLOCK_END,
 ) -> DataFrame:
     """One row per input row, with its ``doc_id`` and ``n_words``, what the phrases found and what the join found.
 
@@ -44,7 +47,8 @@ def scan_licenses(
     ``matches`` lists every block, split off by the regex ``block_separator``, that holds at least ``threshold`` of a
     template's distinct words. ``score`` is the highest such share, or 0. ``labels`` has the base labels and those of
     the matches that no better match in the same block explains, so that version 3 of a licence is not also reported as
-    version 2. Equally good matches all count. Labels are distinct, sorted and joined by commas.
+    version 2. Equally good matches all count. Labels are distinct, sorted and joined by commas. By default a notice is
+    found at whatever width its lines are wrapped.
 
     Null is empty text, without words or labels. Rows are scanned one by one, so null and repeated ids do not matter.
     Other columns are ignored, and an empty table gives an empty result.

@@ -2,6 +2,7 @@
 
 import random
 import re
+import textwrap
 
 import pytest
 
@@ -38,7 +39,7 @@ def test_the_filters_lose_no_match(spark, threshold):
         for block, line in enumerate(text.split("\n"))
         for number, (_, wording) in enumerate(templates)
     ]
-    scanned = scan_licenses(documents(spark, enumerate(texts)), templates, threshold=threshold)
+    scanned = scan_licenses(documents(spark, enumerate(texts)), templates, threshold=threshold, block_separator="\n")
     expected = [match for match in shares if match[-1] >= threshold]
     assert 0 < len(expected) < len(shares)
     assert_same_rows(scanned.selectExpr("doc_id", "inline(matches)").drop("label"), expected)
@@ -49,6 +50,21 @@ def test_the_closest_of_related_licences_is_named(spark):
     assert [row.labels for row in scanned.collect()] == list(NOTICES.values())
 
 
+@pytest.mark.parametrize("mark, line_end", [("", "\n"), (" * ", "\n"), ("# ", "\r\n")])
+def test_notices_are_found_however_they_are_wrapped(spark, mark, line_end):
+    notices = {
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+        "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted",
+        "lgpl-3": "under the terms of the GNU Lesser General Public License as published by the Free Software "
+        "Foundation, either version 3 of the License",
+    }
+    cases = [(label, width) for label in notices for width in (24, 40, 72)]
+    lines = [textwrap.wrap(notices[label], width) for label, width in cases]
+    texts = [line_end.join(mark + line for line in ["Release 2", "", *each]) for each in lines]
+    scanned = scan_licenses(documents(spark, enumerate(texts))).orderBy("doc_id")
+    assert [row.labels for row in scanned.collect()] == [label for label, _ in cases]
+
+
 def test_odd_rows_and_columns(spark, as_if_large):
     rows = [*enumerate(ODD_TEXTS), (None, "All rights reserved"), *[(3, "cc by nc")] * 2]
     scanned = scan_licenses(documents(spark, rows, clashing=True)).select("doc_id", "labels", "score")
