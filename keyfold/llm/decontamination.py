@@ -2,7 +2,7 @@
 
 Windows of about an item's size slide over every text. A window whose SimHash lies within a Hamming radius of the
 item's is a candidate, and an exact comparison of weighted shingles decides. The items travel to the texts in
-blocks of a checked size, so no text is shuffled.
+blocks of a checked size, so the search neither shuffles nor copies a text.
 """
 
 import math
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +22,8 @@ from keyfold.llm.batches import offsets_of, text_ranges
 from keyfold.llm.frames import in_steps, packed, unpacked
 from keyfold.llm.simhash import MAX_WEIGHT, MAX_WINDOW, HammingIndex, SlidingSimHash
 from keyfold.llm.words import span_hashes, split_words
+from keyfold.operators.joins import enrich_by_foreign_key
+from keyfold.operators.rows import union_all
 
 # Items up to this many times longer than a window share its size, so that a text is fingerprinted only a few times.
 SIZE_STEP = 1.25
@@ -69,28 +71,44 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
 
 
 def _with_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
+    """The first block is searched for in place. Each further one leaves only its findings, by digest of the text."""
     items = benchmark.selectExpr("bigint(item_id) AS item_id", "make_valid_utf8(text) AS text").distinct()
-    blocks = math.ceil(_text_bytes(items) / search.block_bytes)
-    rows = packed(docs, text=F.col("text"), leaks=F.array().cast(_LEAKS_DDL))
-    with in_steps(docs.sparkSession) as steps:
-        for block in range(blocks):
-            if block:
-                rows = (steps.lasting if block == blocks - 1 else steps.temporary)(rows, "leaks")
-            some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-            rows = rows.withColumn("leaks", F.concat("leaks", _leaks_of(F.col("text"), some, search)))
+    count = math.ceil(_text_bytes(items) / search.block_bytes)
+    blocks = [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == block) for block in range(count)]
+    rows = packed(docs, text=F.col("text"), digest=F.unhex(F.md5("text")), leaks=F.array().cast(_LEAKS_DDL))
+    if blocks[1:]:
+        numbered = rows.drop("leaks").withColumn("number", F.monotonically_increasing_id())
+        found = _leaks_by_digest(rows, blocks[1:], search)
+        rows = enrich_by_foreign_key(numbered, found, ["digest"], spread_by="number", skewed_like=rows)
+        rows = rows.withColumn("leaks", F.coalesce("leaks", F.array()))
+    if blocks:
+        rows = rows.withColumn("leaks", F.concat("leaks", _leaks_of(F.col("text"), _shared_index(blocks[0], search))))
     return rows.withColumn("leaks", F.sort_array("leaks"))
 
 
+def _leaks_by_digest(texts: DataFrame, blocks: list[DataFrame], search: LeakSearch) -> DataFrame:
+    with in_steps(texts.sparkSession) as steps:
+        findings = []
+        for block in blocks:
+            index = _shared_index(block, search)
+            found = texts.select("digest", F.explode_outer(_leaks_of(F.col("text"), index)).alias("leak"))
+            findings.append(steps.temporary(found.where("leak IS NOT NULL"), "block-leaks"))
+            index.destroy()
+        return steps.lasting(union_all(findings).groupBy("digest").agg(F.collect_set("leak").alias("leaks")), "leaks")
+
+
 def _text_bytes(items: DataFrame) -> int:
     return items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
-def _leaks_of(text: Column, items: DataFrame, search: LeakSearch) -> Column:
+def _shared_index(items: DataFrame, search: LeakSearch) -> Broadcast:
     if _text_bytes(items) > MAX_BLOCK_BYTES:
         raise ValueError(f"a block of the benchmark exceeds {MAX_BLOCK_BYTES} bytes; split its longest items")
     # A broadcast on its own would refer to the index's classes by name, and executors need not have them.
-    shared = items.sparkSession.sparkContext.broadcast(cloudpickle.dumps(ItemIndex(items.toArrow(), search)))
+    return items.sparkSession.sparkContext.broadcast(cloudpickle.dumps(ItemIndex(items.toArrow(), search)))
+
 
+def _leaks_of(text: Column, shared: Broadcast) -> Column:
     @F.arrow_udf(_LEAKS_DDL)
     def leaks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         index = cloudpickle.loads(shared.value)

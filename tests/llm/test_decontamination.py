@@ -48,6 +48,14 @@ def test_items_of_every_length_are_found_in_any_spelling_and_place(spark, search
     assert_same_rows(leaks, [(item, [(item, 7 * item, 1.0)]) for item, _ in rows])
 
 
+def test_repeated_and_odd_rows_get_the_same_leaks_from_any_number_of_blocks(spark, either_size):
+    rows = [*enumerate(ODD_TEXTS), *[(7, " ".join(ITEMS))] * 5, (None, ITEMS[0]), (7, ITEMS[1])]
+    docs, benchmark = documents(spark, rows, clashing=True), _benchmark(spark, ITEMS)
+    at_once = find_leaks(docs, benchmark).collect()
+    assert sum(len(row.leaks) == len(ITEMS) for row in at_once) == 5
+    assert_same_rows(find_leaks(docs, benchmark, LeakSearch(block_bytes=12_000)), at_once)
+
+
 def test_light_edits_are_found_and_fragments_or_shuffles_are_not(spark):
     items = [prose(seed, 50 + seed % 30) for seed in range(100)]
     halves = [" ".join(item.split()[:30]) for item in items]
