@@ -10,21 +10,22 @@ from keyfold.operators.sizes import fits_broadcast
 
 HOT_KEY_ROWS_SETTING = "spark.keyfold.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 5_000
-MAX_HOT_KEYS = 2_000
-MAX_PIECES = 4_096
+FINEST_SHARE = 2**-16
+KEYLESS_PIECES = 2**16
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with too many rows for one task, each with the number of ``_pieces`` to split it into.
+def hot_keys(rows: DataFrame, keys: Sequence[str], finest_share: float = FINEST_SHARE) -> DataFrame:
+    """Every key with more rows than one piece may hold, and the number of ``_pieces`` to split it into.
 
-    The list holds the ``MAX_HOT_KEYS`` largest at most, which bounds its broadcast. A key that misses the
-    cut has under 0.05% of the rows and is simply handled unsplit.
+    A piece holds the rows that ``HOT_KEY_ROWS_SETTING`` allows, or ``finest_share`` of the rows of all larger keys if
+    that is more. Fewer than ``1 / finest_share`` keys can exceed it, which bounds the broadcast without cutting the
+    list, and they have fewer than twice as many pieces.
     """
-    piece_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    least_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     sizes = drop_null_keys(rows, *keys).groupBy(*keys).agg(F.expr("count(*) AS _rows"))
-    largest = sizes.where(f"_rows > {piece_rows}").orderBy(F.desc("_rows"), *keys).limit(MAX_HOT_KEYS)
-    pieces = f"least(ceil(_rows / {piece_rows}), {MAX_PIECES}) AS _pieces"
-    return F.broadcast(largest.select(*keys, F.expr(pieces)))
+    large = sizes.where(f"_rows > {least_rows}")
+    piece_rows = large.agg(F.greatest(F.sum("_rows") * finest_share, F.lit(least_rows))).scalar()
+    return F.broadcast(large.select(*keys, F.ceil(F.col("_rows") / piece_rows).alias("_pieces")).where("_pieces > 1"))
 
 
 def enrich_by_entity_key(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
@@ -64,7 +65,7 @@ def enrich_by_foreign_key(
 
     hot = hot_keys(rows if skewed_like is None else skewed_like, keys)
     keyless = " OR ".join(f"`{key}` IS NULL" for key in keys)
-    piece = F.expr(f"pmod(xxhash64(`{spread_by}`), if({keyless}, {MAX_PIECES}, coalesce(_pieces, 1)))")
+    piece = F.expr(f"pmod(xxhash64(`{spread_by}`), if({keyless}, {KEYLESS_PIECES}, coalesce(_pieces, 1)))")
     every_piece = F.expr("explode(sequence(0L, coalesce(_pieces, 1) - 1))")
     dealt = rows.join(hot, list(keys), "left").withColumn("_piece", piece).drop("_pieces")
     copied = other.join(hot, list(keys), "left").withColumn("_piece", every_piece).drop("_pieces")

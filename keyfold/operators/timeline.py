@@ -99,8 +99,10 @@ def _with_slices(rows: DataFrame, key: str, time: str) -> DataFrame:
     fractions = [step / 2**SLICE_BITS for step in range(1, 2**SLICE_BITS)]
     quantiles = F.expr(f"percentile_approx(`{time}`, array({', '.join(f'{each}D' for each in fractions)}))")
     hot_rows = rows.join(hot_keys(rows, [key]), key)
-    # Written, so that every use and every retry sees the same cuts. The list of hot keys bounds their size.
-    cuts = written(hot_rows.groupBy(key).agg(quantiles.alias("_cuts")), "time-cuts")
+    fine = hot_rows.groupBy(key, "_pieces").agg(quantiles.alias("_cuts"))
+    needed = f"filter(_cuts, (cut, place) -> (place + 1) % greatest({2**SLICE_BITS} div _pieces, 1) = 0) AS _cuts"
+    # Written, so that every use and every retry sees the same cuts. They are two per piece at most, and so bounded.
+    cuts = written(fine.select(key, F.expr(needed)), "time-cuts")
     if cuts.isEmpty():
         return rows.withColumn("_slice", no_slice)
 

@@ -109,17 +109,22 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def shuffled_rows(rows: DataFrame) -> int:
-    """Evaluate a DataFrame, and count the rows that all its shuffles wrote."""
+def executed_steps(rows: DataFrame) -> list:
+    """Evaluate a DataFrame, and list the nodes of its final plan."""
 
-    def below(node) -> int:
+    def below(node) -> list:
         if node.nodeName() == "AdaptiveSparkPlan":
             return below(node.executedPlan())
         if node.nodeName().endswith("QueryStage"):
             return below(node.plan())
-        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
-        own = written.get().value() if written.isDefined() else 0
-        return own + sum(below(children.apply(place)) for place in range(children.size()))
+        children = node.children()
+        return [node, *(step for place in range(children.size()) for step in below(children.apply(place)))]
 
     rows.collect()
     return below(rows._jdf.queryExecution().executedPlan())
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    """Evaluate a DataFrame, and count the rows that all its shuffles wrote."""
+    written = (step.metrics().get("shuffleRecordsWritten") for step in executed_steps(rows))
+    return sum(each.get().value() for each in written if each.isDefined())

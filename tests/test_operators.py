@@ -14,7 +14,7 @@ from keyfold.functions import times
 from keyfold.operators import rows as row_operators
 from keyfold.operators.collapse import latest_per_key, top_per_key
 from keyfold.operators.diff import changed_rows
-from keyfold.operators.joins import HOT_KEY_ROWS_SETTING, enrich_by_entity_key, enrich_by_foreign_key
+from keyfold.operators.joins import HOT_KEY_ROWS_SETTING, enrich_by_entity_key, enrich_by_foreign_key, hot_keys
 from keyfold.session import small_frame
 from keyfold.shop import collapse
 from tests.support import assert_same_rows, plan_of, settings
@@ -147,3 +147,13 @@ def test_time_arithmetic_ignores_the_sessions_zone(spark):
             times.run_date_at("a"), times.run_date_at("b"), times.hour_start("b"), times.seconds_between("b", "a")
         )
         assert_same_rows(results, [(date(2026, 3, 7), date(2026, 3, 8), datetime(2026, 3, 8, 2), -1800.000001)])
+
+
+def test_all_hot_keys_are_split_however_many_and_however_large(spark, as_if_large):
+    rows = spark.range(45_000).selectExpr("if(id < 15000, -1, id % 5000) AS key")
+    assert dict(hot_keys(rows, ["key"]).collect()) == {-1: 5000} | dict.fromkeys(range(5000), 2)
+
+
+def test_pieces_grow_with_the_table_so_that_the_hot_keys_stay_few(spark, as_if_large):
+    rows = spark.range(32_000).selectExpr("if(id < 8000, -1, id % 4000) AS key")
+    assert dict(hot_keys(rows, ["key"], finest_share=1 / 64).collect()) == {-1: 16}

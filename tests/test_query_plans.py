@@ -8,7 +8,7 @@ from keyfold.jobs import audits, estimates, loads, measurements, views
 from keyfold.jobs.catalog import JOBS
 from keyfold.jobs.common import EXTRACT_RUN, ORDERS, raw_tables
 from keyfold.shop import domains
-from tests.support import assert_same_rows, plan_of, settings, shuffled_rows
+from tests.support import assert_same_rows, executed_steps, plan_of, settings, shuffled_rows
 
 REPORT_MODULES = [module.__name__ for module in (audits, estimates, measurements, views)]
 REPORTS = [job for job in JOBS.values() if job.__module__ in REPORT_MODULES] + [loads.csv_type_inference]
@@ -38,9 +38,7 @@ def test_domains_aggregate_before_every_shuffle(sources, name):
 
 
 def test_the_joins_on_the_order_key_share_one_shuffle(sources, as_if_large):
-    lookup = ORDERS.assemble(sources, EXTRACT_RUN)
-    lookup.collect()
-    plan = plan_of(lookup).partition("== Initial Plan ==")[0]
+    plan = "\n".join(f"- {step.simpleString(99)}" for step in executed_steps(ORDERS.assemble(sources, EXTRACT_RUN)))
     # One for each of the three enrichments that are grouped by order, and one for the joins.
     assert len(re.findall(r"- Exchange hashpartitioning\(order_id#\d+, 8\)", plan)) == 4
 
