@@ -22,6 +22,8 @@ STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+COPY_LANES = 1024
+
 
 class StreamedTable(ABC):
     """A table under ``root`` together with the checkpoint of the stream that feeds it.
@@ -80,12 +82,11 @@ class StreamedTable(ABC):
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream, in the batch in which it first appears.
 
-    ``dropDuplicates`` would shuffle every copy of a hot row to one task. An aggregate merges the copies
-    before the shuffle, and a row is new exactly if all its copies so far carry one batch's timestamp.
+    One ``dropDuplicates`` would shuffle every copy of a hot row to one task. The copies are therefore first thinned
+    out in ``COPY_LANES`` lanes, chosen by their input partition, which a retried task keeps.
     """
-    seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
-    spans = seen.agg(F.min("_batch_time").alias("_first"), F.max("_batch_time").alias("_last"))
-    return spans.where("_first = _last").select(*stream.columns)
+    in_lanes = stream.withColumn("_lane", F.spark_partition_id() % COPY_LANES).dropDuplicates()
+    return in_lanes.drop("_lane").dropDuplicates()
 
 
 @contextmanager

@@ -17,7 +17,7 @@ from keyfold.session import small_frame
 from keyfold.streaming.catalog import STREAMS, StreamSetup
 from keyfold.streaming.domains import OpenTickets
 from keyfold.streaming.requests import RequestAnswers
-from keyfold.streaming.table import STATE_STORE_DEFAULTS
+from keyfold.streaming.table import STATE_STORE_DEFAULTS, first_arrivals
 from tests.support import assert_matches_sql, assert_same_rows, settings, shuffled_rows
 
 DELIVERIES = 3
@@ -68,6 +68,11 @@ def test_order_item_totals(follow, awkward_dir):
     assert_matches_sql(follow("order_item_totals").read(), expected, awkward_dir)
 
 
+def test_first_arrivals_are_told_without_a_clock(spark):
+    arrivals = first_arrivals(spark.readStream.format("rate").load().select("value"))
+    assert "current_timestamp" not in arrivals._jdf.queryExecution().analyzed().toString()
+
+
 def test_open_tickets(follow, awkward_dir):
     assert_matches_sql(follow("open_tickets").read(), sql.support_sql(f"({sql.tickets_sql()})"), awkward_dir)
 
