@@ -1,10 +1,11 @@
 """Byte-level BPE encoding and decoding of text columns, with the ids that tiktoken gives.
 
 Rows are independent, so nothing is shuffled. The vocabulary is broadcast, and each worker grows its own transducer.
-Letters and digits are those of the Unicode version in the installed ``regex`` package.
+Letters and digits are those of Unicode 16, as in tiktoken.
 """
 
 import base64
+import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property, partial
@@ -23,6 +24,21 @@ from keyfold.llm.transducers import BpeTransducer, Utf8Stream
 # The usual split for byte-level vocabularies: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits that were assigned after Unicode 16. The regex package knows them, and tiktoken does not.
+NEWER_CHARACTERS = (
+    "\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2\ua7f1\uab6c-\uab6d"
+    "\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
+    "\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
+    "\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    "\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128"
+    "\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff"
+    "\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4"
+    "\U0001e6fe-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    "\U0003d000-\U0003fc3f"
+)
+# The first class is a single range, which passes over most text much faster than the list could.
+_NEWER = re.compile(f"[{NEWER_CHARACTERS[0]}-{NEWER_CHARACTERS[-1]}](?<=[{NEWER_CHARACTERS}])")
+
 MAX_VOCABULARY_BYTES = 64 << 20
 REMEMBERED_PIECES = 400_000
 IDS_PER_STEP = 4096
@@ -58,7 +74,7 @@ class Codec:
     """Encoding and decoding within one process."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self._ranks, self._split = ranks, regex.compile(pattern).findall
+        self._ranks, self._pattern = ranks, regex.compile(pattern)
 
     @cached_property
     def _pieces(self) -> _PieceIds:
@@ -70,8 +86,15 @@ class Codec:
         tokens = {rank: token for token, rank in self._ranks.items()}
         return pa.array([tokens.get(rank, "\N{REPLACEMENT CHARACTER}".encode()) for rank in range(max(tokens) + 2)])
 
+    def _split(self, text: str) -> list[str]:
+        """Newer characters are split like a code point that will never be assigned."""
+        masked = text if text.isascii() else _NEWER.sub("\uffff", text)
+        if masked == text:
+            return self._pattern.findall(text, concurrent=False)
+        return [text[piece.start() : piece.end()] for piece in self._pattern.finditer(masked)]
+
     def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self._pieces.__getitem__, self._split(text, concurrent=False))), np.int32)
+        return np.frombuffer(b"".join(map(self._pieces.__getitem__, self._split(text))), np.int32)
 
     def decode_stream(self, chunks: Iterable[np.ndarray | list[int]]) -> Iterator[str]:
         """After each chunk of ids the characters that it completes, and then whatever is left."""

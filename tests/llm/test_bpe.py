@@ -34,6 +34,20 @@ def test_any_text_gets_the_ids_of_tiktoken_and_comes_back(encoders, text):
     assert codec.decode(codec.encode(text)) == text
 
 
+@pytest.mark.parametrize("pattern", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_code_point_is_in_the_same_class_as_in_tiktoken(pattern):
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    text = "".join(chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000)
+    expected = tiktoken.Encoding("bytes", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    assert set(Codec(ranks, pattern)._split(text)) == set(bytes(expected.encode_ordinary(text)).decode())
+
+
+def test_newly_assigned_characters_split_like_other_signs(encoders):
+    codec, expected = encoders
+    text = "it\u088f's \U000323b0'll 1\U00011de0't"
+    assert codec.encode(text).tolist() == expected.encode_ordinary(text)
+
+
 @pytest.mark.parametrize("unit", ["a", "ab", "0", "-", "=-", " ", "\n", "é", "😀", "ÃÂ", "<|endoftext|>"])
 def test_long_runs(encoders, unit):
     codec, expected = encoders
