@@ -3,12 +3,13 @@
 1. Documents with equal shingle sets collapse into one node, however many they are.
 2. In each of several runs the nodes are split, again and again, by a shingle that each samples from its own set.
    The path so far chooses the sampling order, so similar sets tend to stay together. Small buckets stop early.
-3. Every final bucket is compared by brute force on short sketches, in tiles if it is still large. It reports
+3. A bucket that stays large holds a cluster of near copies. Its core is linked through one pivot and taken out.
+4. Every final bucket is compared by brute force on short sketches, in tiles if it is still large. It reports
    crowds of likely partners and no pairs.
-4. Each node makes its largest crowd its home. The texts of two homes that meet in some crowd are compared exactly,
+5. Each node makes its largest crowd its home. The texts of two homes that meet in some crowd are compared exactly,
    in one cell. A pair belongs to a single cell, so cells can report link counts and a spanning forest.
 
-Only the comparisons within a cluster of near copies grow with the square of its size, and they are spread evenly.
+A core costs one comparison per member. Only the fringe of a cluster is compared pair by pair, evenly over all tasks.
 """
 
 import math
@@ -24,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyfold.llm.batches import sorted_groups, text_slices
+from keyfold.llm.cores import find_cores
 from keyfold.llm.frames import KEY, Steps, document_key, in_steps, packed, unpacked
 from keyfold.llm.shingles import SIGNATURE_SIZE, agreements, jaccard_matrix, linked_clusters, shingle_sets, signature
 from keyfold.operators.components import connected_components
@@ -80,24 +82,24 @@ def near_duplicate_classes(docs: DataFrame, join: ChosenPath = ChosenPath()) ->
     same words, and null and empty texts form one class. A null id counts as the largest long. Other columns are
     ignored, and an empty table gives an empty result.
     """
-    classes = _classify(docs, join)
+    classes = _classify(docs, join, core_radius=(1 - join.threshold) / 2)
     return classes.select("doc_id", F.col("head.doc").alias("class_id"), "class_size", "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, join: ChosenPath = ChosenPath()) -> DataFrame:
     """Keep one row of each class of ``near_duplicate_classes``, that with the smallest id, with all its columns."""
-    heads = _classify(docs, join).select("head.*").distinct()
+    heads = _classify(docs, join, core_radius=1 - join.threshold).select("head.*").distinct()
     kept = packed(docs, **document_key()).join(heads, KEY, "left_semi")
     return unpacked(kept.dropDuplicates(KEY))
 
 
-def _classify(docs: DataFrame, join: ChosenPath) -> DataFrame:
+def _classify(docs: DataFrame, join: ChosenPath, core_radius: float) -> DataFrame:
+    """Classes are right for any ``core_radius`` up to ``1 - threshold``, and link counts for up to half of that."""
     texts = docs.select("doc_id", "text").withColumns(document_key())
     with in_steps(docs.sparkSession) as steps:
         signed = steps.temporary(_signed(texts, join), "signatures")
         nodes = steps.temporary(_distinct_sets(signed, join), "sets")
-        crowds = _crowds(_final_buckets(nodes, join, steps), nodes, join)
-        links = steps.temporary(_exact_links(_meetings(crowds), nodes, texts, join), "links")
+        links = steps.temporary(_links(nodes, texts, join, core_radius, steps), "links")
         classes = steps.temporary(_classes_of_sets(links, nodes, steps), "set-classes")
         members = enrich_by_foreign_key(signed.select("doc_id", "digest"), classes, ["digest"], spread_by="doc_id")
         return steps.lasting(members.drop("digest"), "classes")
@@ -132,6 +134,33 @@ def _distinct_sets(signed: DataFrame, join: ChosenPath) -> DataFrame:
     return sets.withColumn("node", F.monotonically_increasing_id())
 
 
+def _links(nodes: DataFrame, texts: DataFrame, join: ChosenPath, core_radius: float, steps: Steps) -> DataFrame:
+    """Ties of a ``node`` to a ``hub`` that span each class. A node's ``partners`` add up to its links to other sets."""
+    buckets, with_texts = _final_buckets(nodes, join, steps), partial(_with_texts, nodes=nodes, texts=texts)
+    links, meetings = [], []
+    if not buckets.where("tiles > 1").isEmpty():
+        cores = find_cores(
+            buckets,
+            with_texts,
+            steps,
+            radius=core_radius,
+            threshold=join.threshold,
+            shingle_words=join.shingle_words,
+            tile_shingles=join.tile_shingles,
+        )
+        links, meetings = [cores.members], [cores.meetings]
+        rest = buckets.join(cores.members, "node", "left_anti")
+        shrunk = _placed(rest.where("tiles > 1").join(nodes, "node").select("path", "node", "load"), join, steps)
+        buckets = rest.where("tiles = 1").unionByName(shrunk)
+    meetings.append(_meetings(_crowds(buckets, nodes, join)))
+    return union_all([*links, _exact_links(with_texts(union_all(meetings)), join)])
+
+
+def _with_texts(rows: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    wanted = rows.join(nodes.select("node", "copies", "load", "first.*"), "node")
+    return wanted.join(texts.select(*KEY, "text"), KEY).dropDuplicates([*KEY, *rows.columns]).drop(*KEY)
+
+
 def _extended(path: Column) -> Column:
     for _ in range(SPLITS_PER_PASS):
         path = F.xxhash64(path, F.col("signature")[F.pmod(path, F.lit(SIGNATURE_SIZE)).cast("int")])
@@ -144,16 +173,19 @@ def _final_buckets(nodes: DataFrame, join: ChosenPath, steps: Steps) -> DataFram
     splitting = sets.withColumn("path", F.explode(F.array(*(F.xxhash64(F.lit(run)) for run in range(join.runs())))))
     finished = []
     for passes_left in reversed(range(join.passes)):
-        members = splitting.select(_extended(F.col("path")).alias("path"), "node", "load")
-        sizes = members.groupBy("path").agg(F.count("*").alias("sets"), F.sum("load").alias("load"))
-        shared = sizes.where("sets > 1").select("path", F.ceil(F.col("load") / join.tile_shingles).alias("tiles"))
-        # With both sides read from tables, Spark can split the partitions of the largest buckets.
-        placed = steps.temporary(members.drop("load").join(steps.temporary(shared, "sizes"), "path"), "buckets")
+        placed = _placed(splitting.select(_extended(F.col("path")).alias("path"), "node", "load"), join, steps)
         finished.append(placed.where("tiles = 1") if passes_left else placed)
         splitting = placed.where("tiles > 1").join(sets, "node")
     return union_all(finished)
 
 
+def _placed(members: DataFrame, join: ChosenPath, steps: Steps) -> DataFrame:
+    sizes = members.groupBy("path").agg(F.count("*").alias("sets"), F.sum("load").alias("load"))
+    shared = sizes.where("sets > 1").select("path", F.ceil(F.col("load") / join.tile_shingles).alias("tiles"))
+    # With both sides read from tables, Spark can split the partitions of the largest buckets.
+    return steps.temporary(members.drop("load").join(steps.temporary(shared, "sizes"), "path"), "buckets")
+
+
 def _in_cells(rows: DataFrame, *place: str) -> DataFrame:
     """Bring the rows of each unordered pair of ``tile`` and ``other`` together, under one ``cell`` number."""
     cell = F.xxhash64(*place, F.least("tile", "other"), F.greatest("tile", "other"))
@@ -189,20 +221,18 @@ def _meetings(crowds: DataFrame) -> DataFrame:
     return met.groupBy("node").agg(F.max("tile").alias("tile"), others.alias("others"))
 
 
-def _exact_links(meetings: DataFrame, nodes: DataFrame, texts: DataFrame, join: ChosenPath) -> DataFrame:
-    wanted = meetings.join(nodes, "node").select("first.*", "node", "copies", "tile", "others")
-    fetched = wanted.join(texts, KEY).dropDuplicates(KEY)
-    sent = fetched.select("node", "copies", "text", "tile", F.explode("others").alias("other"))
-    return _in_cells(sent).mapInArrow(partial(_verify, join=join), "node long, hub long, partners long")
+def _exact_links(meetings: DataFrame, join: ChosenPath) -> DataFrame:
+    sent = meetings.select("node", "copies", "text", "tile", F.explode("others").alias("other"))
+    cells = _in_cells(sent.withColumn("across", F.col("tile") != F.col("other")))
+    return cells.mapInArrow(partial(_verify, join=join), "node long, hub long, partners long")
 
 
 def _verify(batches: Iterator[pa.RecordBatch], join: ChosenPath) -> Iterator[pa.RecordBatch]:
     def stars() -> Iterator[np.ndarray]:
         for cell in sorted_groups(batches, "cell"):
             node, copies, tile = (cell[name].to_numpy() for name in ("node", "copies", "tile"))
-            sets = [each for part in text_slices([cell]) for each in shingle_sets(part["text"], join.shingle_words)]
-            linked = jaccard_matrix(sets) >= join.threshold
-            if (tile != tile[0]).any():
+            linked = jaccard_matrix(list(shingle_sets(cell["text"], join.shingle_words))) >= join.threshold
+            if cell["across"][0].as_py():
                 linked &= tile[:, None] != tile
             partners = linked @ copies
             for rows in linked_clusters(linked):

@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from keyfold.llm.batches import run_starts
+from keyfold.llm.batches import run_starts, text_ranges
 from keyfold.llm.words import mix, span_hashes, split_words
 
 SIGNATURE_SIZE = 128
@@ -17,6 +17,11 @@ _SLAB = 2048
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """The sorted, distinct hashes of each text's word n-grams. A text that is too short is its own one shingle."""
+    for start, end in text_ranges(texts):
+        yield from _sets_of_slice(texts[start:end], width)
+
+
+def _sets_of_slice(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     words = split_words(texts)
     hashes = words.hashes()
     shingles = span_hashes(hashes, width)
@@ -48,6 +53,16 @@ def agreements(sketches: np.ndarray) -> np.ndarray:
     )
 
 
+def paired_similarities(texts: pa.Array, partners: pa.Array, width: int) -> np.ndarray:
+    """The exact similarity of each text to the partner in its row. A partner that recurs is shingled once."""
+    coded = partners.dictionary_encode()
+    partner_sets, similarities = list(shingle_sets(coded.dictionary, width)), []
+    for own, code in zip(shingle_sets(texts, width), coded.indices.to_pylist()):
+        shared = len(np.intersect1d(own, partner_sets[code], assume_unique=True))
+        similarities.append(shared / (len(own) + len(partner_sets[code]) - shared))
+    return np.array(similarities, float)
+
+
 def jaccard_matrix(sets: Sequence[np.ndarray]) -> np.ndarray:
     """The exact similarity of every two different sets, from products of their incidence matrix."""
     sizes = np.array([len(members) for members in sets])

@@ -4,11 +4,13 @@ from itertools import combinations
 
 import pytest
 
-from keyfold.llm import jobs
+from keyfold.llm import jaccard, jobs
 from keyfold.llm.jaccard import ChosenPath, drop_near_duplicates, near_duplicate_classes
 from tests.llm.corpus import ODD_TEXTS, documents, edited, plain_words, prose
 from tests.support import assert_same_rows
 
+SMALL_TILES = ChosenPath(tile_sets=16, tile_shingles=4096)
+
 
 def _classes_by_brute_force(rows: list[tuple[int, str | None]]) -> list[tuple]:
     words = {doc_id: plain_words(text) for doc_id, text in rows}
@@ -33,12 +35,34 @@ def _awkward_corpus() -> list[tuple[int, str | None]]:
     return list(enumerate([*crowd, *chain, *boilerplate, *at_the_threshold, *just_below, *ODD_TEXTS, *ODD_TEXTS]))
 
 
-@pytest.mark.parametrize("join", [ChosenPath(), ChosenPath(tile_sets=16, tile_shingles=4096)], ids=["whole", "tiled"])
+@pytest.mark.parametrize("join", [ChosenPath(), SMALL_TILES], ids=["whole", "tiled"])
 def test_crowds_chains_boilerplate_and_odd_texts(spark, as_if_large, join):
     rows = _awkward_corpus()
     assert_same_rows(near_duplicate_classes(documents(spark, rows), join), _classes_by_brute_force(rows))
 
 
+def test_overlapping_clusters_lose_no_link_and_count_none_twice(spark):
+    centres = [" ".join(prose(6, 400).split()[start : start + 200]) for start in (0, 14, 30, 48, 120)]
+    rows = list(enumerate(edited(centre, seed, seed % 7) for centre in centres for seed in range(70)))
+    docs, expected = documents(spark, rows), _classes_by_brute_force(rows)
+    assert_same_rows(near_duplicate_classes(docs, SMALL_TILES), expected)
+    assert_same_rows(drop_near_duplicates(docs, SMALL_TILES).select("doc_id"), {(head,) for _, head, *_ in expected})
+
+
+def test_a_tight_cluster_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    compared, exact_links = [], jaccard._exact_links
+
+    def counting(meetings, join):
+        compared.append(meetings.count())
+        return exact_links(meetings, join)
+
+    monkeypatch.setattr(jaccard, "_exact_links", counting)
+    letter, size = prose(7, 120), 6000
+    classes = near_duplicate_classes(documents(spark, [(number, f"{letter} {number}") for number in range(size)]))
+    assert_same_rows(classes, [(number, 0, size, size - 1) for number in range(size)])
+    assert compared == [0]
+
+
 def test_the_job_finds_every_link(spark, data_dir, table):
     rows = [(doc["doc_id"], doc["text"]) for doc in table("documents")]
     assert_same_rows(jobs.near_duplicates(spark, data_dir), _classes_by_brute_force(rows))
