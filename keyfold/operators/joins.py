@@ -15,7 +15,12 @@ KEYLESS_PIECES = 2**16
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], finest_share: float = FINEST_SHARE) -> DataFrame:
-    """Every key with more rows than one piece may hold, and the number of ``_pieces`` to split it into.
+    """The keys and ``_pieces`` of ``hot_key_sizes``, marked for broadcast."""
+    return F.broadcast(hot_key_sizes(rows, keys, finest_share).drop("_rows"))
+
+
+def hot_key_sizes(rows: DataFrame, keys: Sequence[str], finest_share: float = FINEST_SHARE) -> DataFrame:
+    """Every key with more ``_rows`` than one piece may hold, and the number of ``_pieces`` to split it into.
 
     A piece holds the rows that ``HOT_KEY_ROWS_SETTING`` allows, or ``finest_share`` of the rows of all larger keys if
     that is more. Fewer than ``1 / finest_share`` keys can exceed it, which bounds the broadcast without cutting the
@@ -25,7 +30,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], finest_share: float = FINEST_
     sizes = drop_null_keys(rows, *keys).groupBy(*keys).agg(F.expr("count(*) AS _rows"))
     large = sizes.where(f"_rows > {least_rows}")
     piece_rows = large.agg(F.greatest(F.sum("_rows") * finest_share, F.lit(least_rows))).scalar()
-    return F.broadcast(large.select(*keys, F.ceil(F.col("_rows") / piece_rows).alias("_pieces")).where("_pieces > 1"))
+    return large.withColumn("_pieces", F.ceil(F.col("_rows") / piece_rows)).where("_pieces > 1")
 
 
 def enrich_by_entity_key(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:

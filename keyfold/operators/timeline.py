@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from keyfold.functions.values import evaluated_once
 from keyfold.operators.collapse import latest_per_key, ranking_columns
-from keyfold.operators.joins import enrich_by_foreign_key, hot_keys
+from keyfold.operators.joins import enrich_by_foreign_key, hot_key_sizes
 from keyfold.operators.rows import drop_null_keys, union_all
 from keyfold.operators.sizes import is_small
 from keyfold.session import written
 
-SLICE_BITS = 10
+# Cuts are chosen among this many drawn times per slice, which keeps most slices within a quarter of their mean size.
+DRAWS_PER_SLICE = 32
 
 
 def greatest_before(rows: DataFrame, key: str, time: str, value: str, name: str) -> DataFrame:
@@ -96,24 +97,27 @@ def _with_slices(rows: DataFrame, key: str, time: str) -> DataFrame:
     if is_small(rows):
         return rows.withColumn("_slice", no_slice)
     rows = written(rows, "timeline")
-    fractions = [step / 2**SLICE_BITS for step in range(1, 2**SLICE_BITS)]
-    quantiles = F.expr(f"percentile_approx(`{time}`, array({', '.join(f'{each}D' for each in fractions)}))")
-    hot_rows = rows.join(hot_keys(rows, [key]), key)
-    fine = hot_rows.groupBy(key, "_pieces").agg(quantiles.alias("_cuts"))
-    needed = f"filter(_cuts, (cut, place) -> (place + 1) % greatest({2**SLICE_BITS} div _pieces, 1) = 0) AS _cuts"
-    # Written, so that every use and every retry sees the same cuts. They are two per piece at most, and so bounded.
-    cuts = written(fine.select(key, F.expr(needed)), "time-cuts")
-    if cuts.isEmpty():
+    cuts = written(_time_cuts(rows, key, time), "time-cuts")
+    [most_cuts] = cuts.agg(F.max(F.size("_cuts"))).first()
+    if not most_cuts:
         return rows.withColumn("_slice", no_slice)
 
     # A binary search for the number of cuts at or before the row's time, unrolled so that it is compiled.
     searched = rows.join(F.broadcast(cuts), key, "left").withColumn("_slice", F.when(F.isnotnull("_cuts"), 0))
-    for step in (2**bit for bit in reversed(range(SLICE_BITS))):
+    for step in (2**bit for bit in reversed(range(most_cuts.bit_length()))):
         passes_cut = f"get(_cuts, _slice + {step - 1}) <= `{time}`"
         searched = searched.withColumn("_slice", F.expr(f"_slice + if({passes_cut}, {step}, 0)"))
     return searched.select(*rows.columns, evaluated_once("_slice"))
 
 
+def _time_cuts(rows: DataFrame, key: str, time: str) -> DataFrame:
+    """The rising times, ``_cuts``, at which each hot key's slices begin. They are about one per piece, so bounded."""
+    hot = rows.join(F.broadcast(hot_key_sizes(rows, [key])), key)
+    drawn = hot.where(F.pmod(F.xxhash64(key, time), "_rows") < F.col("_pieces") * DRAWS_PER_SLICE)
+    cuts = F.filter(F.sort_array(F.collect_list(time)), lambda _, place: (place + 1) % DRAWS_PER_SLICE == 0)
+    return drawn.groupBy(key).agg(cuts.alias("_cuts"))
+
+
 def _slices_of(key: str) -> WindowSpec:
     return Window.partitionBy(key).orderBy("_slice")
 

@@ -5,7 +5,8 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from keyfold.operators.timeline import as_of_join, greatest_before, validity_periods
+from keyfold.operators.joins import HOT_KEY_ROWS_SETTING
+from keyfold.operators.timeline import _with_slices, as_of_join, greatest_before, validity_periods
 from keyfold.session import small_frame
 from tests.support import assert_same_rows, settings
 
@@ -66,3 +67,10 @@ def test_a_hot_key_is_spread_over_the_tasks_however_its_times_cluster(spark, as_
         results = walked.collect()
     assert all(row.before == (row.value - 1 if row.value else None) for row in results)
     assert max(Counter(row.task for row in results).values()) < 1.5 * len(results) / 8
+
+
+def test_a_hot_key_gets_as_many_slices_as_its_size_calls_for(spark, as_if_large):
+    rows = spark.range(600_000).selectExpr("'hot' AS key", "id * id AS time")
+    with settings(spark, {HOT_KEY_ROWS_SETTING: "200"}):
+        sizes = [size for _, size in _with_slices(rows, "key", "time").groupBy("_slice").count().collect()]
+    assert 2800 < len(sizes) < 3200 and max(sizes) < 2 * 200
