@@ -1,14 +1,12 @@
 """Finding benchmark items that have leaked into documents, whole or slightly edited.
 
-Windows of about an item's size slide over every text. A window whose SimHash lies within a Hamming radius of the
-item's is a candidate, and an exact comparison of weighted shingles decides. The items travel to the texts in
-blocks of a checked size, so the search neither shuffles nor copies a text.
+The rarest shingles of every item are indexed, so many that no passage can reach the threshold without some of them.
+In a text that holds enough of these, every window of the item's length is compared exactly, so no leak is missed. The
+items travel to the texts in blocks of a checked size, so the search neither shuffles nor copies a text.
 """
 
 import math
-from collections import Counter, defaultdict
 from collections.abc import Iterator
-from copy import deepcopy
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,23 +16,17 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.llm.batches import offsets_of, text_ranges
+from keyfold.llm.batches import bounded_ranges, expand_ranges, offsets_of, text_ranges
 from keyfold.llm.frames import in_steps, packed, unpacked
-from keyfold.llm.simhash import MAX_WEIGHT, MAX_WINDOW, HammingIndex, SlidingSimHash
+from keyfold.llm.simhash import MAX_WEIGHT
 from keyfold.llm.words import span_hashes, split_words
 from keyfold.operators.joins import enrich_by_foreign_key
 from keyfold.operators.rows import union_all
 
-# Items up to this many times longer than a window share its size, so that a text is fingerprinted only a few times.
-SIZE_STEP = 1.25
-
-# In wider windows the commonest words would outvote all others and make every passage look alike. There, each word
-# votes together with the two before it.
-WIDEST_FOR_SINGLE_WORDS = 64
-
 # The most item text in one broadcast, however unevenly the items fall into blocks.
 MAX_BLOCK_BYTES = 8 << 20
 
+_HITS_AT_ONCE = 1 << 18
 _LEAKS_DDL = "array<struct<item_id: long, start_word: long, similarity: double>>"
 _LEAKS = pa.list_(pa.struct({"item_id": pa.int64(), "start_word": pa.int64(), "similarity": pa.float64()}))
 
@@ -44,13 +36,12 @@ class LeakSearch:
     """A passage leaks an item if it holds ``threshold`` of the weight of the item's shingles.
 
     A word weighs its length up to eight bytes, and a shingle the sum of its words, so that filler counts for little.
-    Changing one word in thirty moves a fingerprint by about 6 of its 64 bits, well within the default ``radius``.
+    A passage has as many words as the item, or is a whole text that has fewer.
     A benchmark of more than ``block_bytes`` is searched for in several passes.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
-    radius: int = 11
     block_bytes: int = 1 << 20
 
 
@@ -120,93 +111,102 @@ def _leaks_of(text: Column, shared: Broadcast) -> Column:
 
 
 class _Passages:
-    """The normalised words of some texts, ready to be fingerprinted and compared."""
+    """The hash and the weight of each shingle of some normalised texts, by the place of its first word."""
 
     def __init__(self, texts: pa.Array, shingle_words: int):
         words = split_words(pc.utf8_lower(texts), at_punctuation=True)
-        self.first, self.hashes = words.first, words.hashes()
-        self.weights = np.minimum(words.ends - words.starts, MAX_WEIGHT)
-        self._width = shingle_words
-        self._votes: dict[int, SlidingSimHash] = {}
-
-    def fingerprints(self, width: int) -> np.ndarray:
-        """The SimHash of every ``width`` consecutive words, by the place of the first."""
-        lead = 0 if width <= WIDEST_FOR_SINGLE_WORDS else 2
-        if lead not in self._votes:
-            self._votes[lead] = SlidingSimHash(span_hashes(self.hashes, lead + 1), self.weights[lead:])
-        return self._votes[lead].windows(width - lead)
-
-    def shingles(self, start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
-        """The hash and the weight of each shingle in a range of words."""
-        totals = offsets_of(self.weights[start:end])
-        return span_hashes(self.hashes[start:end], self._width), totals[self._width :] - totals[: -self._width]
+        totals = offsets_of(np.minimum(words.ends - words.starts, MAX_WEIGHT))
+        self.hashes = span_hashes(words.hashes(), shingle_words)
+        self.weights = totals[shingle_words:] - totals[:-shingle_words]
+        # The shingles from a text's end to the next start span two texts.
+        self.starts = words.first[:-1]
+        self.ends = np.maximum(words.first[1:] - shingle_words + 1, self.starts)
 
-
-def _bag(shingles: np.ndarray, weights: np.ndarray) -> Counter:
-    bag = Counter()
-    for shingle, weight in zip(shingles.tolist(), weights.tolist()):
-        bag[shingle] += weight
-    return bag
+    def shingles(self, text: int) -> tuple[np.ndarray, np.ndarray]:
+        own = slice(self.starts[text], self.ends[text])
+        return self.hashes[own], self.weights[own]
 
 
 class ItemIndex:
-    """Benchmark items by window size. Each is fingerprinted at its beginning, its middle and its end."""
+    """Benchmark items by their rarest shingles, which make up over twice the weight that a leak may lack.
+
+    Once that weight would miss nothing either, but a single common phrase would then make a text a candidate.
+    """
 
     def __init__(self, items: pa.Table, search: LeakSearch):
         self._search, self._ids = search, items["item_id"].to_pylist()
         self._items = _Passages(items["text"].combine_chunks(), search.shingle_words)
-        # A copy takes the running totals, which are large and need not travel with the index.
-        fingerprinted, lengths = deepcopy(self._items), np.diff(self._items.first)
-
-        places, width = defaultdict(set), 0
-        for item in np.argsort(lengths).tolist():
-            length = int(lengths[item])
-            if length >= search.shingle_words:
-                width = width if length <= width * SIZE_STEP else min(length, MAX_WINDOW)
-                places[width].update((item, (length - width) * half // 2) for half in range(3))
-        self._sizes = []
-        for width, pairs in places.items():
-            item, offset = np.array(sorted(pairs)).T
-            fingerprints = fingerprinted.fingerprints(width)[self._items.first[item] + offset]
-            self._sizes.append((width, HammingIndex(fingerprints, search.radius), item, offset))
+        counts = self._items.ends - self._items.starts
+        places, owners = expand_ranges(self._items.starts, counts), np.repeat(np.arange(len(counts)), counts)
+        shingles, weights = self._items.hashes[places], self._items.weights[places]
+        self._totals = np.bincount(owners, weights, len(counts))
+
+        _, kinds, uses = np.unique(shingles, return_inverse=True, return_counts=True)
+        order = np.lexsort((-weights, uses[kinds], owners))
+        running = offsets_of(weights[order])
+        rarer = running[:-1] - running[offsets_of(counts)[owners]]
+        listed = order[rarer <= 2 * (1 - search.threshold) * self._totals[owners]]
+        listed = listed[np.argsort(shingles[listed])]
+        self._owners, self._weights = owners[listed], weights[listed]
+        self._unlisted = self._totals - np.bincount(self._owners, self._weights, len(counts))
+        self._keys, self._firsts, self._sizes = np.unique(shingles[listed], return_index=True, return_counts=True)
+
+        # A sparse table of the keys' leading bits spares most shingles of a text the binary search.
+        self._shift = 59 - len(self._keys).bit_length()
+        self._occupied = np.zeros(1 << (64 - self._shift), bool)
+        self._occupied[self._keys >> self._shift] = True
 
     def leaks_in(self, texts: pa.Array) -> list[list[tuple]]:
         passages = _Passages(texts, self._search.shingle_words)
         found = [[] for _ in range(len(texts))]
-        for (text, item), starts in self._candidates(passages).items():
-            similarity, start = self._best_place(passages, text, item, np.array(sorted(starts)))
-            if similarity >= self._search.threshold:
-                found[text].append((self._ids[item], start, similarity))
+        for text, items in self._candidates(passages).items():
+            for item in items:
+                similarity, start = self._best_place(passages, text, item)
+                if similarity >= self._search.threshold:
+                    found[text].append((self._ids[item], start, similarity))
         return found
 
-    def _candidates(self, passages: _Passages) -> dict[tuple[int, int], set[int]]:
-        """For each text and item with near fingerprints, the words at which the item would then begin."""
-        candidates = defaultdict(set)
-        for width, index, items, offsets in self._sizes:
-            for windows, stored in index.search(passages.fingerprints(width)):
-                texts = np.searchsorted(passages.first, windows, "right") - 1
-                within = windows + width <= passages.first[texts + 1]
-                matches = np.stack([texts, items[stored], windows - offsets[stored]], axis=1)[within]
-                for text, item, start in matches.tolist():
-                    candidates[text, item].add(start)
+    def _hits(self, passages: _Passages) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of a text and the number of a key in it, sorted by text."""
+        places = np.flatnonzero(self._occupied[passages.hashes >> self._shift])
+        keys = np.minimum(np.searchsorted(self._keys, passages.hashes[places]), len(self._keys) - 1)
+        texts = np.searchsorted(passages.starts, places, "right") - 1
+        real = (self._keys[keys] == passages.hashes[places]) & (places < passages.ends[texts])
+        return np.divmod(np.unique(texts[real] * len(self._keys) + keys[real]), len(self._keys))
+
+    def _candidates(self, passages: _Passages) -> dict[int, list[int]]:
+        """For each text, the items that reach the threshold if it also holds all their unlisted shingles."""
+        texts, keys = self._hits(passages)
+        sizes, first = self._sizes[keys], offsets_of(np.bincount(texts))
+        candidates = {}
+        for start, end in bounded_ranges(np.diff(offsets_of(sizes)[first]), _HITS_AT_ONCE):
+            some = slice(first[start], first[end])
+            entries = expand_ranges(self._firsts[keys[some]], sizes[some])
+            pairs = np.repeat(texts[some], sizes[some]) * len(self._ids) + self._owners[entries]
+            pairs, pair_of_entry = np.unique(pairs, return_inverse=True)
+            holders, items = np.divmod(pairs, len(self._ids))
+            most = np.bincount(pair_of_entry, self._weights[entries]) + self._unlisted[items]
+            enough = most / self._totals[items] >= self._search.threshold
+            for text, item in zip(holders[enough].tolist(), items[enough].tolist()):
+                candidates.setdefault(text, []).append(item)
         return candidates
 
-    def _best_place(self, passages: _Passages, text: int, item: int, starts: np.ndarray) -> tuple[float, int]:
+    def _best_place(self, passages: _Passages, text: int, item: int) -> tuple[float, int]:
         """The highest share of the item's shingle weight in a window of its length, and the window's first word.
 
-        Counting repeated shingles too often gives a cheap bound for all windows at once. Few need an exact count.
+        A shingle that the item has n times counts in those windows around it that hold fewer than n earlier copies.
+        These windows are consecutive, so one running total weighs them all.
         """
-        begin, end = passages.first[text : text + 2]
-        item_begin, item_end = self._items.first[item : item + 2]
-        own_shingles, own_weights = self._items.shingles(item_begin, item_end)
-        ends, starts = np.minimum(starts + item_end - item_begin, end), np.maximum(starts, begin)
-
-        shingles, weights = passages.shingles(starts[0], ends[-1])
-        totals = offsets_of(weights * np.isin(shingles, own_shingles))
-        bounds = totals[ends - starts[0] - self._search.shingle_words + 1] - totals[starts - starts[0]]
-        wanted, best = _bag(own_shingles, own_weights), (0, 0)
-        for place in np.argsort(-bounds, kind="stable").tolist():
-            if (bounds[place], -place) <= best:
-                break
-            best = max(best, ((wanted & _bag(*passages.shingles(starts[place], ends[place]))).total(), -place))
-        return best[0] / wanted.total(), int(starts[-best[1]] - begin)
+        wanted = np.sort(self._items.shingles(item)[0])
+        shingles, weights = passages.shingles(text)
+        allowed = np.searchsorted(wanted, shingles, "right") - np.searchsorted(wanted, shingles)
+        places = np.flatnonzero(allowed)
+        places = places[np.argsort(shingles[places], kind="stable")]
+
+        back = np.arange(len(places)) - allowed[places]
+        earlier = places[np.maximum(back, 0)]
+        past_copies = np.where((back >= 0) & (shingles[earlier] == shingles[places]), earlier + 1, 0)
+        enters = np.bincount(np.maximum(places - len(wanted) + 1, past_copies), weights[places], len(shingles) + 1)
+        held = np.cumsum(enters - np.bincount(places + 1, weights[places], len(shingles) + 1))
+        start = int(held.argmax())
+        return float(held[start] / self._totals[item]), start

@@ -1,6 +1,8 @@
 """Fingerprints and their index against plain loops, and the search against planted items."""
 
+import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -73,6 +75,49 @@ def test_long_items_find_their_edited_copies_and_few_candidates_in_other_text():
     assert index._candidates(_Passages(pa.array([prose(99, 50_000)]), 5)) == {}
 
 
+def _best_window(item: str, text: str) -> tuple[int, float]:
+    def bag(words: list[str]) -> Counter:
+        return Counter(zip(*(words[shift:] for shift in range(5))))
+
+    def weight(shingles: Counter) -> int:
+        return sum(count * min(len(word.encode()), MAX_WEIGHT) for each, count in shingles.items() for word in each)
+
+    own, words = (re.findall(r"[^\W_]+", each.lower()) for each in (item, text))
+    wanted, starts = bag(own), range(max(len(words) - len(own), 0) + 1)
+    held = [weight(wanted & bag(words[start : start + len(own)])) for start in starts]
+    return held.index(max(held)), max(held) / weight(wanted)
+
+
+def _damaged(item: str, seed: int) -> str:
+    """A copy made up for the test, with words replaced, added or dropped, or with its end cut off."""
+    rng, words = random.Random(seed), item.split()
+    if seed % 4 == 3:
+        del words[-len(words) // 7 :]
+    else:
+        for place in sorted(rng.sample(range(len(words)), len(words) // 25), reverse=True):
+            words[place : place + 1] = [["altered"], [words[place], "added"], []][seed % 4]
+    return f"{prose(5000 + seed, 15)} {' '.join(words)} {prose(6000 + seed, 25)}"
+
+
+@pytest.mark.parametrize("length", [30, 60, 90, 120, 150, 400])
+def test_every_copy_just_above_the_threshold_is_found(length):
+    items = [prose(1000 * length + seed, length) for seed in range(100)]
+    texts = [_damaged(item, seed) for seed, item in enumerate(items)]
+    best = [(number, *_best_window(*pair)) for number, pair in enumerate(zip(items, texts))]
+    assert sum(0.8 <= similarity <= 0.85 for *_, similarity in best) >= 30
+    index = ItemIndex(pa.table({"item_id": range(100), "text": items}), LeakSearch())
+    assert index.leaks_in(pa.array(texts)) == [[leak] if leak[-1] >= 0.8 else [] for leak in best]
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.8, 1.0])
+def test_repetitive_texts_agree_with_a_comparison_of_all_windows(threshold):
+    rng = random.Random(0)
+    items, texts = ([" ".join(rng.choices(["a", "long"], k=size)) for size in range(least, 35)] for least in (5, 0))
+    index = ItemIndex(pa.table({"item_id": range(30), "text": items}), LeakSearch(threshold))
+    best = [[(number, *_best_window(item, text)) for number, item in enumerate(items)] for text in texts]
+    assert index.leaks_in(pa.array(texts)) == [[leak for leak in each if leak[-1] >= threshold] for each in best]
+
+
 def test_an_item_does_not_span_two_documents_and_ties_go_to_the_first_place(spark):
     words = ITEMS[5].split()
     rows = [(1, " ".join(words[:20])), (2, " ".join(words[20:])), (3, f"x {ITEMS[5]} y {ITEMS[5]}")]
