@@ -17,6 +17,7 @@ UNSEEN_TAGS = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
 )
 PART_TAGS = frozenset("blockquote dl ol ul".split())
+TEXT_TAGS = PART_TAGS | frozenset("figure h1 h2 h3 h4 h5 h6 p pre".split())
 CLOSED_BY = {"p": BLOCK_TAGS, "li": {"li"}, "tr": {"tr"}}
 CLOSED_BY |= dict.fromkeys(("dt", "dd"), {"dt", "dd"}) | dict.fromkeys(("td", "th"), {"td", "th", "tr"})
 
@@ -32,13 +33,20 @@ FURNITURE_MARKS = frozenset(
 # Fewer words than this next to a headline are taken for a byline and not for the article.
 BYLINE_WORDS = 40
 
+# A block with fewer unlinked words may be the name or the date of a comment.
+PARAGRAPH_WORDS = 10
+
 _NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _SPACE = re.compile(r"[^\S\x1c-\x1f]{2,}|[^\S\x1c-\x1f ]")
 
 
 class Features(NamedTuple):
-    """``in_story`` marks the headline, and all but the furniture in the element that most likely holds the article."""
+    """``in_story`` marks the headline, and all but the furniture in the element that most likely holds the article.
+
+    The article may go on outside that element. There, ``part_words`` counts the unlinked words of a block and of its
+    neighbours in the same box. It is 0 within the story, and where the markup sets a block apart from it.
+    """
 
     words: int
     link_density: float
@@ -48,6 +56,7 @@ class Features(NamedTuple):
     next_link_density: float
     in_story: bool
     in_furniture: bool
+    part_words: int
 
 
 @dataclass(slots=True, eq=False)
@@ -64,6 +73,7 @@ class _Element:
     story: bool = False
     holds_headline: bool = False
     blocks: int = 0
+    paragraphs: int = 0
     words: int = 0
 
 
@@ -167,9 +177,11 @@ def _settle_marks(elements: list[_Element], blocks: list[_Block]) -> None:
     """Hand the marks down. An element with the headline and most words wraps the page, whatever it is called."""
     for block in blocks:
         block.element.blocks += 1
+        block.element.paragraphs += block.plain_words >= PARAGRAPH_WORDS
         block.element.words += block.plain_words
     for element in reversed(elements[1:]):
         element.parent.blocks += element.blocks
+        element.parent.paragraphs += element.paragraphs
         element.parent.words += element.words
         element.parent.holds_headline |= element.holds_headline
     headline_words = sum(element.words for element in elements if element.tag == "h1")
@@ -178,7 +190,7 @@ def _settle_marks(elements: list[_Element], blocks: list[_Block]) -> None:
         element.furniture = element.parent.furniture or (element.furniture and not wraps_page)
 
 
-def _mark_story(elements: list[_Element], blocks: list[_Block], headline: _Block | None) -> None:
+def _mark_story(elements: list[_Element], blocks: list[_Block], headline: _Block | None) -> _Element:
     """Find the element whose own paragraphs have the most unlinked words, and widen it to the article around it.
 
     Elements within a marked article come first, and then one that goes on from the headline, since the comments may
@@ -203,9 +215,58 @@ def _mark_story(elements: list[_Element], blocks: list[_Block], headline: _Block
     chain = [core.parent if is_a_part else core]
     while chain[-1].article:
         chain.append(chain[-1].parent)
-    max(chain, key=lambda element: (element.tag == "article", element.marked_article)).story = True
+    story = max(chain, key=lambda element: (element.tag == "article", element.marked_article))
+    story.story = True
     for element in elements[1:]:
         element.story |= element.parent.story
+    return story
+
+
+def _part_words(elements: list[_Element], blocks: list[_Block], headline: _Block | None, story: _Element) -> list[int]:
+    """For each block, the unlinked words of the part beside the story to which it belongs.
+
+    Furniture belongs to no part. Neither does what comes before both headline and story, what lies outside an
+    ``<article>`` unless the headline does too, or an unnamed thread of comments.
+    """
+    if story.tag == "article" and (headline is None or headline.element.story):
+        return [0] * len(blocks)
+    parts = _parts(elements, story)
+    entries = _thread_entries(elements, parts)
+    first = next(at for at, block in enumerate(blocks) if block is headline or block.element.story) if headline else 0
+    owners = [
+        None if at < first or block is headline or block.element.furniture else parts[block.element]
+        for at, block in enumerate(blocks)
+    ]
+    words, boxed = Counter(), Counter()
+    for part, block in zip(owners, blocks):
+        words[part] += block.plain_words
+        boxed[part] += block.plain_words if block.element in entries else 0
+    threads = {part for part in words if 2 * boxed[part] > words[part]}
+    # If the story boxes its own paragraphs one by one, such boxes are no sign of comments.
+    apart = {None, story} | {part for part in threads - {None} if story not in threads and not part.marked_article}
+    return [0 if part in apart else words[part] for part in owners]
+
+
+def _parts(elements: list[_Element], story: _Element) -> dict[_Element, _Element]:
+    """Each element's outermost box beside the story. Loose paragraphs go with the element that holds them."""
+    parts, around = {story: story}, set()
+    while story := story.parent:
+        around.add(story)
+    for element in elements:
+        is_box = element.tag not in TEXT_TAGS and element.parent in around
+        parts.setdefault(element, element if is_box or element in around else parts.get(element.parent))
+    return parts
+
+
+def _thread_entries(elements: list[_Element], parts: dict[_Element, _Element]) -> set[_Element]:
+    """All that lies in one of several like boxes within a part, each of which has one paragraph at most."""
+    boxes = [each for each in elements if each.tag in ("article", "div") and each.blocks and not each.furniture]
+    alike = Counter((box.parent, box.series) for box in boxes if parts[box] is not box)
+    entries = {box for box in boxes if box.paragraphs <= 1 and alike[box.parent, box.series] > 1}
+    for element in elements:
+        if element.parent in entries:
+            entries.add(element)
+    return entries
 
 
 def flatten(html: str) -> list[tuple[str, Features]]:
@@ -216,13 +277,14 @@ def flatten(html: str) -> list[tuple[str, Features]]:
     parser.close()
     _settle_marks(parser.elements, parser.blocks)
     headline, edge = _headline(parser.elements, parser.blocks), _Block("", 0, 0.0, None)
-    _mark_story(parser.elements, parser.blocks, headline)
+    story = _mark_story(parser.elements, parser.blocks, headline)
+    part_words = _part_words(parser.elements, parser.blocks, headline, story)
 
     padded, flat = [edge, *parser.blocks, edge], []
-    for previous, block, following in zip(padded, padded[1:], padded[2:]):
+    for previous, block, following, in_part in zip(padded, padded[1:], padded[2:], part_words):
         counts = [value for each in (block, previous, following) for value in (each.words, each.link_density)]
         in_story = block is headline or (block.element.story and not block.element.furniture)
-        flat.append((block.text, Features(*counts, in_story, block.element.furniture)))
+        flat.append((block.text, Features(*counts, in_story, block.element.furniture, in_part)))
     return flat
 
 

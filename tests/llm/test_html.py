@@ -81,6 +81,23 @@ def test_unseen_layouts(spark, tree):
     assert {name: row.text.split("\n") for name, row in zip(LAYOUTS, rows)} == dict.fromkeys(LAYOUTS, BLOCKS)
 
 
+@pytest.mark.parametrize("lengths", [(30,), (25, 2, 20), (90, 70)])
+def test_an_article_in_several_containers_is_kept_whole(spark, tree, lengths):
+    extra = [prose(20 + at, length) for at, length in enumerate(lengths)]
+    more, advert = "".join(f"<p>{block}</p>" for block in extra), f"<div class='ad'>{prose(8, 30)}</div>"
+    before, after = [BLOCKS[0], *extra, *BLOCKS[1:]], [*BLOCKS, *extra]
+    pages = {
+        f"<main>{TITLE}<div class='post-intro'>{more}</div><div class='post-body'>{BODY}</div></main>": before,
+        f"{MENU}{TITLE}<div>{BODY}</div>{advert}<div>{more}</div><div>Small print</div>": after,
+        f"<div>{TITLE}{BODY}</div>{advert}<div>{more}</div><div>{TALK}</div><div>{MENU}</div>": after,
+        f"<div><div>{TITLE}{BODY}</div>{MENU}</div><section><div>{more}</div></section>": after,
+        f"<div>{TITLE}{more}<div class='text'>{BODY}</div></div>": before,
+        f"{TITLE}<div>{more}</div><article>{BODY}</article><div id='comments'>{TALK}</div>": before,
+    }
+    rows = extract_main_text(_pages(spark, pages), tree).orderBy("doc_id").collect()
+    assert [row.text.split("\n") for row in rows] == list(pages.values())
+
+
 def test_odd_pages_and_columns_need_no_shuffle(spark, tree):
     texts = {None: "", "": "", f"<nav>{MENU}</nav>": "", f"<article>{BODY * 2000}": "\n".join(BLOCKS[1:] * 2000)}
     pages = _pages(spark, [*texts, *texts])
