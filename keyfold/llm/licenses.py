@@ -22,8 +22,9 @@ from keyfold.session import small_frame
 SEPARATOR = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]"
 THRESHOLD = 0.8
 
-# Line breaks that are no mere wrapping: after a sentence, around a line of comment marks, and around a long line.
-BLOCK_END = r"[.!?][ \t\r]*\n|\n(?:[ \t\r#*/;>-]*\n|(?<=[^\n]{101}\n)|(?=[^\n]{101}))"
+# Line breaks that are no mere wrapping: after a sentence, which the "v." of a version does not end, and around a line
+# that is empty but for comment marks. The length of a line says nothing, since text may be wrapped at any width.
+BLOCK_END = r"""[.!?](?<!\bv\.)["')\]*_]*[ \t\r]*\n|\n[ \t\r#*/;>-]*\n"""
 
 # Bounds the index that is broadcast and the token order that the planner holds.
 MAX_TEMPLATE_TOKENS = 100_000

@@ -58,13 +58,32 @@ def test_notices_are_found_however_they_are_wrapped(spark, mark, line_end):
         "lgpl-3": "under the terms of the GNU Lesser General Public License as published by the Free Software "
         "Foundation, either version 3 of the License",
     }
-    cases = [(label, width) for label in notices for width in (24, 40, 72)]
+    cases = [(label, width) for label in notices for width in (24, 40, 72, 110, 120, 132)]
     lines = [textwrap.wrap(notices[label], width) for label, width in cases]
     texts = [line_end.join(mark + line for line in ["Release 2", "", *each]) for each in lines]
     scanned = scan_licenses(documents(spark, enumerate(texts))).orderBy("doc_id")
     assert [row.labels for row in scanned.collect()] == [label for label, _ in cases]
 
 
+def test_long_notices_get_the_same_labels_at_every_width(spark):
+    notices = {
+        "gpl-3": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+        "General Public License as published by the Free Software Foundation, either version 3 of the License, or "
+        "(at your option) any later version.",
+        "mpl-2": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    }
+    cases = [(label, width) for label in notices for width in range(20, 251)]
+    texts = [textwrap.fill(notices[label], width) for label, width in cases]
+    rows = scan_licenses(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [(label, width) for (label, width), row in zip(cases, rows, strict=True) if row.labels != label] == []
+
+
+def test_words_of_separate_long_paragraphs_make_no_notice(spark):
+    filler = "and so on " * 15
+    texts = [f"All rights {filler}{end}{filler} reserved" for end in (".\n", '."\n', "?)\r\n", ".**\n", "\n\n")]
+    assert {row.labels for row in scan_licenses(documents(spark, enumerate(texts))).collect()} == {""}
+
+
 def test_odd_rows_and_columns(spark, as_if_large):
     rows = [*enumerate(ODD_TEXTS), (None, "All rights reserved"), *[(3, "cc by nc")] * 2]
     scanned = scan_licenses(documents(spark, rows, clashing=True)).select("doc_id", "labels", "score")
