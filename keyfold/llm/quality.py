@@ -61,10 +61,17 @@ class DistanceLimit:
 
 @dataclass(frozen=True)
 class QualityRules:
+    """``common_words`` limits the histogram of the single common words, and ``common_share`` all of them together.
+
+    Chance moves sixteen shares so far that it hides a short text without any common word. Their sum is one share,
+    with a sixteenth of that noise.
+    """
+
     min_words: int = 20
     max_repeated_percent: int = 30
     classes: DistanceLimit = DistanceLimit(limit=0.16, noise=12.0, min_length=60)
     common_words: DistanceLimit = DistanceLimit(limit=0.27, noise=6.0, min_length=40)
+    common_share: DistanceLimit = DistanceLimit(limit=0.27, noise=6.0 / 16, min_length=40)
 
 
 def language_references(docs: DataFrame, common_words: int = 16, min_documents: int = 10) -> DataFrame:
@@ -90,7 +97,8 @@ def judge_quality(docs: DataFrame, references: DataFrame, rules: QualityRules =
     ``word_chars`` counts the characters in words, ``n_symbols`` those of ``#*$%&|<>``, ``n_dup_lines`` the lines with
     a word that equal an earlier line, and ``n_repeat_words`` the words in any eight that the text has twice or more.
     A text that is too short or too repetitive has ``base_failed``. It is ``kept`` if not, and if both distances
-    from its language's reference, which lie between 0 and 1, are within their limits.
+    from its language's reference, which lie between 0 and 1, are within their limits, as is that of the common
+    words' joint share.
 
     Null is empty text, which has zero counts and fails. Without a reference the distances are null and the base
     rules alone decide. Rows are judged one by one, so ids and repeats do not matter; no rows give no rows.
@@ -124,11 +132,13 @@ def _judged(docs: DataFrame, references: DataFrame, rules: QualityRules) -> Data
         n_repeat_words=_repeated_words(F.col("words")).cast("long"),
         class_distance=jensen_shannon_distance(F.col("shares"), F.col("class_shares")),
         word_distance=jensen_shannon_distance(_with_rest(F.col("seen")), _with_rest(F.col("word_shares"))),
+        share_distance=jensen_shannon_distance(_pooled(F.col("seen")), _pooled(F.col("word_shares"))),
     )
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeated_percent * F.col("n_words")
     base_failed = (F.col("n_words") < rules.min_words) | too_repetitive
     typical = rules.classes.passes("class_distance", "word_chars")
     typical &= rules.common_words.passes("word_distance", "n_words")
+    typical &= rules.common_share.passes("share_distance", "n_words")
     return rows.withColumns({"base_failed": base_failed, "kept": ~base_failed & typical})
 
 
@@ -140,6 +150,10 @@ def _with_rest(shares: Column) -> Column:
     return F.array_append(shares, F.greatest(1 - _total(shares), F.lit(0.0)))
 
 
+def _pooled(shares: Column) -> Column:
+    return _with_rest(F.array(_total(shares)))
+
+
 def _let(value: Column, use) -> Column:
     """``use(value)``, with the value computed once however often it is mentioned."""
     return F.transform(F.array(value), use)[0]

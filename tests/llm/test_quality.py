@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from keyfold.llm import jobs, jobs_sql
 from keyfold.llm.quality import drop_low_quality, jensen_shannon_distance, judge_quality, language_references
+from keyfold.sources.tables import read_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import assert_matches_sql, assert_same_rows, plan_of
 
@@ -37,6 +38,15 @@ def test_junk_that_passes_the_base_rules_is_caught_by_a_distance(spark, referenc
     assert_same_rows(judged, [(doc_id, False, doc_id < 100) for doc_id, _ in CLEAN + JUNK])
 
 
+def test_short_keyword_lists_are_rejected_for_their_lack_of_common_words(spark, data_dir):
+    references = language_references(read_table(spark, data_dir, "documents"))
+    # Made-up keywords, in lower case and as long as usual words, so that their characters look like prose.
+    keywords = [word for word in prose(104, 1000).split() if 3 < len(word) < 8]
+    lists = documents(spark, [(length, " ".join(keywords[:length])) for length in (40, 60, 120, 190)])
+    judged = judge_quality(lists, references).select("doc_id", "base_failed", "kept")
+    assert_same_rows(judged, [(length, False, False) for length in (40, 60, 120, 190)])
+
+
 def test_mass_copies_of_junk_do_not_become_the_reference(spark):
     docs = documents(spark, CLEAN + [(100 + copy % 3, JUNK[1][1]) for copy in range(300)])
     assert_same_rows(drop_low_quality(docs, language_references(docs)), documents(spark, CLEAN))
