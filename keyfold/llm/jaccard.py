@@ -29,7 +29,7 @@ from keyfold.llm.cores import find_cores
 from keyfold.llm.frames import KEY, Steps, document_key, in_steps, packed, unpacked
 from keyfold.llm.shingles import SIGNATURE_SIZE, agreements, jaccard_matrix, linked_clusters, shingle_sets, signature
 from keyfold.operators.components import connected_components
-from keyfold.operators.joins import enrich_by_foreign_key
+from keyfold.operators.joins import enrich_by_foreign_key, sieved
 from keyfold.operators.rows import union_all
 
 SPLITS_PER_PASS = 2
@@ -136,7 +136,8 @@ def _distinct_sets(signed: DataFrame, join: ChosenPath) -> DataFrame:
 
 def _links(nodes: DataFrame, texts: DataFrame, join: ChosenPath, core_radius: float, steps: Steps) -> DataFrame:
     """Ties of a ``node`` to a ``hub`` that span each class. A node's ``partners`` add up to its links to other sets."""
-    buckets, with_texts = _final_buckets(nodes, join, steps), partial(_with_texts, nodes=nodes, texts=texts)
+    buckets = _final_buckets(nodes, join, steps)
+    with_texts = partial(_with_texts, nodes=nodes, texts=texts, steps=steps)
     links, meetings = [], []
     if not buckets.where("tiles > 1").isEmpty():
         cores = find_cores(
@@ -156,9 +157,11 @@ def _links(nodes: DataFrame, texts: DataFrame, join: ChosenPath, core_radius: fl
     return union_all([*links, _exact_links(with_texts(union_all(meetings)), join)])
 
 
-def _with_texts(rows: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    wanted = rows.join(nodes.select("node", "copies", "load", "first.*"), "node")
-    return wanted.join(texts.select(*KEY, "text"), KEY).dropDuplicates([*KEY, *rows.columns]).drop(*KEY)
+def _with_texts(rows: DataFrame, nodes: DataFrame, texts: DataFrame, steps: Steps) -> DataFrame:
+    """Most documents have no likely partner, and their texts are left out before the shuffle."""
+    wanted = steps.temporary(rows.join(nodes.select("node", "copies", "load", "first.*"), "node"), "wanted")
+    likely = sieved(texts.select(*KEY, "text"), wanted, KEY)
+    return wanted.join(likely, KEY).dropDuplicates([*KEY, *rows.columns]).drop(*KEY)
 
 
 def _extended(path: Column) -> Column:
@@ -174,16 +177,20 @@ def _final_buckets(nodes: DataFrame, join: ChosenPath, steps: Steps) -> DataFram
     finished = []
     for passes_left in reversed(range(join.passes)):
         placed = _placed(splitting.select(_extended(F.col("path")).alias("path"), "node", "load"), join, steps)
-        finished.append(placed.where("tiles = 1") if passes_left else placed)
-        splitting = placed.where("tiles > 1").join(sets, "node")
-    return union_all(finished)
+        large = placed.where("tiles > 1")
+        if not passes_left or large.isEmpty():
+            break
+        finished.append(placed.where("tiles = 1"))
+        splitting = large.join(sieved(sets, large, ["node"]), "node")
+    return union_all([*finished, placed])
 
 
 def _placed(members: DataFrame, join: ChosenPath, steps: Steps) -> DataFrame:
     sizes = members.groupBy("path").agg(F.count("*").alias("sets"), F.sum("load").alias("load"))
     shared = sizes.where("sets > 1").select("path", F.ceil(F.col("load") / join.tile_shingles).alias("tiles"))
     # With both sides read from tables, Spark can split the partitions of the largest buckets.
-    return steps.temporary(members.drop("load").join(steps.temporary(shared, "sizes"), "path"), "buckets")
+    shared = steps.temporary(shared, "sizes")
+    return steps.temporary(sieved(members.drop("load"), shared, ["path"]).join(shared, "path"), "buckets")
 
 
 def _in_cells(rows: DataFrame, *place: str) -> DataFrame:

@@ -12,6 +12,10 @@ HOT_KEY_ROWS_SETTING = "spark.keyfold.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 5_000
 FINEST_SHARE = 2**-16
 KEYLESS_PIECES = 2**16
+KEYS_PER_SIEVE_WORD = 4
+SIEVE_WORDS_PER_TASK = 2**16
+MAX_SIEVE_WORDS = 2**20
+MAX_SIEVED_KEYS = 2**25
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], finest_share: float = FINEST_SHARE) -> DataFrame:
@@ -48,6 +52,27 @@ def limited_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.join(keys, key, "left_semi").select(*rows.columns) if fits_broadcast(keys) else rows
 
 
+def sieved(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every row whose keys are ``wanted`` and a few more, without shuffling ``rows``. Use it before an exact join.
+
+    The keys are broadcast as a Bloom filter that sets three bits of one 64-bit word for each. Its size is bounded, so
+    past some millions of keys more unwanted rows get through, and in the end all. ``wanted`` is read twice.
+    """
+    if rows.select(*keys).dtypes != wanted.select(*keys).dtypes:
+        # Equal values of different types have different hashes.
+        return rows
+    key_count = wanted.count()
+    if key_count > MAX_SIEVED_KEYS:
+        return rows
+    words = min(key_count // KEYS_PER_SIEVE_WORD + 1, MAX_SIEVE_WORDS)
+    code = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    word = F.expr(f"pmod(shiftright({code}, 18), {words})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({code}, {shift}) & 63))" for shift in (0, 6, 12)))
+    sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return rows.join(F.broadcast(sieve.coalesce(words // SIEVE_WORDS_PER_TASK + 1)), passes, "left_semi")
+
+
 def enrich_by_foreign_key(
     rows: DataFrame,
     other: DataFrame,

@@ -7,7 +7,7 @@ import pytest
 from keyfold.llm import jaccard, jobs
 from keyfold.llm.jaccard import ChosenPath, drop_near_duplicates, near_duplicate_classes
 from tests.llm.corpus import ODD_TEXTS, documents, edited, plain_words, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, shuffled_rows
 
 SMALL_TILES = ChosenPath(tile_sets=16, tile_shingles=4096)
 
@@ -63,6 +63,20 @@ def test_a_tight_cluster_is_counted_without_comparing_its_pairs(spark, monkeypat
     assert compared == [0]
 
 
+def test_texts_without_a_likely_partner_are_not_shuffled(spark, as_if_large, monkeypatch):
+    shuffled, exact_links = [], jaccard._exact_links
+
+    def measuring(meetings, join):
+        shuffled.append(shuffled_rows(meetings))
+        return exact_links(meetings, join)
+
+    monkeypatch.setattr(jaccard, "_exact_links", measuring)
+    rows = [*((seed, prose(seed, 40)) for seed in range(1000)), (1000, f"{prose(0, 40)} more")]
+    linked = near_duplicate_classes(documents(spark, rows)).where("n_links > 0")
+    assert_same_rows(linked, [(0, 0, 2, 1), (1000, 0, 2, 1)])
+    assert shuffled[0] < 50
+
+
 def test_the_job_finds_every_link(spark, data_dir, table):
     rows = [(doc["doc_id"], doc["text"]) for doc in table("documents")]
     assert_same_rows(jobs.near_duplicates(spark, data_dir), _classes_by_brute_force(rows))

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from keyfold.errors import UnknownColumnError
 from keyfold.functions import times
+from keyfold.operators import joins
 from keyfold.operators import rows as row_operators
 from keyfold.operators.collapse import latest_per_key, top_per_key
 from keyfold.operators.diff import changed_rows
@@ -157,3 +158,12 @@ def test_all_hot_keys_are_split_however_many_and_however_large(spark, as_if_larg
 def test_pieces_grow_with_the_table_so_that_the_hot_keys_stay_few(spark, as_if_large):
     rows = spark.range(32_000).selectExpr("if(id < 8000, -1, id % 4000) AS key")
     assert dict(hot_keys(rows, ["key"], finest_share=1 / 64).collect()) == {-1: 16}
+
+
+def test_a_sieve_loses_no_wanted_row_however_full_it_is(spark, monkeypatch):
+    rows, wanted = spark.range(5000), spark.range(0, 5000, 10)
+    assert joins.sieved(rows, wanted, ["id"]).count() < 600
+    assert wanted.subtract(joins.sieved(rows, wanted.selectExpr("int(id) AS id"), ["id"])).isEmpty()
+    for limit, value in [("MAX_SIEVE_WORDS", 1000), ("MAX_SIEVE_WORDS", 3), ("MAX_SIEVED_KEYS", 3)]:
+        monkeypatch.setattr(joins, limit, value)
+        assert wanted.subtract(joins.sieved(rows, wanted, ["id"])).isEmpty()
