@@ -100,3 +100,25 @@ def enrich_by_foreign_key(
     dealt = rows.join(hot, list(keys), "left").withColumn("_piece", piece).drop("_pieces")
     copied = other.join(hot, list(keys), "left").withColumn("_piece", every_piece).drop("_pieces")
     return dealt.join(copied, [*keys, "_piece"], how).select(*columns)
+
+
+def enrich_from_buckets(
+    rows: DataFrame, other: DataFrame, key: str, spread_by: str, skewed_like: DataFrame
+) -> DataFrame:
+    """The left join of ``enrich_by_foreign_key``, without shuffling an ``other`` that is bucketed by ``key``.
+
+    Hot keys get their partners by broadcast. Their rows, and those with a null key, then need no bucket in
+    particular, and are scattered over all of them.
+    """
+    key_type = rows.schema[key].dataType
+    if fits_broadcast(other) or key_type.simpleString() not in ("string", "int", "bigint"):
+        return enrich_by_foreign_key(rows, other, [key], spread_by, skewed_like=skewed_like)
+
+    hot, values = hot_keys(skewed_like, [key]), [name for name in other.columns if name != key]
+    hot_partners = other.join(hot, key, "left_semi").select(key, F.struct(*values).alias("_hot_partner"))
+    partners = other.select(F.col(key).alias("_key"), F.struct(*values).alias("_partner"))
+    ordinary = F.isnotnull(key) & F.isnull("_pieces")
+    route = F.when(ordinary, F.col(key)).otherwise(F.hash(spread_by).cast(key_type))
+    marked = rows.join(hot, key, "left").join(F.broadcast(hot_partners), key, "left")
+    joined = marked.join(partners, (route == F.col("_key")) & ordinary, "left")
+    return joined.select(*rows.columns, *(F.coalesce("_hot_partner", "_partner")[name].alias(name) for name in values))

@@ -6,8 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from keyfold.errors import QualityError
-from keyfold.operators.sizes import input_bytes, written_if_large
-from keyfold.plans.division import Division
+from keyfold.operators.sizes import input_bytes, is_small, written_if_large
+from keyfold.plans.division import Division, JoinedLookup
 from keyfold.plans.preflight import declared_rows
 from keyfold.plans.workspace import Workspace
 from keyfold.quality.gates import require_fill_rates, require_quality, require_volume
@@ -56,7 +56,11 @@ def build(workspace: Workspace, division: Division, sources: Tables, run: Run) -
     if baseline and division.max_drop is not None:
         require_volume(baseline.rows, driving_rows, division.max_drop)
 
-    rows = division.lookup({division.driving_domain: driving, **enrichments}, run)
+    domains = {division.driving_domain: driving, **enrichments}
+    if isinstance(division.lookup, JoinedLookup):
+        rows = division.lookup(domains, run, bucketed=division.bucket_domains)
+    else:
+        rows = division.lookup(domains, run)
     part = lookup.write_part(rows)
     if baseline and baseline.rows and division.max_fill_drop is not None:
         served = conform_to_serving(lookup.read_parts([part], rows.schema), division.serving.types)
@@ -75,26 +79,32 @@ def build(workspace: Workspace, division: Division, sources: Tables, run: Run) -
 def _refresh_for_joining(
     workspace: Workspace, division: Division, name: str, sources: Tables, run: Run, scope: DataFrame | None = None
 ) -> DataFrame:
-    """Write a domain. One on the entity key is cut down to any ``scope`` and bucketed if so configured.
+    """Write a domain, bucketed by its key if so configured. One on the entity key is cut down to any ``scope``.
 
     Spark applies a scope that is small enough to broadcast before the source is collapsed. The buckets spare
     the gate and the join another shuffle.
     """
     table, rows = workspace.domain(division, name), declared_rows(division, name, sources, run)
-    on_entity_key = rows.columns[0] == division.key
-    if on_entity_key and scope is not None:
+    key = rows.columns[0]
+    if key == division.key and scope is not None:
         rows = rows.join(scope, division.key, "left_semi")
-    if on_entity_key and division.bucket_domains:
-        part = table.write_buckets(rows, [division.key], _bucket_count(workspace, sources))
+    if division.bucket_domains:
+        part = table.write_buckets(rows, [key], _bucket_count(workspace, sources))
         table.commit(Version(rows.schema, [part], {"run_id": run.run_id}))
         return table.read_in_buckets(part, rows.schema)
     return table.read(table.replace(rows, run_id=run.run_id))
 
 
 def _bucket_count(workspace: Workspace, sources: Tables) -> int:
-    """The number of shuffle partitions, which costs no further shuffle, unless the largest source needs more."""
+    """The number of shuffle partitions, which costs no further shuffle, unless the largest source needs more.
+
+    Small sources get no more buckets than there are cores, as their files would be nearly empty.
+    """
+    partitions = int(workspace.spark.conf.get("spark.sql.shuffle.partitions"))
+    if all(map(is_small, sources.values())):
+        return min(partitions, workspace.spark.sparkContext.defaultParallelism)
     needed = math.ceil(max(map(input_bytes, sources.values())) / SOURCE_BYTES_PER_BUCKET)
-    return min(max(int(workspace.spark.conf.get("spark.sql.shuffle.partitions")), needed), MAX_BUCKETS)
+    return min(max(partitions, needed), MAX_BUCKETS)
 
 
 def gated_lookup(division: Division, sources: Tables, run: Run) -> tuple[DataFrame, int]:

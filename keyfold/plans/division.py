@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from keyfold.errors import ConfigError
 from keyfold.functions.times import timestamp_literal
-from keyfold.operators.joins import enrich_by_entity_key, enrich_by_foreign_key, limited_to
+from keyfold.operators.joins import enrich_by_entity_key, enrich_by_foreign_key, enrich_from_buckets, limited_to
 from keyfold.operators.rows import drop_null_keys, project_and_stamp
 from keyfold.operators.sizes import is_small, written_if_large
 from keyfold.run import Run, Tables
@@ -66,17 +66,23 @@ class JoinedLookup:
     def contributions(self) -> list[Contribution]:
         return [self.driving, *self.enrichments]
 
-    def __call__(self, domains: Tables, run: Run) -> DataFrame:
+    def __call__(self, domains: Tables, run: Run, bucketed: bool = False) -> DataFrame:
+        """The same rows either way. With ``bucketed``, the joins suit domains that are bucketed by their keys."""
         key = self.driving.key
         taken = {each.domain: domains[each.domain].select(each.key, *each.columns) for each in self.contributions}
         rows = driving = drop_null_keys(taken[self.driving.domain], key)
+        foreign = [each for each in self.enrichments if each.key != key]
         # Foreign keys go first, while the rows are narrow. The joins on the entity key then share a shuffle.
-        for each in self.enrichments:
-            if each.key != key:
+        # In buckets those need none as long as the rows stay in place, so there the foreign keys go last.
+        if not bucketed:
+            for each in foreign:
                 rows = enrich_by_foreign_key(rows, taken[each.domain], [each.key], key, skewed_like=driving)
         for each in self.enrichments:
             if each.key == key:
                 rows = enrich_by_entity_key(rows, taken[each.domain], key)
+        if bucketed:
+            for each in foreign:
+                rows = enrich_from_buckets(rows, taken[each.domain], each.key, key, skewed_like=driving)
         columns = [key, *(column for each in self.contributions for column in each.columns)]
         return project_and_stamp(rows, columns, run.loaded_at) if self.stamped else rows.select(*columns)
 

@@ -20,6 +20,9 @@ from keyfold.storage import files
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Tables of keys and short texts take far less room with this than with Spark's default, Snappy.
+PARQUET_CODEC = "zstd"
+
 
 def build_session(app_name: str = "keyfold") -> SparkSession:
     """Start or join a session. The master and all sizing are left to ``spark-submit``."""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keyfold.errors import StateError
-from keyfold.session import small_frame
+from keyfold.session import PARQUET_CODEC, small_frame
 from keyfold.storage import files
 from keyfold.tally import Tally
 
@@ -107,6 +107,8 @@ class VersionedTable:
 
     def write_part(self, rows: DataFrame, name: str = "all", **writer_options) -> Part:
         """Write rows where no reader looks yet. ``writer_options`` go to ``DataFrameWriter.save``."""
+        if writer_options.get("format", "parquet") == "parquet":
+            writer_options.setdefault("compression", PARQUET_CODEC)
         return self._write(rows, name, lambda writer, path: writer.save(path, **writer_options))
 
     def write_buckets(self, rows: DataFrame, keys: Sequence[str], buckets: int, name: str = "all") -> Part:
@@ -114,7 +116,8 @@ class VersionedTable:
 
         def save(writer: DataFrameWriter, path: str) -> None:
             with self._catalog_entry() as entry:
-                writer.bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(entry, path=files.absolute(self.spark, path))
+                in_buckets = writer.bucketBy(buckets, *keys).sortBy(*keys)
+                in_buckets.saveAsTable(entry, path=files.absolute(self.spark, path), compression=PARQUET_CODEC)
 
         part = self._write(rows.repartition(buckets, *keys), name, save)
         return Part(name, part.folder, part.rows, buckets, list(keys))

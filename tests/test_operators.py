@@ -167,3 +167,11 @@ def test_a_sieve_loses_no_wanted_row_however_full_it_is(spark, monkeypatch):
     for limit, value in [("MAX_SIEVE_WORDS", 1000), ("MAX_SIEVE_WORDS", 3), ("MAX_SIEVED_KEYS", 3)]:
         monkeypatch.setattr(joins, limit, value)
         assert wanted.subtract(joins.sieved(rows, wanted, ["id"])).isEmpty()
+
+
+def test_scattered_rows_take_no_partner_from_the_bucket_they_land_in(spark, as_if_large):
+    rows = spark.range(40).selectExpr("id", "CASE WHEN id < 20 THEN id % 3 WHEN id < 35 THEN id END AS key")
+    keys = spark.range(1, 30).union(spark.range(2, 25, 20)).union(rows.select(F.hash("id")))
+    other = keys.selectExpr("id AS key", "nullif(id, 1) AS value")
+    expected = rows.join(other, "key", "left").select("id", "key", "value")
+    assert_same_rows(joins.enrich_from_buckets(rows, other, "key", "id", skewed_like=rows), expected)

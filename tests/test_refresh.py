@@ -4,6 +4,7 @@ from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from keyfold import Contribution, Division, Domain, Index, JoinedLookup, Refresh, Run, Serving, SqlQuery, run_divisions
@@ -16,7 +17,8 @@ from keyfold.plans.serve import Handover, roll_back, serve
 from keyfold.serving.live import LiveTable
 from keyfold.sources.sqlite import Sqlite
 from keyfold.storage import files
-from tests.support import assert_same_rows
+from keyfold.storage.versioned import VersionedTable
+from tests.support import assert_same_rows, executed_steps
 
 THINGS = Division(
     name="things",
@@ -103,6 +105,24 @@ def test_a_key_with_a_hyphen_builds_alike_at_any_size(spark, workspace, either_s
     assert bool(workspace.domain(division, "a").current().parts[0].buckets) == bucket_domains
 
 
+def test_a_large_order_build_moves_its_rows_once_and_stores_them_tightly(workspace, sources, as_if_large, monkeypatch):
+    parts, write_part = [], VersionedTable.write_part
+
+    def noting(table, rows):
+        parts.append(rows)
+        return write_part(table, rows)
+
+    monkeypatch.setattr(VersionedTable, "write_part", noting)
+    build(workspace, ORDERS, sources, THIRD)
+    shuffles = [step for step in executed_steps(parts[-1]) if step.nodeName() == "Exchange"]
+    # Counting the hot keys shuffles two columns at most.
+    assert sum(step.output().size() > 2 for step in shuffles) == 1
+    lookup = workspace.lookup(ORDERS)
+    assert_same_rows(lookup.read(), ORDERS.lookup(ORDERS.domain_rows(sources, THIRD), THIRD))
+    footers = map(pq.read_metadata, Path(lookup.root).glob("*/*.parquet"))
+    assert {each.row_group(0).column(0).compression for each in footers if each.num_rows} == {"ZSTD"}
+
+
 def test_builds_are_kept_by_date_if_configured(workspace, tables):
     for run in (FIRST, SECOND, SECOND):
         build(workspace, replace(THINGS, dated_snapshots=True), tables(10), run)
