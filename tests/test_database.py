@@ -14,7 +14,7 @@ from keyfold.serving.reads import lookup_json
 from keyfold.session import small_frame
 from keyfold.sources import jdbc, sqlite
 from keyfold.storage.versioned import VersionedTable
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, settings
 
 URLS = {"file": "sqlite:{}/serving.db", "jdbc": "jdbc:derby:{}/serving;create=true"}
 SCHEMA = "id string, owner string, note string, amount decimal(18,2), count int, day date, time timestamp_ntz"
@@ -151,6 +151,29 @@ def test_many_partitions_are_loaded_by_few_writers_and_read_back_whole(spark, da
     assert_same_rows(connector.read(spark, "many", rows.schema), rows)
 
 
+def test_all_tasks_encode_a_large_load_and_few_write_it(spark, tmp_path, as_if_large, monkeypatch):
+    values = ["if(id % 3 = 0, NULL, id + (1L << 62)) big", "nullif(string(id % 7), '0') text", "id / 3 share", "id"]
+    rows, group = spark.range(4000, numPartitions=8).selectExpr(*values), str(tmp_path)
+    connector = sqlite.Sqlite(f"sqlite:{tmp_path}/serving.db", max_writers=2)
+    connector.execute([f'CREATE TABLE "records" ({", ".join(connector.column_definitions(rows.schema))})'])
+    monkeypatch.setattr(sqlite, "PIECE_BYTES", 5000)
+    spark.sparkContext.setJobGroup(group, "")
+    try:
+        with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+            connector.insert(rows, "records")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    last_stages = [max(tracker.getJobInfo(job).stageIds) for job in sorted(tracker.getJobIdsForGroup(group))]
+    assert [tracker.getStageInfo(stage).numTasks for stage in last_stages] == [8, 2]
+    assert_same_rows(connector.read(spark, "records", rows.schema), rows)
+
+
+def test_a_read_may_ask_for_some_columns_only(spark, publish, database):
+    publish(_row("a", "o", "n"))
+    assert_same_rows(database.read(small_frame(spark, [], "note string, id string").schema), [("n", "a")])
+
+
 def test_a_database_server_gets_the_declared_lengths_and_standard_types(spark):
     serving = Serving(max_lengths={"id": 3}, database_url="jdbc:postgresql://made-up.example/shop")
     connector = ServingDatabase(spark, "things", "id", serving).connector
