@@ -280,6 +280,11 @@ def test_scheduled_nights_retry_once_and_go_on_after_a_blocked_one(workspace, ta
     )
 
 
+def test_a_night_that_a_gate_refuses_is_built_only_once(workspace, tables):
+    assert run_and_log(workspace, THINGS, tables(3), FIRST).error.gate == "too_few_rows"
+    assert [len(workspace.domain(THINGS, name).versions()) for name in THINGS.domains] == [1, 1]
+
+
 def test_a_failed_preflight_writes_nothing_and_skips_later_divisions(workspace, tables):
     broken = replace(THINGS, name="broken", domains={**THINGS.domains, "sizes": Domain(SqlQuery("SELECT 1"))})
     outcomes = run_divisions(workspace, [THINGS, broken, replace(THINGS, name="later")], tables(10), FIRST)
