@@ -50,7 +50,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def written(rows: DataFrame, label: str) -> DataFrame:
     """Cut a plan's lineage by writing it to the shared checkpoint folder, where it outlives any executor."""
     path = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=PARQUET_CODEC)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

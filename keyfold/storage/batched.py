@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.errors import StateError
+from keyfold.operators.joins import sieved
 from keyfold.operators.rows import union_all
-from keyfold.operators.sizes import written_if_large
+from keyfold.operators.sizes import fits_broadcast, written_if_large
 from keyfold.storage.key_ranges import KeyRanges
 from keyfold.storage.versioned import Part, Version, VersionedTable
 
@@ -76,12 +77,15 @@ class BatchedTable:
         """Only the rows whose keys occur in ``wanted``, which may lack the later key columns.
 
         ``wanted`` is read more than once. While it is small enough to broadcast, no other stored row is shuffled.
+        Beyond that, a Bloom filter of its keys holds most of them back.
         """
         current, ranges = self._current(), KeyRanges(self.table, self.keys[0])
         ranged = [part for part in current.parts if ranges.recorded_for(part)]
         whole = self.table.read_parts([part for part in current.parts if part not in ranged], current.schema)
         near = union_all([whole, *(ranges.rows_near([part], current.schema, wanted) for part in ranged)])
         keys = [key for key in self.keys if key in wanted.columns]
+        if not fits_broadcast(wanted.select(*keys)):
+            near = sieved(near, wanted, keys)
         return self._visible(self.combine(near.join(wanted.select(*keys), keys, "left_semi").select(*near.columns)))
 
     def uncombined(self, after: int | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from keyfold.session import PARQUET_CODEC
 from keyfold.storage import files
 
 # Used unless the session makes a choice of its own.
@@ -73,7 +74,7 @@ class StreamedTable(ABC):
         folder = files.fresh_folder(f"{self.root}/incoming", f"batch{batch}")
         condensed = self.condense(changes)
         try:
-            condensed.write.parquet(folder)
+            condensed.write.parquet(folder, compression=PARQUET_CODEC)
             self.apply(self.spark.read.schema(condensed.schema).parquet(folder), batch)
         finally:
             files.discard_own(self.spark, folder)

@@ -177,3 +177,11 @@ def test_a_tally_that_spark_never_reports_is_computed_afresh(spark, monkeypatch)
     assert counted.result() == {"total": 10}
     counted.rows.collect()
     assert counted.result() == {"total": 10}
+
+
+def test_keys_too_many_to_broadcast_do_not_shuffle_the_whole_table(spark, tmp_path, as_if_large):
+    table = UpsertTable(spark, str(tmp_path), ["id"])
+    table.upsert(spark.range(20_000).withColumn("value", -F.col("id")), 0)
+    found = table.read_for(spark.range(0, 20_000, 100))
+    assert shuffled_rows(found) < 2_000
+    assert_same_rows(found, [(key, -key) for key in range(0, 20_000, 100)])
